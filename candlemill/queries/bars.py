@@ -1,0 +1,98 @@
+"""Selecting, building, rolling up and checking bars."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.functions.times import DAY, HOUR, MINUTE
+from candlemill.operators import bars, daily, quality, selection, sketches, windows
+from candlemill.operators.cleaning import bar_series, clean_bars
+from candlemill.periods import STANDARD
+from candlemill.sources.market_data import MarketData
+
+
+def watched_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows of symbols that are on a watchlist."""
+    data = MarketData(spark, folder)
+    return selection.filter_symbols(data.raw_bars(), data.watchlists())
+
+
+def bar_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's stored rows and usable bars, and the time that they cover."""
+    return selection.count_bars(MarketData(spark, folder).raw_bars())
+
+
+def warmup_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether all symbols of a watchlist have enough bars for indicators, and which lags most."""
+    data = MarketData(spark, folder)
+    return selection.readiness(data.watchlists(), data.raw_bars())
+
+
+def latest_n_per_symbol(spark: SparkSession, folder: str, n: int = STANDARD.warmup) -> DataFrame:
+    """The newest bars of every symbol: the look-back that a calculation starts from."""
+    return selection.newest_per_symbol(MarketData(spark, folder).raw_bars(), n)
+
+
+def latest_n(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+    """The newest bars of the whole table."""
+    return selection.newest_overall(MarketData(spark, folder).raw_bars(), n)
+
+
+def daily_open_close(spark: SparkSession, folder: str) -> DataFrame:
+    """The open and close of every symbol on every UTC date."""
+    return daily.open_and_close(MarketData(spark, folder).raw_bars())
+
+
+def open_close_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """An answer to every request for a symbol's open and close on a date."""
+    data = MarketData(spark, folder)
+    return daily.answer_requests(data.open_close_requests(), data.raw_bars())
+
+
+def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's overnight gap, return and realised volatility per day."""
+    return daily.returns_and_volatility(MarketData(spark, folder).raw_bars())
+
+
+def ohlc_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One-second bars built from single trades."""
+    return bars.bars_from_ticks(MarketData(spark, folder).trade_ticks())
+
+
+def resample_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute, five-minute, hourly and daily bars."""
+    clean = clean_bars(MarketData(spark, folder).raw_bars())
+    return bars.resample_to_widths(clean, (MINUTE, 5 * MINUTE, HOUR, DAY))
+
+
+def exchange_hours_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars in New York time, apart for pre-market, regular and after hours."""
+    return bars.session_bars(clean_bars(MarketData(spark, folder).raw_bars()))
+
+
+def gap_filled_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's days on a regular five-minute grid, the last close carried through gaps."""
+    return bars.on_regular_grid(clean_bars(MarketData(spark, folder).raw_bars()), 5 * MINUTE)
+
+
+def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the stored rows that are incomplete, repeated, contradictory or impossible."""
+    return quality.daily_quality(MarketData(spark, folder).raw_bars())
+
+
+def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Holes of over a minute within a symbol's day, which indicators pass over unnoticed."""
+    return quality.intraday_gaps(MarketData(spark, folder).raw_bars())
+
+
+def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes far from their neighbours: bad prints that distort indicators for many bars."""
+    return windows.price_spikes(bar_series(MarketData(spark, folder).raw_bars()))
+
+
+def approx_active_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated number of different symbols that traded in each hour, day and month."""
+    return sketches.active_symbols(MarketData(spark, folder).raw_bars())
+
+
+def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated median and tails of each symbol's bar-to-bar returns."""
+    return sketches.return_quantiles(bar_series(MarketData(spark, folder).raw_bars()))

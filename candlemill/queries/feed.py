@@ -1,0 +1,50 @@
+"""What the feed delivered, and how well."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.operators import arrival, frames, live_rule, quality, sketches
+from candlemill.periods import STANDARD
+from candlemill.schemas import BAR_COLUMNS
+from candlemill.sources.market_data import MarketData
+from candlemill.sources.tables import Warehouse
+
+
+def decode_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event of every well-formed frame as a typed row: a bar, incomplete, or control."""
+    events = frames.feed_events(_parsed(spark, folder))
+    return events.select("frame_id", "pos", "kind", *BAR_COLUMNS)
+
+
+def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine malformed frames and incomplete bars with their text, for inspection or replay."""
+    quarantine = Warehouse.scratch(spark, "feed-rejects").rejected_frames
+    quarantine.replace(frames.feed_rejects(_parsed(spark, folder)))
+    return quarantine.read()
+
+
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each connection's traffic, bad frames, unasked-for bars and silent symbols."""
+    connections = MarketData(spark, folder).feed_connections()
+    return quality.connection_health(connections, _parsed(spark, folder))
+
+
+def approx_feed_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated quantiles, hour by hour, of how long bars take to arrive."""
+    return sketches.delay_quantiles(frames.feed_bars(_parsed(spark, folder), "received_at"))
+
+
+def late_bar_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, the polled bars that the live jobs accept, drop as repeats or lose as late."""
+    polled = MarketData(spark, folder).new_bars()
+    return arrival.audit_lateness(arrival.first_arrivals(polled, arrival.POLL_ARRIVAL))
+
+
+def live_batch_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far indicators that restart at every poll stray from a continuous calculation."""
+    polled = MarketData(spark, folder).new_bars().withColumnRenamed("polled_at", live_rule.POLL)
+    arrivals = arrival.first_arrivals(polled, [live_rule.POLL])
+    return live_rule.drift(arrival.accepted_series(arrivals, STANDARD.warmup))
+
+
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return frames.parse_frames(MarketData(spark, folder).feed_frames())

@@ -1,0 +1,103 @@
+"""Indicators over the stored history."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.functions.times import DAY, MINUTE, utc_date
+from candlemill.jobs.calc_build import build_calc_table
+from candlemill.operators import alignment, settings, windows
+from candlemill.operators.bars import resample
+from candlemill.operators.cleaning import bar_series, clean_bars
+from candlemill.operators.families import Atr, Dmi, Family, Macd, Rsi
+from candlemill.operators.indicators import calc_rows, compact_form, indicator_series
+from candlemill.plans.scratch import materialize
+from candlemill.sources.market_data import MarketData
+from candlemill.sources.tables import Warehouse
+
+
+def indicator_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the calc table: all 21 indicators over every symbol's whole history."""
+    tables = Warehouse.scratch(spark, "indicator-table")
+    build_calc_table(MarketData(spark, folder).raw_bars(), tables.calc, tables.rejected_bars)
+    return tables.calc.read()
+
+
+def indicator_table_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars with their indicators, without the true range and the three running sums."""
+    return compact_form(calc_rows(MarketData(spark, folder).raw_bars()))
+
+
+def daily_reset_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Calc rows with a fresh start every UTC date, so that overnight gaps do not carry over."""
+    dated = MarketData(spark, folder).raw_bars().withColumn("trade_date", utc_date("s"))
+    return calc_rows(dated, keys=("sym", "trade_date"))
+
+
+def daily_bar_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Calc rows of daily bars, as for a daily chart."""
+    return calc_rows(materialize(resample(clean_bars(MarketData(spark, folder).raw_bars()), DAY)))
+
+
+def indicators_by_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's end-of-day indicators under every usable set of periods."""
+    data = MarketData(spark, folder)
+    return settings.day_end_indicators(data.raw_bars(), data.indicator_settings())
+
+
+def bar_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar's position, the previous bar's prices, and the gain or loss of its close."""
+    bars = windows.gain_and_loss(bar_series(MarketData(spark, folder).raw_bars()).with_position())
+    return bars.select("sym", "s", "i", "c", "prev_c", "prev_h", "prev_l", "gain", "loss")
+
+
+def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20-bar moving average of the close, its deviation and the two bands."""
+    bars = windows.bollinger_bands(bar_series(MarketData(spark, folder).raw_bars()))
+    return bars.select("sym", "s", "c", "BBandBasis", "deviation", "BBandUp", "BBandDown")
+
+
+def ema(spark: SparkSession, folder: str) -> DataFrame:
+    """The 12-bar and 26-bar exponential averages of the close."""
+    return _family(spark, folder, Macd, "c", "EMA12", "EMA26")
+
+
+def macd(spark: SparkSession, folder: str) -> DataFrame:
+    """The MACD line, its nine-bar signal line and their difference."""
+    return _family(spark, folder, Macd, "EMA12", "EMA26", "MACD", "Sig9", "Diff")
+
+
+def rsi(spark: SparkSession, folder: str) -> DataFrame:
+    """The 14-bar relative strength index and its oversold or overbought code."""
+    return _family(spark, folder, Rsi, "avg_gain", "avg_loss", "RSI", "RSIOVERLINE")
+
+
+def atr(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar's true range and its 14-bar exponential average."""
+    return _family(spark, folder, Atr, "TR", "ATR")
+
+
+def directional_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Upward and downward movement, and the smoothed sums of movement and true range."""
+    return _family(spark, folder, Dmi, "plus_dm", "minus_dm", "TR14", "PDMI14", "NDMI14")
+
+
+def adx(spark: SparkSession, folder: str) -> DataFrame:
+    """The directional indicators, DX and the average directional index."""
+    return _family(spark, folder, Dmi, "PDI14", "NDI14", "DI14Diff", "DI14Sum", "DX", "ADX")
+
+
+def multi_timeframe_rsi(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar's RSI beside that of the latest finished minute and five minutes."""
+    widths = {"rsi_1m": MINUTE, "rsi_5m": 5 * MINUTE}
+    result = alignment.rsi_across_timeframes(MarketData(spark, folder).raw_bars(), widths)
+    return result.withColumnRenamed("RSI", "rsi_1s")
+
+
+def ticks_with_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade with the indicators that were known when it happened."""
+    data = MarketData(spark, folder)
+    return alignment.ticks_with_indicators(data.trade_ticks(), data.raw_bars())
+
+
+def _family(spark: SparkSession, folder: str, family: Family, *columns: str) -> DataFrame:
+    series = indicator_series(MarketData(spark, folder).raw_bars(), [family])
+    return series.select("sym", "s", *columns)

@@ -1,0 +1,43 @@
+"""Models fitted to the stored history."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.models import anomalies, forecasts, regimes, smoothing
+from candlemill.operators.cleaning import bar_series
+from candlemill.operators.families import Dmi, Rsi
+from candlemill.operators.indicators import indicator_series
+from candlemill.sources.market_data import MarketData
+
+TRAINING_CUTOFF = datetime(2024, 3, 18, tzinfo=UTC)
+
+
+def fit_ema_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """For each symbol, the smoothing weight whose average best predicts the next close."""
+    return smoothing.fit_weights(bar_series(MarketData(spark, folder).raw_bars()))
+
+
+def market_regimes(spark: SparkSession, folder: str) -> DataFrame:
+    """All bars sorted into four learned regimes by momentum, direction and trend strength."""
+    series = indicator_series(MarketData(spark, folder).raw_bars(), [Rsi, Dmi])
+    return regimes.assign_regimes(series.select("sym", "s", *regimes.REGIME_FEATURES).dropna())
+
+
+def next_bar_direction(
+    spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """The learned chance that the next close is higher, for the bars from the cut-off on."""
+    return forecasts.direction_forecast(MarketData(spark, folder).raw_bars(), cutoff)
+
+
+def true_range_forecast(
+    spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """The learned size of each symbol's next bar, for the bars from the cut-off on."""
+    return forecasts.range_forecast(MarketData(spark, folder).raw_bars(), cutoff)
+
+
+def unusual_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's ten bars that depart most from its usual range, return and indicators."""
+    return anomalies.rank_unusual(anomalies.bar_features(MarketData(spark, folder).raw_bars()))

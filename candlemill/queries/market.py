@@ -1,0 +1,42 @@
+"""Views across many symbols."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.operators import correlations, screens
+from candlemill.operators.daily import close_to_close_returns
+from candlemill.operators.similarity import most_similar
+from candlemill.sources.market_data import MarketData
+
+
+def watchlist_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The current close and indicators of every symbol on every watchlist."""
+    data = MarketData(spark, folder)
+    return screens.watchlist_snapshot(data.watchlists(), data.raw_bars())
+
+
+def strongest_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbols with the highest ADX at the end of each day."""
+    return screens.strongest_trends(MarketData(spark, folder).raw_bars())
+
+
+def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute by minute, how many trading symbols are oversold, overbought or in an uptrend."""
+    return screens.market_breadth(MarketData(spark, folder).raw_bars())
+
+
+def watchlist_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely symbols that share a watchlist move from day to day."""
+    data = MarketData(spark, folder)
+    pairs = correlations.followed_pairs(data.watchlists())
+    return correlations.pair_correlations(pairs, close_to_close_returns(data.raw_bars()))
+
+
+def correlation_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of followed symbols that move together, directly or through a chain of others."""
+    followed = MarketData(spark, folder).watchlists()
+    return correlations.correlation_groups(followed, watchlist_correlations(spark, folder))
+
+
+def approx_similar_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """For each symbol, five others whose daily returns follow its own most closely."""
+    return most_similar(close_to_close_returns(MarketData(spark, folder).raw_bars()))

@@ -1,0 +1,61 @@
+"""Trading signals, and what following them would have made."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.operators import backtest, signals
+from candlemill.operators.cleaning import bar_series
+from candlemill.operators.families import Atr, Dmi, Macd, Rsi
+from candlemill.operators.indicators import attach_indicators, indicator_series
+from candlemill.operators.stops import trailing_stop
+from candlemill.operators.windows import bollinger_bands
+from candlemill.sources.market_data import MarketData
+
+HORIZONS = (1, 10, 60)
+
+
+def macd_crossovers(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars at which MACD crosses its signal line."""
+    return signals.macd_crossings(indicator_series(MarketData(spark, folder).raw_bars(), [Macd]))
+
+
+def dmi_crossovers(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars at which the directional indicators cross, with the trend strength."""
+    return signals.dmi_crossings(indicator_series(MarketData(spark, folder).raw_bars(), [Dmi]))
+
+
+def band_breakouts(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars at which the close breaks out of the Bollinger bands, and when that ends."""
+    return signals.band_breakouts(bollinger_bands(bar_series(MarketData(spark, folder).raw_bars())))
+
+
+def rsi_zone_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch that a symbol spent oversold or overbought."""
+    return signals.zone_episodes(indicator_series(MarketData(spark, folder).raw_bars(), [Rsi]))
+
+
+def rsi_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """What prices did 1, 10 and 60 bars after oversold, overbought and neutral bars."""
+    bars = bar_series(MarketData(spark, folder).raw_bars(), reach=max(HORIZONS))
+    return signals.forward_returns(attach_indicators(bars, [Rsi]), HORIZONS)
+
+
+def atr_trailing_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """A stop three ATRs from the close, which only tightens until the price crosses it."""
+    return trailing_stop(indicator_series(MarketData(spark, folder).raw_bars(), [Atr]))
+
+
+def macd_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades of buying on upward MACD crossings and selling on downward ones."""
+    return backtest.round_trips(MarketData(spark, folder).raw_bars())
+
+
+def macd_settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The results of the MACD crossing rule for every symbol under every usable setting."""
+    data = MarketData(spark, folder)
+    return backtest.sweep(data.raw_bars(), data.indicator_settings())
+
+
+def macd_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's MACD setting chosen week by week from past results, and how it then did."""
+    data = MarketData(spark, folder)
+    return backtest.walk_forward(data.raw_bars(), data.indicator_settings())

@@ -1,0 +1,138 @@
+"""Filling, updating and exporting stored tables."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candlemill import schemas
+from candlemill.functions.times import utc_date
+from candlemill.jobs import bar_tables, calc_build, calc_updates
+from candlemill.jobs.database import calculate_in_database, load_bars
+from candlemill.operators.cleaning import clean_bars
+from candlemill.operators.indicators import calc_rows
+from candlemill.plans.scratch import scratch_folder
+from candlemill.sources.catalog import CatalogDatabase
+from candlemill.sources.csv_export import read_csv, write_csv
+from candlemill.sources.database import Database
+from candlemill.sources.market_data import MarketData
+from candlemill.sources.tables import BAR_KEY, Warehouse
+
+
+def create_and_append_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the stored and the polled bars into a catalog table, creating it where it is absent."""
+    data = MarketData(spark, folder)
+    database = CatalogDatabase(spark, f"bars_{uuid.uuid4().hex}", scratch_folder(spark, "catalog"))
+    for load in (data.raw_bars(), data.new_bars()):
+        database.create()
+        database.raw.append(load)
+    return database.raw.read()
+
+
+def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the raw table with one complete bar per symbol and time."""
+    tables = Warehouse.scratch(spark, "compaction")
+    compacted = tables.table("bars", schemas.COMPACTED_BAR, BAR_KEY)
+    bar_tables.compact_raw(MarketData(spark, folder).raw_bars(), compacted, tables.rejected_bars)
+    return compacted.read()
+
+
+def merge_new_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the polled bars into the table of clean bars, and show what became of each bar."""
+    data = MarketData(spark, folder)
+    bars = Warehouse.scratch(spark, "merge").table("bars", schemas.BAR, BAR_KEY)
+    bars.replace(clean_bars(data.raw_bars()))
+    changes = bar_tables.merge_bars(bars, data.new_bars()).select(*BAR_KEY, "outcome")
+    merged = bars.read().join(changes, list(BAR_KEY), "left").fillna({"outcome": "kept"})
+    return merged.select(*schemas.BAR_COLUMNS, "outcome")
+
+
+def fill_gaps_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete the stored bars with bars built from trades, for the seconds the feed missed."""
+    data = MarketData(spark, folder)
+    bars = Warehouse.scratch(spark, "gap-fill").table("bars", schemas.SOURCED_BAR, BAR_KEY)
+    bars.replace(clean_bars(data.raw_bars()).withColumn("origin", F.lit("feed")))
+    bar_tables.fill_from_ticks(bars, data.trade_ticks())
+    return bars.read()
+
+
+def bootstrap_latest_bars(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """Start a calc table from each symbol's newest bars only, as a live job does after warm-up."""
+    calc = Warehouse.scratch(spark, "bootstrap").calc
+    calc_build.bootstrap_calc_table(MarketData(spark, folder).raw_bars(), calc, n)
+    return calc.read()
+
+
+def backfill_from_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the raw and calc tables from landed frames in one batch, late bars included."""
+    tables = Warehouse.scratch(spark, "backfill")
+    frames = MarketData(spark, folder).feed_frames()
+    calc_build.backfill_from_frames(frames, tables.raw, tables.calc, tables.rejected_frames)
+    return tables.calc.read()
+
+
+def logger_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the calc rows of each logger run, every one of which warms up afresh."""
+    data = MarketData(spark, folder)
+    calc = Warehouse.scratch(spark, "runs").table("calc", schemas.RUN_CALC, ("conn_id", *BAR_KEY))
+    calc_build.store_logger_runs(data.feed_frames(), data.feed_connections(), calc)
+    return calc.read()
+
+
+def incremental_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend the calc table with the polled bars as one batch by the live rule; the rows added."""
+    data = MarketData(spark, folder)
+    calc = _with_history(data, "live-rule").calc
+    history = calc.version()
+    calc_updates.update_by_live_rule(calc, data.new_bars())
+    return calc.read_appended(history)
+
+
+def exact_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend the calc table one day's polls at a time, as if recalculated; the rows added."""
+    data, tables = MarketData(spark, folder), Warehouse.scratch(spark, "daily-loads")
+    calc_updates.start_exact_updates(data.raw_bars(), tables.calc, tables.bookmarks)
+    history = tables.calc.version()
+    polled, poll_date = data.new_bars(), utc_date("polled_at")
+    for (day,) in sorted(polled.select(poll_date).distinct().collect()):
+        calc_updates.apply_load(tables.calc, tables.bookmarks, polled.where(poll_date == day))
+    return tables.calc.read_appended(history)
+
+
+def late_bar_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the calc table with polled bars that were missed or revised; the whole table."""
+    data = MarketData(spark, folder)
+    calc = _with_history(data, "repair").calc
+    calc_updates.repair_late_bars(calc, data.new_bars())
+    return calc.read()
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the calc table as CSV in time order with a row index, and read the export back."""
+    tables = _with_history(MarketData(spark, folder), "export")
+    write_csv(tables.calc.read(), tables.path("export"))
+    return read_csv(spark, tables.path("export"))
+
+
+def database_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the raw bars to the raw table of a SQL database, and read that table back."""
+    return _loaded_database(MarketData(spark, folder)).raw.read()
+
+
+def database_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a SQL database's calc table from its raw table, and read the calc table back."""
+    database = _loaded_database(MarketData(spark, folder))
+    calculate_in_database(database)
+    return database.calc.read()
+
+
+def _with_history(data: MarketData, purpose: str) -> Warehouse:
+    tables = Warehouse.scratch(data.spark, purpose)
+    tables.calc.replace(calc_rows(data.raw_bars()))
+    return tables
+
+
+def _loaded_database(data: MarketData) -> Database:
+    database = Database.of_session(data.spark)
+    load_bars(data.raw_bars(), database, Warehouse.scratch(data.spark, "database").rejected_bars)
+    return database

@@ -1,0 +1,170 @@
+"""The streaming jobs, fed by a replay of the recorded tables.
+
+Each job is stopped after every delivery and started again from its checkpoint.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill import schemas
+from candlemill.jobs.calc_updates import start_exact_updates
+from candlemill.operators.daily import DAY_KEY
+from candlemill.plans.scratch import use_all_cores
+from candlemill.sources.database import Database
+from candlemill.sources.market_data import MarketData
+from candlemill.sources.tables import BAR_KEY, Warehouse
+from candlemill.streaming import indicators, ingest, monitors, ticks
+from candlemill.streaming.logger import LiveLogger
+from candlemill.streaming.replay import Replay
+from candlemill.streaming.sinks import Schedule
+
+
+def live_logger(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole live job for all subscribed symbols, from feed to export; the calc table."""
+    data = MarketData(spark, folder)
+    return _log_feed(data, connections=data.feed_connections())
+
+
+def single_symbol_logger(spark: SparkSession, folder: str, symbol: str = "ZUVQEX") -> DataFrame:
+    """The live job for one symbol, from feed to export; the calc table."""
+    return _log_feed(MarketData(spark, folder), symbols=[symbol])
+
+
+def live_logger_timed(spark: SparkSession, folder: str) -> DataFrame:
+    """The live job on the clock, extending the calc table from its newest rows at every poll."""
+    data, tables = MarketData(spark, folder), Warehouse.scratch(spark, "timed-logger")
+    replay, connections = _frames(data), data.feed_connections()
+    logger = LiveLogger(
+        replay.stream, tables, tables.path("exports"), connections=connections, live_rule=True
+    )
+    try:
+        for _ in replay.deliveries():
+            logger.keep_polling()
+            logger.drain()
+    finally:
+        logger.stop()
+    return tables.calc.read()
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode frames as they land and append their bars, each frame once; the raw table."""
+    data, tables, schedule = _setting(spark, folder, "ingest")
+    _frames(data).play(
+        lambda frames: ingest.start_ingest(frames, tables.raw, tables.rejected_frames, schedule)
+    )
+    return tables.raw.read()
+
+
+def stream_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed's bars into a SQL database, each batch once; its raw table."""
+    data, tables, schedule = _setting(spark, folder, "database-ingest")
+    database = Database.of_session(spark)
+    quarantines = (tables.rejected_frames, tables.rejected_bars)
+    _frames(data).play(
+        lambda frames: ingest.start_database_ingest(frames, database, *quarantines, schedule)
+    )
+    return database.raw.read()
+
+
+def stream_warmup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold each symbol's bars until it has 29, then pass them on; the released bars."""
+    data, tables, schedule = _setting(spark, folder, "warmup")
+    released = tables.table("released", schemas.RELEASED_BAR, BAR_KEY)
+    _polls(data).play(lambda bars: indicators.start_warmup_gate(bars, released, schedule))
+    return released.read()
+
+
+def stream_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep indicators current with the values of the batch calculation; the calc table."""
+    data, tables, schedule = _setting(spark, folder, "indicators")
+    _polls(data).play(lambda bars: indicators.start_continuous(bars, tables.calc, schedule))
+    return tables.calc.read()
+
+
+def stream_indicators_by_poll(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep indicators by the live rule, which restarts averages at each poll; the calc table."""
+    data, tables, schedule = _setting(spark, folder, "by-poll")
+    _polls(data).play(lambda bars: indicators.start_live_rule(bars, tables.calc, schedule))
+    return tables.calc.read()
+
+
+def stream_resume_from_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Go live from stored history, so that known symbols need no warm-up; the rows added."""
+    data, tables, schedule = _setting(spark, folder, "resume")
+    calc, bookmarks = tables.calc, tables.bookmarks
+    start_exact_updates(data.raw_bars(), calc, bookmarks)
+    history = calc.version()
+    _polls(data).play(
+        lambda bars: indicators.start_continuous(bars, calc, schedule, bookmarks=bookmarks)
+    )
+    return calc.read_appended(history)
+
+
+def stream_rsi_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert each watchlist when one of its symbols turns oversold or overbought; the alerts."""
+    data, tables, schedule = _setting(spark, folder, "alerts")
+    alerts, watchlists = tables.table("alerts", schemas.ALERT), data.watchlists()
+    _polls(data).play(lambda bars: indicators.start_rsi_alerts(bars, watchlists, alerts, schedule))
+    return alerts.read()
+
+
+def stream_daily_open_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each symbol's daily open and latest close current; the summary table."""
+    data, tables, schedule = _setting(spark, folder, "daily-summary")
+    days = tables.table("days", schemas.DAY_ENDS, DAY_KEY, time="first_s")
+    _polls(data).play(lambda bars: monitors.start_daily_summary(bars, days, schedule))
+    return monitors.read_daily_summary(days)
+
+
+def stream_silent_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Report symbols whose bars stop for over five minutes, and their return; the silences."""
+    data, tables, schedule = _setting(spark, folder, "silences")
+    reports = tables.table("silences", schemas.SILENCE, time="last_heard")
+    _polls(data).play(lambda bars: monitors.start_silence_watch(bars, reports, schedule))
+    return monitors.read_silences(reports)
+
+
+def stream_ohlc_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Build one-second bars from live trades, waiting a minute for late ones; the bar table."""
+    data, tables, schedule = _setting(spark, folder, "tick-bars")
+    bar_folder = tables.path("tick_bars")
+    _trades(data).play(lambda trades: ticks.start_bar_builder(trades, bar_folder, schedule))
+    return ticks.read_built_bars(spark, bar_folder)
+
+
+def stream_ticks_to_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Go from live trades to stored bars and on to indicators; the calc table."""
+    data, tables, schedule = _setting(spark, folder, "tick-indicators")
+    replay, bar_folder = _trades(data), tables.path("tick_bars")
+    for _ in replay.deliveries():
+        ticks.start_bar_builder(replay.stream, bar_folder, schedule.part("bars")).awaitTermination()
+        ticks.start_bar_follower(bar_folder, tables.calc, schedule.part("calc")).awaitTermination()
+    return tables.calc.read()
+
+
+def _setting(
+    spark: SparkSession, folder: str, purpose: str
+) -> tuple[MarketData, Warehouse, Schedule]:
+    tables = Warehouse.scratch(spark, purpose)
+    return MarketData(spark, folder), tables, Schedule(tables.path("progress"))
+
+
+def _frames(data: MarketData) -> Replay:
+    return Replay(use_all_cores(data.feed_frames()), "received_at")
+
+
+def _polls(data: MarketData) -> Replay:
+    return Replay(data.new_bars(), "polled_at")
+
+
+def _trades(data: MarketData) -> Replay:
+    """The recorded trades, followed by the heartbeat that ends a session."""
+    return Replay(data.trade_ticks().unionByName(ticks.heartbeat(data.spark)), "received_at")
+
+
+def _log_feed(data: MarketData, **selection) -> DataFrame:
+    replay, tables = _frames(data), Warehouse.scratch(data.spark, "logger")
+    logger = LiveLogger(replay.stream, tables, tables.path("exports"), **selection)
+    for _ in replay.deliveries():
+        logger.catch_up()
+    logger.stop()
+    return tables.calc.read()
