@@ -1,16 +1,18 @@
 """What the queries return, stated independently in DuckDB SQL over the input tables.
 
-Each file is one statement. It may select from other files by their names.
+A file may select from another by its name, and `{name}` pastes another file's text in place.
+The statements aim to be plainly right on small data, not to be fast.
 """
 
 import re
 from importlib import resources
 
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_FRAGMENT = re.compile(r"\{([a-z_]+)\}")
 
 
 def available() -> set[str]:
-    """The names of all statements."""
+    """The names of all files."""
     files = resources.files(__name__).iterdir()
     return {file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql")}
 
@@ -20,7 +22,7 @@ def statement(name: str) -> str:
     known, texts = available(), {}
 
     def include(part: str) -> None:
-        text = resources.files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+        text = _text(part)
         for source in _SOURCE.findall(text):
             if source in known and source not in texts:
                 include(source)
@@ -29,3 +31,8 @@ def statement(name: str) -> str:
     include(name)
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())
     return f"WITH {tables}\nSELECT * FROM {name}"
+
+
+def _text(name: str) -> str:
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _FRAGMENT.sub(lambda match: _text(match[1]), text)

@@ -1,0 +1 @@
+SELECT sym, s, TR, ATR FROM history_indicators

@@ -1,0 +1 @@
+SELECT sym, s, c, BBandBasis, deviation, BBandUp, BBandDown FROM history_indicators

@@ -1,0 +1 @@
+SELECT sym, s, c, EMA12, EMA26 FROM history_indicators

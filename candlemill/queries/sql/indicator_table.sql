@@ -1,0 +1 @@
+SELECT {calc_columns} FROM history_indicators

@@ -1,0 +1 @@
+SELECT {tick_bar_columns} FROM clean_ticks GROUP BY ALL

@@ -1,0 +1 @@
+SELECT * FROM raw_bars SEMI JOIN watchlists USING (sym)
