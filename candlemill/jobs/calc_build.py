@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.cleaning import incomplete_bars
+from candlemill.operators.continuation import pick_bookmarks, scan_history
 from candlemill.operators.frames import feed_bars, feed_rejects, parse_frames
 from candlemill.operators.indicators import attach_indicators, calc_rows
 from candlemill.operators.runs import calc_rows_per_run
@@ -22,6 +23,11 @@ def build_calc_table(
     calc.replace(calc_rows(raw, periods))
 
 
+def build_bookmarks(raw: DataFrame, bookmarks: Table, periods: Periods = STANDARD) -> None:
+    """Store where every series stands after the raw bars, for updates and streams to go on from."""
+    bookmarks.replace(pick_bookmarks(scan_history(raw, periods), periods))
+
+
 def bootstrap_calc_table(raw: DataFrame, calc: Table, n: int, periods: Periods = STANDARD) -> None:
     """Start the series of warmed-up symbols that have no calc rows from their `n` newest bars."""
     started = calc.read().select("sym").distinct()

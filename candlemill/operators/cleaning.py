@@ -44,6 +44,14 @@ def bar_series(
     return Timeline.of(bars, keys, reach=reach, collapse=distinct_bars)
 
 
+def clustered_bars(raw: DataFrame) -> DataFrame:
+    """The clean bars, with neighbours in time kept in the same task.
+
+    A roll-up or top-n that follows then shrinks them before it shuffles, if it shuffles at all.
+    """
+    return bar_series(raw, reach=0).select(*BAR_COLUMNS)
+
+
 def changed_bars(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered bars that alter a table of clean bars; `outcome` is 'inserted' or 'updated'."""
     known = stored.select("sym", "s", F.struct(*PRICES).alias("stored"))

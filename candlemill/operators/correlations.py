@@ -12,18 +12,6 @@ from candlemill.plans.tiles import TILE, tile
 MIN_COMMON_DAYS = 20
 
 
-def return_profiles(returns: DataFrame) -> DataFrame:
-    """One row per symbol with its `days` since the epoch, ascending, and their `returns`.
-
-    The arrays have one entry per date, so the calendar bounds them.
-    """
-    dated = F.struct(F.unix_date("trade_date").alias("day"), "day_return")
-    profiles = returns.groupBy("sym").agg(F.sort_array(F.collect_list(dated)).alias("dated"))
-    return profiles.select(
-        "sym", F.col("dated.day").alias("days"), F.col("dated.day_return").alias("returns")
-    )
-
-
 def followed_pairs(watchlists: DataFrame) -> DataFrame:
     """Every two symbols that share a list, once, with `sym_a` before `sym_b`.
 

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import window_number
+from candlemill.operators.bars import resample
 from candlemill.operators.cleaning import bar_series
 from candlemill.operators.families import ALL_FAMILIES, Family
 from candlemill.periods import STANDARD, Periods
@@ -55,6 +56,13 @@ def calc_rows(
     return series.select(*(key for key in keys if key not in CALC_COLUMNS), *CALC_COLUMNS)
 
 
+def resampled_calc_rows(raw: DataFrame, seconds: int, periods: Periods = STANDARD) -> DataFrame:
+    """The 27 calc columns for bars of a greater width. Empty windows are not filled."""
+    bars = bar_series(raw, reach=0)
+    wide = bars.regroup(resample(bars.rows, seconds), bars.keys, reach=periods.warmup)
+    return attach_indicators(wide, periods=periods).select(*CALC_COLUMNS)
+
+
 def compact_form(calc: DataFrame) -> DataFrame:
     """Calc rows without the true range and the three running sums."""
     return calc.drop(*WORKING_COLUMNS)
@@ -63,7 +71,7 @@ def compact_form(calc: DataFrame) -> DataFrame:
 def mark_closing_bars(bars: Timeline, seconds: int | None) -> Timeline:
     """Flag each series' last bar of every window of that width, or of all time for None."""
 
-    def closing(window):
+    def closing(window: WindowSpec) -> dict[str, Column]:
         following = F.lead("s").over(window)
         if seconds is None:
             return {CLOSING: following.isNull()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import is_complete_bar
-from candlemill.operators.cleaning import clean_bars, complete_bars
+from candlemill.operators.cleaning import clean_bars, clustered_bars, complete_bars
 from candlemill.periods import STANDARD
 from candlemill.plans.lookup import Lookup
 from candlemill.schemas import BAR_COLUMNS
@@ -30,10 +30,10 @@ def filter_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 def newest_per_symbol(raw: DataFrame, n: int) -> DataFrame:
     """Each symbol's `n` newest clean bars, with `recency` counting from 1.
 
-    Spark applies the limit in every task before the shuffle, so a busy symbol does not pile up.
+    Spark applies the limit to each segment first, so a busy symbol does not pile up in one task.
     """
     recency = F.row_number().over(Window.partitionBy("sym").orderBy(F.desc("s")))
-    ranked = clean_bars(raw).select(*BAR_COLUMNS, recency.alias("recency"))
+    ranked = clustered_bars(raw).select(*BAR_COLUMNS, recency.alias("recency"))
     return ranked.where(F.col("recency") <= n)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import exceeds, round3, simple_return
@@ -69,7 +69,7 @@ def zone_episodes(series: Timeline) -> DataFrame:
     """Every unbroken stretch of bars that were oversold (zone 1) or overbought (zone 2)."""
     zone = F.col("zone")
 
-    def edges(window) -> Mapping[str, Column]:
+    def edges(window: WindowSpec) -> Mapping[str, Column]:
         entered = ~zone.eqNullSafe(F.lag(zone).over(window))
         return {"entry": F.when(entered, F.col("s")), "newest": F.lead("s").over(window).isNull()}
 
@@ -92,7 +92,7 @@ def zone_episodes(series: Timeline) -> DataFrame:
 def forward_returns(series: Timeline, horizons: Sequence[int]) -> DataFrame:
     """Per symbol, RSI zone and horizon in bars: how the close moved afterwards."""
 
-    def outlook(window) -> Mapping[str, Column]:
+    def outlook(window: WindowSpec) -> Mapping[str, Column]:
         later = [
             F.struct(F.lit(horizon).alias("horizon"), F.lead("c", horizon).over(window).alias("to"))
             for horizon in horizons

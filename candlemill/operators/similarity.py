@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.operators.correlations import MIN_COMMON_DAYS, return_profiles
+from candlemill.operators.correlations import MIN_COMMON_DAYS
 from candlemill.plans.scratch import materialize
 from candlemill.plans.tiles import TILE, tile
 
@@ -35,7 +35,7 @@ def most_similar(
 ) -> DataFrame:
     """Up to `places` peers per symbol, with their exact correlation over common dates."""
     varied = F.array_min("returns") < F.array_max("returns")
-    profiles = materialize(return_profiles(returns).where((F.size("days") >= min_days) & varied))
+    profiles = materialize(_profiles(returns).where((F.size("days") >= min_days) & varied))
     symbols = materialize(_rank_cells(profiles))
     search = partial(_search, symbols, places, min_days)
     depth = F.col("depth")
@@ -48,6 +48,18 @@ def most_similar(
     return _best(near.unionByName(far), places).select("sym", "place", "peer", "correlation")
 
 
+def _profiles(returns: DataFrame) -> DataFrame:
+    """One row per symbol with its `days` since the epoch, ascending, and their `returns`.
+
+    The arrays have one entry per date, so the calendar bounds them.
+    """
+    dated = F.struct(F.unix_date("trade_date").alias("day"), "day_return")
+    profiles = returns.groupBy("sym").agg(F.sort_array(F.collect_list(dated)).alias("dated"))
+    return profiles.select(
+        "sym", F.col("dated.day").alias("days"), F.col("dated.day_return").alias("returns")
+    )
+
+
 def _rank_cells(profiles: DataFrame) -> DataFrame:
     """Add `cells`: the numbers of all pivots, the most similar first."""
     n_pivots = min(MAX_PIVOTS, math.isqrt(profiles.count()))
@@ -65,7 +77,6 @@ def _search(
     probes = seekers.select(*profile, F.posexplode("cells").alias("depth", "cell")).where(at_depth)
     members = symbols.select(*profile, F.get("cells", 0).alias("cell"))
     probes, members = tile(probes, members, "cell", "sym")
-    members = members.toDF(*members.columns)
     return (
         probes.groupBy("cell", *TILE)
         .cogroup(members.groupBy("cell", *TILE))

@@ -50,14 +50,19 @@ class Cuts:
     crowded: bool
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], time: str, min_rows: int) -> "Cuts":
-        """Plan segments that have at least `min_rows` distinct times, a series' last one aside."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], time: str, min_rows: int) -> "Cuts | None":
+        """Plan segments that have at least `min_rows` distinct times, a series' last one aside.
+
+        Gives None if no series is long enough to be cut.
+        """
         spark = rows.sparkSession
         lengths = rows.groupBy(*keys).count()
-        long_series = lengths.where(F.col("count") > longest_whole_series(spark)).select(*keys)
+        too_long = F.col("count") > longest_whole_series(spark)
+        long_series = Lookup(lengths.where(too_long).select(*keys), keys)
+        if not long_series.n_rows:
+            return None
         slots = (
-            Lookup(long_series, keys)
-            .attach(rows.select(*keys, time), "semi")
+            long_series.attach(rows.select(*keys, time), "semi")
             .groupBy(*keys, window_number(time, _SLOT_SECONDS).alias("slot"))
             .count()
         )
@@ -74,7 +79,7 @@ class Cuts:
         ranges = ranges.drop("fullest")
         if fits_broadcast(ranges, n_ranges):
             ranges = F.broadcast(ranges)
-        return cls(ranges, tuple(keys), time, crowded=(fullest or 0) > segment_rows(spark))
+        return cls(ranges, tuple(keys), time, crowded=fullest > segment_rows(spark))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give every row the number of its segment."""

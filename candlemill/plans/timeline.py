@@ -179,13 +179,15 @@ class Timeline:
         return replace(self, rows=self.shuffle(materialize(self.rows)), costly=False)
 
     def _lay_out(self, collapse: Transform | None = None) -> "Timeline":
-        rows = self.rows
+        rows, cuts = self.rows, None
         if self.split:
             rows = materialize(rows) if self.costly else rows
             cuts = Cuts.find(rows, self.keys, self.order[0], self.reach)
+        if cuts:
             rows = cuts.assign(collapse(rows) if collapse and cuts.crowded else rows)
-        rows = self.shuffle(rows)
-        return replace(self, rows=collapse(rows) if collapse else rows, costly=False)
+        layout = replace(self, split=cuts is not None, costly=False)
+        rows = layout.shuffle(rows)
+        return replace(layout, rows=collapse(rows) if collapse else rows)
 
     def _window(self, backwards: bool = False) -> WindowSpec:
         direction = F.desc if backwards else F.asc

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import DAY, HOUR, MINUTE
 from candlemill.operators import bars, daily, quality, selection, sketches, windows
-from candlemill.operators.cleaning import bar_series, clean_bars
+from candlemill.operators.cleaning import bar_series, clustered_bars
 from candlemill.periods import STANDARD
 from candlemill.sources.market_data import MarketData
 
@@ -59,18 +59,18 @@ def ohlc_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def resample_bars(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute, five-minute, hourly and daily bars."""
-    clean = clean_bars(MarketData(spark, folder).raw_bars())
+    clean = clustered_bars(MarketData(spark, folder).raw_bars())
     return bars.resample_to_widths(clean, (MINUTE, 5 * MINUTE, HOUR, DAY))
 
 
 def exchange_hours_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Daily bars in New York time, apart for pre-market, regular and after hours."""
-    return bars.session_bars(clean_bars(MarketData(spark, folder).raw_bars()))
+    return bars.session_bars(clustered_bars(MarketData(spark, folder).raw_bars()))
 
 
 def gap_filled_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's days on a regular five-minute grid, the last close carried through gaps."""
-    return bars.on_regular_grid(clean_bars(MarketData(spark, folder).raw_bars()), 5 * MINUTE)
+    return bars.on_regular_grid(clustered_bars(MarketData(spark, folder).raw_bars()), 5 * MINUTE)
 
 
 def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:

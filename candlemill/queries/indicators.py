@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.times import DAY, MINUTE, utc_date
 from candlemill.jobs.calc_build import build_calc_table
 from candlemill.operators import alignment, settings, windows
-from candlemill.operators.bars import resample
-from candlemill.operators.cleaning import bar_series, clean_bars
+from candlemill.operators.cleaning import bar_series
 from candlemill.operators.families import Atr, Dmi, Family, Macd, Rsi
-from candlemill.operators.indicators import calc_rows, compact_form, indicator_series
-from candlemill.plans.scratch import materialize
+from candlemill.operators.indicators import (
+    calc_rows,
+    compact_form,
+    indicator_series,
+    resampled_calc_rows,
+)
 from candlemill.sources.market_data import MarketData
 from candlemill.sources.tables import Warehouse
 
@@ -34,7 +37,7 @@ def daily_reset_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_bar_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Calc rows of daily bars, as for a daily chart."""
-    return calc_rows(materialize(resample(clean_bars(MarketData(spark, folder).raw_bars()), DAY)))
+    return resampled_calc_rows(MarketData(spark, folder).raw_bars(), DAY)
 
 
 def indicators_by_settings(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,8 +90,9 @@ def incremental_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     """Extend the calc table one day's polls at a time, as if recalculated; the rows added."""
-    data, tables = MarketData(spark, folder), Warehouse.scratch(spark, "daily-loads")
-    calc_updates.start_exact_updates(data.raw_bars(), tables.calc, tables.bookmarks)
+    data = MarketData(spark, folder)
+    tables = _with_history(data, "daily-loads")
+    calc_build.build_bookmarks(data.raw_bars(), tables.bookmarks)
     history = tables.calc.version()
     polled, poll_date = data.new_bars(), utc_date("polled_at")
     for (day,) in sorted(polled.select(poll_date).distinct().collect()):

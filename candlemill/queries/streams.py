@@ -6,7 +6,7 @@ Each job is stopped after every delivery and started again from its checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
-from candlemill.jobs.calc_updates import start_exact_updates
+from candlemill.jobs.calc_build import build_bookmarks, build_calc_table
 from candlemill.operators.daily import DAY_KEY
 from candlemill.plans.scratch import use_all_cores
 from candlemill.sources.database import Database
@@ -91,7 +91,8 @@ def stream_resume_from_history(spark: SparkSession, folder: str) -> DataFrame:
     """Go live from stored history, so that known symbols need no warm-up; the rows added."""
     data, tables, schedule = _setting(spark, folder, "resume")
     calc, bookmarks = tables.calc, tables.bookmarks
-    start_exact_updates(data.raw_bars(), calc, bookmarks)
+    build_calc_table(data.raw_bars(), calc, tables.rejected_bars)
+    build_bookmarks(data.raw_bars(), bookmarks)
     history = calc.version()
     _polls(data).play(
         lambda bars: indicators.start_continuous(bars, calc, schedule, bookmarks=bookmarks)

@@ -1,20 +1,20 @@
 """Streams from bars to calc rows and alerts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill import schemas
-from candlemill.jobs.calc_updates import live_rule_rows
+from candlemill.jobs.calc_updates import append_polls
 from candlemill.operators.arrival import POLL_ARRIVAL
 from candlemill.operators.families import NEUTRAL, PreviousRsi, Rsi
-from candlemill.operators.live_rule import POLL, stored_days
+from candlemill.operators.live_rule import POLL
 from candlemill.operators.selection import watchlist_entries
 from candlemill.periods import STANDARD, Periods
 from candlemill.plans.lookup import Lookup
-from candlemill.plans.scratch import materialize
 from candlemill.sources.inbox import parquet_stream
 from candlemill.sources.tables import Table
 from candlemill.streaming.series import follow_series
@@ -57,15 +57,10 @@ def start_live_rule(
 
     A poll is all bars with one arrival time, or with `batch_is_poll` a whole micro-batch.
     """
-
-    def store(batch: DataFrame, label: str) -> None:
-        polled = materialize(batch)
-        calc.append(live_rule_rows(calc, stored_days(calc.read()), polled, periods), label)
-
     poll = F.lit(0) if batch_is_poll else F.col("released_at")
     released = follow_series(bars, arrival, (), periods)
-    polled = released.select(*schemas.BAR_COLUMNS, poll.alias(POLL))
-    return store_batches(polled, calc, store, schedule)
+    polled = released.select(*schemas.BAR_COLUMNS, "i", poll.alias(POLL))
+    return store_batches(polled, calc, partial(append_polls, calc, periods=periods), schedule)
 
 
 def start_rsi_alerts(
