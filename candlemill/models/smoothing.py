@@ -22,6 +22,7 @@ class ForecastErrors(Step):
     weights: tuple[float, ...]
 
     depth = 2
+    memory = np.inf  # the summed errors keep what the start did to the first forecasts
 
     @property
     def decay(self) -> list[float]:

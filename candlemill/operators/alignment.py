@@ -51,4 +51,5 @@ def ticks_with_indicators(
         F.col("s").alias("bar_s"),
         *("MACD", "RSI", "BBandUp", "BBandDown", "ATR"),
     )
-    return join_as_of(distinct_ticks(ticks), finished, "ts", facts_sized_like=raw)
+    both = raw.select("sym").union(ticks.select("sym"))
+    return join_as_of(distinct_ticks(ticks), finished, "ts", sized_like=both)

@@ -204,9 +204,9 @@ class Dmi(Step):
 
     With period p, the sums start at bar p; before it PDMI14 and NDMI14 show the single bar's
     movement. The first ADX, at bar 2p-1, is the mean DX of bars p to 2p and so looks one bar
-    ahead. Once an undefined DX has entered the average, ADX stays undefined.
+    ahead. If none of those bars has a DX, as when prices start out flat, ADX is never defined.
 
-    The state is the three sums, the average DX, and the number of undefined values in it.
+    The state is the three sums, the average DX, and 1 or 0 for whether that average is defined.
     """
 
     period: int
@@ -222,10 +222,6 @@ class Dmi(Step):
     def decay(self) -> list[float]:
         return [1 - 1 / self.period] * 4 + [1.0]
 
-    @property
-    def fresh(self) -> list[float]:
-        return [np.nan] * 4 + [0.0]
-
     def advance(self, runs: Runs, state: np.ndarray) -> Advanced:
         up, down = runs["h"] - runs.previous("h"), runs.previous("l") - runs["l"]
         plus = np.where(up > np.maximum(down, 0), up, 0.0)
@@ -235,12 +231,14 @@ class Dmi(Step):
             for values, before in zip((_true_range(runs), plus, minus), state)
         ]
         rising, falling = sums[1] / sums[0], sums[2] / sums[0]
-        feed = self._adx_feed(runs, 100 * (np.abs(rising - falling) / (rising + falling)))
-        gap = np.isnan(feed) & (runs.position >= 2 * self.period - 1)
-        average = runs.smooth(np.where(gap, 0.0, feed), self.period, state[3])
-        n_gaps = runs.spread(state[4]) + runs.count_so_far(gap)
-        end = [values[runs.last] for values in (*sums, average, n_gaps)]
-        return (plus, minus, *sums, np.where(n_gaps > 0, np.nan, average)), end
+        dx = 100 * (np.abs(rising - falling) / (rising + falling))
+        early = (runs.position <= 2 * self.period) & ~np.isnan(dx)
+        n_early, dx = runs.total(early), np.fmax(dx, 0)
+        start = runs.total(dx * early) / np.maximum(n_early, 1)
+        adx = runs.smooth(_starting_at(runs, 2 * self.period - 1, start, dx), self.period, state[3])
+        defined = np.where(np.isnan(state[4]), n_early > 0, state[4])
+        end = [*(values[runs.last] for values in (*sums, adx)), defined]
+        return (plus, minus, *sums, np.where(runs.spread(defined), adx, np.nan)), end
 
     def columns(self, values: Mapping[str, Column]) -> dict[str, Column]:
         rising = percent(values["plus_sum"], values["range_sum"])
@@ -267,7 +265,7 @@ class Dmi(Step):
             F.lit(2 * self.period + 1),
             *map(F.col, ("TR14", "PDMI14", "NDMI14")),
             F.coalesce(adx, F.lit(0.0)),
-            adx.isNull().cast("double"),
+            adx.isNotNull().cast("double"),
         )
 
     def _running_sum(self, runs: Runs, values: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -276,12 +274,6 @@ class Dmi(Step):
         feed = _starting_at(runs, self.period, start, values * self.period)
         return runs.smooth(feed, self.period, before)
 
-    def _adx_feed(self, runs: Runs, dx: np.ndarray) -> np.ndarray:
-        """What ADX averages: first the mean of the early DX values, then each later one."""
-        early = (runs.position <= 2 * self.period) & ~np.isnan(dx)
-        start = runs.total(np.where(early, dx, 0.0)) / runs.total(early)
-        return _starting_at(runs, 2 * self.period - 1, start, dx)
-
 
 def _starting_at(runs: Runs, position: int, start: np.ndarray, values: np.ndarray) -> np.ndarray:
     """NaN before a position, each run's `start` at it, and `values` after it."""

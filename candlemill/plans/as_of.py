@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import floor_time, window_number
@@ -16,7 +16,7 @@ def join_as_of(
     facts: DataFrame,
     time: str,
     keys: Sequence[str] = ("sym",),
-    facts_sized_like: DataFrame | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Give every event the other columns of the latest fact at or before its `time`, or nulls.
 
@@ -24,24 +24,22 @@ def join_as_of(
     into the facts' timeline. That splits each slot into intervals with one valid fact, and events
     find their interval through an equi-join on the slot, which Spark can split under skew.
 
-    Facts must be distinct in keys and time. `Timeline.of` explains `facts_sized_like`.
+    Facts must be distinct in keys and time. `Timeline.of` explains `sized_like`, which here
+    stands for facts and events together.
     """
     values = [name for name in facts.columns if name not in (*keys, time)]
     slot_starts = events.select(*keys, floor_time(time, _SLOT_SECONDS).alias("since")).distinct()
     points = facts.select(*keys, F.col(time).alias("since"), F.struct(*values).alias("fact"))
     points = points.unionByName(slot_starts, allowMissingColumns=True)
-    sized_like = (facts if facts_sized_like is None else facts_sized_like).select(*keys)
-    intervals = (
-        Timeline.of(
-            points.withColumn("is_fact", F.col("fact").isNotNull()),
-            keys,
-            ("since", "is_fact"),
-            reach=1,
-            sized_like=sized_like.union(events.select(*keys)),
-        )
-        .with_neighbours(lambda window: {"until": F.lead("since").over(window)}, after=1)
-        .with_earlier(earlier=nearest(F.col("fact")))
-        .select(*keys, "since", "until", F.coalesce("fact", "earlier").alias("fact"))
+    order = ("since", "is_fact")
+    points = points.withColumn("is_fact", F.col("fact").isNotNull())
+    merged = Timeline.of(points, keys, order, reach=0, sized_like=sized_like)
+    slot = Window.partitionBy(*merged.group, window_number("since", _SLOT_SECONDS)).orderBy(*order)
+    intervals = merged.with_earlier(earlier=nearest(F.col("fact"))).rows.select(
+        *keys,
+        "since",
+        F.lead("since").over(slot).alias("until"),
+        F.coalesce("fact", "earlier").alias("fact"),
     )
     moment, since, until = F.col(f"event.{time}"), F.col("valid.since"), F.col("valid.until")
     matches = [

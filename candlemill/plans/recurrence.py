@@ -5,6 +5,7 @@ next state. Batch scans, incremental updates and streams all advance the same re
 is why they agree. It works on many series at once, laid end to end in numpy arrays.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from typing import ClassVar
@@ -51,11 +52,6 @@ class Runs:
         """The sum of the values in each run."""
         return np.add.reduceat(values, self.first, dtype=np.float64)
 
-    def count_so_far(self, flags: np.ndarray) -> np.ndarray:
-        """How many flags are set in the run up to and including each bar."""
-        counts = np.cumsum(flags)
-        return counts - self.spread((counts - flags)[self.first])
-
     def shift(self, values: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The previous bar's value, with `before` for the first bar of each run."""
         shifted = np.roll(values, 1)
@@ -107,7 +103,17 @@ class Step(ABC):
     @property
     @abstractmethod
     def decay(self) -> Sequence[float]:
-        """For each state value, the share of it that is left after one more bar."""
+        """For each state value, the share of it that is left after one more bar.
+
+        A value that is kept in full is a total if it starts at 0. If it starts as NaN, it is a
+        fact that the first bars of a series settle for good.
+        """
+
+    @property
+    def memory(self) -> float:
+        """After this many bars, the weight of the state before them has underflowed to zero."""
+        slowest = max((share for share in self.decay if share < 1), default=0)
+        return self.depth * math.log(math.ulp(0)) / math.log(slowest) if slowest else 0
 
     @property
     def fresh(self) -> Sequence[float]:
@@ -133,6 +139,7 @@ class Recurrence:
         self.decay = np.concatenate([_HEADER_DECAY, *(step.decay for step in self.steps)])
         depths = [step.depth for step in self.steps]
         self.depth = None if None in depths else max(depths, default=0)
+        self.memory = max((step.memory for step in self.steps), default=0)
 
     def advance(
         self, bars: Mapping[str, ArrayLike], lengths: np.ndarray, states: np.ndarray

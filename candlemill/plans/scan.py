@@ -9,7 +9,10 @@ Each pass therefore runs all segments side by side, keeps one summary row of eac
 corrections along the summaries. The first pass settles positions and previous prices, and each
 further one settles one more layer of averages: the signal line averages other averages, and so
 does ADX. This is a parallel prefix scan (Blelloch, "Prefix Sums and Their Applications", 1990).
-All passes read the same shuffle output. Series that are not cut take one pass.
+
+Where all segments are so long that `decay ** length` is zero in floating point, the further passes
+would change nothing and are left out. All passes read the same shuffle output, and series that are
+not cut are only read for the final one.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -67,7 +70,8 @@ def scan(
     if not bars.split:
         return replace(bars, rows=run(bars, opening(WHOLE)), costly=True)
     bars = bars.reusable()
-    whole, cut = bars.where(F.col(SEGMENT) == WHOLE), bars.where(F.col(SEGMENT) != WHOLE)
+    whole = replace(bars, rows=bars.rows.where(F.col(SEGMENT) == WHOLE))
+    cut = replace(bars, rows=bars.rows.where(F.col(SEGMENT) != WHOLE))
     starts = _segment_starts(cut, recurrence, opening(FIRST))
     return replace(bars, rows=run(whole, opening(WHOLE)).union(run(cut, starts)), costly=True)
 
@@ -85,7 +89,7 @@ def _segment_starts(cut: Timeline, recurrence: Recurrence, opening: DataFrame |
     summaries = _chain(cut, recurrence, _summarise(cut, recurrence, opening))
     if recurrence.depth is None:
         return _rerun_until_stable(cut, recurrence, summaries)
-    for _ in range(recurrence.depth):
+    for _ in range(recurrence.depth if cut.reach < recurrence.memory else 0):
         summaries = _chain(cut, recurrence, _summarise(cut, recurrence, summaries))
     return summaries
 
@@ -118,7 +122,7 @@ def _chain(cut: Timeline, recurrence: Recurrence, summaries: DataFrame) -> DataF
     """Add `state` to each summary: the corrected end of the segment before it."""
     ordered = summaries.repartition(*cut.keys).sortWithinPartitions(*cut.group)
     schema = layout(summaries.schema, **{STATE: _VECTOR})
-    return ordered.mapInArrow(partial(_corrected_starts, recurrence.decay), schema)
+    return ordered.mapInArrow(partial(_corrected_starts, recurrence), schema)
 
 
 def _behind_starts(bars: Timeline, starts: DataFrame | None) -> DataFrame:
@@ -126,7 +130,8 @@ def _behind_starts(bars: Timeline, starts: DataFrame | None) -> DataFrame:
     rows = bars.rows
     if starts is not None:
         leads = bars.shuffle(starts.select(*bars.group, STATE))
-        rows = rows.unionByName(leads, allowMissingColumns=True)
+        # Bars get an empty state: Spark converts long runs of null arrays to Arrow very slowly.
+        rows = rows.withColumn(STATE, F.array()).unionByName(leads, allowMissingColumns=True)
     return bars.shuffle(rows).sortWithinPartitions(*bars.group, *bars.order)
 
 
@@ -167,17 +172,20 @@ def _ends(
 
 
 def _corrected_starts(
-    decay: np.ndarray, batches: Iterable[pa.RecordBatch]
+    recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    carried = None
+    decay, carried = recurrence.decay, None
+    facts = (decay == 1) & np.isnan(recurrence.fresh)
     for batch in batches:
-        guesses, ends = _matrix(batch["guess"]), _matrix(batch["end"])
+        guesses, ends = _matrix(batch["guess"], len(decay)), _matrix(batch["end"], len(decay))
         fading = decay ** batch["length"].to_numpy()[:, None]
         starts = guesses.copy()
         for row, segment in enumerate(batch[SEGMENT].to_numpy()):
             if segment != FIRST:
                 starts[row] = carried
             carried = ends[row] + fading[row] * np.nan_to_num(starts[row] - guesses[row])
+            if segment != FIRST:
+                carried[facts] = starts[row, facts]
         yield batch.append_column(STATE, _vectors(starts))
 
 
@@ -190,12 +198,11 @@ def _runs(
         lengths = np.diff(first, append=len(chunk))
         starts = np.tile(recurrence.fresh, (len(first), 1))
         if STATE in chunk.column_names:
-            leads = chunk[STATE].take(first)
-            given = leads.is_valid().to_numpy()
-            if given.any():
-                starts[given] = _matrix(leads.drop_null())
+            is_lead = pc.list_value_length(chunk[STATE]).to_numpy() > 0
+            given = is_lead[first]
+            starts[given] = _matrix(chunk[STATE], len(recurrence.fresh))
             lengths -= given
-            chunk = chunk.filter(chunk[STATE].is_null()).drop_columns(STATE)
+            chunk = chunk.drop_columns(STATE).filter(~is_lead)
         if len(chunk):
             yield chunk, lengths[lengths > 0], starts[lengths > 0]
 
@@ -223,5 +230,5 @@ def _vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(vectors)).reshape(-1, width)

@@ -4,10 +4,11 @@ The cuts come from a count of each long series' rows per ten minutes. They depen
 alone, so a task that is run again after a failure sees the same segments.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import DAY, MINUTE, window_number
@@ -23,6 +24,7 @@ FIRST = 1  # the segments of a cut series count up from here, without gaps
 
 _SLOT_SECONDS = 10 * MINUTE
 _SLOTS_PER_ERA = 30 * DAY // _SLOT_SECONDS
+_SIZES = ("n_rows", "n_seconds")
 
 
 def segment_rows(spark: SparkSession) -> int:
@@ -41,12 +43,14 @@ class Cuts:
 
     `ranges` gives the ten-minute slots of every segment, with one row per 30-day era that the
     segment touches. That keeps it small, and lets rows find their segment by an equi-join.
-    `crowded` tells that a single slot holds more rows than a segment should.
+    Every segment with a successor has at least `shortest` distinct times. `crowded` tells that a
+    segment is still too large, because many of its rows share their times.
     """
 
     ranges: DataFrame
     keys: tuple[str, ...]
     time: str
+    shortest: int
     crowded: bool
 
     @classmethod
@@ -64,7 +68,7 @@ class Cuts:
         slots = (
             long_series.attach(rows.select(*keys, time), "semi")
             .groupBy(*keys, window_number(time, _SLOT_SECONDS).alias("slot"))
-            .count()
+            .agg(F.count("*").alias("n_rows"), _distinct_seconds(time).alias("n_seconds"))
         )
         ranges = materialize(
             _number_segments(slots, keys, segment_rows(spark), min_rows)
@@ -72,14 +76,23 @@ class Cuts:
             .agg(
                 F.min("slot").alias("first_slot"),
                 F.max("slot").alias("last_slot"),
-                F.max("count").alias("fullest"),
+                *(F.sum(name).alias(name) for name in _SIZES),
             )
         )
-        n_ranges, fullest = ranges.agg(F.count("*"), F.max("fullest")).first()
-        ranges = ranges.drop("fullest")
+        segments = ranges.groupBy(*keys, SEGMENT).agg(
+            F.count("*").alias("n_ranges"), *(F.sum(name).alias(name) for name in _SIZES)
+        )
+        before = F.lag("n_seconds").over(Window.partitionBy(*keys).orderBy(SEGMENT))
+        n_ranges, shortest, fullest = (
+            segments.withColumn("before", before)
+            .agg(F.sum("n_ranges"), F.min("before"), F.max("n_rows"))
+            .first()
+        )
+        ranges = ranges.drop(*_SIZES)
         if fits_broadcast(ranges, n_ranges):
             ranges = F.broadcast(ranges)
-        return cls(ranges, tuple(keys), time, crowded=fullest > segment_rows(spark))
+        crowded = fullest > longest_whole_series(spark)
+        return cls(ranges, tuple(keys), time, shortest or min_rows, crowded)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give every row the number of its segment."""
@@ -94,6 +107,14 @@ class Cuts:
         return joined.select("row.*", segment)
 
 
+def _distinct_seconds(time: str) -> Column:
+    """How many seconds of a slot have a row, counted in bit sets that combine before a shuffle."""
+    second = f"pmod(unix_seconds({time}), {_SLOT_SECONDS})"
+    word, bit = F.expr(f"{second} div 64"), F.expr(f"shiftleft(1L, int({second} % 64))")
+    words = range(math.ceil(_SLOT_SECONDS / 64))
+    return sum(F.bit_count(F.bit_or(F.when(word == n, bit).otherwise(0))) for n in words)
+
+
 def _number_segments(
     slots: DataFrame, keys: Sequence[str], target_rows: int, min_rows: int
 ) -> DataFrame:
@@ -105,7 +126,7 @@ def _number_segments(
     series = Window.partitionBy(*keys)
     block = F.floor((F.row_number().over(series.orderBy("slot")) - 1) / max(min_rows, 1))
     earlier_blocks = series.orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("count").over(earlier_blocks), F.lit(0))
+    rows_before = F.coalesce(F.sum("n_rows").over(earlier_blocks), F.lit(0))
     return (
         slots.withColumn("block", block)
         .withColumn("share", F.floor(rows_before / target_rows))

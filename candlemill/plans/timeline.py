@@ -9,8 +9,9 @@ is long enough to be cut, every operation is one plain window.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.plans.scratch import materialize
@@ -38,6 +39,7 @@ class Running:
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    picks_nearest: bool = False
 
 
 def total(value: Column) -> Running:
@@ -52,9 +54,8 @@ def highest(value: Column) -> Running:
 
 def nearest(value: Column) -> Running:
     """The value of the closest row where it is not null."""
-    return Running(
-        value, lambda column: F.last(column, True), lambda far, near: F.coalesce(near, far)
-    )
+    last = partial(F.last, ignorenulls=True)
+    return Running(value, last, lambda far, near: F.coalesce(near, far), picks_nearest=True)
 
 
 @dataclass(frozen=True)
@@ -99,8 +100,7 @@ class Timeline:
         spark = rows.sparkSession
         lengths = (rows if sized_like is None else sized_like).groupBy(*keys).count()
         n_rows, longest = (n or 0 for n in lengths.agg(F.sum("count"), F.max("count")).first())
-        busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_TASK_ROWS)
-        tasks = max(1, busy_cores, math.ceil(n_rows / max(segment_rows(spark), _MIN_TASK_ROWS)))
+        tasks = _task_count(spark, n_rows)
         split = longest > longest_whole_series(spark)
         costly = sized_like is not None
         return cls(rows, tuple(keys), tuple(order), tasks, reach, split, costly)._lay_out(collapse)
@@ -185,7 +185,8 @@ class Timeline:
             cuts = Cuts.find(rows, self.keys, self.order[0], self.reach)
         if cuts:
             rows = cuts.assign(collapse(rows) if collapse and cuts.crowded else rows)
-        layout = replace(self, split=cuts is not None, costly=False)
+        reach = cuts.shortest if cuts else self.reach
+        layout = replace(self, reach=reach, split=cuts is not None, costly=False)
         rows = layout.shuffle(rows)
         return replace(layout, rows=collapse(rows) if collapse else rows)
 
@@ -218,17 +219,26 @@ class Timeline:
 
     def _passed_segments(self, aggregates: Mapping[str, Running], backwards: bool) -> DataFrame:
         """For each segment of a cut series, `_far`: the aggregates over the segments before it."""
-        window = self._window(backwards)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        summaries = self.rows.where(F.col(SEGMENT) != WHOLE).select(
-            *self.group,
-            F.lead(SEGMENT).over(window).isNull().alias("_closes"),
-            *(run.aggregate(run.value).over(so_far).alias(n) for n, run in aggregates.items()),
-        )
+
+        def summary(run: Running) -> Column:
+            if not run.picks_nearest:
+                return run.aggregate(run.value)
+            place = F.when(run.value.isNotNull(), F.struct(*self.order))
+            return (F.min_by if backwards else F.max_by)(run.value, place)
+
+        segments = self.rows.where(F.col(SEGMENT) != WHOLE).groupBy(*self.group)
+        summaries = segments.agg(*(summary(run).alias(name) for name, run in aggregates.items()))
         passed = (
             Window.partitionBy(*self.keys)
             .orderBy(F.desc(SEGMENT) if backwards else F.asc(SEGMENT))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         far = [run.aggregate(F.col(n)).over(passed).alias(n) for n, run in aggregates.items()]
-        return summaries.where("_closes").select(*self.group, F.struct(*far).alias("_far"))
+        return summaries.select(*self.group, F.struct(*far).alias("_far"))
+
+
+def _task_count(spark: SparkSession, n_rows: int) -> int:
+    """About a segment's rows per task, in whole waves over the cores; fewer for little data."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(n_rows / segment_rows(spark) / cores)
+    return max(1, min(waves * cores, n_rows // _MIN_TASK_ROWS))
