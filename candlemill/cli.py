@@ -28,10 +28,10 @@ from candlemill.streaming.logger import WARMUP_POLL_SECONDS, LiveLogger
 Arguments = argparse.Namespace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the subcommand that the arguments name."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the subcommand that the arguments name, in a new session unless one is given."""
     args = _parser().parse_args(argv)
-    args.run(build_session(), args)
+    args.run(spark or build_session(), args)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

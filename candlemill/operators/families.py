@@ -153,7 +153,7 @@ class Bands(Step):
     def advance(self, runs: Runs, state: np.ndarray) -> Advanced:
         close, kept = runs["c"], self.window - 1
         padded = np.insert(close, np.repeat(runs.first, kept), state.T.ravel())
-        place = np.arange(len(close)) + runs.spread(kept * np.arange(len(runs.first)))
+        place = np.arange(len(close)) + kept * runs.run
         # Distances from the newest close stay small, and are exactly zero for equal closes.
         newest = padded[kept:]
         offsets, squares = np.zeros((2, len(newest)))

@@ -77,6 +77,8 @@ def _search(
     probes = seekers.select(*profile, F.posexplode("cells").alias("depth", "cell")).where(at_depth)
     members = symbols.select(*profile, F.get("cells", 0).alias("cell"))
     probes, members = tile(probes, members, "cell", "sym")
+    # Both sides stem from the same rows, so one needs column identities of its own.
+    members = members.toDF(*members.columns)
     return (
         probes.groupBy("cell", *TILE)
         .cogroup(members.groupBy("cell", *TILE))

@@ -38,6 +38,7 @@ class Runs:
         self.lengths = lengths
         self.last = np.cumsum(lengths) - 1
         self.first = self.last - lengths + 1
+        self.run = self.spread(np.arange(len(lengths)))
         seen = header[:, 0].astype(np.int64)
         self.position = np.arange(lengths.sum()) + self.spread(seen - self.first)
 
@@ -49,8 +50,8 @@ class Runs:
         return np.repeat(per_run, self.lengths)
 
     def total(self, values: np.ndarray) -> np.ndarray:
-        """The sum of the values in each run."""
-        return np.add.reduceat(values, self.first, dtype=np.float64)
+        """The sum of the values in each run, added strictly in order."""
+        return np.bincount(self.run, weights=values)
 
     def shift(self, values: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The previous bar's value, with `before` for the first bar of each run."""
