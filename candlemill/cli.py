@@ -99,8 +99,8 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _database(spark: SparkSession, args: Arguments) -> None:
     """Load bars into the session's SQL database, and bring its calc table up to date."""
-    database, quarantine = Database.of_session(spark), Warehouse(spark, args.warehouse).rejected_bars
-    load_bars(_read(spark, args.bars, schemas.BAR), database, quarantine, args.label)
+    database, tables = Database.of_session(spark), Warehouse(spark, args.warehouse)
+    load_bars(_read(spark, args.bars, schemas.BAR), database, tables.rejected_bars, args.label)
     calculate_in_database(database, _periods(args))
 
 

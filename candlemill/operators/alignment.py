@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import floor_time
-from candlemill.operators.bars import distinct_ticks
-from candlemill.operators.cleaning import bar_series, complete_bars
+from candlemill.operators.bars import distinct_ticks, resample
+from candlemill.operators.cleaning import bar_series
 from candlemill.operators.families import Atr, Bands, Macd, PreviousRsi, Rsi
 from candlemill.operators.indicators import attach_indicators, indicator_series
 from candlemill.periods import STANDARD, Periods
 from candlemill.plans.as_of import join_as_of
-from candlemill.schemas import PRICES
 
 
 def rsi_across_timeframes(
@@ -26,18 +25,12 @@ def rsi_across_timeframes(
     bars = bar_series(raw, reach=periods.warmup)
     result = attach_indicators(bars, [Rsi], periods).select("sym", "s", "RSI")
     for name, seconds in widths.items():
-        start = floor_time("s", seconds)
-        closes = (
-            complete_bars(raw)
-            .groupBy("sym", start.alias("start"))
-            .agg(F.max(F.struct("s", *PRICES)).alias("last"))
-            .select("sym", "start", "last.*")
-        )
-        windows = bars.regroup(closes, bars.keys, reach=periods.warmup)
+        windows = bars.regroup(resample(bars.rows, seconds), bars.keys, reach=periods.warmup)
         finished = attach_indicators(windows, [PreviousRsi], periods).select(
-            "sym", "start", F.col("prev_rsi").alias(name)
+            "sym", F.col("s").alias("start"), F.col("prev_rsi").alias(name)
         )
-        result = result.withColumn("start", start).join(finished, ["sym", "start"], "left")
+        result = result.withColumn("start", floor_time("s", seconds))
+        result = result.join(finished, ["sym", "start"], "left")
     return result.select("sym", "s", "RSI", *widths)
 
 

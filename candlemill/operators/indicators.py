@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import window_number
 from candlemill.operators.bars import resample
 from candlemill.operators.cleaning import bar_series
-from candlemill.operators.families import ALL_FAMILIES, Family
+from candlemill.operators.families import ALL_FAMILIES, Atr, Dmi, Family
 from candlemill.periods import STANDARD, Periods
 from candlemill.plans.recurrence import Recurrence
 from candlemill.plans.scan import scan
@@ -68,6 +68,27 @@ def compact_form(calc: DataFrame) -> DataFrame:
     return calc.drop(*WORKING_COLUMNS)
 
 
+def seed_values(raw: DataFrame, periods: Periods = STANDARD) -> DataFrame:
+    """Per symbol: the totals that Wilder's sums start from, and the mean that ADX starts from.
+
+    A seed is null until its symbol has the bars for it. `n_dx` counts the DX values in the mean;
+    if it is still 0 after warm-up, the symbol will never have an ADX.
+    """
+    position, period = F.col("i"), periods.dmi_period
+    early = indicator_series(raw, [Atr, Dmi], periods).rows.where(position <= 2 * period)
+
+    def total(name: str) -> Column:
+        return F.when(F.max(position) >= period, F.sum(F.when(position <= period, F.col(name))))
+
+    return early.groupBy("sym").agg(
+        total("TR").alias("range_seed"),
+        total("plus_dm").alias("plus_seed"),
+        total("minus_dm").alias("minus_seed"),
+        F.count("DX").alias("n_dx"),
+        F.when(F.max(position) >= periods.first_adx, F.avg("DX")).alias("adx_seed"),
+    )
+
+
 def mark_closing_bars(bars: Timeline, seconds: int | None) -> Timeline:
     """Flag each series' last bar of every window of that width, or of all time for None."""
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.prices import is_complete_bar, is_impossible_bar
-from candlemill.functions.times import DAY, seconds_between, utc_date, window_number
+from candlemill.functions.prices import is_complete_bar, is_impossible_bar, simple_return
+from candlemill.functions.times import DAY, floor_time, seconds_between, utc_date, window_number
 from candlemill.operators import frames
-from candlemill.operators.cleaning import complete_bars
+from candlemill.operators.bars import bars_from_ticks
+from candlemill.operators.cleaning import clean_bars, complete_bars
+from candlemill.plans.lookup import Lookup
 from candlemill.schemas import PRICES
 
 
@@ -47,6 +49,51 @@ def intraday_gaps(raw: DataFrame, seconds: int = 60) -> DataFrame:
     )
 
 
+def calc_coverage(calc: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per symbol: how a calc table differs from the bars that the raw table now holds.
+
+    Pending bars are later than its newest row and call for an update. Missed and outdated ones lie
+    within it and call for a repair, from `repair_from` on. Orphans have no raw bar at all.
+    """
+    prices = F.struct(*PRICES)
+    versions = complete_bars(raw).select("sym", "s", prices.alias("raw"))
+    versions = versions.unionByName(calc.select("sym", "s", prices.alias("calc")), True)
+    newest = Lookup(calc.groupBy("sym").agg(F.max("s").alias("newest")))
+    bars = versions.groupBy("sym", "s").agg(*(F.max(side).alias(side) for side in ("raw", "calc")))
+    status = (
+        F.when(F.col("raw").isNull(), "orphaned")
+        .when(F.col("raw") == F.col("calc"), "current")
+        .when(F.col("calc").isNotNull(), "outdated")
+        .when(F.col("s") < F.col("newest"), "missed")
+        .otherwise("pending")
+    )
+    found, kinds = F.col("status"), ("current", "pending", "missed", "outdated", "orphaned")
+    judged = newest.attach(bars, "left").select("sym", "s", status.alias("status"))
+    return judged.groupBy("sym").agg(
+        *(F.count_if(found == kind).alias(f"n_{kind}") for kind in kinds),
+        F.min(F.when(found.isin("missed", "outdated"), F.col("s"))).alias("repair_from"),
+    )
+
+
+def source_agreement(raw: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Per symbol and UTC date with trades: how far the feed's bars bear those trades out.
+
+    Gaps are between the two sources' closes of one second, in basis points of the traded one.
+    """
+    first_second = ticks.agg(floor_time(F.min("ts"), 1)).scalar()
+    feed = clean_bars(raw.where(F.col("s") >= first_second))
+    both = bars_from_ticks(ticks).join(
+        feed.select("sym", "s", F.col("c").alias("feed_c")), ["sym", "s"], "left"
+    )
+    gap = F.abs(simple_return(F.col("c"), F.col("feed_c"))) * 10_000
+    return both.groupBy("sym", utc_date("s").alias("trade_date")).agg(
+        F.count("*").alias("n_traded_seconds"),
+        F.count_if(F.col("feed_c").isNull()).alias("n_missed_seconds"),
+        F.avg(gap).alias("mean_gap_bp"),
+        F.max(gap).alias("max_gap_bp"),
+    )
+
+
 def connection_health(connections: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per connection: its traffic by kind, the bars it never asked for, and its silent symbols."""
     kind = F.col("kind")

@@ -1,4 +1,4 @@
-"""Events in indicator series: crossings, breakouts and stays in an RSI zone."""
+"""Events in a series: crossings, breakouts, stays in an RSI zone and stalled prices."""
 
 from collections.abc import Mapping, Sequence
 
@@ -65,28 +65,41 @@ def band_breakouts(series: Timeline) -> DataFrame:
     return breakouts.select("sym", "s", "side", "c", "BBandUp", "BBandDown", "ended_s")
 
 
-def zone_episodes(series: Timeline) -> DataFrame:
-    """Every unbroken stretch of bars that were oversold (zone 1) or overbought (zone 2)."""
-    zone = F.col("zone")
+def stretches(series: Timeline, label: str, *aggregates: Column) -> DataFrame:
+    """One row per longest run of consecutive bars with the same non-null `label`.
+
+    `ongoing` tells that a run includes its symbol's newest bar.
+    """
 
     def edges(window: WindowSpec) -> Mapping[str, Column]:
-        entered = ~zone.eqNullSafe(F.lag(zone).over(window))
+        entered = ~F.col(label).eqNullSafe(F.lag(label).over(window))
         return {"entry": F.when(entered, F.col("s")), "newest": F.lead("s").over(window).isNull()}
 
     members = (
-        series.narrow("RSI", F.col("RSIOVERLINE").cast("int").alias("zone"))
-        .with_neighbours(edges, before=1, after=1)
-        .where(zone != NEUTRAL)
+        series.with_neighbours(edges, before=1, after=1)
+        .where(F.col(label).isNotNull())
         .with_earlier(last_entry=nearest(F.col("entry")))
     )
     start = F.coalesce("entry", "last_entry").alias("start_s")
-    episodes = members.rows.groupBy("sym", start, "zone").agg(
+    return members.rows.groupBy("sym", start).agg(
         F.max("s").alias("end_s"),
+        F.max(label).alias(label),
         F.count("*").alias("n_bars"),
-        F.when(zone == OVERSOLD, F.min("RSI")).otherwise(F.max("RSI")).alias("extreme_rsi"),
+        *aggregates,
         F.bool_or("newest").alias("ongoing"),
     )
-    return episodes.select("sym", "start_s", "end_s", "zone", "n_bars", "extreme_rsi", "ongoing")
+
+
+def zone_episodes(series: Timeline) -> DataFrame:
+    """Every unbroken stretch of bars that were oversold (zone 1) or overbought (zone 2)."""
+    zone = F.nullif(F.col("RSIOVERLINE").cast("int"), F.lit(NEUTRAL)).alias("zone")
+    extreme = F.when(F.max("zone") == OVERSOLD, F.min("RSI")).otherwise(F.max("RSI"))
+    return stretches(series.narrow("RSI", zone), "zone", extreme.alias("extreme_rsi"))
+
+
+def stalled_closes(bars: Timeline, min_bars: int) -> DataFrame:
+    """Every stretch of at least `min_bars` bars with the very same close."""
+    return stretches(bars.narrow("c"), "c").where(F.col("n_bars") >= min_bars)
 
 
 def forward_returns(series: Timeline, horizons: Sequence[int]) -> DataFrame:

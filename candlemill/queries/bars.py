@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import DAY, HOUR, MINUTE
-from candlemill.operators import bars, daily, quality, selection, sketches, windows
+from candlemill.operators import bars, daily, quality, selection, signals, sketches, windows
 from candlemill.operators.cleaning import bar_series, clustered_bars
 from candlemill.periods import STANDARD
 from candlemill.sources.market_data import MarketData
@@ -88,6 +88,18 @@ def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return windows.price_spikes(bar_series(MarketData(spark, folder).raw_bars()))
 
 
+def stalled_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which the close stands still for a whole band window, as on a frozen feed."""
+    series = bar_series(MarketData(spark, folder).raw_bars())
+    return signals.stalled_closes(series, STANDARD.band_window)
+
+
+def feed_tick_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and day, the traded seconds that the feed missed and how far its closes differ."""
+    data = MarketData(spark, folder)
+    return quality.source_agreement(data.raw_bars(), data.trade_ticks())
+
+
 def approx_active_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of different symbols that traded in each hour, day and month."""
     return sketches.active_symbols(MarketData(spark, folder).raw_bars())

@@ -12,6 +12,7 @@ from candlemill.operators.indicators import (
     compact_form,
     indicator_series,
     resampled_calc_rows,
+    seed_values,
 )
 from candlemill.sources.market_data import MarketData
 from candlemill.sources.tables import Warehouse
@@ -88,6 +89,11 @@ def adx(spark: SparkSession, folder: str) -> DataFrame:
     return _family(spark, folder, Dmi, "PDI14", "NDI14", "DI14Diff", "DI14Sum", "DX", "ADX")
 
 
+def seed_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that each symbol's running sums and ADX start from, or that it lacks them."""
+    return seed_values(MarketData(spark, folder).raw_bars())
+
+
 def multi_timeframe_rsi(spark: SparkSession, folder: str) -> DataFrame:
     """Every bar's RSI beside that of the latest finished minute and five minutes."""
     widths = {"rsi_1m": MINUTE, "rsi_5m": 5 * MINUTE}

@@ -11,6 +11,7 @@ from candlemill.jobs import bar_tables, calc_build, calc_updates
 from candlemill.jobs.database import calculate_in_database, load_bars
 from candlemill.operators.cleaning import clean_bars
 from candlemill.operators.indicators import calc_rows
+from candlemill.operators.quality import calc_coverage
 from candlemill.plans.scratch import scratch_folder
 from candlemill.sources.catalog import CatalogDatabase
 from candlemill.sources.csv_export import read_csv, write_csv
@@ -108,6 +109,13 @@ def late_bar_repair(spark: SparkSession, folder: str) -> DataFrame:
     return calc.read()
 
 
+def calc_table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, what the calc table lacks once the polled bars have joined the raw table."""
+    data = MarketData(spark, folder)
+    raw = data.raw_bars().unionByName(data.new_bars().drop("polled_at"))
+    return calc_coverage(_with_history(data, "audit").calc.read(), raw)
+
+
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the calc table as CSV in time order with a row index, and read the export back."""
     tables = _with_history(MarketData(spark, folder), "export")

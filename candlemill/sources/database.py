@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from candlemill import schemas
 from candlemill.functions.prices import finite_or_null
 from candlemill.functions.times import floor_time, from_zoneless, to_zoneless
-from candlemill.plans.scratch import materialize, runs_on_one_machine
+from candlemill.plans.scratch import materialize, runs_on_one_machine, scratch_folder
 
 SETTINGS_PREFIX = "spark.candlemill.jdbc."
 SYMBOL_LENGTH = 50
@@ -92,21 +93,23 @@ class Database:
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
         """The database that the session's settings name, or else a new one in this process."""
-        settings = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name in (SETTINGS_PREFIX + key for key in ("url", "user", "password"))
-            if (value := spark.conf.get(name, None))
-        }
-        return cls(spark, settings.pop("url"), settings) if settings else cls.in_process(spark)
+        given = {key: spark.conf.get(SETTINGS_PREFIX + key, None) for key in ("user", "password")}
+        url = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
+        if not url:
+            return cls.in_process(spark)
+        return cls(spark, url, {key: value for key, value in given.items() if value})
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database. Only a session on one machine can reach it."""
+        """A new embedded Derby database. Only a session on one machine can reach it."""
         if not runs_on_one_machine(spark):
             raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
+        # Derby would otherwise write a log file into the working folder.
         silent = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", silent)
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", indexed=False)
+        folder = urlparse(scratch_folder(spark, "derby"))
+        medium = "directory" if folder.scheme in ("", "file") else "memory"
+        return cls(spark, f"jdbc:derby:{medium}:{folder.path};create=true", indexed=False)
 
     @property
     def raw(self) -> "DatabaseTable":

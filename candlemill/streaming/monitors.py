@@ -1,4 +1,4 @@
-"""Streams that keep watch over polled bars: daily opens and closes, and symbols that fall silent."""
+"""Streams that watch polled bars: daily opens and closes, and symbols that fall silent."""
 
 from collections.abc import Iterable, Iterator
 

@@ -1,10 +1,12 @@
 """Starting streams whose output is stored exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlemill.sources.tables import Table
@@ -13,6 +15,7 @@ STATE_PARTITIONS_SETTING = "spark.candlemill.statePartitions"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _QUERY_ID = "sql.streaming.queryId"
+_SETTINGS_LOCK = threading.Lock()
 
 
 class Labelled(Protocol):
@@ -38,22 +41,29 @@ class Schedule:
     def start(
         self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]
     ) -> StreamingQuery:
-        """Start `stream` with the writer as `sink` sets it up.
-
-        Adaptive execution cannot merge state partitions, and each is committed in every batch.
-        A new checkpoint therefore gets one per core instead of the session's shuffle setting.
-        """
-        spark = stream.sparkSession
+        """Start `stream` with the writer as `sink` sets it up."""
         writer = sink(stream.writeStream.option("checkpointLocation", self.checkpoint))
         if self.seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.seconds} seconds")
-        cores = str(spark.sparkContext.defaultParallelism)
+        with _state_partitions(stream.sparkSession):
+            return writer.start()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start in this block one state partition per core.
+
+    Adaptive execution cannot merge state partitions, and each is committed in every batch, so a
+    shuffle setting that suits batch jobs would slow every poll down.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    with _SETTINGS_LOCK:
         batch_setting = spark.conf.get(_SHUFFLE_PARTITIONS)
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.conf.get(STATE_PARTITIONS_SETTING, cores))
         try:
-            return writer.start()
+            yield
         finally:
             spark.conf.set(_SHUFFLE_PARTITIONS, batch_setting)
 

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlemill import schemas
 from candlemill.functions.times import seconds_between, utc_date
@@ -27,12 +27,8 @@ def heartbeat(spark: SparkSession, at: datetime = END_OF_FEED) -> DataFrame:
     Bars finish as the clock passes them. When a session closes no further trade moves it, so a
     heartbeat is landed to release the last minute's bars.
     """
-    return spark.range(1, numPartitions=1).select(
-        *(
-            F.lit(at if field.name == "received_at" else None).cast(field.dataType).alias(field.name)
-            for field in schemas.TICK
-        )
-    )
+    blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in schemas.TICK]
+    return spark.range(1, numPartitions=1).select(*blank).withColumn("received_at", F.lit(at))
 
 
 def finished_bars(
@@ -76,11 +72,11 @@ def start_bar_builder(ticks: DataFrame, bar_folder: str, schedule: Schedule) ->
 
     This is Spark's file sink, whose log shows readers each micro-batch whole and in order.
     """
-    bars = finished_bars(ticks).withColumn("trade_date", utc_date("s"))
-    return schedule.start(
-        bars,
-        lambda writer: writer.format("parquet").partitionBy("trade_date").option("path", bar_folder),
-    )
+
+    def to_files(writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").partitionBy("trade_date").option("path", bar_folder)
+
+    return schedule.start(finished_bars(ticks).withColumn("trade_date", utc_date("s")), to_files)
 
 
 def read_built_bars(spark: SparkSession, bar_folder: str) -> DataFrame:

@@ -33,7 +33,8 @@ def test_exchange_phases_follow_daylight_saving(spark):
 def test_the_grid_is_filled_within_a_day_but_not_overnight(spark):
     rows = from_closes([10, 20], step=900) + from_closes([30], step=86_400, first=1)
     grid = records(bars.on_regular_grid(frame(spark, rows), 300))
-    assert [(row["h"], row["n_bars"]) for row in grid] == [(11, 1), (10, 0), (10, 0), (21, 1), (31, 1)]
+    assert [row["h"] for row in grid] == [11, 10, 10, 21, 31]
+    assert [row["n_bars"] for row in grid] == [1, 0, 0, 1, 1]
 
 
 def test_widths_must_be_multiples_of_the_smallest(spark):
@@ -47,7 +48,8 @@ def test_only_exact_dates_are_looked_up(spark):
     requests = [(n, "AAA", text) for n, text in enumerate(texts)] + [(99, None, texts[0])]
     first, last = from_closes([10, 20])
     raw = frame(spark, [first, first._replace(o=11.0), last, last._replace(o=19.0, c=99.0)])
-    answers = records(daily.answer_requests(frame(spark, requests, schemas.REQUEST), raw), "request_id")
+    asked = frame(spark, requests, schemas.REQUEST)
+    answers = records(daily.answer_requests(asked, raw), "request_id")
     assert [row["status"] for row in answers] == ["ok", "not_found"] + ["invalid"] * 9
     assert list(answers[0].values()) == [0, "AAA", date(2024, 1, 2), 11, 20, "ok"]
 
@@ -59,6 +61,14 @@ def test_a_gap_is_more_than_a_minute_within_one_date(spark):
     assert (gap["last_s"], gap["gap_seconds"]) == (at(119), 60.001)
 
 
+def test_an_audit_sorts_every_bar_by_what_the_calc_table_needs(spark):
+    own = from_closes(range(10, 17))
+    calc = frame(spark, [own[0], own[1], own[3], own[4]])
+    raw = frame(spark, [*own[1:], own[1], own[3]._replace(o=99.0), own[4]._replace(o=0.0)])
+    (report,) = records(quality.calc_coverage(calc, raw), "sym")
+    assert list(report.values()) == ["AAA", 2, 2, 1, 1, 1, own[2].s]
+
+
 def test_newest_bars_of_a_cut_series(spark, as_if_huge):
     rows = odd_market()
     newest = records(selection.newest_per_symbol(frame(spark, rows), 40).drop("recency"))

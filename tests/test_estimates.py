@@ -31,7 +31,8 @@ def assert_good_peers(found, returns):
     for sym in truth:
         peers = truth[sym].drop(sym).dropna().sort_values(ascending=False)
         own = found[found["sym"] == sym].sort_values("place")
-        assert list(own["place"]) == list(range(1, min(5, len(peers)) + 1)) and own["peer"].is_unique
+        assert list(own["place"]) == list(range(1, min(5, len(peers)) + 1))
+        assert own["peer"].is_unique
         assert own["correlation"].is_monotonic_decreasing
         assert list(own["correlation"]) == pytest.approx(list(peers[own["peer"]]), abs=1e-9)
         good += (own["correlation"] >= peers.iloc[:5].min() - 0.02).sum()

@@ -45,7 +45,8 @@ def test_backfilling_again_leaves_all_tables_the_same(spark, warehouse):
 def test_a_silent_symbol_blocks_only_its_own_run(spark, warehouse):
     bars, calc = random_walk(30), warehouse.table("runs", schemas.RUN_CALC)
     frames = frame(spark, [(n, n, START, frame_text(*bars)) for n in (1, 2)], schemas.FRAME)
-    runs = frame(spark, [(1, START, None, "A.AAA"), (2, START, None, "A.AAA,A.B")], schemas.CONNECTION)
+    opened = [(1, START, None, "A.AAA"), (2, START, None, "A.AAA,A.SILENT")]
+    runs = frame(spark, opened, schemas.CONNECTION)
     for _ in range(2):
         calc_build.store_logger_runs(frames, runs, calc)
     assert_same_rows(calc.read().drop("conn_id"), by_hand.calc_table(bars))
@@ -67,7 +68,8 @@ def test_trades_fill_only_missing_seconds_and_only_once(spark, warehouse):
     ticks = frame(spark, [(n, "AAA", at(n + 0.5), 9.0, at(9)) for n in (0, 1)], schemas.TICK)
     for _ in range(2):
         bar_tables.fill_from_ticks(bars, ticks)
-    assert [(row["c"], row["origin"]) for row in records(bars.read())] == [(5, "feed"), (9, "ticks")]
+    stored = records(bars.read())
+    assert [(row["c"], row["origin"]) for row in stored] == [(5, "feed"), (9, "ticks")]
 
 
 def test_the_live_rule_restarts_averages_on_the_slice(spark, warehouse):
@@ -76,14 +78,16 @@ def test_the_live_rule_restarts_averages_on_the_slice(spark, warehouse):
     for _ in range(2):
         calc_updates.update_by_live_rule(warehouse.calc, frame(spark, [new, stored[-1]]))
     (row,) = records(warehouse.calc.read_appended(1))
-    assert (row["EMA12"], row["EMA26"], row["BBandBasis"], row["ADX"]) == (133.537, 127.742, 129.5, 100)
+    assert (row["EMA12"], row["EMA26"]) == (133.537, 127.742)
+    assert (row["BBandBasis"], row["ADX"]) == (129.5, 100)
 
 
 def test_the_live_rule_on_a_slice_that_is_cut(spark, warehouse, as_if_huge):
     busy, short, unknown = random_walk(600), random_walk(40, "SHORT"), random_walk(40, "NEW")
     flat_start = from_closes([5] * 30 + [6, 7], "FLAT", spread=0.0)
     store_history(warehouse, busy[:480] + short[:28] + flat_start[:31])
-    calc_updates.update_by_live_rule(warehouse.calc, frame(spark, busy + short + unknown + flat_start))
+    delivered = frame(spark, busy + short + unknown + flat_start)
+    calc_updates.update_by_live_rule(warehouse.calc, delivered)
     expected = by_hand.by_live_rule(busy[:480], busy[480:])
     expected += by_hand.by_live_rule(flat_start[:31], flat_start[31:])
     assert_same_rows(warehouse.calc.read_appended(1), as_table(expected, schemas.CALC))

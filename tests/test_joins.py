@@ -19,7 +19,8 @@ NUMBERED = layout(sym=TEXT, n=LONG)
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_equals_a_plain_join(spark, at_both_scales, how):
-    rows = frame(spark, [("HOT", n) for n in range(200)] + [("X", 1), ("X", 1), (None, 2)], NUMBERED)
+    hot = [("HOT", n) for n in range(200)]
+    rows = frame(spark, [*hot, ("X", 1), ("X", 1), (None, 2)], NUMBERED)
     table = frame(spark, [("HOT", "a"), ("Y", "b"), (None, "c")], layout(sym=TEXT, note=TEXT))
     assert_same_rows(Lookup(table).attach(rows, how), rows.join(table, "sym", how))
 

@@ -67,7 +67,8 @@ def test_the_direction_model_matches_logistic_regression_on_later_bars(spark, da
 
     scored = in_order(learning.next_bar_direction(spark, data_folder))
     assert list(scored["went_up"]) == list(test["went_up"])
-    assert log_loss(scored["p_up"]) < min(1.002 * log_loss(exact), log_loss(train["went_up"].mean()))
+    assert log_loss(scored["p_up"]) < 1.002 * log_loss(exact)
+    assert log_loss(scored["p_up"]) < log_loss(train["went_up"].mean())
 
 
 def test_the_range_model_matches_least_squares_on_later_bars(spark, data_folder, history):
@@ -87,7 +88,7 @@ def test_the_range_model_matches_least_squares_on_later_bars(spark, data_folder,
     ("model", "column", "neutral"),
     [(forecasts.direction_forecast, "p_up", 0.5), (forecasts.range_forecast, "forecast", 0)],
 )
-def test_forecasts_ignore_later_bars_and_are_neutral_without_training(spark, model, column, neutral):
+def test_forecasts_ignore_later_bars_and_are_neutral_untrained(spark, model, column, neutral):
     bars, cutoff = random_walk(300), at(200 * SPARSE)
     altered = bars[:250] + [bar._replace(c=bar.c + 5) for bar in bars[250:]]
     first, second = (records(model(frame(spark, rows), cutoff))[:50] for rows in (bars, altered))

@@ -45,6 +45,7 @@ def odd_folder(tmp_path_factory):
         "price_spikes",
         "rsi_forward_returns",
         "rsi_zone_episodes",
+        "stalled_prices",
     ],
 )
 def test_results_on_cut_series_match_sql(spark, odd_folder, as_if_huge, name):

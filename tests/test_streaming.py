@@ -101,7 +101,8 @@ def test_a_stream_goes_on_from_bookmarks(spark, polls, warehouse):
 
 def test_the_live_rule_finds_its_slice_however_far_back_it_lies(polls, warehouse):
     bars = random_walk(150, step=10 * DAY)
-    for rows in (poll(1, bars[:20]) + poll(2, bars[20:100]), poll(3, bars[100:103]) + poll(4, bars)):
+    warm_up = poll(1, bars[:20]) + poll(2, bars[20:100])
+    for rows in (warm_up, poll(3, bars[100:103]) + poll(4, bars)):
         polls.deliver(rows, indicators.start_live_rule, warehouse.calc)
     expected = by_hand.indicators(bars[:100])
     expected += by_hand.by_live_rule(bars[:100], bars[100:103])
@@ -109,13 +110,14 @@ def test_the_live_rule_finds_its_slice_however_far_back_it_lies(polls, warehouse
     assert_same_rows(warehouse.calc.read(), as_table(expected, schemas.CALC))
 
 
-def test_an_alert_is_raised_on_entering_a_zone_and_not_again_after_a_restart(spark, polls, warehouse):
+def test_an_alert_is_raised_on_entering_a_zone_and_not_after_a_restart(spark, polls, warehouse):
     bars = from_closes([100, 101] * 15 + [120, 130, 10])
     lists = frame(spark, [(1, "AAA"), (1, "AAA"), (2, "AAA"), (3, "aaa")], schemas.WATCHLIST)
     alerts = warehouse.table("alerts", schemas.ALERT)
     for second, own in enumerate([bars[:31], bars[31:]]):
         polls.deliver(poll(second, own), indicators.start_rsi_alerts, lists, alerts)
-    raised = [(row["c"], row["list_id"], row["zone"]) for row in records(alerts.read(), "s", "list_id")]
+    rows = records(alerts.read(), "s", "list_id")
+    raised = [(row["c"], row["list_id"], row["zone"]) for row in rows]
     assert raised == [(120, 1, 2), (120, 2, 2), (10, 1, 1), (10, 2, 1)]
 
 
