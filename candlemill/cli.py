@@ -74,8 +74,10 @@ def _update(spark: SparkSession, args: Arguments) -> None:
     tables, load = Warehouse(spark, args.warehouse), _read(spark, args.bars, schemas.BAR)
     if args.live_rule:
         calc_updates.update_by_live_rule(tables.calc, load, _periods(args))
-    else:
-        calc_updates.apply_load(tables.calc, tables.bookmarks, load, _periods(args))
+        return
+    if not tables.bookmarks.version():
+        calc_build.build_bookmarks(tables.calc.read(), tables.bookmarks, _periods(args))
+    calc_updates.apply_load(tables.calc, tables.bookmarks, load, _periods(args))
 
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
@@ -125,6 +127,7 @@ def _live(spark: SparkSession, args: Arguments) -> None:
         frames,
         Warehouse(spark, args.warehouse),
         args.out,
+        database=Database.of_session(spark) if args.database else None,
         connections=args.connections and _read(spark, args.connections, schemas.CONNECTION),
         symbols=args.symbols,
         live_rule=args.live_rule,
@@ -187,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     live = command(_live, "inbox", "warehouse", "out", periods=True)
     live.add_argument("--symbols", nargs="+", help="record only these symbols")
     live.add_argument("--connections", help="Parquet table of what each connection subscribed to")
+    live.add_argument("--database", action="store_true", help="keep the tables in the SQL database")
     live.add_argument("--text", action="store_true", help="files hold one frame per line")
     live.add_argument("--once", action="store_true", help="work off what has landed, then stop")
     for sub in (update, live):

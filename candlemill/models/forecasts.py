@@ -7,9 +7,9 @@ nothing after its own bar.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Predictor
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -46,7 +46,8 @@ def direction_forecast(raw: DataFrame, cutoff: datetime, periods: Periods = STAN
     training = cases.where(F.col("next_s") < cutoff)
     log_odds = F.lit(0.0)
     if tuple(training.agg(F.min("went_up"), F.max("went_up")).first()) == (0, 1):
-        learner = LogisticRegression(labelCol="went_up", family="binomial", tol=1e-5)
+        # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
+        learner = GeneralizedLinearRegression(labelCol="went_up", family="binomial", tol=1e-3)
         log_odds = _fitted_line(learner, training, features)
     limited = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     p_up = 1 / (1 + F.exp(-limited))
@@ -86,9 +87,7 @@ def range_forecast(raw: DataFrame, cutoff: datetime, periods: Periods = STANDARD
     return scored.select("sym", "s", "actual", forecast.alias("forecast"))
 
 
-def _fitted_line(
-    learner: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[str]
-) -> Column:
+def _fitted_line(learner: Predictor, training: DataFrame, features: Sequence[str]) -> Column:
     """Fit a linear model on all training rows, and return it as a plain column expression."""
     assembler = VectorAssembler(inputCols=list(features), outputCol=learner.getFeaturesCol())
     model = learner.fit(assembler.transform(training))

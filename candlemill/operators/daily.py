@@ -33,10 +33,10 @@ def merge_day_ends(ends: DataFrame) -> DataFrame:
 
     Ties in time go to the greatest prices, so revised bars need no shuffle of their own.
     """
-    first = F.min(F.struct("first_s", (-F.col("open")).alias("rank")))
+    first = F.min(F.struct("first_s", (0 - F.col("open")).alias("rank")))
     return ends.groupBy(*DAY_KEY).agg(
         first["first_s"].alias("first_s"),
-        (-first["rank"]).alias("open"),
+        (0 - first["rank"]).alias("open"),
         F.max("last_bar").alias("last_bar"),
     )
 

@@ -24,6 +24,8 @@ _HEADER_DECAY = (1.0, 0.0, 0.0, 0.0)
 # One call into pandas costs about as much as this many vectorised steps across all short runs.
 _STEPS_PER_PANDAS_CALL = 12
 
+EVERY_BAR = slice(None)
+
 Advanced = tuple[Sequence[np.ndarray], Sequence[np.ndarray]]
 
 
@@ -143,21 +145,28 @@ class Recurrence:
         self.memory = max((step.memory for step in self.steps), default=0)
 
     def advance(
-        self, bars: Mapping[str, ArrayLike], lengths: np.ndarray, states: np.ndarray
+        self,
+        bars: Mapping[str, ArrayLike],
+        lengths: np.ndarray,
+        states: np.ndarray,
+        wanted: np.ndarray | slice = EVERY_BAR,
     ) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Advance one state per run over its bars. Gives `i` and the outputs, and new states."""
+        """Advance one state per run over its bars.
+
+        Gives `i` and the outputs for the `wanted` bars, and the state after each run.
+        """
         offset = len(_HEADER_FRESH)
         runs = Runs(bars, lengths, states[:, :offset])
-        values: list[np.ndarray] = []
+        values = [runs.position[wanted]]
         ends = [states[:, 0] + lengths, *(runs[price][runs.last] for price in _REMEMBERED_PRICES)]
         for step in self.steps:
             width = len(step.decay)
             with np.errstate(all="ignore"):
                 per_bar, end = step.advance(runs, states.T[offset : offset + width])
-            values.extend(per_bar)
+            values.extend(output[wanted] for output in per_bar)
             ends.extend(end)
             offset += width
-        return {"i": runs.position, **dict(zip(self.outputs, values))}, np.column_stack(ends)
+        return dict(zip(("i", *self.outputs), values)), np.column_stack(ends)
 
     def columns(self, steps: Iterable[Step]) -> dict[str, Column]:
         """The result columns of some of the steps, over rows that hold the outputs."""

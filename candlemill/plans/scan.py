@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from candlemill.plans.recurrence import Recurrence
+from candlemill.plans.recurrence import EVERY_BAR, Recurrence
 from candlemill.plans.scratch import materialize
 from candlemill.plans.segments import FIRST, SEGMENT, WHOLE
 from candlemill.plans.timeline import Timeline
@@ -143,24 +143,24 @@ def _advance(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for bars, lengths, starts in _runs(group, recurrence, batches):
-        values, ends = recurrence.advance(bars, lengths, starts)
+        closes_run = np.zeros(len(bars), dtype=bool)
+        closes_run[np.cumsum(lengths) - 1] = with_state
+        wanted = bars[keep].to_numpy() | closes_run if keep else EVERY_BAR
+        values, ends = recurrence.advance(bars, lengths, starts, wanted)
+        result = bars.filter(wanted) if keep else bars
         for name, column in values.items():
-            bars = bars.append_column(name, pa.array(column, from_pandas=True))
-        wanted = bars[keep] if keep else None
+            result = result.append_column(name, pa.array(column, from_pandas=True))
         if with_state:
-            run_ended = np.full(len(bars), -1)
-            run_ended[np.cumsum(lengths) - 1] = np.arange(len(lengths))
-            states = _vectors(ends).take(pa.array(run_ended, mask=run_ended < 0))
-            bars = bars.append_column(STATE, states)
-            wanted = pc.or_(wanted, states.is_valid()) if keep else None
-        yield from (bars.filter(wanted) if keep else bars).to_batches(_CHUNK_ROWS)
+            run = pa.array(np.cumsum(closes_run[wanted]) - 1, mask=~closes_run[wanted])
+            result = result.append_column(STATE, _vectors(ends).take(run))
+        yield from result.to_batches(_CHUNK_ROWS)
 
 
 def _ends(
     group: Sequence[str], recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for bars, lengths, starts in _runs(group, recurrence, batches):
-        _, ends = recurrence.advance(bars, lengths, starts)
+        _, ends = recurrence.advance(bars, lengths, starts, wanted=np.arange(0))
         summaries = (
             bars.select(group)
             .take(np.cumsum(lengths) - 1)

@@ -52,6 +52,11 @@ def highest(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def lowest(value: Column) -> Running:
+    """The least of the values."""
+    return Running(value, F.min, F.least)
+
+
 def nearest(value: Column) -> Running:
     """The value of the closest row where it is not null."""
     last = partial(F.last, ignorenulls=True)
@@ -105,12 +110,10 @@ class Timeline:
         costly = sized_like is not None
         return cls(rows, tuple(keys), tuple(order), tasks, reach, split, costly)._lay_out(collapse)
 
-    def regroup(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("s",), *, reach: int
-    ) -> "Timeline":
+    def regroup(self, rows: DataFrame, keys: Sequence[str], reach: int) -> "Timeline":
         """A timeline of `rows` derived from this one, whose series are no longer than these."""
-        changes = {"keys": tuple(keys), "order": tuple(order), "reach": reach, "costly": True}
-        return replace(self, rows=rows.drop(SEGMENT), **changes)._lay_out()
+        rows = rows.drop(SEGMENT)
+        return replace(self, rows=rows, keys=tuple(keys), reach=reach, costly=True)._lay_out()
 
     @property
     def group(self) -> tuple[str, ...]:

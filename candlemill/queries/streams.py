@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
 from candlemill.jobs.calc_build import build_bookmarks, build_calc_table
+from candlemill.jobs.database import ScreenedTable
 from candlemill.operators.daily import DAY_KEY
 from candlemill.plans.scratch import use_all_cores
 from candlemill.sources.database import Database
@@ -57,12 +58,11 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_to_database(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed's bars into a SQL database, each batch once; its raw table."""
     data, tables, schedule = _setting(spark, folder, "database-ingest")
-    database = Database.of_session(spark)
-    quarantines = (tables.rejected_frames, tables.rejected_bars)
+    raw = ScreenedTable(Database.of_session(spark).raw, tables.rejected_bars)
     _frames(data).play(
-        lambda frames: ingest.start_database_ingest(frames, database, *quarantines, schedule)
+        lambda frames: ingest.start_ingest(frames, raw, tables.rejected_frames, schedule)
     )
-    return database.raw.read()
+    return raw.read()
 
 
 def stream_warmup(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,15 +127,15 @@ def stream_silent_symbols(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ohlc_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Build one-second bars from live trades, waiting a minute for late ones; the bar table."""
     data, tables, schedule = _setting(spark, folder, "tick-bars")
-    bar_folder = tables.path("tick_bars")
+    bar_folder = tables.path("raw")
     _trades(data).play(lambda trades: ticks.start_bar_builder(trades, bar_folder, schedule))
     return ticks.read_built_bars(spark, bar_folder)
 
 
 def stream_ticks_to_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    """Go from live trades to stored bars and on to indicators; the calc table."""
+    """Go from live trades to a raw table of bars and on to indicators; the calc table."""
     data, tables, schedule = _setting(spark, folder, "tick-indicators")
-    replay, bar_folder = _trades(data), tables.path("tick_bars")
+    replay, bar_folder = _trades(data), tables.path("raw")
     for _ in replay.deliveries():
         ticks.start_bar_builder(replay.stream, bar_folder, schedule.part("bars")).awaitTermination()
         ticks.start_bar_follower(bar_folder, tables.calc, schedule.part("calc")).awaitTermination()

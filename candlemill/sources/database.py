@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from itertools import pairwise
 from typing import Any
 from urllib.parse import urlparse
@@ -179,19 +179,20 @@ class DatabaseTable:
             n_rows = self._stage(numbered, staging)
             self._publish(staging, n_rows, label)
 
-    def read(self) -> DataFrame:
-        """All rows, fetched in parallel by ranges of time."""
+    def read(self, since: date | None = None) -> DataFrame:
+        """All rows, or those from a UTC date on, fetched in parallel by ranges of time."""
         database = self.database
         with database.transaction() as sql:
             time = sql.quoted("s")
             query = f"SELECT COUNT(*), MIN({time}), MAX({time}) FROM {self.name}"
-            n_rows, first, last = sql.first_row(query)
+            wanted = f"{time} >= {{ts '{since} 00:00:00'}}" if since else "1 = 1"
+            n_rows, first, last = sql.first_row(f"{query} WHERE {wanted}")
         parts = min(database.connections, math.ceil(int(n_rows) / _ROWS_PER_CONNECTION))
         options = {**database.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        ranges = _time_ranges(time, first, last, parts) if first else None
-        rows = database.spark.read.jdbc(
-            database.url, self.name, predicates=ranges, properties=options
-        )
+        spans = _time_ranges(time, first, last, parts) if first else [wanted]
+        conditions = [f"{wanted} AND ({span})" for span in spans]
+        reader = database.spark.read
+        rows = reader.jdbc(database.url, self.name, predicates=conditions, properties=options)
         return rows.withColumn("s", from_zoneless(F.col("s"))).select(*self.schema.names)
 
     def _definition(self, sql: _Transaction) -> str:

@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,18 @@ _FINISHED = "load=*/_SUCCESS"
 _DAY, _MONTH = "utc_day", "utc_month"
 
 
+class Store(Protocol):
+    """What jobs need of a table, be it one in a folder or in a SQL database."""
+
+    def create(self) -> None: ...
+
+    def has_load(self, label: str) -> bool: ...
+
+    def append(self, rows: DataFrame, label: str = "") -> None: ...
+
+    def read(self, since: date | None = None) -> DataFrame: ...
+
+
 class _Load(NamedTuple):
     folder: str
     number: int
@@ -44,7 +56,7 @@ class Table:
 
     Attributes:
         schema: the columns, in the order in which they are stored and read.
-        key: the columns that identify a row; needed for `upsert`.
+        key: the columns that identify a row, and with it its date; needed for `upsert`.
         time: the timestamp column whose UTC date lays out the files, if any.
     """
 
@@ -140,7 +152,9 @@ class Table:
         first_day = revisions.agg(F.min(_DAY)).first()[0] if self.time else None
         exposed = _from_day(first_day) if first_day else F.lit(True)
         kept = rows.where(exposed).join(revisions.select(*self.key), list(self.key), "anti")
-        return rows.where(~exposed).unionByName(kept).unionByName(winners)
+        if first_day:
+            kept = kept.unionByName(rows.where(F.col(_DAY).isNull() | (F.col(_DAY) < first_day)))
+        return kept.unionByName(winners)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if label and self.has_load(label):

@@ -16,7 +16,7 @@ from candlemill.operators.selection import watchlist_entries
 from candlemill.periods import STANDARD, Periods
 from candlemill.plans.lookup import Lookup
 from candlemill.sources.inbox import parquet_stream
-from candlemill.sources.tables import Table
+from candlemill.sources.tables import Store, Table
 from candlemill.streaming.series import follow_series
 from candlemill.streaming.sinks import Schedule, append_to_table, store_batches
 
@@ -30,7 +30,7 @@ def start_warmup_gate(
 
 def start_continuous(
     bars: DataFrame,
-    calc: Table,
+    calc: Store,
     schedule: Schedule,
     arrival: Sequence[str] = POLL_ARRIVAL,
     periods: Periods = STANDARD,
@@ -47,7 +47,7 @@ def start_continuous(
 
 def start_live_rule(
     bars: DataFrame,
-    calc: Table,
+    calc: Store,
     schedule: Schedule,
     arrival: Sequence[str] = POLL_ARRIVAL,
     periods: Periods = STANDARD,

@@ -35,8 +35,10 @@ class Replay:
         self.stream = parquet_stream(spark, f"{path}/inbox", recording.schema, batch_bytes=None)
 
     def deliveries(self) -> Iterator[int]:
-        """Land the next delivery at every step, and yield its number."""
+        """Land the next delivery at every step and yield its number; an empty one if need be."""
         held = self._folder.find("held/delivery=*")
+        if not held:
+            yield 0
         for number in sorted(int(name.rpartition("=")[2]) for name in held):
             self._folder.move(f"held/delivery={number}", f"inbox/{number}")
             yield number

@@ -4,12 +4,11 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlemill.sources.tables import Table
+from candlemill.sources.tables import Store
 
 STATE_PARTITIONS_SETTING = "spark.candlemill.statePartitions"
 
@@ -18,12 +17,6 @@ _QUERY_ID = "sql.streaming.queryId"
 _SETTINGS_LOCK = threading.Lock()
 
 
-class Labelled(Protocol):
-    """A store that remembers the labels of finished writes."""
-
-    def has_load(self, label: str) -> bool: ...
-
-
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and how often it looks for input.
@@ -69,7 +62,7 @@ def _state_partitions(spark: SparkSession) -> Iterator[None]:
 
 
 def store_batches(
-    stream: DataFrame, target: Labelled, store: Callable[[DataFrame, str], None], schedule: Schedule
+    stream: DataFrame, target: Store, store: Callable[[DataFrame, str], None], schedule: Schedule
 ) -> StreamingQuery:
     """Call `store` with every micro-batch and a label that is the same when a batch is replayed.
 
@@ -87,6 +80,6 @@ def store_batches(
     return schedule.start(stream, lambda writer: writer.foreachBatch(handle))
 
 
-def append_to_table(stream: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+def append_to_table(stream: DataFrame, table: Store, schedule: Schedule) -> StreamingQuery:
     """Append every micro-batch to a table as one load."""
     return store_batches(stream, table, table.append, schedule)

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from candlemill.cli import named_queries
@@ -7,8 +9,22 @@ from candlemill.queries import sql
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = named_queries()
+STATED = sorted(QUERIES.keys() & sql.available())
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_folder):
+    """The selected queries' results. A few run at a time, as one alone leaves most cores idle."""
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in own_tests]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {
+        name: pool.submit(lambda query: query(spark, data_folder).toArrow(), QUERIES[name])
+        for name in names
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql.available()))
-def test_query_matches_sql(spark, data_folder, name):
-    assert_same_rows(QUERIES[name](spark, data_folder), run_sql(name, data_folder))
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_sql(results, data_folder, name):
+    assert_same_rows(results[name].result(), run_sql(name, data_folder))

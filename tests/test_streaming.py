@@ -8,6 +8,7 @@ import pytest
 
 from candlemill import schemas
 from candlemill.jobs.calc_build import build_bookmarks
+from candlemill.jobs.database import ScreenedTable
 from candlemill.operators.daily import DAY_KEY
 from candlemill.sources.csv_export import read_csv
 from candlemill.sources.database import Database, DatabaseTable
@@ -171,16 +172,20 @@ def test_ingest_stores_every_bar_and_reject_once_despite_a_failure(frames, wareh
 
 def test_a_replayed_batch_adds_nothing_to_the_database(spark, frames, warehouse):
     database, bars = Database.in_process(spark), from_closes([1]) * 2 + from_closes([1], "€")
-    targets = (database, warehouse.rejected_frames, warehouse.rejected_bars)
+    targets = (ScreenedTable(database.raw, warehouse.rejected_bars), warehouse.rejected_frames)
     with dying_after(DatabaseTable, "append"):
-        frames.deliver([(1, 1, at(0), frame_text(*bars))], ingest.start_database_ingest, *targets)
-    frames.deliver([(2, 1, at(1), frame_text(bars[0]))], ingest.start_database_ingest, *targets)
+        frames.deliver([(1, 1, at(0), frame_text(*bars))], ingest.start_ingest, *targets)
+    frames.deliver([(2, 1, at(1), frame_text(bars[0]))], ingest.start_ingest, *targets)
     assert (database.raw.read().count(), warehouse.rejected_bars.read().count()) == (3, 1)
 
 
-def test_the_logger_slows_down_after_warm_up_and_exports_on_stopping(spark, frames, warehouse):
-    bars = random_walk(35)
-    logger = LiveLogger(frames.stream, warehouse, warehouse.path("exports"), live_rule=True)
+@pytest.mark.parametrize("in_database", [False, True])
+def test_the_logger_slows_down_after_warm_up_and_exports_on_stopping(
+    spark, frames, warehouse, in_database
+):
+    bars, database = random_walk(35), Database.in_process(spark) if in_database else None
+    exports = warehouse.path("exports")
+    logger = LiveLogger(frames.stream, warehouse, exports, database=database, live_rule=True)
     paces = []
     for number, own in enumerate([bars[:32], bars[32:]]):
         frames.land([(n, 1, bar.s, frame_text(bar)) for n, bar in enumerate(own, number * 100)])
@@ -188,6 +193,7 @@ def test_the_logger_slows_down_after_warm_up_and_exports_on_stopping(spark, fram
         logger.drain()
         paces.append(logger.poll_seconds)
     export = logger.stop()
+    assert_same_rows(logger.raw.read(), as_table(bars))
     assert paces == [WARMUP_POLL_SECONDS, STEADY_POLL_SECONDS]
     assert Path(export).name == "export-00001" and not spark.streams.active
     expected = by_hand.indicators(bars[:32]) + by_hand.by_live_rule(bars[:32], bars[32:])
