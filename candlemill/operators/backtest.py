@@ -3,14 +3,14 @@
 A crossing is known only when its bar has closed, so it is acted on at the next bar's open.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import week_start
 from candlemill.operators.cleaning import bar_series, complete_bars
 from candlemill.operators.families import Macd
 from candlemill.operators.settings import Page, for_each_page, setting_id_column
-from candlemill.operators.signals import UP, keep_turns, macd_direction
+from candlemill.operators.signals import UP, macd_direction, reversals
 from candlemill.periods import MACD_PERIODS, STANDARD, Periods
 from candlemill.plans.recurrence import Recurrence
 from candlemill.plans.scan import scan
@@ -77,7 +77,7 @@ def walk_forward(raw: DataFrame, settings: DataFrame) -> DataFrame:
 def _trades(raw: DataFrame, page: Page) -> Timeline:
     """The trades of each symbol and setting, in order.
 
-    The settings stay side by side as columns until only the bars with a crossing are left.
+    The settings stay side by side as columns until only the bars that change a side are left.
     """
     steps = {key: Macd.of(periods) for key, periods in page.items()}
     recurrence = Recurrence(steps.values())
@@ -86,23 +86,24 @@ def _trades(raw: DataFrame, page: Page) -> Timeline:
         macd_direction(recurrence.columns([step])["Diff"]).alias(names[key])
         for key, step in steps.items()
     ]
-    bars = (
-        scan(bar_series(raw), recurrence)
-        .narrow("i", "o", *directions)
-        .with_neighbours(lambda w: {"fill": F.lead(F.struct("s", "o", "i")).over(w)}, after=1)
-    )
+
+    def outlook(window: WindowSpec) -> dict[str, Column]:
+        new = {name: F.nullif(F.col(name), F.lag(name).over(window)) for name in names.values()}
+        return new | {"fill": F.lead(F.struct("s", "o", "i")).over(window)}
+
     by_setting = [
         F.struct(setting_id_column(key), F.col(name).alias("direction"))
         for key, name in names.items()
     ]
-    orders = (
-        keep_turns(bars, list(names.values()))
-        .where(F.col("fill").isNotNull() & F.coalesce(*names.values()).isNotNull())
+    changes = (
+        scan(bar_series(raw), recurrence)
+        .narrow("i", "o", *directions)
+        .with_neighbours(outlook, before=1, after=1)
+        .where(F.col("fill").isNotNull())
         .branch("setting_id", F.array(*by_setting))
-        .where(F.col("direction").isNotNull())
         .narrow("direction", "fill")
-        .with_later(sale=nearest(F.col("fill")))
     )
+    orders = reversals(changes).with_later(sale=nearest(F.col("fill")))
     return orders.where(F.col("direction") == UP).narrow(
         F.col("fill.s").alias("entry_s"),
         F.col("fill.o").alias("entry_price"),

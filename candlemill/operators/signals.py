@@ -22,19 +22,17 @@ def macd_direction(histogram: Column) -> Column:
     return direction_of(round3(histogram), F.lit(0.0))
 
 
-def keep_turns(series: Timeline, directions: Sequence[str]) -> Timeline:
-    """Blank each direction column except where it reverses the latest earlier direction."""
-    before = {f"{name}_before": nearest(F.col(name)) for name in directions}
-    turns = {
-        name: F.when(F.col(name) != F.col(f"{name}_before"), F.col(name)) for name in directions
-    }
-    return series.with_earlier(**before).with_columns(**turns)
+def reversals(series: Timeline) -> Timeline:
+    """The rows whose `direction` is the opposite of the latest earlier one."""
+    direction = F.col("direction")
+    compared = series.where(direction.isNotNull()).with_earlier(before=nearest(direction))
+    return compared.where(direction != F.col("before"))
 
 
 def crossings(series: Timeline, direction: Column, *shown: str) -> DataFrame:
     """The bars at which `direction` reverses, with the `shown` columns."""
-    turns = keep_turns(series.narrow(direction.alias("direction"), *shown), ["direction"])
-    return turns.select("sym", "s", "direction", *shown).dropna(subset="direction")
+    turns = reversals(series.narrow(direction.alias("direction"), *shown))
+    return turns.select("sym", "s", "direction", *shown)
 
 
 def macd_crossings(series: Timeline) -> DataFrame:

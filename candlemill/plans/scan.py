@@ -11,8 +11,8 @@ further one settles one more layer of averages: the signal line averages other a
 does ADX. This is a parallel prefix scan (Blelloch, "Prefix Sums and Their Applications", 1990).
 
 Where all segments are so long that `decay ** length` is zero in floating point, the further passes
-would change nothing and are left out. All passes read the same shuffle output, and series that are
-not cut are only read for the final one.
+would change nothing and are left out. That is the usual case at scale: one pass for the summaries
+and one for the result, both of which read the same shuffle output.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from candlemill.plans.lookup import Lookup
 from candlemill.plans.recurrence import EVERY_BAR, Recurrence
 from candlemill.plans.scratch import materialize
 from candlemill.plans.segments import FIRST, SEGMENT, WHOLE
@@ -58,22 +59,12 @@ def scan(
     added = layout(i=LONG, **dict.fromkeys(recurrence.outputs, DOUBLE))
     schema = layout(bars.rows.schema, added, **({STATE: _VECTOR} if with_state else {}))
     task = partial(_advance, bars.group, recurrence, keep, with_state)
-
-    def opening(segment: int) -> DataFrame | None:
-        if initial is None:
-            return None
-        return initial.select(*bars.keys, F.lit(segment).alias(SEGMENT), STATE)
-
-    def run(part: Timeline, starts: DataFrame | None) -> DataFrame:
-        return _behind_starts(part, starts).mapInArrow(task, schema.toNullable())
-
-    if not bars.split:
-        return replace(bars, rows=run(bars, opening(WHOLE)), costly=True)
-    bars = bars.reusable()
-    whole = replace(bars, rows=bars.rows.where(F.col(SEGMENT) == WHOLE))
-    cut = replace(bars, rows=bars.rows.where(F.col(SEGMENT) != WHOLE))
-    starts = _segment_starts(cut, recurrence, opening(FIRST))
-    return replace(bars, rows=run(whole, opening(WHOLE)).union(run(cut, starts)), costly=True)
+    starts = initial
+    if bars.split:
+        bars = bars.reusable()
+        starts = _segment_starts(bars, recurrence, initial)
+    rows = _behind_starts(bars, starts).mapInArrow(task, schema.toNullable())
+    return replace(bars, rows=rows, costly=True)
 
 
 def final_states(bars: Timeline, recurrence: Recurrence) -> DataFrame:
@@ -84,17 +75,25 @@ def final_states(bars: Timeline, recurrence: Recurrence) -> DataFrame:
     )
 
 
-def _segment_starts(cut: Timeline, recurrence: Recurrence, opening: DataFrame | None) -> DataFrame:
-    """The true start `state` of every segment."""
-    summaries = _chain(cut, recurrence, _summarise(cut, recurrence, opening))
+def _segment_starts(bars: Timeline, recurrence: Recurrence, initial: DataFrame | None) -> DataFrame:
+    """The true start `state` of every segment that does not start afresh."""
+
+    def opening(segment: int) -> DataFrame | None:
+        if initial is None:
+            return None
+        return initial.select(*bars.keys, F.lit(segment).alias(SEGMENT), STATE)
+
+    summaries = _chain(bars, recurrence, _summarise(bars, recurrence, opening(FIRST)))
     if recurrence.depth is None:
-        return _rerun_until_stable(cut, recurrence, summaries)
-    for _ in range(recurrence.depth if cut.reach < recurrence.memory else 0):
-        summaries = _chain(cut, recurrence, _summarise(cut, recurrence, summaries))
-    return summaries
+        summaries = _rerun_until_stable(bars, recurrence, summaries)
+    elif bars.reach < recurrence.memory:
+        for _ in range(recurrence.depth):
+            summaries = _chain(bars, recurrence, _summarise(bars, recurrence, summaries))
+    starts = summaries.select(*bars.group, STATE)
+    return starts if initial is None else starts.union(opening(WHOLE))
 
 
-def _rerun_until_stable(cut: Timeline, recurrence: Recurrence, summaries: DataFrame) -> DataFrame:
+def _rerun_until_stable(bars: Timeline, recurrence: Recurrence, summaries: DataFrame) -> DataFrame:
     """Rerun the segments whose start has changed, for a state that cannot be corrected.
 
     Every pass settles at least one more segment of each series. A state that forgets its start
@@ -103,24 +102,24 @@ def _rerun_until_stable(cut: Timeline, recurrence: Recurrence, summaries: DataFr
     settled = F.col(STATE).eqNullSafe(F.col("guess"))
     while True:
         summaries = materialize(summaries)
-        changed = summaries.where(~settled)
-        if changed.isEmpty():
+        changed, kept = summaries.where(~settled), summaries.where(settled).drop(STATE)
+        segments = Lookup(changed.select(*bars.group), bars.group)
+        if not segments.n_rows:
             return summaries
-        again = replace(cut, rows=cut.rows.join(changed, list(cut.group), "semi"))
-        rerun = _summarise(again, recurrence, changed)
-        summaries = _chain(cut, recurrence, rerun.unionByName(summaries.where(settled).drop(STATE)))
+        again = replace(bars, rows=segments.attach(bars.rows, "semi"))
+        summaries = _chain(bars, recurrence, _summarise(again, recurrence, changed).union(kept))
 
 
-def _summarise(cut: Timeline, recurrence: Recurrence, starts: DataFrame | None) -> DataFrame:
-    """One row per segment: its `length`, the `guess` that it was run from, and its `end`."""
-    names = cut.rows.select(*cut.group).schema.toNullable()
+def _summarise(bars: Timeline, recurrence: Recurrence, starts: DataFrame | None) -> DataFrame:
+    """Per segment of a cut series: its `length`, the `guess` it was run from, and its `end`."""
+    names = bars.rows.select(*bars.group).schema.toNullable()
     schema = layout(names, length=LONG, guess=_VECTOR, end=_VECTOR)
-    return _behind_starts(cut, starts).mapInArrow(partial(_ends, cut.group, recurrence), schema)
+    return _behind_starts(bars, starts).mapInArrow(partial(_ends, bars.group, recurrence), schema)
 
 
-def _chain(cut: Timeline, recurrence: Recurrence, summaries: DataFrame) -> DataFrame:
+def _chain(bars: Timeline, recurrence: Recurrence, summaries: DataFrame) -> DataFrame:
     """Add `state` to each summary: the corrected end of the segment before it."""
-    ordered = summaries.repartition(*cut.keys).sortWithinPartitions(*cut.group)
+    ordered = summaries.repartition(*bars.keys).sortWithinPartitions(*bars.group)
     schema = layout(summaries.schema, **{STATE: _VECTOR})
     return ordered.mapInArrow(partial(_corrected_starts, recurrence), schema)
 
@@ -159,7 +158,8 @@ def _advance(
 def _ends(
     group: Sequence[str], recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for bars, lengths, starts in _runs(group, recurrence, batches):
+    cut = filter(len, (batch.filter(pc.not_equal(batch[SEGMENT], WHOLE)) for batch in batches))
+    for bars, lengths, starts in _runs(group, recurrence, cut):
         _, ends = recurrence.advance(bars, lengths, starts, wanted=np.arange(0))
         summaries = (
             bars.select(group)

@@ -60,4 +60,4 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -27,6 +27,7 @@ from candlemill.plans.segments import (
 DEFAULT_REACH = 64
 
 _MIN_TASK_ROWS = 5_000
+_MAX_TASKS = 100_000
 _BORROWED = "_borrowed"
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -151,7 +152,7 @@ class Timeline:
         if not self.split:
             return replace(self, rows=self.rows.withColumns(added))
         own = self.reusable()
-        padded = own.rows.withColumn(_BORROWED, F.lit(False))
+        padded = self.shuffle(own.rows).withColumn(_BORROWED, F.lit(False))
         for count, step in ((before, 1), (after, -1)):
             if count:
                 padded = padded.unionByName(own._border(count, step))
@@ -177,14 +178,12 @@ class Timeline:
 
     def reusable(self) -> "Timeline":
         """This timeline in a form that several branches of a plan can read cheaply."""
-        if not self.costly:
-            return self
-        return replace(self, rows=self.shuffle(materialize(self.rows)), costly=False)
+        return replace(self, rows=materialize(self.rows), costly=False) if self.costly else self
 
     def _lay_out(self, collapse: Transform | None = None) -> "Timeline":
         rows, cuts = self.rows, None
         if self.split:
-            rows = materialize(rows) if self.costly else rows
+            rows = self.reusable().rows
             cuts = Cuts.find(rows, self.keys, self.order[0], self.reach)
         if cuts:
             rows = cuts.assign(collapse(rows) if collapse and cuts.crowded else rows)
@@ -215,9 +214,8 @@ class Timeline:
         merged = {
             name: run.merge(F.col("_far")[name], F.col(name)) for name, run in aggregates.items()
         }
-        rows = own.rows.withColumns(near).join(
-            own._passed_segments(aggregates, backwards), list(self.group), "left"
-        )
+        far = own._passed_segments(aggregates, backwards)
+        rows = self.shuffle(own.rows).withColumns(near).join(far, list(self.group), "left")
         return replace(self, rows=rows.withColumns(merged).drop("_far"), costly=True)
 
     def _passed_segments(self, aggregates: Mapping[str, Running], backwards: bool) -> DataFrame:
@@ -241,7 +239,10 @@ class Timeline:
 
 
 def _task_count(spark: SparkSession, n_rows: int) -> int:
-    """About a segment's rows per task, in whole waves over the cores; fewer for little data."""
+    """About a segment's rows per task, in whole waves over the cores; fewer for little data.
+
+    Beyond the number of tasks that a shuffle copes with, each works through several segments.
+    """
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(n_rows / segment_rows(spark) / cores)
-    return max(1, min(waves * cores, n_rows // _MIN_TASK_ROWS))
+    return max(1, min(waves * cores, n_rows // _MIN_TASK_ROWS, _MAX_TASKS))

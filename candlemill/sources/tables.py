@@ -168,8 +168,14 @@ class Table:
         writer.options(**self._parquet_options()).parquet(f"{self.path}/{name}")
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Gather each day's rows. Rebalancing splits a large day and merges small ones."""
-        dated = rows.withColumn(_DAY, utc_date(self.time)).hint("rebalance", _DAY)
+        """Gather each day's rows. Rebalancing splits a large day and merges small ones.
+
+        It needs adaptive execution, which is off for the micro-batches of a stateful stream. Those
+        hold little more than one day anyway.
+        """
+        dated = rows.withColumn(_DAY, utc_date(self.time))
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            dated = dated.hint("rebalance", _DAY)
         order = [name for name in ("sym", self.time) if name in self.schema.names]
         monthly = dated.withColumn(_MONTH, F.trunc(_DAY, "month"))
         return monthly.sortWithinPartitions(_MONTH, _DAY, *order)

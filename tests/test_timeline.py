@@ -108,7 +108,7 @@ def test_segments_longer_than_the_memory_need_one_pass_before_the_last(
     cut = calc_rows(dense_bars)
     assert_same_rows(cut, whole)
     plan = final_plan(cut, capsys)
-    assert plan.count("MapInArrow") == 4
+    assert plan.count("MapInArrow") == 3
     assert "ReusedExchange" in plan
 
 
