@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.correlations import MIN_COMMON_DAYS
 from candlemill.plans.scratch import materialize
-from candlemill.plans.tiles import TILE, tile
+from candlemill.plans.tiles import BLOCK_ROWS, TILE, tile
 
 MAX_PIVOTS = 1_024
 SAMPLE_SIZE = 128
@@ -110,7 +110,8 @@ def _depth_for_recall(exhaustive: DataFrame, places: int, recall: float) -> int:
 
 
 def _with_cells(pivots: pd.DataFrame, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    blocks = (rows[n : n + BLOCK_ROWS] for rows in batches for n in range(0, len(rows), BLOCK_ROWS))
+    for batch in blocks:
         (values, _), (pivot_values, _) = _on_common_calendar(batch, pivots)
         # A trace of noise spreads symbols that are equally close to several pivots over them.
         seeds = [zlib.crc32(sym.encode()) for sym in batch["sym"]]

@@ -1,5 +1,5 @@
 """Every job as a function of a session and a folder of market data, which returns its result.
 
 Jobs that store something do so in a new warehouse under the cluster's shared folder, and return
-the table as it is read back. The `sql` folder states the same results in SQL, for the tests.
+the table as it is read back. Where SQL can state a result, a `.sql` file beside the code does.
 """

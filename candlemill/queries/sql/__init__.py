@@ -1,30 +1,31 @@
-"""What the queries return, stated independently in DuckDB SQL over the input tables.
+"""Assembling the DuckDB statements that say independently what the queries return.
 
-A file may select from another by its name, and `{name}` pastes another file's text in place.
-The statements aim to be plainly right on small data, not to be fast.
+A query's statement lies beside its code, and the parts that several share lie here. A file may
+select from another by its name, and `{name}` pastes another file's text in place. The statements
+aim to be plainly right on small data, not to be fast.
 """
 
 import re
-from importlib import resources
+from functools import cache
+from pathlib import Path
 
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 _FRAGMENT = re.compile(r"\{([a-z_]+)\}")
 
 
 def available() -> set[str]:
-    """The names of all files."""
-    files = resources.files(__name__).iterdir()
-    return {file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql")}
+    """The names of all statements and parts."""
+    return set(_files())
 
 
 def statement(name: str) -> str:
     """A statement that runs on its own, with those that it selects from as common tables."""
-    known, texts = available(), {}
+    texts: dict[str, str] = {}
 
     def include(part: str) -> None:
         text = _text(part)
         for source in _SOURCE.findall(text):
-            if source in known and source not in texts:
+            if source in _files() and source not in texts:
                 include(source)
         texts[part] = text
 
@@ -33,6 +34,11 @@ def statement(name: str) -> str:
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parents[1].glob("*/*.sql")}
+
+
 def _text(name: str) -> str:
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     return _FRAGMENT.sub(lambda match: _text(match[1]), text)
