@@ -1,6 +1,7 @@
 """Starting streams whose output is stored exactly once."""
 
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -61,6 +62,14 @@ def _state_partitions(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_PARTITIONS, batch_setting)
 
 
+def stop_between_batches(query: StreamingQuery, grace_seconds: float = 30) -> None:
+    """Stop a stream once it is idle. A batch that outlasts the grace is redone after a restart."""
+    deadline = time.monotonic() + grace_seconds
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.05)
+    query.stop()
+
+
 def store_batches(
     stream: DataFrame, target: Store, store: Callable[[DataFrame, str], None], schedule: Schedule
 ) -> StreamingQuery:
