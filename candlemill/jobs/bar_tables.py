@@ -26,7 +26,9 @@ def compact_raw(raw: DataFrame, compacted: Table, quarantine: Table) -> None:
 def merge_bars(bars: Table, delivered: DataFrame) -> DataFrame:
     """Upsert delivered bars into a table of clean bars, and return the changes made."""
     changes = materialize(changed_bars(bars.read(since=first_date(delivered)), delivered))
-    bars.upsert(changes)
+    # New keys replace nothing, so as a plain append they cost later readers no join.
+    bars.append(changes.where(F.col("outcome") == "inserted"))
+    bars.upsert(changes.where(F.col("outcome") == "updated"))
     return changes
 
 

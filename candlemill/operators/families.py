@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.prices import percent, round3
 from candlemill.periods import Periods
-from candlemill.plans.recurrence import Advanced, Runs, Step, state_after_bar
+from candlemill.plans.recurrence import Advanced, Runs, Step
 
 # RSI thresholds, both inclusive, and the codes that RSIOVERLINE stores.
 OVERSOLD_RSI, OVERBOUGHT_RSI = 30, 70
@@ -144,7 +144,7 @@ class Bands(Step):
 
     @classmethod
     def of(cls, periods: Periods) -> "Bands":
-        return cls(periods.band_window, periods.band_width)
+        return cls(periods.band_window, float(periods.band_width))
 
     @property
     def decay(self) -> list[float]:
@@ -258,15 +258,11 @@ class Dmi(Step):
             "ADX": values["adx"],
         }
 
-    def state_of_calc_row(self) -> Column:
-        """The state in which a recurrence of this step alone continues after a warm calc row."""
+    def state_in_calc_row(self) -> list[Column]:
+        """The step's state, all of which a calc row past warm-up holds."""
         adx = F.col("ADX")
-        return state_after_bar(
-            F.lit(2 * self.period + 1),
-            *map(F.col, ("TR14", "PDMI14", "NDMI14")),
-            F.coalesce(adx, F.lit(0.0)),
-            adx.isNotNull().cast("double"),
-        )
+        sums = map(F.col, ("TR14", "PDMI14", "NDMI14"))
+        return [*sums, F.coalesce(adx, F.lit(0.0)), adx.isNotNull().cast("double")]
 
     def _running_sum(self, runs: Runs, values: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Wilder's sum: `period` times an exponential average that starts from a plain total."""

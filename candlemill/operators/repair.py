@@ -1,0 +1,40 @@
+"""Recalculating series from a changed bar on, without going back to their first bar.
+
+The averages forget: after about 20,000 bars with the standard periods, the weight of anything
+earlier is zero in floating point. A calculation that sets in that far before the change therefore
+gives the values of a full one. All it must be told is its position and whether ADX is defined.
+"""
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from candlemill.operators.families import ALL_FAMILIES
+from candlemill.operators.indicators import recurrence_of
+from candlemill.periods import STANDARD, Periods
+from candlemill.plans.scan import STATE
+
+
+def forgotten_rows(days_before_change: DataFrame, periods: Periods = STANDARD) -> DataFrame:
+    """Per symbol that has any: `n_forgotten` early rows, up to `forgotten_to`, that play no part.
+
+    The input has `n_rows` and the `newest` time for every date before the symbol's first change.
+    """
+    run_up = max(math.ceil(recurrence_of(ALL_FAMILIES, periods).memory), periods.warmup)
+    newest_first = Window.partitionBy("sym").orderBy(F.desc("trade_date"))
+    on_later_days = F.sum("n_rows").over(newest_first) - F.col("n_rows")
+    return (
+        days_before_change.withColumn("later", on_later_days)
+        .where(F.col("later") >= run_up)
+        .groupBy("sym")
+        .agg(F.sum("n_rows").alias("n_forgotten"), F.max("newest").alias("forgotten_to"))
+        .where(F.col("n_forgotten") >= periods.warmup)
+    )
+
+
+def run_up_states(remembered: DataFrame, periods: Periods = STANDARD) -> DataFrame:
+    """The states to set in with, given the calc rows after each symbol's `n_forgotten` ones."""
+    recurrence = recurrence_of(ALL_FAMILIES, periods)
+    state = recurrence.blank_state(F.max("n_forgotten"), fact=F.count("ADX") > 0)
+    return remembered.dropna(subset="n_forgotten").groupBy("sym").agg(state.alias(STATE))

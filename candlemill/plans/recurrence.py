@@ -6,6 +6,7 @@ is why they agree. It works on many series at once, laid end to end in numpy arr
 """
 
 import math
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from typing import ClassVar
@@ -16,10 +17,10 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A state starts with the number of bars seen and the last bar's prices. The steps' values follow.
+# A state starts with the number of bars seen, a checksum of the steps that made it, and the last
+# bar's prices. The steps' own values follow.
 _REMEMBERED_PRICES = ("h", "l", "c")
-_HEADER_FRESH = (0.0, np.nan, np.nan, np.nan)
-_HEADER_DECAY = (1.0, 0.0, 0.0, 0.0)
+_HEADER_DECAY = (1.0, 0.0, 0.0, 0.0, 0.0)
 
 # One call into pandas costs about as much as this many vectorised steps across all short runs.
 _STEPS_PER_PANDAS_CALL = 12
@@ -36,7 +37,7 @@ class Runs:
         self, columns: Mapping[str, ArrayLike], lengths: np.ndarray, header: np.ndarray
     ) -> None:
         self._columns = columns
-        self._before = dict(zip(_REMEMBERED_PRICES, header.T[1:]))
+        self._before = dict(zip(_REMEMBERED_PRICES, header.T[2:]))
         self.lengths = lengths
         self.last = np.cumsum(lengths) - 1
         self.first = self.last - lengths + 1
@@ -138,8 +139,11 @@ class Recurrence:
     def __init__(self, steps: Iterable[Step]) -> None:
         self.steps = tuple(dict.fromkeys(steps))
         self.outputs = [name for step in self.steps for name in self._names(step).values()]
-        self.fresh = np.concatenate([_HEADER_FRESH, *(step.fresh for step in self.steps)])
+        self._checksum = float(zlib.crc32(repr(self.steps).encode()))
+        header = (0.0, self._checksum, np.nan, np.nan, np.nan)
+        self.fresh = np.concatenate([header, *(step.fresh for step in self.steps)])
         self.decay = np.concatenate([_HEADER_DECAY, *(step.decay for step in self.steps)])
+        self.facts = (self.decay == 1) & np.isnan(self.fresh)
         depths = [step.depth for step in self.steps]
         self.depth = None if None in depths else max(depths, default=0)
         self.memory = max((step.memory for step in self.steps), default=0)
@@ -155,10 +159,13 @@ class Recurrence:
 
         Gives `i` and the outputs for the `wanted` bars, and the state after each run.
         """
-        offset = len(_HEADER_FRESH)
+        if (states[:, 1] != self._checksum).any():
+            raise ValueError("a stored state was made with other indicator periods")
+        offset = len(_HEADER_DECAY)
         runs = Runs(bars, lengths, states[:, :offset])
         values = [runs.position[wanted]]
-        ends = [states[:, 0] + lengths, *(runs[price][runs.last] for price in _REMEMBERED_PRICES)]
+        ends = [states[:, 0] + lengths, states[:, 1]]
+        ends += [runs[price][runs.last] for price in _REMEMBERED_PRICES]
         for step in self.steps:
             width = len(step.decay)
             with np.errstate(all="ignore"):
@@ -180,10 +187,15 @@ class Recurrence:
         added = [column.alias(name) for name, column in self.columns(self.steps).items()]
         return rows.select(*(name for name in rows.columns if name not in self.outputs), *added)
 
-    def _names(self, step: Step) -> dict[str, str]:
-        return {name: f"_{name}_{self.steps.index(step)}" for name in step.outputs}
+    def state_after_row(self, n_bars: Column, step_values: Sequence[Column]) -> Column:
+        """The state of a series of `n_bars` bars whose last bar is the current row."""
+        header = (n_bars.cast("double"), F.lit(self._checksum), *_REMEMBERED_PRICES)
+        return F.array(*header, *step_values)
 
+    def blank_state(self, n_bars: Column, fact: Column) -> Column:
+        """A state that knows of `n_bars` earlier bars only their number and the fact they set."""
+        values = [fact if known else F.lit(x) for known, x in zip(self.facts, self.fresh.tolist())]
+        return F.array(*(value.cast("double") for value in (n_bars, *values[1:])))
 
-def state_after_bar(n_bars: Column, *step_values: Column) -> Column:
-    """The state vector of a series of `n_bars` bars whose last bar is the current row."""
-    return F.array(n_bars.cast("double"), *_REMEMBERED_PRICES, *step_values)
+    def _names(self, step: Step) -> dict[str, str]:
+        return {name: f"_{name}_{self.steps.index(step)}" for name in step.outputs}

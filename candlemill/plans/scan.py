@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -37,6 +37,7 @@ STATE = "state"
 
 _VECTOR = ArrayType(DOUBLE)
 _CHUNK_ROWS = 50_000
+_OPENS = "_opens"
 
 
 def scan(
@@ -58,7 +59,7 @@ def scan(
     """
     added = layout(i=LONG, **dict.fromkeys(recurrence.outputs, DOUBLE))
     schema = layout(bars.rows.schema, added, **({STATE: _VECTOR} if with_state else {}))
-    task = partial(_advance, bars.group, recurrence, keep, with_state)
+    task = partial(_advance, recurrence, keep, with_state)
     starts = initial
     if bars.split:
         bars = bars.reusable()
@@ -119,7 +120,7 @@ def _summarise(bars: Timeline, recurrence: Recurrence, starts: DataFrame | None)
 
 def _chain(bars: Timeline, recurrence: Recurrence, summaries: DataFrame) -> DataFrame:
     """Add `state` to each summary: the corrected end of the segment before it."""
-    ordered = summaries.repartition(*bars.keys).sortWithinPartitions(*bars.group)
+    ordered = _in_groups(summaries, bars.keys, [SEGMENT])
     schema = layout(summaries.schema, **{STATE: _VECTOR})
     return ordered.mapInArrow(partial(_corrected_starts, recurrence), schema)
 
@@ -131,17 +132,23 @@ def _behind_starts(bars: Timeline, starts: DataFrame | None) -> DataFrame:
         leads = bars.shuffle(starts.select(*bars.group, STATE))
         # Bars get an empty state: Spark converts long runs of null arrays to Arrow very slowly.
         rows = rows.withColumn(STATE, F.array()).unionByName(leads, allowMissingColumns=True)
-    return bars.shuffle(rows).sortWithinPartitions(*bars.group, *bars.order)
+    return _in_groups(bars.shuffle(rows), bars.group, bars.order)
+
+
+def _in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's rows together and in order, with a flag on the first.
+
+    The window also binds Spark to keep a group in one task. A repartition alone does not: it may
+    be dropped as redundant, after which adaptive execution is free to rearrange the partitions.
+    """
+    opens = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
+    return rows.withColumn(_OPENS, opens).sortWithinPartitions(*group, *order)
 
 
 def _advance(
-    group: Sequence[str],
-    recurrence: Recurrence,
-    keep: str | None,
-    with_state: bool,
-    batches: Iterable[pa.RecordBatch],
+    recurrence: Recurrence, keep: str | None, with_state: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for bars, lengths, starts in _runs(group, recurrence, batches):
+    for bars, lengths, starts in _runs(recurrence, batches):
         closes_run = np.zeros(len(bars), dtype=bool)
         closes_run[np.cumsum(lengths) - 1] = with_state
         wanted = bars[keep].to_numpy() | closes_run if keep else EVERY_BAR
@@ -159,7 +166,7 @@ def _ends(
     group: Sequence[str], recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     cut = filter(len, (batch.filter(pc.not_equal(batch[SEGMENT], WHOLE)) for batch in batches))
-    for bars, lengths, starts in _runs(group, recurrence, cut):
+    for bars, lengths, starts in _runs(recurrence, cut):
         _, ends = recurrence.advance(bars, lengths, starts, wanted=np.arange(0))
         summaries = (
             bars.select(group)
@@ -175,26 +182,26 @@ def _corrected_starts(
     recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     decay, carried = recurrence.decay, None
-    facts = (decay == 1) & np.isnan(recurrence.fresh)
     for batch in batches:
         guesses, ends = _matrix(batch["guess"], len(decay)), _matrix(batch["end"], len(decay))
         fading = decay ** batch["length"].to_numpy()[:, None]
         starts = guesses.copy()
-        for row, segment in enumerate(batch[SEGMENT].to_numpy()):
-            if segment != FIRST:
-                starts[row] = carried
-            carried = ends[row] + fading[row] * np.nan_to_num(starts[row] - guesses[row])
-            if segment != FIRST:
-                carried[facts] = starts[row, facts]
-        yield batch.append_column(STATE, _vectors(starts))
+        for row, opens_series in enumerate(batch[_OPENS].to_pylist()):
+            if opens_series:
+                carried = ends[row]
+                continue
+            starts[row] = carried
+            corrected = ends[row] + fading[row] * np.nan_to_num(carried - guesses[row])
+            carried = np.where(recurrence.facts, carried, corrected)
+        yield batch.drop_columns(_OPENS).append_column(STATE, _vectors(starts))
 
 
 def _runs(
-    group: Sequence[str], recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
+    recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Chunks of whole segments, as their bars, their lengths and their start states."""
-    for chunk in _whole_segments(group, batches):
-        first = _first_rows(group, chunk)
+    for chunk in _whole_segments(batches):
+        first, chunk = np.flatnonzero(chunk[_OPENS]), chunk.drop_columns(_OPENS)
         lengths = np.diff(first, append=len(chunk))
         starts = np.tile(recurrence.fresh, (len(first), 1))
         if STATE in chunk.column_names:
@@ -207,24 +214,20 @@ def _runs(
             yield chunk, lengths[lengths > 0], starts[lengths > 0]
 
 
-def _whole_segments(group: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _whole_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup Arrow batches into chunks that end where a segment does."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        cut = _first_rows(group, batch)[-1] if sum(map(len, held)) >= _CHUNK_ROWS else 0
-        if cut:
-            yield pa.Table.from_batches([*held, batch[:cut]]).combine_chunks()
-            held = []
-        held.append(batch[cut:])
+        openings = np.flatnonzero(batch[_OPENS])
+        if len(openings) and sum(map(len, held)) >= _CHUNK_ROWS:
+            yield pa.Table.from_batches([*held, batch[: openings[-1]]]).combine_chunks()
+            held = [batch[openings[-1] :]]
+        else:
+            held.append(batch)
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _first_rows(group: Sequence[str], rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    changes = [np.asarray(pc.not_equal(rows[name][1:], rows[name][:-1])) for name in group]
-    return np.flatnonzero(np.append(True, np.any(changes, axis=0)))
-
-
 def _vectors(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -1,9 +1,14 @@
 """Batch jobs on stored tables give the right rows, and can be run again or after a failure."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.jobs import bar_tables, calc_build, calc_updates
+from candlemill.operators.indicators import calc_rows
+from candlemill.operators.repair import forgotten_rows
+from candlemill.operators.selection import stored_days
+from candlemill.periods import Periods
 from candlemill.sources.tables import BAR_KEY, Table
 from tests import by_hand
 from tests.comparing import assert_same_rows
@@ -132,3 +137,23 @@ def test_a_repair_reaches_back_to_the_first_adx_and_moves_the_bookmarks(spark, w
     assert_same_rows(warehouse.calc.read(), by_hand.calc_table([*bars[:50], revised, *other]))
     calc_updates.apply_load(warehouse.calc, warehouse.bookmarks, frame(spark, bars))
     assert_same_rows(warehouse.calc.read(), by_hand.calc_table([*bars, revised, *other]))
+
+
+def test_a_repair_late_in_a_long_series_equals_a_full_recalculation(spark, warehouse):
+    walks = [random_walk(26_000, sym, step=60) for sym in ("LIVELY", "FLAT-START")]
+    walks[1][:29] = from_closes([50] * 29, "FLAT-START", step=60, spread=0.0)
+    missed = [walk.pop(25_000) for walk in walks]
+    history, late = frame(spark, walks[0] + walks[1]), frame(spark, missed)
+    warehouse.calc.replace(calc_rows(history))
+    assert forgotten_rows(stored_days(history.where(F.col("s") < missed[0].s))).count() == 2
+
+    calc_updates.repair_late_bars(warehouse.calc, late, warehouse.bookmarks)
+    assert_same_rows(warehouse.calc.read(), calc_rows(history.union(late)))
+    assert [row.i for row in warehouse.bookmarks.read().collect()] == [25_999] * 2
+
+
+def test_bookmarks_of_other_periods_are_refused(spark, warehouse):
+    bars = random_walk(40)
+    calc_build.build_bookmarks(frame(spark, bars[:30]), warehouse.bookmarks, Periods(rsi_period=7))
+    with pytest.raises(Exception, match="other indicator periods"):
+        calc_updates.apply_load(warehouse.calc, warehouse.bookmarks, frame(spark, bars))

@@ -12,6 +12,7 @@ from candlemill.operators.cleaning import bar_series, clean_bars
 from candlemill.operators.families import ALL_FAMILIES
 from candlemill.operators.indicators import calc_rows, recurrence_of
 from candlemill.periods import STANDARD
+from candlemill.plans.scan import STATE, scan
 from candlemill.plans.scratch import materialize
 from candlemill.plans.segments import SEGMENT, SEGMENT_ROWS_SETTING, WHOLE
 from candlemill.plans.timeline import highest, nearest, total
@@ -112,6 +113,14 @@ def test_segments_longer_than_the_memory_need_one_pass_before_the_last(
     assert "ReusedExchange" in plan
 
 
+def test_initial_states_that_come_from_an_aggregation_reach_their_bars(dense_bars, configure):
+    bars, recurrence = bar_series(dense_bars), recurrence_of([], STANDARD)
+    configure({"spark.sql.shuffle.partitions": str(bars.tasks)})
+    state = recurrence.blank_state(F.count("*"), fact=F.lit(True))
+    scanned = scan(bars, recurrence, initial=dense_bars.groupBy("sym").agg(state.alias(STATE)))
+    assert scanned.rows.agg(F.min("i")).first()[0] == 130_000
+
+
 def test_short_series_take_one_shuffle_one_sort_and_one_python_stage(spark, data_folder, capsys):
     raw = spark.read.parquet(f"{data_folder}/raw_bars.parquet")
     plan = final_plan(calc_rows(raw), capsys)
