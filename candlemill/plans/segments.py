@@ -120,11 +120,12 @@ def _number_segments(
 ) -> DataFrame:
     """Pack each series' occupied slots into segments of about `target_rows`.
 
-    Slots move in blocks of `min_rows`. Every slot has a time of its own, so a block has that
-    many distinct times however many of its rows are copies.
+    Slots move in blocks that have `min_rows` distinct times, however many of their rows are
+    copies: a slot counts for at most that many, and a block starts at every twice that many.
     """
-    series = Window.partitionBy(*keys)
-    block = F.floor((F.row_number().over(series.orderBy("slot")) - 1) / max(min_rows, 1))
+    series, least = Window.partitionBy(*keys), max(min_rows, 1)
+    worth = F.least("n_seconds", F.lit(least))
+    block = F.floor((F.sum(worth).over(series.orderBy("slot")) - worth) / (2 * least))
     earlier_blocks = series.orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("n_rows").over(earlier_blocks), F.lit(0))
     return (

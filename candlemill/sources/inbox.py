@@ -23,8 +23,9 @@ def text_frame_stream(
 ) -> DataFrame:
     """The frames of one connection, landed as small text files with a frame on every line.
 
-    A frame counts as received when its file was written. Its id is a hash of the file's name in
-    the upper half and the line number in the lower, which keeps the lines in order.
+    A frame counts as received when its file was written, so files need distinct times. Its id is
+    a hash of the file's name in the upper half and the line number in the lower, which keeps the
+    lines in order.
     """
     files = _reader(spark, inbox, batch_bytes).text(inbox, wholetext=True)
     lines = files.select("_metadata", F.posexplode(F.split("value", r"\r?\n")))

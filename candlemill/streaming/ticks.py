@@ -91,7 +91,8 @@ def start_bar_follower(
     """Keep a calc table current from the bars of a bar builder that has been started.
 
     It is a second stream because Spark allows no custom state behind a streaming aggregation.
-    Bars finish in time order, so their own time serves as their order of arrival.
+    Bars finish in time order, so their own time serves as their order of arrival. A size limit
+    would split the builder's batches and so break that order: keep both streams running together.
     """
     bars = calc.spark.readStream.schema(_STORED_BAR).parquet(bar_folder)
     arriving = bars.withColumn("finished_at", F.col("s"))

@@ -55,6 +55,12 @@ def test_only_long_series_are_cut_and_segments_stay_within_their_bounds(spark, a
     assert [row[SEGMENT] for row in sizes if row["sym"] == "BUSY "] == [WHOLE]
 
 
+def test_bars_that_crowd_into_a_few_hours_are_still_spread(spark, configure):
+    configure({SEGMENT_ROWS_SETTING: "2000"})
+    bars = bar_series(frame(spark, random_walk(12_000, step=0.5)))
+    assert bars.rows.groupBy(SEGMENT).count().agg(F.max("count")).first()[0] <= 2400
+
+
 def test_bounded_windows_reach_across_cuts(spark, as_if_huge):
     def columns(window):
         return {
