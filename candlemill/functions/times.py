@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+SECONDS_PER_WORD = 64
 
 # The first and last epoch millisecond of the years 1 to 9999.
 _EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -37,6 +38,15 @@ def month_start(time: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(F.trunc(utc_date(time), "month")).cast("long") * DAY)
 
 
+def second_bit(time: Column | str) -> Column:
+    """A bit that tells the second of `time` from the 63 before and after it.
+
+    Unlike a set of times, such bits combine into one number before a shuffle.
+    """
+    place = F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER_WORD)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The time from `earlier` to `later` in seconds, fractions included."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6

@@ -37,9 +37,13 @@ def tick_aggregates() -> list[Column]:
 
 
 def bars_from_ticks(ticks: DataFrame, seconds: int = 1) -> DataFrame:
-    """One bar per symbol and window that has a trade."""
-    windows = distinct_ticks(ticks).groupBy("sym", floor_time("ts", seconds).alias("s"))
-    return windows.agg(*tick_aggregates()).select(*BAR_COLUMNS, "n_ticks")
+    """One bar per symbol and window that has a trade. Copies of a trade change no price."""
+    return _per_window(ticks.where(is_usable_tick()), seconds).select(*BAR_COLUMNS)
+
+
+def counted_bars_from_ticks(ticks: DataFrame, seconds: int = 1) -> DataFrame:
+    """The same bars with `n_ticks`, which takes a further shuffle to count every trade once."""
+    return _per_window(distinct_ticks(ticks), seconds).select(*BAR_COLUMNS, "n_ticks")
 
 
 def roll_up(bars: DataFrame, *groups: Column | str) -> DataFrame:
@@ -109,3 +113,7 @@ def on_regular_grid(bars: DataFrame, seconds: int) -> DataFrame:
         "sym",
         F.when(traded, F.col("n_bars")).otherwise(0).alias("n_bars"),
     )
+
+
+def _per_window(trades: DataFrame, seconds: int) -> DataFrame:
+    return trades.groupBy("sym", floor_time("ts", seconds).alias("s")).agg(*tick_aggregates())

@@ -47,7 +47,7 @@ def bar_series(
 def clustered_bars(raw: DataFrame) -> DataFrame:
     """The clean bars, with neighbours in time kept in the same task.
 
-    A roll-up or top-n that follows then shrinks them before it shuffles, if it shuffles at all.
+    A roll-up that follows then shrinks them before it shuffles, if it shuffles at all.
     """
     return bar_series(raw, reach=0).select(*BAR_COLUMNS)
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import is_complete_bar
-from candlemill.functions.times import utc_date
-from candlemill.operators.cleaning import clean_bars, clustered_bars, complete_bars
+from candlemill.functions.times import DAY, SECONDS_PER_WORD, second_bit, utc_date, window_number
+from candlemill.operators.cleaning import clean_bars, complete_bars
 from candlemill.periods import STANDARD
 from candlemill.plans.lookup import Lookup
 from candlemill.schemas import BAR_COLUMNS
@@ -31,10 +31,20 @@ def filter_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 def newest_per_symbol(raw: DataFrame, n: int) -> DataFrame:
     """Each symbol's `n` newest clean bars, with `recency` counting from 1.
 
-    Spark applies the limit to each segment first, so a busy symbol does not pile up in one task.
+    A count of distinct seconds per day, which never errs upwards, shows how many of a symbol's
+    last days hold them. Only those days' bars are shuffled.
     """
-    recency = F.row_number().over(Window.partitionBy("sym").orderBy(F.desc("s")))
-    ranked = clustered_bars(raw).select(*BAR_COLUMNS, recency.alias("recency"))
+    bars, day = complete_bars(raw), window_number("s", DAY)
+    days = bars.groupBy("sym", day.alias("day")).agg(F.bit_or(second_bit("s")).alias("seconds"))
+    at_least, newest_day_first = F.bit_count("seconds"), _newest_first("day")
+    first_days = (
+        days.withColumn("later", F.sum(at_least).over(newest_day_first) - at_least)
+        .where(F.col("later") < n)
+        .groupBy("sym")
+        .agg(F.min("day").alias("first_day"))
+    )
+    recent = clean_bars(Lookup(first_days).attach(bars).where(day >= F.col("first_day")))
+    ranked = recent.select(*BAR_COLUMNS, F.row_number().over(_newest_first("s")).alias("recency"))
     return ranked.where(F.col("recency") <= n)
 
 
@@ -54,14 +64,27 @@ def newest_overall(raw: DataFrame, n: int) -> DataFrame:
 
 
 def count_bars(raw: DataFrame) -> DataFrame:
-    """Per symbol: all stored rows, the usable bars among them, and the times that those span."""
-    usable_time = F.when(is_complete_bar(), F.col("s")).alias("s")
-    per_time = raw.dropna(subset="sym").groupBy("sym", usable_time).count()
-    return per_time.groupBy("sym").agg(
-        F.sum("count").alias("n_rows"),
-        F.count("s").alias("n_bars"),
-        F.min("s").alias("first_s"),
-        F.max("s").alias("last_s"),
+    """Per symbol: all stored rows, the usable bars among them, and the times that those span.
+
+    Distinct times are counted exactly in bit sets, so 64 one-second bars shuffle as one row.
+    """
+    time = F.when(is_complete_bar(), F.col("s"))
+    fraction = F.pmod(F.unix_micros(time), F.lit(1_000_000))
+    words = (
+        raw.dropna(subset="sym")
+        .groupBy("sym", window_number(time, SECONDS_PER_WORD), fraction)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.bit_count(F.bit_or(second_bit(time))).alias("n_bars"),
+            F.min(time).alias("first_s"),
+            F.max(time).alias("last_s"),
+        )
+    )
+    return words.groupBy("sym").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.sum("n_bars"), F.lit(0)).alias("n_bars"),
+        F.min("first_s").alias("first_s"),
+        F.max("last_s").alias("last_s"),
     )
 
 
@@ -83,3 +106,7 @@ def readiness(watchlists: DataFrame, raw: DataFrame, needed: int = STANDARD.warm
         slowest["sym"].alias("slowest_sym"),
         F.coalesce(slowest["n_bars"] >= needed, F.lit(False)).alias("ready"),
     )
+
+
+def _newest_first(time: str) -> WindowSpec:
+    return Window.partitionBy("sym").orderBy(F.desc(time))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import DAY, MINUTE, window_number
+from candlemill.functions.times import DAY, MINUTE, SECONDS_PER_WORD, second_bit, window_number
 from candlemill.plans.lookup import Lookup, fits_broadcast
 from candlemill.plans.scratch import materialize
 
@@ -108,10 +108,9 @@ class Cuts:
 
 
 def _distinct_seconds(time: str) -> Column:
-    """How many seconds of a slot have a row, counted in bit sets that combine before a shuffle."""
-    second = f"pmod(unix_seconds({time}), {_SLOT_SECONDS})"
-    word, bit = F.expr(f"{second} div 64"), F.expr(f"shiftleft(1L, int({second} % 64))")
-    words = range(math.ceil(_SLOT_SECONDS / 64))
+    """How many seconds of a slot have a row."""
+    word = F.floor(F.pmod(F.unix_seconds(time), F.lit(_SLOT_SECONDS)) / SECONDS_PER_WORD)
+    bit, words = second_bit(time), range(math.ceil(_SLOT_SECONDS / SECONDS_PER_WORD))
     return sum(F.bit_count(F.bit_or(F.when(word == n, bit).otherwise(0))) for n in words)
 
 

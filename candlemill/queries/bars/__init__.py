@@ -54,7 +54,7 @@ def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def ohlc_bars(spark: SparkSession, folder: str) -> DataFrame:
     """One-second bars built from single trades."""
-    return bars.bars_from_ticks(MarketData(spark, folder).trade_ticks())
+    return bars.counted_bars_from_ticks(MarketData(spark, folder).trade_ticks())
 
 
 def resample_bars(spark: SparkSession, folder: str) -> DataFrame:

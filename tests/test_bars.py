@@ -7,15 +7,17 @@ import pytest
 from candlemill import schemas
 from candlemill.operators import bars, daily, quality, selection
 from tests import by_hand
-from tests.samples import NAN, Bar, at, frame, from_closes, odd_market, records
+from tests.samples import NAN, Bar, at, frame, from_closes, odd_market, random_walk, records
 
 
 def test_ticks_of_one_instant_are_ordered_by_id_and_copies_count_once(spark):
     trades = [(2, 0.5, 7.0), (1, 0.5, 5.0), (3, 0.999, 0.0), (3, 0.999, 0.0), (4, 0.7, NAN)]
     rows = [(n, "AAA", at(second), price, at(5)) for n, second, price in trades]
     rows += [(5, None, at(0), 1.0, at(5)), (6, "AAA", None, 1.0, at(5))]
-    (bar,) = records(bars.bars_from_ticks(frame(spark, rows, schemas.TICK)))
-    assert list(bar.values()) == [at(0), 5, 7, 0, 0, "AAA", 3]
+    ticks = frame(spark, rows, schemas.TICK)
+    expected = Bar(at(0), 5, 7, 0, 0, "AAA")._asdict()
+    assert records(bars.bars_from_ticks(ticks)) == [expected]
+    assert records(bars.counted_bars_from_ticks(ticks)) == [expected | {"n_ticks": 3}]
 
 
 def test_exchange_phases_follow_daylight_saving(spark):
@@ -69,8 +71,15 @@ def test_an_audit_sorts_every_bar_by_what_the_calc_table_needs(spark):
     assert list(report.values()) == ["AAA", 2, 2, 1, 1, 1, own[2].s]
 
 
-def test_newest_bars_of_a_cut_series(spark, as_if_huge):
-    rows = odd_market()
+def test_bars_are_counted_exactly_whether_dense_sparse_or_within_one_second(spark):
+    rows = odd_market() + random_walk(500, "DENSE", step=0.25)
+    counts = {row.sym: row.n_bars for row in selection.count_bars(frame(spark, rows)).collect()}
+    assert counts == {sym: len(own) for sym, own in by_hand.clean_series(rows).items()}
+
+
+def test_newest_bars_are_found_behind_any_number_of_copies(spark, at_both_scales):
+    rows = odd_market() + random_walk(3000, "SAME-BIT", step=64)
+    rows += from_closes([1], "BUSY", step=30 * 86_400, first=1) * 100
     newest = records(selection.newest_per_symbol(frame(spark, rows), 40).drop("recency"))
     series = sorted(by_hand.clean_series(rows).items())
     assert [Bar(**row) for row in newest] == [bar for _, own in series for bar in own[-40:]]
