@@ -28,6 +28,7 @@ SETTINGS_PREFIX = "spark.candlemill.jdbc."
 SYMBOL_LENGTH = 50
 LEDGER = "bar_loads"
 
+_NO_DATABASE = f"set {SETTINGS_PREFIX}url to a database that all executors reach"
 _ROW_ID = "row_id"
 _ROWS_PER_CONNECTION = 50_000
 
@@ -91,19 +92,21 @@ class Database:
     indexed: bool = True
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database that the session's settings name, or else a new one in this process."""
+    def of_session(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
+        """The database that the session's settings name; failing that, a new one if allowed."""
         given = {key: spark.conf.get(SETTINGS_PREFIX + key, None) for key in ("user", "password")}
         url = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
-        if not url:
+        if url:
+            return cls(spark, url, {key: value for key, value in given.items() if value})
+        if or_embedded:
             return cls.in_process(spark)
-        return cls(spark, url, {key: value for key, value in given.items() if value})
+        raise ValueError(_NO_DATABASE)
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new embedded Derby database. Only a session on one machine can reach it."""
         if not runs_on_one_machine(spark):
-            raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
+            raise ValueError(_NO_DATABASE)
         # Derby would otherwise write a log file into the working folder.
         silent = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", silent)
@@ -141,7 +144,10 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table of nullable columns without a key. Times are zone-less UTC, in whole seconds."""
+    """A table of nullable columns without a key. Times are zone-less UTC, in whole seconds.
+
+    JDBC passes such times through the JVM's own zone, which should not have daylight saving.
+    """
 
     database: Database
     name: str

@@ -6,6 +6,7 @@ import pytest
 from candlemill.cli import main
 from candlemill.periods import Periods
 from candlemill.sources.csv_export import read_csv
+from candlemill.sources.database import SETTINGS_PREFIX, Database
 from tests import by_hand
 from tests.comparing import assert_same_rows
 from tests.samples import as_table, frame_text, from_closes, random_walk
@@ -43,6 +44,16 @@ def test_logging_one_symbol_from_text_files(spark, warehouse, tmp_path, capsys):
     assert "export-00001" in capsys.readouterr().out
 
 
+def test_loading_a_database_needs_one_to_be_named(spark, warehouse, bar_file, configure):
+    bars, database = random_walk(30), Database.in_process(spark)
+    command = ["database", "--bars", bar_file("raw", bars), "--warehouse", warehouse.root]
+    with pytest.raises(ValueError, match="jdbc.url"):
+        main(command, spark)
+    configure({f"{SETTINGS_PREFIX}url": database.url})
+    main(command, spark)
+    assert_same_rows(database.calc.read(), by_hand.calc_table(bars))
+
+
 def test_looking_up_one_day(spark, bar_file, capsys):
     command = ["open-close", "--bars", bar_file("raw", from_closes([3, 4, 5])), "AAA"]
     main([*command, "2024-01-02"], spark)
