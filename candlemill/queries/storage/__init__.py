@@ -142,6 +142,6 @@ def _with_history(data: MarketData, purpose: str) -> Warehouse:
 
 
 def _loaded_database(data: MarketData) -> Database:
-    database = Database.of_session(data.spark, or_embedded=True)
+    database = Database.named_or_embedded(data.raw_bars())
     load_bars(data.raw_bars(), database, Warehouse.scratch(data.spark, "database").rejected_bars)
     return database

@@ -58,7 +58,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_to_database(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed's bars into a SQL database, each batch once; its raw table."""
     data, tables, schedule = _setting(spark, folder, "database-ingest")
-    raw = ScreenedTable(Database.of_session(spark, or_embedded=True).raw, tables.rejected_bars)
+    raw = ScreenedTable(Database.named_or_embedded(data.feed_frames()).raw, tables.rejected_bars)
     _frames(data).play(
         lambda frames: ingest.start_ingest(frames, raw, tables.rejected_frames, schedule)
     )

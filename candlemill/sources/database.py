@@ -28,9 +28,11 @@ SETTINGS_PREFIX = "spark.candlemill.jdbc."
 SYMBOL_LENGTH = 50
 LEDGER = "bar_loads"
 
-_NO_DATABASE = f"set {SETTINGS_PREFIX}url to a database that all executors reach"
+_URL_SETTING = f"{SETTINGS_PREFIX}url"
+_NO_DATABASE = f"set {_URL_SETTING} to a database that all executors reach"
 _ROW_ID = "row_id"
 _ROWS_PER_CONNECTION = 50_000
+_EMBEDDED_ROW_BYTES = 1_500  # a bar in the raw, calc and staging tables and in the log
 
 
 def symbol_fits() -> Column:
@@ -92,27 +94,37 @@ class Database:
     indexed: bool = True
 
     @classmethod
-    def of_session(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
-        """The database that the session's settings name; failing that, a new one if allowed."""
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session's settings name."""
         given = {key: spark.conf.get(SETTINGS_PREFIX + key, None) for key in ("user", "password")}
-        url = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
-        if url:
-            return cls(spark, url, {key: value for key, value in given.items() if value})
-        if or_embedded:
-            return cls.in_process(spark)
-        raise ValueError(_NO_DATABASE)
+        url = spark.conf.get(_URL_SETTING, None)
+        if not url:
+            raise ValueError(_NO_DATABASE)
+        return cls(spark, url, {key: value for key, value in given.items() if value})
+
+    @classmethod
+    def named_or_embedded(cls, load: DataFrame) -> "Database":
+        """The session's database or, if it names none, a new embedded one that suits `load`."""
+        spark = load.sparkSession
+        named = spark.conf.get(_URL_SETTING, None)
+        return cls.of_session(spark) if named else cls.in_process(spark, load.count())
 
     @classmethod
-    def in_process(cls, spark: SparkSession) -> "Database":
-        """A new embedded Derby database. Only a session on one machine can reach it."""
+    def in_process(cls, spark: SparkSession, expected_rows: int = 0) -> "Database":
+        """A new embedded Derby database. Only a session on one machine can reach it.
+
+        It lives in memory if the rows take a small part of the free heap, and else on disk.
+        """
         if not runs_on_one_machine(spark):
             raise ValueError(_NO_DATABASE)
         # Derby would otherwise write a log file into the working folder.
         silent = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", silent)
-        folder = urlparse(scratch_folder(spark, "derby"))
-        medium = "directory" if folder.scheme in ("", "file") else "memory"
-        return cls(spark, f"jdbc:derby:{medium}:{folder.path};create=true", indexed=False)
+        heap = spark._jvm.Runtime.getRuntime()
+        free = heap.maxMemory() - heap.totalMemory() + heap.freeMemory()
+        medium = "memory" if expected_rows * _EMBEDDED_ROW_BYTES < free / 8 else "directory"
+        folder = urlparse(scratch_folder(spark, "derby")).path
+        return cls(spark, f"jdbc:derby:{medium}:{folder};create=true", indexed=False)
 
     @property
     def raw(self) -> "DatabaseTable":

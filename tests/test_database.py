@@ -64,6 +64,12 @@ def test_calculating_again_adds_only_new_bars_and_tells_padded_symbols_apart(spa
     assert_same_rows(database.calc.read(), by_hand.calc_table(rows))
 
 
+def test_an_embedded_database_for_many_rows_lives_on_disk(spark):
+    database = Database.in_process(spark, expected_rows=10**9)
+    database.raw.create()
+    assert ":directory:" in database.url and database.raw.read().isEmpty()
+
+
 def test_the_session_names_the_database(spark, database, configure):
     # The user and password are made up for the test.
     given = {"url": database.url, "user": "someone", "password": "not-a-secret"}
