@@ -2,33 +2,25 @@
 
 Large graphs are contracted by alternating star operations, which take a number of passes that is
 polylogarithmic in the size of a component, however long its chains are (Kiveris et al.,
-"Connected Components in MapReduce and Beyond", 2014). A graph that has been counted as small is
-finished by union-find in one task.
+"Connected Components in MapReduce and Beyond", 2014).
 """
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.plans.lookup import Lookup
 from candlemill.plans.scratch import materialize
 
-ONE_TASK_LINKS = 200_000
-
 
-def component_roots(links: DataFrame, one_task_links: int = ONE_TASK_LINKS) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """`node` and `root`, the least node of its component, for every node that is not a root.
 
     `links` has two columns of the same type.
     """
     graph = materialize(_downward(links))
-    while graph.count() > one_task_links:
-        if _is_star_forest(graph):
-            return graph
+    while not _is_star_forest(graph):
         graph = materialize(_small_star(materialize(_large_star(graph))))
-    return graph.coalesce(1).mapInPandas(_union_find, graph.schema)
+    return graph
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -60,21 +52,3 @@ def _is_star_forest(graph: DataFrame) -> bool:
     ends = graph.select(F.posexplode(F.array("root", "node")).alias("points", "name"))
     uses = ends.groupBy("name").agg(F.max("points").alias("points"), F.count("*").alias("n"))
     return uses.where((F.col("points") == 1) & (F.col("n") > 1)).isEmpty()
-
-
-def _union_find(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict = {}
-
-    def find(node):
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parent
-        return node
-
-    for batch in batches:
-        for ends in zip(batch["node"], batch["root"]):
-            least, greatest = sorted(map(find, ends))
-            if least != greatest:
-                parents[greatest] = least
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "root": [find(node) for node in parents]})

@@ -58,11 +58,10 @@ def test_as_of_finds_the_latest_fact_at_or_before_each_event(spark, at_both_scal
     )
 
 
-@pytest.mark.parametrize("one_task_links", [0, 1000])
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, one_task_links):
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(2).sample(range(60), 60)
     links = list(zip(chain, chain[1:])) + [(150, n) for n in range(100, 140)]
     links += [(200, 201), (201, 202), (202, 200), (201, 200), (300, 300)]
-    roots = component_roots(frame(spark, links, layout(a=LONG, b=LONG)), one_task_links)
+    roots = component_roots(frame(spark, links, layout(a=LONG, b=LONG)))
     expected = {node: node // 100 * 100 for link in links for node in link if node % 100}
     assert sorted(roots.collect()) == sorted(expected.items())
