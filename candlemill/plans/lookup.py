@@ -9,9 +9,13 @@ from candlemill.plans.scratch import materialize
 
 BROADCAST_CELLS_SETTING = "spark.candlemill.broadcastCells"
 DEFAULT_BROADCAST_CELLS = 5_000_000
-SALTS = 32
+HOT_KEY_ROWS_SETTING = "spark.candlemill.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 250_000
 
-_SALT = "_salt"
+# Beyond this many keys, each has under a ten-thousandth of the rows and needs no salt.
+_MOST_HOT_KEYS = 10_000
+_STREAM_SALTS = 32
+_SALT, _SALTS = "_salt", "_salts"
 
 
 def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
@@ -24,7 +28,8 @@ class Lookup:
     """A table with few rows per key, computed once and counted.
 
     A small one is broadcast, so the other side is not shuffled at all. A large one is joined on
-    its keys plus a salt, which deals the rows of a hot key out over many tasks.
+    its keys plus a salt, which deals the rows of a hot key out over as many tasks as they need.
+    Only the table's rows for those keys are copied.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("sym",)) -> None:
@@ -36,6 +41,20 @@ class Lookup:
         """Join `rows`, a batch or a stream, to the table: inner, left, semi or anti."""
         if fits_broadcast(self.table, self.n_rows):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        if rows.isStreaming:
+            # A stream cannot be counted in advance, so any of its keys may be hot.
+            table, n_salts = self.table, F.lit(_STREAM_SALTS)
+        else:
+            hot = F.broadcast(self._hot_keys(rows))
+            rows, table = (side.join(hot, self.keys, "left") for side in (rows, self.table))
+            n_salts = F.coalesce(_SALTS, F.lit(1))
+        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*hashable), n_salts)).drop(_SALTS)
+        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(_SALTS)
         return salted.join(copies, [*self.keys, _SALT], how).drop(_SALT)
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        salts = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / limit).alias(_SALTS))
+        hot = salts.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS), *self.keys)
+        return materialize(hot.limit(_MOST_HOT_KEYS))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from candlemill.plans.lookup import BROADCAST_CELLS_SETTING
+from candlemill.plans.lookup import BROADCAST_CELLS_SETTING, HOT_KEY_ROWS_SETTING
 from candlemill.plans.segments import SEGMENT_ROWS_SETTING
 from candlemill.session import build_session
 from candlemill.sources.tables import Warehouse
@@ -13,6 +13,7 @@ from candlemill.sources.tables import Warehouse
 AS_IF_HUGE = {
     SEGMENT_ROWS_SETTING: "30",
     BROADCAST_CELLS_SETTING: "0",
+    HOT_KEY_ROWS_SETTING: "30",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
 }
@@ -36,6 +37,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
