@@ -15,6 +15,10 @@ class Folder:
         """Make the folder and its parents if they are absent."""
         self._system.mkdirs(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files under the path, which may also name a single file."""
+        return self._system.getContentSummary(self._root).getLength()
+
     def find(self, pattern: str = "*") -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         entries = self._system.globStatus(self._inside(pattern))
