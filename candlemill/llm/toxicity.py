@@ -46,7 +46,7 @@ _ADDRESSED, _REPORTED, _DENIED, _QUOTED, _PER_EDIT = 1.5, 0.25, 0.25, 0.1, 0.7
 _CUE_WORDS, _QUOTE_WORDS = 3, 20
 
 # Where fitting starts from and is drawn back to: intercept, density, misspelt density, amount.
-_PRIOR = (-4.0, 2.0, -0.5, 1.0)
+_PRIOR = (-4.0, 2.0, 0.0, 1.0)
 
 _STEM_LENGTHS = range(4, 11)
 _LONGEST_TERM = 40
