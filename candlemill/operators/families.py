@@ -19,6 +19,10 @@ from candlemill.plans.recurrence import Advanced, Runs, Step
 OVERSOLD_RSI, OVERBOUGHT_RSI = 30, 70
 NEUTRAL, OVERSOLD, OVERBOUGHT = 0, 1, 2
 
+# After thousands of bars without movement, running sums near the end of the floating-point range,
+# where their ratios are rounding noise. They count as zero from well before that point.
+FADED = 1e-250
+
 
 def _period_of_span(span: int) -> float:
     """An average over a span of n bars gives each new value the weight 2/(n+1)."""
@@ -31,6 +35,11 @@ def _true_range(runs: Runs) -> np.ndarray:
     return np.maximum.reduce([high - low, np.abs(high - close), np.abs(low - close)])
 
 
+def _unless_faded(*sums: np.ndarray) -> list[np.ndarray]:
+    """The sums, or zeros where all of them together have faded."""
+    return [np.where(sum(sums) < FADED, 0.0, each) for each in sums]
+
+
 def rsi_zone(rsi: Column) -> Column:
     """The oversold or overbought code of an RSI; neutral while the RSI is undefined."""
     code = F.when(rsi <= OVERSOLD_RSI, OVERSOLD).when(rsi >= OVERBOUGHT_RSI, OVERBOUGHT)
@@ -98,7 +107,7 @@ class Rsi(Step):
         change = runs["c"] - runs.previous("c")
         gains = runs.smooth(np.fmax(change, 0), self.period, state[0])
         losses = runs.smooth(np.fmax(0 - change, 0), self.period, state[1])
-        return (gains, losses), (gains[runs.last], losses[runs.last])
+        return _unless_faded(gains, losses), (gains[runs.last], losses[runs.last])
 
     def columns(self, values: Mapping[str, Column]) -> dict[str, Column]:
         return self._columns_at(F.col("i"), values["gains"], values["losses"])
@@ -121,7 +130,7 @@ class PreviousRsi(Rsi):
 
     def advance(self, runs: Runs, state: np.ndarray) -> Advanced:
         averages, end = super().advance(runs, state)
-        return [runs.shift(average, before) for average, before in zip(averages, state)], end
+        return list(map(runs.shift, averages, _unless_faded(*state))), end
 
     def columns(self, values: Mapping[str, Column]) -> dict[str, Column]:
         earlier = self._columns_at(F.col("i") - 1, values["gains"], values["losses"])
@@ -205,8 +214,9 @@ class Dmi(Step):
     With period p, the sums start at bar p; before it PDMI14 and NDMI14 show the single bar's
     movement. The first ADX, at bar 2p-1, is the mean DX of bars p to 2p and so looks one bar
     ahead. If none of those bars has a DX, as when prices start out flat, ADX is never defined.
+    Likewise it ends for good at the first later bar without a DX.
 
-    The state is the three sums, the average DX, and 1 or 0 for whether that average is defined.
+    The state is the three sums, the average DX, and the number of such later bars.
     """
 
     period: int
@@ -222,6 +232,10 @@ class Dmi(Step):
     def decay(self) -> list[float]:
         return [1 - 1 / self.period] * 4 + [1.0]
 
+    @property
+    def fresh(self) -> list[float]:
+        return [np.nan] * 4 + [0.0]
+
     def advance(self, runs: Runs, state: np.ndarray) -> Advanced:
         up, down = runs["h"] - runs.previous("h"), runs.previous("l") - runs["l"]
         plus = np.where(up > np.maximum(down, 0), up, 0.0)
@@ -230,15 +244,17 @@ class Dmi(Step):
             self._running_sum(runs, values, before)
             for values, before in zip((_true_range(runs), plus, minus), state)
         ]
-        rising, falling = sums[1] / sums[0], sums[2] / sums[0]
+        shown = _unless_faded(sums[0]) + _unless_faded(*sums[1:])
+        rising, falling = shown[1] / shown[0], shown[2] / shown[0]
         dx = 100 * (np.abs(rising - falling) / (rising + falling))
         early = (runs.position <= 2 * self.period) & ~np.isnan(dx)
+        gaps = runs.count((runs.position >= 2 * self.period) & np.isnan(dx), state[4])
         n_early, dx = runs.total(early), np.fmax(dx, 0)
         start = runs.total(dx * early) / np.maximum(n_early, 1)
         adx = runs.smooth(_starting_at(runs, 2 * self.period - 1, start, dx), self.period, state[3])
-        defined = np.where(np.isnan(state[4]), n_early > 0, state[4])
-        end = [*(values[runs.last] for values in (*sums, adx)), defined]
-        return (plus, minus, *sums, np.where(runs.spread(defined), adx, np.nan)), end
+        defined = np.where(runs.position < 2 * self.period, runs.spread(n_early > 0), gaps == 0)
+        end = [values[runs.last] for values in (*sums, adx, gaps)]
+        return (plus, minus, *shown, np.where(defined, adx, np.nan)), end
 
     def columns(self, values: Mapping[str, Column]) -> dict[str, Column]:
         rising = percent(values["plus_sum"], values["range_sum"])
@@ -262,7 +278,7 @@ class Dmi(Step):
         """The step's state, all of which a calc row past warm-up holds."""
         adx = F.col("ADX")
         sums = map(F.col, ("TR14", "PDMI14", "NDMI14"))
-        return [*sums, F.coalesce(adx, F.lit(0.0)), adx.isNotNull().cast("double")]
+        return [*sums, F.coalesce(adx, F.lit(0.0)), adx.isNull().cast("double")]
 
     def _running_sum(self, runs: Runs, values: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Wilder's sum: `period` times an exponential average that starts from a plain total."""

@@ -56,6 +56,11 @@ class Runs:
         """The sum of the values in each run, added strictly in order."""
         return np.bincount(self.run, weights=values)
 
+    def count(self, flags: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """How many bars of the series are flagged up to each one, `before` its run included."""
+        counts = np.cumsum(flags)
+        return counts + self.spread(before - (counts - flags)[self.first])
+
     def shift(self, values: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The previous bar's value, with `before` for the first bar of each run."""
         shifted = np.roll(values, 1)
@@ -109,8 +114,7 @@ class Step(ABC):
     def decay(self) -> Sequence[float]:
         """For each state value, the share of it that is left after one more bar.
 
-        A value that is kept in full is a total if it starts at 0. If it starts as NaN, it is a
-        fact that the first bars of a series settle for good.
+        A value that is kept in full is a total, and starts at 0.
         """
 
     @property
@@ -143,7 +147,7 @@ class Recurrence:
         header = (0.0, self._checksum, np.nan, np.nan, np.nan)
         self.fresh = np.concatenate([header, *(step.fresh for step in self.steps)])
         self.decay = np.concatenate([_HEADER_DECAY, *(step.decay for step in self.steps)])
-        self.facts = (self.decay == 1) & np.isnan(self.fresh)
+        self.has_totals = any(1 in step.decay for step in self.steps)
         depths = [step.depth for step in self.steps]
         self.depth = None if None in depths else max(depths, default=0)
         self.memory = max((step.memory for step in self.steps), default=0)
@@ -192,10 +196,5 @@ class Recurrence:
         header = (n_bars.cast("double"), F.lit(self._checksum), *_REMEMBERED_PRICES)
         return F.array(*header, *step_values)
 
-    def blank_state(self, n_bars: Column, fact: Column) -> Column:
-        """A state that knows of `n_bars` earlier bars only their number and the fact they set."""
-        values = [fact if known else F.lit(x) for known, x in zip(self.facts, self.fresh.tolist())]
-        return F.array(*(value.cast("double") for value in (n_bars, *values[1:])))
-
     def _names(self, step: Step) -> dict[str, str]:
         return {name: f"_{name}_{self.steps.index(step)}" for name in step.outputs}

@@ -11,8 +11,9 @@ further one settles one more layer of averages: the signal line averages other a
 does ADX. This is a parallel prefix scan (Blelloch, "Prefix Sums and Their Applications", 1990).
 
 Where all segments are so long that `decay ** length` is zero in floating point, the further passes
-would change nothing and are left out. That is the usual case at scale: one pass for the summaries
-and one for the result, both of which read the same shuffle output.
+would change no average and are left out. That is the usual case at scale: one pass for the
+summaries, one more if there are totals, which never fade, and one for the result. All read the
+same shuffle output.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -87,8 +88,8 @@ def _segment_starts(bars: Timeline, recurrence: Recurrence, initial: DataFrame |
     summaries = _chain(bars, recurrence, _summarise(bars, recurrence, opening(FIRST)))
     if recurrence.depth is None:
         summaries = _rerun_until_stable(bars, recurrence, summaries)
-    elif bars.reach < recurrence.memory:
-        for _ in range(recurrence.depth):
+    else:
+        for _ in range(recurrence.depth if bars.reach < recurrence.memory else recurrence.has_totals):
             summaries = _chain(bars, recurrence, _summarise(bars, recurrence, summaries))
     starts = summaries.select(*bars.group, STATE)
     return starts if initial is None else starts.union(opening(WHOLE))
@@ -191,8 +192,7 @@ def _corrected_starts(
                 carried = ends[row]
                 continue
             starts[row] = carried
-            corrected = ends[row] + fading[row] * np.nan_to_num(carried - guesses[row])
-            carried = np.where(recurrence.facts, carried, corrected)
+            carried = ends[row] + fading[row] * np.nan_to_num(carried - guesses[row])
         yield batch.drop_columns(_OPENS).append_column(STATE, _vectors(starts))
 
 

@@ -105,7 +105,7 @@ def test_a_window_beyond_the_reach_is_refused(spark):
         bars.with_neighbours(lambda window: {"far": F.lag("c", 3).over(window)}, before=3)
 
 
-def test_segments_longer_than_the_memory_need_one_pass_before_the_last(
+def test_segments_longer_than_the_memory_skip_the_passes_for_averages(
     dense_bars, configure, capsys
 ):
     whole = calc_rows(dense_bars).toArrow()
@@ -115,14 +115,15 @@ def test_segments_longer_than_the_memory_need_one_pass_before_the_last(
     cut = calc_rows(dense_bars)
     assert_same_rows(cut, whole)
     plan = final_plan(cut, capsys)
-    assert plan.count("MapInArrow") == 3
+    # Summaries and their chain for the averages and again for the gaps in DX, then the result.
+    assert plan.count("MapInArrow") == 5
     assert "ReusedExchange" in plan
 
 
 def test_initial_states_that_come_from_an_aggregation_reach_their_bars(dense_bars, configure):
     bars, recurrence = bar_series(dense_bars), recurrence_of([], STANDARD)
     configure({"spark.sql.shuffle.partitions": str(bars.tasks)})
-    state = recurrence.blank_state(F.count("*"), fact=F.lit(True))
+    state = F.array(F.count("*").cast("double"), *map(F.lit, recurrence.fresh[1:].tolist()))
     scanned = scan(bars, recurrence, initial=dense_bars.groupBy("sym").agg(state.alias(STATE)))
     assert scanned.rows.agg(F.min("i")).first()[0] == 130_000
 
