@@ -31,7 +31,8 @@ class Folder:
         return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])
 
     def move(self, source: str, target: str) -> None:
-        """Rename one path inside the folder to another."""
+        """Rename one path inside the folder to another, whose parents are made if absent."""
+        self._system.mkdirs(self._inside(target).getParent())
         if not self._system.rename(self._inside(source), self._inside(target)):
             raise OSError(f"could not move {source} to {target} in {self._root.toString()}")
 

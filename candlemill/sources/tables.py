@@ -1,14 +1,19 @@
 """Parquet tables that can be written again after a failure without loss or repeats.
 
-Every write is an ordinary Spark write into a new subfolder, `load=<number>-<mode>-<label>`, and
-counts once Spark has marked it with `_SUCCESS`. Nothing is overwritten or deleted, so a failed
-write is invisible and a running reader is never disturbed.
+Every write is an ordinary Spark write into a new folder, which counts once it has been renamed to
+`base=<number>/until=<date>/load=<number>-<mode>-<label>`. Nothing is overwritten or deleted, so a
+failed write is invisible and a running reader is never disturbed. As for Spark's own stream
+checkpoints, the file system must rename folders atomically.
+
+Replacing the content starts a new base, and `until` is the last date that a load may hold. A read
+lists only the newest base and the dates that it needs, however many loads came before.
 
 Within a load, folders go by month and files by day, sorted by symbol and time. A date filter
 skips folders and then row groups, and a small table does not shatter into a folder per day.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -27,7 +32,7 @@ BAR_KEY = ("sym", "s")
 
 _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
 _LOAD_NAME = re.compile(rf"load=(\d+)-({_APPEND}|{_UPSERT}|{_REPLACE})-([\w.-]*)")
-_FINISHED = "load=*/_SUCCESS"
+_ANY_DATE, _NO_ROWS = str(date.max), "0000-no-rows"
 _DAY, _MONTH = "utc_day", "utc_month"
 
 
@@ -72,11 +77,12 @@ class Table:
 
     def version(self) -> int:
         """The number of the newest finished load; 0 if there is none."""
-        return max((load.number for load in self._loads(_FINISHED)), default=0)
+        return max((load.number for load in self._loads(self._bases()[-1])), default=0)
 
     def has_load(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(load.label == label for load in self._loads(f"load=*-{label}/_SUCCESS"))
+        """Whether a write with this label has finished, since the last replacement but one."""
+        loads = (load for base in self._bases()[-2:] for load in self._loads(base, label=label))
+        return any(load.label == label for load in loads)
 
     def load_folders(self) -> list[str]:
         """The folders that hold the current rows. All other load folders can be discarded."""
@@ -92,9 +98,9 @@ class Table:
             raise ValueError(f"{self.path} has no key to upsert by")
         self._write(rows, _UPSERT, label)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the table's whole content. They may be derived from the table itself."""
-        self._write(rows, _REPLACE, "")
+        self._write(rows, _REPLACE, label)
 
     def compact(self) -> None:
         """Rewrite the current rows as one load. Earlier loads are then no longer read."""
@@ -102,7 +108,7 @@ class Table:
 
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows, optionally only those from a UTC date on."""
-        loads = self._current_loads()
+        loads = self._current_loads(since)
         rows = self._scan([load for load in loads if load.mode != _UPSERT], since)
         upserts = [load for load in loads if load.mode == _UPSERT]
         if upserts:
@@ -122,17 +128,19 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _loads(self, pattern: str) -> list[_Load]:
-        matches = filter(None, map(_LOAD_NAME.match, self._folder.find(pattern)))
-        return [_Load(match[0], int(match[1]), match[2], match[3]) for match in matches]
+    def _bases(self) -> list[str]:
+        return self._folder.find("base=*") or [f"base={0:09d}"]
+
+    def _loads(self, base: str, until: str = "*", label: str = "*") -> list[_Load]:
+        folders = self._folder.find(f"{base}/until={until}/load=*-{label}")
+        matches = filter(None, map(_LOAD_NAME.search, folders))
+        return [_Load(match.string, int(match[1]), match[2], match[3]) for match in matches]
 
-    def _current_loads(self) -> list[_Load]:
-        current = []
-        for load in reversed(self._loads(_FINISHED)):
-            current.append(load)
-            if load.mode == _REPLACE:
-                break
-        return current
+    def _current_loads(self, since: date | None = None) -> list[_Load]:
+        base = self._bases()[-1]
+        dates = [folder.rpartition("=")[2] for folder in self._folder.find(f"{base}/until=*")]
+        wanted = [until for until in dates if until >= str(since or date.min)]
+        return [load for until in wanted for load in self._loads(base, until)]
 
     def _scan(self, loads: Sequence[_Load], since: date | None) -> DataFrame:
         layout_columns = {_DAY: schemas.DATE, _MONTH: schemas.DATE} if self.time else {}
@@ -141,7 +149,7 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
+        rows = reader.parquet(*(f"{self.path}/{load.folder}" for load in loads)).select(*stored.names)
         return rows if since is None else rows.where(_from_day(since))
 
     def _revise(self, rows: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -159,13 +167,30 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if label and self.has_load(label):
             return
-        number = 1 + max((load.number for load in self._loads("load=*")), default=0)
+        number, base = self.version() + 1, self._bases()[-1]
         name = f"load={number:09d}-{mode}-{label}"
         if not _LOAD_NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
+        unfinished = f"unfinished/{uuid.uuid4().hex}"
+        written = f"{unfinished}/until={_ANY_DATE}/{name}" if mode == _REPLACE else unfinished
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         writer = self._by_day(rows).write.partitionBy(_MONTH) if self.time else rows.write
-        writer.options(**self._parquet_options()).parquet(f"{self.path}/{name}")
+        writer.options(**self._parquet_options()).parquet(f"{self.path}/{written}")
+        if mode == _REPLACE:
+            self._folder.move(unfinished, f"base={number:09d}")
+        else:
+            self._folder.move(unfinished, f"{base}/until={self._last_date(written)}/{name}")
+
+    def _last_date(self, written: str) -> str:
+        """The last date in a folder that has just been written, read from its last month alone."""
+        if not self.time:
+            return _ANY_DATE
+        months = self._folder.find(f"{written}/{_MONTH}=*")
+        if not months or not all(re.search(r"=\d{4}-\d\d-01$", month) for month in months):
+            return _ANY_DATE if months else _NO_ROWS
+        days = self.spark.read.schema(f"{_DAY} date").parquet(f"{self.path}/{months[-1]}")
+        last = days.orderBy(F.desc(_DAY)).select(F.col(_DAY).cast("string")).first()[0]
+        return max(last, str(date.min))
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows. Rebalancing splits a large day and merges small ones.
@@ -183,8 +208,7 @@ class Table:
     def _parquet_options(self) -> dict[str, str]:
         """Indicator values rarely repeat, so building dictionaries for them is wasted work."""
         plain = set(self.schema.names) & set(schemas.INDICATORS)
-        options = {f"parquet.enable.dictionary#{name}": "false" for name in plain}
-        return options | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        return {f"parquet.enable.dictionary#{name}": "false" for name in plain}
 
 
 def _from_day(first: date) -> Column:
