@@ -57,7 +57,7 @@ def test_the_newest_upsert_wins_and_compaction_changes_nothing(spark, table):
 
 def test_an_unfinished_load_is_invisible_and_can_be_repeated(spark, table):
     rows = frame(spark, from_closes([1, 2]))
-    unfinished = f"{table.path}/load=000000001-append-day/utc_month=2024-01-01"
+    unfinished = f"{table.path}/unfinished/0/utc_month=2024-01-01"
     rows.write.parquet(unfinished)
     assert table.read().isEmpty() and not table.has_load("day")
     table.append(rows, "day")
@@ -81,6 +81,13 @@ def test_reading_from_a_date_prunes_folders_and_row_groups(spark, table, capsys)
     assert ">= 2024-02-01" in plan and "GreaterThanOrEqual(utc_day,2024-02-10)" in plan
 
 
+def test_reading_from_a_date_opens_no_earlier_load(spark, table):
+    for day in range(4):
+        table.append(frame(spark, from_closes([day], step=86_400, first=day)))
+    recent = table.read(since=date(2024, 1, 5))
+    assert closes(recent) == [3] and len(recent.inputFiles()) == 1
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get(SHARED_FOLDER_SETTING, ""))
@@ -103,10 +110,10 @@ def test_an_export_is_ordered_across_files_and_loses_nothing(spark, tmp_path, co
     rows = odd_market() + [bar for sym in awkward for bar in from_closes([1 / 3], sym)]
     calc = by_hand.calc_table(rows)
     folder = tmp_path / "export"
-    write_csv(spark.createDataFrame(calc), str(folder))
+    write_csv(spark.createDataFrame(calc), str(folder), file_rows=100)
 
     files = [list(csv.reader(file.open(newline=""))) for file in sorted(folder.glob("*.csv"))]
-    assert len(files) > 1
+    assert len(files) > 1 and max(map(len, files)) <= 101
     assert all(lines[0] == ["", *schemas.CALC_COLUMNS] for lines in files)
     lines = [line for own in files for line in own[1:]]
     assert [int(line[0]) for line in lines] == list(range(len(calc)))
