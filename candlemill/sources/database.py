@@ -9,7 +9,7 @@ import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from itertools import pairwise
 from typing import Any
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from candlemill import schemas
 from candlemill.functions.prices import finite_or_null
-from candlemill.functions.times import floor_time, from_zoneless, to_zoneless
+from candlemill.functions.times import floor_time, from_zoneless, to_zoneless, utc_date
 from candlemill.plans.scratch import materialize, runs_on_one_machine, scratch_folder
 
 SETTINGS_PREFIX = "spark.candlemill.jdbc."
@@ -32,7 +32,6 @@ _URL_SETTING = f"{SETTINGS_PREFIX}url"
 _NO_DATABASE = f"set {_URL_SETTING} to a database that all executors reach"
 _ROW_ID = "row_id"
 _ROWS_PER_CONNECTION = 50_000
-_EMBEDDED_ROW_BYTES = 1_500  # a bar in the raw, calc and staging tables and in the log
 
 
 def symbol_fits() -> Column:
@@ -85,6 +84,7 @@ class Database:
         properties: connection properties, such as `user` and `password`.
         connections: the most connections that one read or write opens at a time.
         indexed: whether new tables get indexes on symbol and time.
+        raw_name, calc_name: the names of the two tables.
     """
 
     spark: SparkSession
@@ -92,6 +92,8 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     indexed: bool = True
+    raw_name: str = "raw_bars"
+    calc_name: str = "calc_bars"
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -103,38 +105,33 @@ class Database:
         return cls(spark, url, {key: value for key, value in given.items() if value})
 
     @classmethod
-    def named_or_embedded(cls, load: DataFrame) -> "Database":
-        """The session's database or, if it names none, a new embedded one that suits `load`."""
-        spark = load.sparkSession
-        named = spark.conf.get(_URL_SETTING, None)
-        return cls.of_session(spark) if named else cls.in_process(spark, load.count())
+    def scratch(cls, spark: SparkSession) -> "Database":
+        """New, empty tables: in the session's database or, if it names none, in an embedded one."""
+        if not spark.conf.get(_URL_SETTING, None):
+            return cls.in_process(spark)
+        run = uuid.uuid4().hex
+        return replace(cls.of_session(spark), raw_name=f"raw_{run}", calc_name=f"calc_{run}")
 
     @classmethod
-    def in_process(cls, spark: SparkSession, expected_rows: int = 0) -> "Database":
-        """A new embedded Derby database. Only a session on one machine can reach it.
-
-        It lives in memory if the rows take a small part of the free heap, and else on disk.
-        """
+    def in_process(cls, spark: SparkSession) -> "Database":
+        """A new embedded Derby database on disk. Only a session on one machine can reach it."""
         if not runs_on_one_machine(spark):
             raise ValueError(_NO_DATABASE)
         # Derby would otherwise write a log file into the working folder.
         silent = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", silent)
-        heap = spark._jvm.Runtime.getRuntime()
-        free = heap.maxMemory() - heap.totalMemory() + heap.freeMemory()
-        medium = "memory" if expected_rows * _EMBEDDED_ROW_BYTES < free / 8 else "directory"
         folder = urlparse(scratch_folder(spark, "derby")).path
-        return cls(spark, f"jdbc:derby:{medium}:{folder};create=true", indexed=False)
+        return cls(spark, f"jdbc:derby:directory:{folder};create=true", indexed=False)
 
     @property
     def raw(self) -> "DatabaseTable":
         """Every bar as it was delivered."""
-        return DatabaseTable(self, "raw_bars", schemas.BAR)
+        return DatabaseTable(self, self.raw_name, schemas.BAR)
 
     @property
     def calc(self) -> "DatabaseTable":
         """Bars with all indicators."""
-        return DatabaseTable(self, "calc_bars", schemas.CALC)
+        return DatabaseTable(self, self.calc_name, schemas.CALC)
 
     @contextmanager
     def transaction(self) -> Iterator[_Transaction]:
@@ -189,13 +186,27 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add all rows or, raising the database's error, none. A repeated `label` adds nothing."""
+        self._load(rows, label, replacing=False)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Like `append`, but the rows take the place of those with the same symbol and time.
+
+        A database may ignore case or trailing spaces in symbols. All rows of the times concerned
+        are therefore exchanged, and symbols are compared in Spark.
+        """
+        rows = materialize(rows.select(*self.schema.names).withColumn("s", floor_time("s", 1)))
+        since = rows.agg(utc_date(F.min("s"))).first()[0] or date.max
+        others = self.read(since).join(rows, "s", "semi").join(rows, ["sym", "s"], "anti")
+        self._load(rows.unionByName(others), label, replacing=True)
+
+    def _load(self, rows: DataFrame, label: str, replacing: bool) -> None:
         if label and self.has_load(label):
             return
         numbered = self._storable(rows).withColumn(_ROW_ID, F.monotonically_increasing_id())
         numbered = materialize(numbered)
         with self._staging_table() as staging:
             n_rows = self._stage(numbered, staging)
-            self._publish(staging, n_rows, label)
+            self._publish(staging, n_rows, label, replacing)
 
     def read(self, since: date | None = None) -> DataFrame:
         """All rows, or those from a UTC date on, fetched in parallel by ranges of time."""
@@ -256,10 +267,13 @@ class DatabaseTable:
                 part.write.jdbc(database.url, staging, "append", options)
         return n_rows
 
-    def _publish(self, staging: str, n_rows: int, label: str) -> None:
+    def _publish(self, staging: str, n_rows: int, label: str, replacing: bool) -> None:
         with self.database.transaction() as sql:
             if label:
                 sql.run(f"INSERT INTO {LEDGER} VALUES (?)", f"{self.name}:{label}")
+            if replacing:
+                time = sql.quoted("s")
+                sql.run(f"DELETE FROM {self.name} WHERE {time} IN (SELECT {time} FROM {staging})")
             # More rows than were sent means that a task ran twice. Its copies share their row ids.
             doubled = sql.first_row(f"SELECT COUNT(*) FROM {staging}") != [str(n_rows)]
             source = f"(SELECT DISTINCT * FROM {staging}) AS once" if doubled else staging

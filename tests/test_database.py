@@ -64,10 +64,19 @@ def test_calculating_again_adds_only_new_bars_and_tells_padded_symbols_apart(spa
     assert_same_rows(database.calc.read(), by_hand.calc_table(rows))
 
 
-def test_an_embedded_database_for_many_rows_lives_on_disk(spark):
-    database = Database.in_process(spark, expected_rows=10**9)
-    database.raw.create()
-    assert ":directory:" in database.url and database.raw.read().isEmpty()
+def test_a_late_bar_leaves_no_stale_calc_row(spark, database):
+    rows = random_walk(40, "AAA") + random_walk(40, "AAA ")
+    for load in (rows[:10] + rows[11:], rows[10:11]):
+        database.raw.append(frame(spark, load))
+        calculate_in_database(database)
+    assert_same_rows(database.calc.read(), by_hand.calc_table(rows))
+
+
+def test_runs_in_one_named_database_do_not_see_each_other(spark, database, warehouse, configure):
+    configure({f"{SETTINGS_PREFIX}url": database.url})
+    for run in (Database.scratch(spark), Database.scratch(spark)):
+        load_bars(frame(spark, from_closes([1, 2])), run, warehouse.rejected_bars)
+        assert run.url == database.url and run.raw.read().count() == 2
 
 
 def test_the_session_names_the_database(spark, database, configure):
