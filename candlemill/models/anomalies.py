@@ -26,6 +26,11 @@ _CELLS = [f"cell_{row}_{column}" for row, column in _PAIRS]
 # Added to every variance, so that a feature that hardly ever moves cannot dominate the score.
 _VARIANCE_FLOOR = 0.01
 
+# With five normal features, one bar in a thousand scores over the first, and one in thirty over
+# the second.
+THRESHOLD, _ORDINARY = 4.5, 3.5
+_BANDS_PER_E = 500
+
 
 def bar_features(raw: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """The `FEATURES` of every bar that has a previous one.
@@ -52,15 +57,35 @@ def bar_features(raw: DataFrame, periods: Periods = STANDARD) -> DataFrame:
 
 
 def rank_unusual(
-    features: DataFrame, places: int = 10, min_bars: int = STANDARD.warmup
+    features: DataFrame, threshold: float = THRESHOLD, min_bars: int = STANDARD.warmup
 ) -> DataFrame:
-    """Each symbol's `places` most unusual bars.
+    """Every bar whose `score` exceeds the threshold, with its `place` among those of its symbol.
 
     `score` is the Mahalanobis distance from the symbol's own mean, so a bar stands out for an odd
-    combination as well as for an extreme value. `main_feature` contributes most to it. Symbols
-    with under `min_bars` bars have no usual behaviour to depart from.
+    combination as well as for an extreme value. `main_feature` contributes most to it. What is usual
+    is learnt a second time without the farthest bars, so that many oddities cannot hide each other.
+    Symbols with under `min_bars` bars have no usual behaviour to depart from.
     """
     features = materialize(features)
+    first_look = _score(features, features, min_bars)
+    ordinary = first_look.where(F.col("score") <= _ORDINARY)
+    departing = _score(features, ordinary, 1).where(F.col("score") > threshold)
+    return _with_places(departing.select("sym", "s", "c", "score", "main_feature"))
+
+
+def _with_places(scored: DataFrame) -> DataFrame:
+    """Rank within narrow bands of the score, and add the counts of the symbol's higher bands."""
+    banded = materialize(scored.withColumn("band", F.floor(_BANDS_PER_E * F.log1p("score"))))
+    from_the_top = Window.partitionBy("sym").orderBy(F.desc("band"))
+    above = (F.sum("count").over(from_the_top) - F.col("count")).alias("above")
+    bands = Lookup(banded.groupBy("sym", "band").count().select("sym", "band", above), ["sym", "band"])
+    within = F.row_number().over(Window.partitionBy("sym", "band").orderBy(F.desc("score"), "s"))
+    place = (F.col("above") + within).alias("place")
+    return bands.attach(banded).select("sym", place, "s", "c", "score", "main_feature")
+
+
+def _score(rows: DataFrame, features: DataFrame, min_bars: int) -> DataFrame:
+    """Add `score` and `main_feature` to rows, by the means and covariances of `features`."""
     moments = features.groupBy("sym").agg(
         F.count("*").alias("n"),
         *(F.avg(name).alias(mean) for name, mean in zip(FEATURES, _MEANS)),
@@ -78,14 +103,9 @@ def rank_unusual(
         F.struct(share.alias("share"), F.lit(name).alias("name"))
         for name, share in zip(FEATURES, shares)
     ]
-    scored = (
-        Lookup(usual)
-        .attach(features)
-        .withColumns({"score": F.sqrt(sum(shares)), "main_feature": F.greatest(*labelled)["name"]})
-    )
-    place = F.row_number().over(Window.partitionBy("sym").orderBy(F.desc("score"), "s"))
-    ranked = scored.select("sym", place.alias("place"), "s", "c", "score", "main_feature")
-    return ranked.where(F.col("place") <= places)
+    score = F.sqrt(F.greatest(sum(shares), F.lit(0.0)))
+    main_feature = F.greatest(*labelled)["name"]
+    return Lookup(usual).attach(rows).withColumns({"score": score, "main_feature": main_feature})
 
 
 def _invert(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

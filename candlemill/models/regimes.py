@@ -1,5 +1,6 @@
 """Market regimes: k-means over the momentum, direction and trend strength of all bars."""
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,12 +12,13 @@ from candlemill.plans.scratch import materialize
 
 REGIME_FEATURES = ("RSI", "PDI14", "NDI14", "ADX")
 
-SEEDING_POINTS = 10_000
+GRID_STEPS = 16
 RESTARTS = 16
 
 # The centres are final once updating them lowers the total squared distance by under this share.
 _TOLERANCE = 1e-4
 _MAX_PASSES = 100
+_ROUNDING = 1e-20
 
 
 def assign_regimes(
@@ -24,8 +26,9 @@ def assign_regimes(
 ) -> DataFrame:
     """Add `regime`, the number of the nearest of `k` learned centres.
 
-    Many starts are tried side by side on a weighted sample. Lloyd's iterations then run over all
-    rows, as one aggregation each, and need only a few passes from so good a start.
+    Many starts are tried side by side on a grid that sums up all rows. Lloyd's iterations then run
+    over the rows themselves, as one aggregation each, and need only a few passes from so good a
+    start. Warns if they have not converged when their limit is reached.
     """
     points = materialize(points)
     centres = _starting_centres(points, features, k)
@@ -41,8 +44,13 @@ def assign_regimes(
             cost += squares
             gain += size * np.sum((centres[number] - mean) ** 2)
             centres[number] = mean
-        if gain <= _TOLERANCE * cost:
+        if len(centres) < k and cost > _ROUNDING * sum(size for _, size, _, _ in clusters):
+            farthest = F.max_by(F.array(*features), _nearest(centres, features)[1])
+            centres = np.vstack([centres, points.agg(farthest).first()[0]])
+        elif gain <= _TOLERANCE * cost or cost <= _ROUNDING:
             break
+    else:
+        warnings.warn(f"the regimes have not converged in {_MAX_PASSES} passes", stacklevel=2)
     return points.withColumn("regime", _nearest(centres, features)[0])
 
 
@@ -59,21 +67,15 @@ def _nearest(centres: np.ndarray, features: Sequence[str]) -> tuple[Column, Colu
 
 
 def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
-    """The best of several k-means runs on a sample that favours far points and weighs them down.
-
-    See Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018.
-    """
-    n_points, mean, variance = points.agg(
-        F.count("*"), F.array(*map(F.avg, features)), sum(map(F.var_pop, features))
-    ).first()
-    if not variance:
-        return np.zeros((1, len(features)))
-    share = (1 + _distance(mean, features) / variance) / (2 * n_points)
-    chance = F.least(share * SEEDING_POINTS, F.lit(1.0))
-    draw = F.pmod(F.xxhash64(*points.columns), F.lit(2**52)) / 2**52
+    """The best of several k-means runs on the weighted means of the occupied grid cells."""
+    extent = points.agg(F.array_max(F.array(*(F.max(n) - F.min(n) for n in features)))).first()[0]
+    if not extent:
+        return np.array(points.select(*features).take(1) or [[0.0] * len(features)])
+    cell = F.array(*(F.floor(F.col(name) / extent * GRID_STEPS) for name in features))
     runs = (
-        points.where(draw < chance)
-        .select(*features, (1 / chance).alias("weight"))
+        points.groupBy(cell.alias("cell"))
+        .agg(*(F.avg(name).alias(name) for name in features), F.count("*").alias("weight"))
+        .drop("cell")
         .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(RESTARTS))))
         .repartition(RESTARTS, "seed")
         .groupBy("seed")

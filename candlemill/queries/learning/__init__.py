@@ -39,5 +39,5 @@ def true_range_forecast(
 
 
 def unusual_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's ten bars that depart most from its usual range, return and indicators."""
+    """All bars that depart from their symbol's usual range, return and indicators, ranked."""
     return anomalies.rank_unusual(anomalies.bar_features(MarketData(spark, folder).raw_bars()))

@@ -126,14 +126,19 @@ def test_few_distinct_points_get_a_regime_each(spark, n_distinct):
     assert sorted(row.regime for row in assigned) == list(range(n_distinct))
 
 
-def test_planted_oddities_rank_first_by_their_own_symbols_standard(spark):
-    dice = np.random.default_rng(4)
-    calm = from_closes(100 + dice.normal(0, 0.02, 300).cumsum(), "CALM", spread=0.02)
+def test_all_planted_oddities_rank_first_by_their_own_symbols_standard(spark):
+    dice, planted = np.random.default_rng(4), range(100, 1100, 20)
+    calm = from_closes(100 + dice.normal(0, 0.02, 1200).cumsum(), "CALM", spread=0.02)
     wild = from_closes(100 + dice.normal(0, 1, 300).cumsum(), "WILD", spread=3.0)
-    calm[200] = calm[200]._replace(h=calm[200].c + 3, l=calm[200].c - 3)
+    for i in planted:
+        calm[i] = calm[i]._replace(h=calm[i].c + 3, l=calm[i].c - 3)
     still = from_closes([5] * 40, "STILL", spread=0.0)
     features = anomalies.bar_features(frame(spark, calm + wild + still + random_walk(20, "FEW")))
-    best = {row["sym"]: row for row in records(anomalies.rank_unusual(features, places=1))}
-    assert best.keys() == {"CALM", "WILD", "STILL"}
-    assert (best["CALM"]["s"], best["CALM"]["main_feature"]) == (calm[200].s, "range")
-    assert best["CALM"]["score"] > 2 * best["WILD"]["score"] > best["STILL"]["score"] == 0
+    found = records(anomalies.rank_unusual(features), "sym", "place")
+    own = [row for row in found if row["sym"] == "CALM"]
+    assert {(row["s"], row["main_feature"]) for row in own[:50]} == {
+        (calm[i].s, "range") for i in planted
+    }
+    assert [row["place"] for row in own] == list(range(1, len(own) + 1))
+    assert own == sorted(own, key=lambda row: -row["score"])
+    assert {row["sym"] for row in found} <= {"CALM", "WILD"} and len(found) - len(own) < 10
