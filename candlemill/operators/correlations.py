@@ -29,16 +29,25 @@ def followed_pairs(watchlists: DataFrame) -> DataFrame:
 def pair_correlations(
     pairs: DataFrame, returns: DataFrame, min_days: int = MIN_COMMON_DAYS
 ) -> DataFrame:
-    """`n_days` in common and Pearson's `correlation`; null for few days or a constant side."""
-    returns = materialize(returns.select("sym", "trade_date", "day_return"))
-    matched = pairs.join(returns.toDF("sym_a", "trade_date", "a"), "sym_a", "left").join(
-        returns.toDF("sym_b", "trade_date", "b"), ["sym_b", "trade_date"], "left"
+    """`n_days` in common and Pearson's `correlation`; null for few days or a constant side.
+
+    Each symbol's returns travel as one map by date, which the calendar bounds, and a pair's days
+    are summed where they meet. Neither join adds rows, so Spark can split those of a busy symbol.
+    """
+    by_date = F.map_from_entries(F.sort_array(F.collect_list(F.struct("trade_date", "day_return"))))
+    series = materialize(returns.groupBy("sym").agg(by_date))
+    matched = pairs.join(series.toDF("sym_a", "a"), "sym_a", "left").join(
+        series.toDF("sym_b", "b"), "sym_b", "left"
     )
-    a, b = F.when(F.col("b").isNotNull(), F.col("a")), F.col("b")
+    both = F.map_zip_with("a", "b", lambda _, a, b: F.when((a + b).isNotNull(), F.struct(a, b)))
+    days = F.inline_outer(F.array_compact(F.map_values(both))).alias("a", "b")
+    a, b = F.col("a"), F.col("b")
     defined = (F.count(b) >= min_days) & (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    return matched.groupBy("sym_a", "sym_b").agg(
-        F.count(b).alias("n_days"), F.when(defined, pearson).alias("correlation")
+    return (
+        matched.select("sym_a", "sym_b", days)
+        .groupBy("sym_a", "sym_b")
+        .agg(F.count(b).alias("n_days"), F.when(defined, pearson).alias("correlation"))
     )
 
 

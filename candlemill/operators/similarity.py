@@ -21,8 +21,8 @@ from candlemill.operators.correlations import MIN_COMMON_DAYS
 from candlemill.plans.scratch import materialize
 from candlemill.plans.tiles import BLOCK_ROWS, TILE, tile
 
-MAX_PIVOTS = 1_024
-SAMPLE_SIZE = 128
+# There are as many cells as the root of the number of symbols, so the sample grows with the market.
+SAMPLE_PER_CELL = 8
 
 # A peer is good enough if its correlation is within this of the true last place's.
 _TOLERANCE = 0.02
@@ -36,11 +36,12 @@ def most_similar(
     """Up to `places` peers per symbol, with their exact correlation over common dates."""
     varied = F.array_min("returns") < F.array_max("returns")
     profiles = materialize(_profiles(returns).where((F.size("days") >= min_days) & varied))
-    symbols = materialize(_rank_cells(profiles))
+    n_cells = math.isqrt(profiles.count())
+    symbols = materialize(_rank_cells(profiles, n_cells))
     search = partial(_search, symbols, places, min_days)
     depth = F.col("depth")
 
-    sample = symbols.orderBy(F.hash("sym"), "sym").limit(SAMPLE_SIZE)
+    sample = symbols.orderBy(F.hash("sym"), "sym").limit(SAMPLE_PER_CELL * n_cells)
     enough = _depth_for_recall(search(sample, F.lit(True)), places, recall)
     near = materialize(_best(search(symbols, depth < enough), places).drop("place"))
     satisfied = near.groupBy("sym").count().where(F.col("count") == places)
@@ -60,9 +61,8 @@ def _profiles(returns: DataFrame) -> DataFrame:
     )
 
 
-def _rank_cells(profiles: DataFrame) -> DataFrame:
+def _rank_cells(profiles: DataFrame, n_pivots: int) -> DataFrame:
     """Add `cells`: the numbers of all pivots, the most similar first."""
-    n_pivots = min(MAX_PIVOTS, math.isqrt(profiles.count()))
     chosen = profiles.orderBy(F.xxhash64("sym"), "sym").limit(n_pivots).collect()
     pivots = pd.DataFrame(chosen, columns=profiles.columns)
     schema = "sym string, days array<int>, returns array<double>, cells array<int>"
