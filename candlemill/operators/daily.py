@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from candlemill.functions.prices import simple_return
 from candlemill.functions.times import strict_date, utc_date
 from candlemill.operators.cleaning import bar_series, complete_bars
-from candlemill.plans.lookup import Lookup
+from candlemill.plans.lookup import Lookup, fits_broadcast
 from candlemill.plans.timeline import nearest
 from candlemill.schemas import PRICES
 
 DAY_KEY = ("sym", "trade_date")
 
 
-def day_ends(raw: DataFrame) -> DataFrame:
-    """Per symbol and UTC date: the first bar's time `first_s` and `open`, and the `last_bar`."""
+def day_ends(raw: DataFrame, date: Column | None = None) -> DataFrame:
+    """Per symbol and date, UTC unless given: `first_s` and `open` of the first bar, and `last_bar`."""
     single_bars = complete_bars(raw).select(
         "sym",
-        utc_date("s").alias("trade_date"),
+        (utc_date("s") if date is None else date).alias("trade_date"),
         F.col("s").alias("first_s"),
         F.col("o").alias("open"),
         F.struct("s", *PRICES).alias("last_bar"),
@@ -48,13 +48,27 @@ def open_and_close(raw: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, raw: DataFrame) -> DataFrame:
     """Each request's open and close, with the `status` 'ok', 'not_found' or 'invalid'."""
+    return look_up_days(requests, raw.withColumn("trade_date", utc_date("s")))
+
+
+def look_up_days(requests: DataFrame, dated: DataFrame) -> DataFrame:
+    """Answer requests from bars that have a `trade_date`, keeping only the days asked for.
+
+    Too many days to broadcast are picked after the aggregation, which spares the bars a shuffle.
+    """
     asked = requests.withColumn("trade_date", strict_date(F.col("date_text")))
+    wanted, date = Lookup(asked.select(*DAY_KEY).dropna().distinct(), DAY_KEY), F.col("trade_date")
+    if fits_broadcast(wanted.table, wanted.n_rows):
+        ends = day_ends(wanted.attach(dated, "semi"), date)
+    else:
+        ends = day_ends(dated, date).join(wanted.table, list(DAY_KEY), "semi")
+    days = ends.select(*DAY_KEY, "open", F.col("last_bar.c").alias("close"))
     status = (
         F.when(F.col("sym").isNull() | F.col("trade_date").isNull(), "invalid")
         .when(F.col("open").isNull(), "not_found")
         .otherwise("ok")
     )
-    answered = Lookup(open_and_close(raw), DAY_KEY).attach(asked, "left")
+    answered = Lookup(days, DAY_KEY).attach(asked, "left")
     return answered.select("request_id", *DAY_KEY, "open", "close", status.alias("status"))
 
 

@@ -10,9 +10,11 @@ from candlemill.functions.times import window_number
 from candlemill.operators.bars import resample
 from candlemill.operators.cleaning import bar_series
 from candlemill.operators.families import ALL_FAMILIES, Atr, Dmi, Family
+from candlemill.operators.selection import oldest_per_symbol
 from candlemill.periods import STANDARD, Periods
 from candlemill.plans.recurrence import Recurrence
 from candlemill.plans.scan import scan
+from candlemill.plans.scratch import materialize
 from candlemill.plans.timeline import Timeline
 from candlemill.schemas import CALC_COLUMNS, WORKING_COLUMNS
 
@@ -75,7 +77,8 @@ def seed_values(raw: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     if it is still 0 after warm-up, the symbol will never have an ADX.
     """
     position, period = F.col("i"), periods.dmi_period
-    early = indicator_series(raw, [Atr, Dmi], periods).rows.where(position <= 2 * period)
+    first_bars = materialize(oldest_per_symbol(raw, 2 * period + 1))
+    early = indicator_series(first_bars, [Atr, Dmi], periods).rows
 
     def total(name: str) -> Column:
         return F.when(F.max(position) >= period, F.sum(F.when(position <= period, F.col(name))))

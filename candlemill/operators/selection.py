@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import is_complete_bar
@@ -29,23 +29,33 @@ def filter_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def newest_per_symbol(raw: DataFrame, n: int) -> DataFrame:
-    """Each symbol's `n` newest clean bars, with `recency` counting from 1.
+    """Each symbol's `n` newest clean bars, with `recency` counting from 1."""
+    return _outermost_per_symbol(raw, n, direction=-1).withColumnRenamed("place", "recency")
+
+
+def oldest_per_symbol(raw: DataFrame, n: int) -> DataFrame:
+    """Each symbol's first `n` clean bars."""
+    return _outermost_per_symbol(raw, n, direction=1).drop("place")
+
+
+def _outermost_per_symbol(raw: DataFrame, n: int, direction: int) -> DataFrame:
+    """The first `n` clean bars of each symbol and their `place`, forwards (1) or backwards (-1).
 
     A count of distinct seconds per day, which never errs upwards, shows how many of a symbol's
-    last days hold them. Only those days' bars are shuffled.
+    days hold them. Only those days' bars are shuffled.
     """
-    bars, day = complete_bars(raw), window_number("s", DAY)
+    bars, day = complete_bars(raw), direction * window_number("s", DAY)
     days = bars.groupBy("sym", day.alias("day")).agg(F.bit_or(second_bit("s")).alias("seconds"))
-    at_least, newest_day_first = F.bit_count("seconds"), _newest_first("day")
-    first_days = (
-        days.withColumn("later", F.sum(at_least).over(newest_day_first) - at_least)
-        .where(F.col("later") < n)
+    at_least, own = F.bit_count("seconds"), Window.partitionBy("sym")
+    last_days = (
+        days.withColumn("passed", F.sum(at_least).over(own.orderBy("day")) - at_least)
+        .where(F.col("passed") < n)
         .groupBy("sym")
-        .agg(F.min("day").alias("first_day"))
+        .agg(F.max("day").alias("last_day"))
     )
-    recent = clean_bars(Lookup(first_days).attach(bars).where(day >= F.col("first_day")))
-    ranked = recent.select(*BAR_COLUMNS, F.row_number().over(_newest_first("s")).alias("recency"))
-    return ranked.where(F.col("recency") <= n)
+    near = clean_bars(Lookup(last_days).attach(bars).where(day <= F.col("last_day")))
+    place = F.row_number().over(own.orderBy(direction * F.unix_micros("s")))
+    return near.select(*BAR_COLUMNS, place.alias("place")).where(F.col("place") <= n)
 
 
 def newest_overall(raw: DataFrame, n: int) -> DataFrame:
@@ -106,7 +116,3 @@ def readiness(watchlists: DataFrame, raw: DataFrame, needed: int = STANDARD.warm
         slowest["sym"].alias("slowest_sym"),
         F.coalesce(slowest["n_bars"] >= needed, F.lit(False)).alias("ready"),
     )
-
-
-def _newest_first(time: str) -> WindowSpec:
-    return Window.partitionBy("sym").orderBy(F.desc(time))
