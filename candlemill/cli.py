@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import fields
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
-from candlemill.jobs import calc_build, calc_updates
+from candlemill.jobs import calc_build, calc_updates, warehouse
 from candlemill.jobs.database import calculate_in_database, load_bars
 from candlemill.operators.daily import open_and_close
 from candlemill.periods import Periods
@@ -54,10 +55,9 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
-    """Build the calc table and its bookmarks from raw bars."""
-    tables, raw = Warehouse(spark, args.warehouse), _read(spark, args.bars, schemas.BAR)
-    calc_build.build_calc_table(raw, tables.calc, tables.rejected_bars, _periods(args))
-    calc_build.build_bookmarks(raw, tables.bookmarks, _periods(args))
+    """Record a history of bars, and build the calc table and its bookmarks from it."""
+    history = _read(spark, args.bars, schemas.BAR)
+    warehouse.build(Warehouse(spark, args.warehouse), history, _periods(args))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -70,14 +70,9 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
-    """Extend the calc table with new bars."""
-    tables, load = Warehouse(spark, args.warehouse), _read(spark, args.bars, schemas.BAR)
-    if args.live_rule:
-        calc_updates.update_by_live_rule(tables.calc, load, _periods(args))
-        return
-    if not tables.bookmarks.version():
-        calc_build.build_bookmarks(tables.calc.read(), tables.bookmarks, _periods(args))
-    calc_updates.apply_load(tables.calc, tables.bookmarks, load, _periods(args))
+    """Record new bars, and extend the calc table with them."""
+    load = _read(spark, args.bars, schemas.BAR)
+    warehouse.load(Warehouse(spark, args.warehouse), load, _periods(args), args.live_rule)
 
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
@@ -123,12 +118,13 @@ def _live(spark: SparkSession, args: Arguments) -> None:
         frames = text_frame_stream(spark, args.inbox)
     else:
         frames = parquet_stream(spark, args.inbox, schemas.FRAME)
+    read_connections = partial(_read, spark, args.connections, schemas.CONNECTION)
     logger = LiveLogger(
         frames,
         Warehouse(spark, args.warehouse),
         args.out,
         database=Database.of_session(spark) if args.database else None,
-        connections=args.connections and _read(spark, args.connections, schemas.CONNECTION),
+        connections=read_connections if args.connections else None,
         symbols=args.symbols,
         live_rule=args.live_rule,
         periods=_periods(args),

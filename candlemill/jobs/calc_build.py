@@ -12,7 +12,7 @@ from candlemill.operators.selection import newest_per_symbol
 from candlemill.periods import STANDARD, Periods
 from candlemill.plans.scratch import cached, materialize
 from candlemill.plans.timeline import Timeline
-from candlemill.sources.tables import Table
+from candlemill.sources.tables import Store, Table
 
 
 def build_calc_table(
@@ -28,6 +28,25 @@ def build_bookmarks(raw: DataFrame, bookmarks: Table, periods: Periods = STANDAR
     bookmarks.replace(pick_bookmarks(scan_history(raw, periods), periods))
 
 
+def build_with_bookmarks(
+    raw: DataFrame, calc: Table, bookmarks: Table, periods: Periods = STANDARD
+) -> None:
+    """Replace the calc table and its bookmarks, both from one calculation over the raw bars."""
+    scanned = materialize(scan_history(raw, periods))
+    calc.replace(scanned)
+    bookmarks.replace(pick_bookmarks(scanned, periods))
+
+
+def ensure_bookmarks(calc: Store, bookmarks: Table, periods: Periods = STANDARD) -> None:
+    """Give bookmarks to a calc table that was filled without any."""
+    if not bookmarks.version():
+        stored = calc.read()
+        if stored.isEmpty():
+            bookmarks.replace(bookmarks.read())
+        else:
+            build_bookmarks(stored, bookmarks, periods)
+
+
 def bootstrap_calc_table(raw: DataFrame, calc: Table, n: int, periods: Periods = STANDARD) -> None:
     """Start the series of warmed-up symbols that have no calc rows from their `n` newest bars."""
     started = calc.read().select("sym").distinct()

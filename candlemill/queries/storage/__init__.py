@@ -92,8 +92,8 @@ def incremental_update(spark: SparkSession, folder: str) -> DataFrame:
 def exact_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     """Extend the calc table one day's polls at a time, as if recalculated; the rows added."""
     data = MarketData(spark, folder)
-    tables = _with_history(data, "daily-loads")
-    calc_build.build_bookmarks(data.raw_bars(), tables.bookmarks)
+    tables = Warehouse.scratch(spark, "daily-loads")
+    calc_build.build_with_bookmarks(data.raw_bars(), tables.calc, tables.bookmarks)
     history = tables.calc.version()
     polled, poll_date = data.new_bars(), utc_date("polled_at")
     for (day,) in sorted(polled.select(poll_date).distinct().collect()):
@@ -142,6 +142,6 @@ def _with_history(data: MarketData, purpose: str) -> Warehouse:
 
 
 def _loaded_database(data: MarketData) -> Database:
-    database = Database.named_or_embedded(data.raw_bars())
+    database = Database.scratch(data.spark)
     load_bars(data.raw_bars(), database, Warehouse.scratch(data.spark, "database").rejected_bars)
     return database

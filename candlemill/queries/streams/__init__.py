@@ -4,9 +4,11 @@ Each job is stopped after every delivery and started again from its checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.jobs.calc_build import build_bookmarks, build_calc_table
+from candlemill.jobs import warehouse
+from candlemill.jobs.calc_build import build_with_bookmarks
 from candlemill.jobs.database import ScreenedTable
 from candlemill.operators.daily import DAY_KEY
 from candlemill.plans.scratch import use_all_cores
@@ -14,7 +16,7 @@ from candlemill.sources.database import Database
 from candlemill.sources.market_data import MarketData
 from candlemill.sources.tables import BAR_KEY, Warehouse
 from candlemill.streaming import indicators, ingest, monitors, ticks
-from candlemill.streaming.logger import LiveLogger
+from candlemill.streaming.logger import POLL_CYCLE_SECONDS, LiveLogger
 from candlemill.streaming.replay import Replay
 from candlemill.streaming.sinks import Schedule
 
@@ -22,18 +24,26 @@ from candlemill.streaming.sinks import Schedule
 def live_logger(spark: SparkSession, folder: str) -> DataFrame:
     """The whole live job for all subscribed symbols, from feed to export; the calc table."""
     data = MarketData(spark, folder)
-    return _log_feed(data, connections=data.feed_connections())
+    return _log_feed(data, Warehouse.scratch(spark, "logger"), connections=data.feed_connections)
+
+
+def logger_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry one warehouse through a build, a catch-up load and the live job; the calc table."""
+    data, tables = MarketData(spark, folder), Warehouse.scratch(spark, "handover")
+    warehouse.build(tables, data.raw_bars())
+    warehouse.load(tables, data.new_bars())
+    return _log_feed(data, tables, connections=data.feed_connections)
 
 
 def single_symbol_logger(spark: SparkSession, folder: str, symbol: str = "ZUVQEX") -> DataFrame:
     """The live job for one symbol, from feed to export; the calc table."""
-    return _log_feed(MarketData(spark, folder), symbols=[symbol])
+    return _log_feed(MarketData(spark, folder), Warehouse.scratch(spark, "logger"), symbols=[symbol])
 
 
 def live_logger_timed(spark: SparkSession, folder: str) -> DataFrame:
     """The live job on the clock, extending the calc table from its newest rows at every poll."""
     data, tables = MarketData(spark, folder), Warehouse.scratch(spark, "timed-logger")
-    replay, connections = _frames(data), data.feed_connections()
+    replay, connections = _frames(data, POLL_CYCLE_SECONDS), data.feed_connections
     logger = LiveLogger(
         replay.stream, tables, tables.path("exports"), connections=connections, live_rule=True
     )
@@ -58,7 +68,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_to_database(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed's bars into a SQL database, each batch once; its raw table."""
     data, tables, schedule = _setting(spark, folder, "database-ingest")
-    raw = ScreenedTable(Database.named_or_embedded(data.feed_frames()).raw, tables.rejected_bars)
+    raw = ScreenedTable(Database.scratch(spark).raw, tables.rejected_bars)
     _frames(data).play(
         lambda frames: ingest.start_ingest(frames, raw, tables.rejected_frames, schedule)
     )
@@ -91,8 +101,7 @@ def stream_resume_from_history(spark: SparkSession, folder: str) -> DataFrame:
     """Go live from stored history, so that known symbols need no warm-up; the rows added."""
     data, tables, schedule = _setting(spark, folder, "resume")
     calc, bookmarks = tables.calc, tables.bookmarks
-    build_calc_table(data.raw_bars(), calc, tables.rejected_bars)
-    build_bookmarks(data.raw_bars(), bookmarks)
+    build_with_bookmarks(data.raw_bars(), calc, bookmarks)
     history = calc.version()
     _polls(data).play(
         lambda bars: indicators.start_continuous(bars, calc, schedule, bookmarks=bookmarks)
@@ -149,8 +158,8 @@ def _setting(
     return MarketData(spark, folder), tables, Schedule(tables.path("progress"))
 
 
-def _frames(data: MarketData) -> Replay:
-    return Replay(use_all_cores(data.feed_frames()), "received_at")
+def _frames(data: MarketData, together_seconds: int = 0) -> Replay:
+    return Replay(use_all_cores(data.feed_frames()), "received_at", together_seconds)
 
 
 def _polls(data: MarketData) -> Replay:
@@ -158,12 +167,14 @@ def _polls(data: MarketData) -> Replay:
 
 
 def _trades(data: MarketData) -> Replay:
-    """The recorded trades, followed by the heartbeat that ends a session."""
-    return Replay(data.trade_ticks().unionByName(ticks.heartbeat(data.spark)), "received_at")
+    """The recorded trades, then a heartbeat that finishes all bars, those dated ahead too."""
+    trades = data.trade_ticks()
+    heartbeat = ticks.closing_heartbeat(trades, after=F.greatest("ts", "received_at"))
+    return Replay(trades.union(heartbeat), "received_at")
 
 
-def _log_feed(data: MarketData, **selection) -> DataFrame:
-    replay, tables = _frames(data), Warehouse.scratch(data.spark, "logger")
+def _log_feed(data: MarketData, tables: Warehouse, **selection) -> DataFrame:
+    replay = _frames(data)
     logger = LiveLogger(replay.stream, tables, tables.path("exports"), **selection)
     for _ in replay.deliveries():
         logger.catch_up()

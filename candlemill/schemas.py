@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -65,7 +66,8 @@ REJECTED_BAR = layout(BAR, reason=TEXT)
 
 CALC = layout(BAR, **dict.fromkeys(INDICATORS, DOUBLE))
 RUN_CALC = layout(layout(conn_id=LONG), CALC)
-BOOKMARK = layout(BAR, i=LONG, state=ArrayType(DOUBLE))
+ADJUSTED_CALC = layout(CALC, split_factor=DOUBLE)
+BOOKMARK = layout(BAR, i=LONG, state=ArrayType(DOUBLE), held=BooleanType())
 
 FRAME = layout(frame_id=LONG, conn_id=LONG, received_at=TIME, value=TEXT)
 REJECTED_FRAME = layout(frame_id=LONG, pos=INT, conn_id=LONG, reason=TEXT, missing=TEXT, value=TEXT)
@@ -74,6 +76,8 @@ TICK = layout(tick_id=LONG, sym=TEXT, ts=TIME, price=DOUBLE, received_at=TIME)
 
 WATCHLIST = layout(list_id=LONG, sym=TEXT)
 REQUEST = layout(request_id=LONG, sym=TEXT, date_text=TEXT)
+ACTION = layout(action_id=LONG, sym=TEXT, effective_date=DATE, new_shares=INT, old_shares=INT)
+CALENDAR = layout(entry_id=LONG, trade_date=DATE, open_minute=INT, close_minute=INT)
 SETTING = layout(
     setting_id=LONG,
     fast_span=INT,

@@ -51,15 +51,13 @@ def start_live_rule(
     schedule: Schedule,
     arrival: Sequence[str] = POLL_ARRIVAL,
     periods: Periods = STANDARD,
-    batch_is_poll: bool = False,
 ) -> StreamingQuery:
     """Append calc rows by the live rule, from the newest rows that the table holds.
 
-    A poll is all bars with one arrival time, or with `batch_is_poll` a whole micro-batch.
+    A poll is all bars with one arrival time.
     """
-    poll = F.lit(0) if batch_is_poll else F.col("released_at")
     released = follow_series(bars, arrival, (), periods)
-    polled = released.select(*schemas.BAR_COLUMNS, "i", poll.alias(POLL))
+    polled = released.select(*schemas.BAR_COLUMNS, "i", F.col("released_at").alias(POLL))
     return store_batches(polled, calc, partial(append_polls, calc, periods=periods), schedule)
 
 

@@ -4,10 +4,11 @@ import math
 from collections.abc import Callable, Iterator
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.functions.times import floor_time
 from candlemill.plans.scratch import scratch_folder
 from candlemill.sources.files import Folder
 from candlemill.sources.inbox import parquet_stream
@@ -20,18 +21,20 @@ MIN_DELIVERIES = 2
 class Replay:
     """Lands a recording in an inbox, in deliveries of bounded size and in order of arrival.
 
-    Rows that arrived at the same instant stay together. There are at least two deliveries where
-    the recording allows it, so that a replay always carries a job's state across a restart.
+    Rows that arrived at the same instant, or within the same `together_seconds` of the clock, stay
+    together. There are at least two deliveries where the recording allows it, so that a replay
+    always carries a job's state across a restart.
 
     Attributes:
         stream: the inbox as a stream, in which each delivery is one micro-batch.
     """
 
-    def __init__(self, recording: DataFrame, arrival: str) -> None:
+    def __init__(self, recording: DataFrame, arrival: str, together_seconds: int = 0) -> None:
         spark = recording.sparkSession
         path = scratch_folder(spark, "replay")
         self._folder = Folder(spark, path)
-        _number_deliveries(recording, arrival).write.partitionBy("delivery").parquet(f"{path}/held")
+        moment = floor_time(arrival, together_seconds) if together_seconds else F.col(arrival)
+        _number_deliveries(recording, moment).write.partitionBy("delivery").parquet(f"{path}/held")
         self.stream = parquet_stream(spark, f"{path}/inbox", recording.schema, batch_bytes=None)
 
     def deliveries(self) -> Iterator[int]:
@@ -49,7 +52,7 @@ class Replay:
             start(self.stream).awaitTermination()
 
 
-def _number_deliveries(recording: DataFrame, arrival: str) -> DataFrame:
+def _number_deliveries(recording: DataFrame, arrival: Column) -> DataFrame:
     size = recording.sparkSession.conf.get(DELIVERY_ROWS_SETTING, str(DEFAULT_DELIVERY_ROWS))
     count = max(MIN_DELIVERIES, math.ceil(recording.count() / int(size)))
     timed = recording.withColumn("_moment", F.unix_micros(arrival).cast("double"))

@@ -1,13 +1,11 @@
 """Streams from single trades to bars, and on to indicators."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlemill import schemas
-from candlemill.functions.times import seconds_between, utc_date
+from candlemill.functions.times import seconds_between, utc_date, window_number
 from candlemill.operators.bars import is_usable_tick, tick_aggregates
 from candlemill.periods import STANDARD, Periods
 from candlemill.sources.files import Folder
@@ -16,19 +14,25 @@ from candlemill.streaming.indicators import start_continuous
 from candlemill.streaming.sinks import Schedule
 
 PATIENCE_SECONDS = 60
-END_OF_FEED = datetime(9999, 1, 1, tzinfo=UTC)
 
 _STORED_BAR = schemas.layout(schemas.TICK_BAR, trade_date=schemas.DATE)
 
 
-def heartbeat(spark: SparkSession, at: datetime = END_OF_FEED) -> DataFrame:
-    """A message without a trade, which tells a tick stream that the feed's clock has reached `at`.
+def closing_heartbeat(
+    ticks: DataFrame,
+    after: Column | str = "received_at",
+    seconds: int = 1,
+    patience: int = PATIENCE_SECONDS,
+) -> DataFrame:
+    """A message without a trade, to land when a session with these ticks has closed.
 
-    Bars finish as the clock passes them. When a session closes no further trade moves it, so a
-    heartbeat is landed to release the last minute's bars.
+    Bars finish as the feed's clock passes them, and after the close no trade moves it. The heartbeat
+    moves it just far enough to finish the bar that holds the latest `after`, so the next session's
+    trades still count.
     """
-    blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in schemas.TICK]
-    return spark.range(1, numPartitions=1).select(*blank).withColumn("received_at", F.lit(at))
+    bar_end = (window_number(F.max(after), seconds) + 1) * seconds
+    beat = ticks.agg(F.timestamp_seconds(bar_end + patience + 1).alias("received_at")).dropna()
+    return ticks.limit(0).unionByName(beat, allowMissingColumns=True)
 
 
 def finished_bars(

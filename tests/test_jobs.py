@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.jobs import bar_tables, calc_build, calc_updates
 from candlemill.operators.indicators import calc_rows
-from candlemill.operators.repair import forgotten_rows
-from candlemill.operators.selection import stored_days
 from candlemill.periods import Periods
+from candlemill.plans.segments import SEGMENT_ROWS_SETTING
 from candlemill.sources.tables import BAR_KEY, Table
 from tests import by_hand
 from tests.comparing import assert_same_rows
@@ -142,14 +141,39 @@ def test_a_repair_reaches_back_to_the_first_adx_and_moves_the_bookmarks(spark, w
 def test_a_repair_late_in_a_long_series_equals_a_full_recalculation(spark, warehouse):
     walks = [random_walk(26_000, sym, step=60) for sym in ("LIVELY", "FLAT-START")]
     walks[1][:29] = from_closes([50] * 29, "FLAT-START", step=60, spread=0.0)
+    walks.append(from_closes([50, 51] * 20 + [50] * 25_960, "FROZEN", step=60))
     missed = [walk.pop(25_000) for walk in walks]
-    history, late = frame(spark, walks[0] + walks[1]), frame(spark, missed)
+    history, late = frame(spark, sum(walks, [])), frame(spark, missed)
     warehouse.calc.replace(calc_rows(history))
-    assert forgotten_rows(stored_days(history.where(F.col("s") < missed[0].s))).count() == 2
 
     calc_updates.repair_late_bars(warehouse.calc, late, warehouse.bookmarks)
     assert_same_rows(warehouse.calc.read(), calc_rows(history.union(late)))
-    assert [row.i for row in warehouse.bookmarks.read().collect()] == [25_999] * 2
+    assert [row.i for row in warehouse.bookmarks.read().collect()] == [25_999] * 3
+
+
+@pytest.mark.parametrize(
+    ("periods", "n_still", "segment_rows"),
+    [(Periods(), 11_000, 1_500), (Periods(2, 3, 2, 2, 3, 2, 2), 1_200, 2_500)],
+)
+def test_all_paths_agree_on_a_long_standstill(
+    spark, warehouse, configure, periods, n_still, segment_rows
+):
+    lively = [bar.c for bar in random_walk(2_450)]
+    ended = from_closes(lively + [50] * n_still + lively * 2, "ENDED", step=60)
+    paused = from_closes(lively + [50] * 200 + lively * 2, "PAUSED", step=60)
+    bars = frame(spark, ended + paused)
+    uncut = calc_rows(bars, periods).toArrow().sort_by("s")
+    last_adx = {row["sym"]: row["ADX"] for row in uncut.to_pylist()}
+    assert last_adx["ENDED"] is None and last_adx["PAUSED"] is not None
+
+    midway = ended[2_450 + n_still // 2].s
+    stored = bars.where(F.col("s") < midway)
+    calc_build.build_with_bookmarks(stored, warehouse.calc, warehouse.bookmarks, periods)
+    calc_updates.apply_load(warehouse.calc, warehouse.bookmarks, bars, periods)
+    assert_same_rows(warehouse.calc.read(), uncut)
+    configure({SEGMENT_ROWS_SETTING: str(segment_rows)})
+    unrounded = [name for name in uncut.column_names if name not in schemas.INDICATORS[:5]]
+    assert_same_rows(calc_rows(bars, periods).select(unrounded), uncut.select(unrounded))
 
 
 def test_bookmarks_of_other_periods_are_refused(spark, warehouse):

@@ -1,15 +1,18 @@
 """Streaming jobs, stopped and started again after every delivery."""
 
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from candlemill import schemas
+from candlemill.jobs import warehouse as runs
 from candlemill.jobs.calc_build import build_bookmarks
 from candlemill.jobs.database import ScreenedTable
 from candlemill.operators.daily import DAY_KEY
+from candlemill.queries import streams
 from candlemill.sources.csv_export import read_csv
 from candlemill.sources.database import Database, DatabaseTable
 from candlemill.sources.inbox import parquet_stream
@@ -157,8 +160,22 @@ def test_tick_bars_wait_for_trades_that_are_on_time(spark, warehouse):
     assert trade((1, 0.5, 1), (1, 0.5, 1), dated_in_the_future, (3, 59, 60)) == []
     on_time, too_late = (4, 0.2, 60.2), (5, 0.3, 60.301)
     assert trade(on_time, too_late, (6, 100, 100)) == [(at(0), 2)]
-    feed.land(ticks.heartbeat(spark).toArrow().to_pylist())
-    assert trade() == [(at(0), 2), (at(59), 1), (at(100), 1), (at(9000), 1)]
+    feed.land(ticks.closing_heartbeat(spark.read.parquet(feed.folder)).toArrow().to_pylist())
+    assert trade() == [(at(0), 2), (at(59), 1), (at(100), 1)]
+    assert trade((7, 9100, 9100))[3:] == [(at(9000), 1)]
+
+
+def test_trades_after_a_session_close_reach_the_bar_and_calc_tables(spark, warehouse):
+    feed, folder = Feed(warehouse, schemas.TICK), warehouse.path("bars")
+    days = [from_closes(range(1, 21), spread=0.0, first=first) for first in (0, DAY)]
+    for bars in days:
+        trades = [(int(bar.s.timestamp()), bar.sym, bar.s, bar.c, bar.s) for bar in bars]
+        closing = ticks.closing_heartbeat(frame(spark, trades, schemas.TICK))
+        feed.deliver(trades + closing.toArrow().to_pylist(), ticks.start_bar_builder, folder)
+        following = Schedule(warehouse.path("following"))
+        ticks.start_bar_follower(folder, warehouse.calc, following).awaitTermination()
+    assert_same_rows(ticks.read_built_bars(spark, folder).drop("n_ticks"), as_table(sum(days, [])))
+    assert_same_rows(warehouse.calc.read(), by_hand.calc_table(sum(days, [])))
 
 
 def test_ingest_stores_every_bar_and_reject_once_despite_a_failure(frames, warehouse):
@@ -188,7 +205,7 @@ def test_the_logger_slows_down_after_warm_up_and_exports_on_stopping(
     logger = LiveLogger(frames.stream, warehouse, exports, database=database, live_rule=True)
     paces = []
     for number, own in enumerate([bars[:32], bars[32:]]):
-        frames.land([(n, 1, bar.s, frame_text(bar)) for n, bar in enumerate(own, number * 100)])
+        frames.land([(n, 1, own[-1].s, frame_text(bar)) for n, bar in enumerate(own, number * 100)])
         logger.keep_polling()
         logger.drain()
         paces.append(logger.poll_seconds)
@@ -200,6 +217,42 @@ def test_the_logger_slows_down_after_warm_up_and_exports_on_stopping(
     assert_same_rows(read_csv(spark, export).drop("row_index"), as_table(expected, schemas.CALC))
 
 
+def test_build_logger_and_load_add_up_to_one_build(spark, frames, warehouse, as_if_huge):
+    busy, edge, slow, late = (random_walk(n, sym) for sym, n in zip("BESL", (300, 40, 12, 30)))
+    connections = [(1, at(0), None, "A.B,A.E,A.S")]
+    runs.build(warehouse, frame(spark, busy[:60] + edge[:28] + slow[:5]))
+    logger = LiveLogger(
+        frames.stream,
+        warehouse,
+        warehouse.path("exports"),
+        connections=lambda: frame(spark, connections, schemas.CONNECTION),
+    )
+    connections.append((2, at(1), None, "A.L"))
+    heard = frame_text(*busy[55:280], *edge, *slow[:9])
+    frames.land([(1, 1, at(0), heard), (2, 2, at(1), frame_text(*late))])
+    with dying_after(Table, "upsert"):
+        logger.catch_up()
+    logger.catch_up()
+    assert_same_rows(warehouse.calc.read(), by_hand.calc_table(busy[:280] + edge + slow[:5] + late))
+    runs.load(warehouse, frame(spark, busy[270:] + slow[9:]))
+    assert_same_rows(warehouse.calc.read(), by_hand.calc_table(busy + edge + slow + late))
+    assert warehouse.raw.read().count() == 93 + 304 + 33
+
+
+def test_polls_follow_the_clock_and_not_the_deliveries(spark, tmp_path):
+    bars = random_walk(40)
+    seconds = [0.1] * 29 + [1.4, 1.6, 4.9, 5, 9.9, 10, 14.9, 15, 16, 19, 31]
+    landed = [(n, 1, at(seconds[n]), frame_text(bar)) for n, bar in enumerate(bars)]
+    pq.write_table(as_table(landed, schemas.FRAME), tmp_path / "feed_frames.parquet")
+    opened = as_table([(1, at(0), None, "A.AAA")], schemas.CONNECTION)
+    pq.write_table(opened, tmp_path / "feed_connections.parquet")
+    expected = by_hand.indicators(bars[:30])
+    for first, stop in pairwise([30, 32, 34, 36, 39, 40]):
+        expected += by_hand.by_live_rule(bars[:first], bars[first:stop])
+    result = streams.live_logger_timed(spark, str(tmp_path))
+    assert_same_rows(result, as_table(expected, schemas.CALC))
+
+
 def test_a_replay_keeps_the_order_of_arrival_and_never_splits_a_poll(spark, warehouse, configure):
     configure({DELIVERY_ROWS_SETTING: "25"})
     rows = [row for second in range(20) for row in poll(second, from_closes(range(5)))]
