@@ -7,6 +7,7 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 SECONDS_PER_WORD = 64
+EXCHANGE_ZONE = "America/New_York"
 
 # The first and last epoch millisecond of the years 1 to 9999.
 _EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -68,6 +69,11 @@ def to_zoneless(time: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
 
 
+def exchange_clock(time: Column | str) -> Column:
+    """An instant as the zone-less time that the exchange's clock shows."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_ZONE), to_zoneless(time))
+
+
 def from_zoneless(time: Column) -> Column:
     """The instant that a zone-less UTC time stands for."""
     return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import DAY, HOUR, MINUTE
-from candlemill.operators import bars, daily, quality, selection, signals, sketches, windows
+from candlemill.operators import bars, daily, quality, selection, sessions, signals, sketches, windows
 from candlemill.operators.cleaning import bar_series, clustered_bars
 from candlemill.periods import STANDARD
 from candlemill.sources.market_data import MarketData
@@ -47,6 +47,19 @@ def open_close_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return daily.answer_requests(data.open_close_requests(), data.raw_bars())
 
 
+def session_open_close_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request's open and close in the regular session of its date, in exchange time."""
+    data = MarketData(spark, folder)
+    requests, calendar = data.open_close_requests(), data.exchange_calendar()
+    return sessions.answer_session_requests(requests, data.raw_bars(), calendar)
+
+
+def missed_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of whole sessions without a bar of a symbol: the date ranges to fetch again."""
+    data = MarketData(spark, folder)
+    return sessions.missed_stretches(data.raw_bars(), data.exchange_calendar())
+
+
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's overnight gap, return and realised volatility per day."""
     return daily.returns_and_volatility(MarketData(spark, folder).raw_bars())

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill import schemas
 from candlemill.functions.times import DAY, MINUTE, utc_date
 from candlemill.jobs.calc_build import build_calc_table
-from candlemill.operators import alignment, settings, windows
+from candlemill.operators import alignment, settings, splits, windows
 from candlemill.operators.cleaning import bar_series
 from candlemill.operators.families import Atr, Dmi, Family, Macd, Rsi
 from candlemill.operators.indicators import (
@@ -15,7 +16,7 @@ from candlemill.operators.indicators import (
     seed_values,
 )
 from candlemill.sources.market_data import MarketData
-from candlemill.sources.tables import Warehouse
+from candlemill.sources.tables import BAR_KEY, Warehouse
 
 
 def indicator_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +26,14 @@ def indicator_table(spark: SparkSession, folder: str) -> DataFrame:
     return tables.calc.read()
 
 
+def split_adjusted_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a calc table on prices adjusted for splits. The stored bars stay as traded."""
+    data = MarketData(spark, folder)
+    calc = Warehouse.scratch(spark, "adjusted").table("calc", schemas.ADJUSTED_CALC, BAR_KEY)
+    calc.replace(splits.adjusted_calc_rows(data.unadjusted_bars(), data.corporate_actions()))
+    return calc.read()
+
+
 def indicator_table_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Bars with their indicators, without the true range and the three running sums."""
     return compact_form(calc_rows(MarketData(spark, folder).raw_bars()))

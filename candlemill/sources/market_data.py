@@ -47,5 +47,17 @@ class MarketData:
         """Sets of indicator parameters to compare."""
         return self._read("indicator_settings", schemas.SETTING)
 
+    def unadjusted_bars(self) -> DataFrame:
+        """Raw bars with prices as traded, which jump at a split."""
+        return self._read("unadjusted_bars", schemas.BAR)
+
+    def corporate_actions(self) -> DataFrame:
+        """Announced splits, corrections included."""
+        return self._read("corporate_actions", schemas.ACTION)
+
+    def exchange_calendar(self) -> DataFrame:
+        """Each date's regular trading hours, and later changes to them."""
+        return self._read("exchange_calendar", schemas.CALENDAR)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
