@@ -182,7 +182,7 @@ class _PieceIndex:
         for size in self.sizes:
             grams = gram_hashes(hashes, size)
             likely = np.flatnonzero(may_be_piece[(grams >> 64 - _FILTER_BITS).view(np.int64)])
-            low, high = (self.hashes.searchsorted(grams[likely], side) for side in ("left", "right"))
+            low, high = (self.hashes.searchsorted(grams[likely], end) for end in ("left", "right"))
             for place, *equal_pieces in np.column_stack([likely, low, high])[low < high].tolist():
                 places[range(*equal_pieces)].append(place)
         hits = defaultdict(list)

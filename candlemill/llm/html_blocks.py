@@ -45,8 +45,8 @@ _CLOSED_BY_SIBLING = set("dd dt li td th tr".split())
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 _ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]*(body|content|text)")
 _STATE_NAME = re.compile(r"(category|has|is|no|tag|with)[-_]")
@@ -140,7 +140,8 @@ def _zone(tag: str, values: dict[str, str], around: Zone) -> Zone:
         return around
     given = " ".join(values.get(name, "") for name in ("class", "id", "itemprop", "role")).split()
     names = [name for name in given if not _STATE_NAME.match(name)]
-    marks = (_FURNITURE & {tag}) | _FURNITURE_WORDS.intersection(re.split("[^a-z]+", " ".join(names)))
+    words = re.split("[^a-z]+", " ".join(names))
+    marks = (_FURNITURE & {tag}) | _FURNITURE_WORDS.intersection(words)
     # An article's own header holds its title, not the site's.
     if marks - ({"header"} if around >= Zone.MAIN else set()):
         return Zone.FURNITURE

@@ -35,7 +35,7 @@ def edit_budget(term: str, stems: Sequence[str] = ()) -> int:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A deterministic automaton: `steps[state, letter]`, and the `distances` of its final states."""
+    """A deterministic automaton: `steps[state, letter]`, and its final states' `distances`."""
 
     alphabet: dict[str, int]
     steps: np.ndarray
@@ -43,7 +43,7 @@ class Lexicon:
 
     @classmethod
     def of(cls, terms: Iterable[str], stems: Sequence[str] = ()) -> "Lexicon":
-        """Matches `terms` within their budgets, and any word that begins with one of the `stems`."""
+        """Matches `terms` within their budgets, and words that begin with one of the `stems`."""
         trie = _Trie(terms, stems)
         letters = sorted({letter for children in trie.children for letter in children})
         alphabet = {letter: number for number, letter in enumerate(letters, 1)}

@@ -155,7 +155,7 @@ def _place_in_blocks(texts: DataFrame, capacity: int) -> DataFrame:
 def _seats(placed: DataFrame, capacity: int) -> DataFrame:
     """`node`, `tile` and `is_guest` for every tile that a text has to be in.
 
-    The tiles of a block are numbered by `part`. Its hosts are in all, and meet each other in part 0.
+    The tiles of a block are numbered by `part`. Its hosts are in all, and meet in part 0.
     """
     postings = placed.select("node", "weight", "block", F.explode("buckets").alias("bucket"))
     blocks = postings.select("bucket", F.col("block").alias("visited")).distinct()

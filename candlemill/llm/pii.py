@@ -75,7 +75,7 @@ def _reach(spans: Column) -> Column:
 
 
 def _replace(text: Column, spans: Column) -> Column:
-    """The text with placeholders. It is cut into pages first, since substring scans from the start."""
+    """The text with placeholders. It is cut into pages, as substring scans from the start."""
 
     def assemble(pages: Column, reach: Column) -> Column:
         def piece(span: Column, i: Column) -> Column:

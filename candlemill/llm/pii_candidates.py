@@ -52,7 +52,7 @@ def _digits(value: Column) -> Column:
 
 
 def _is_card_number(value: Column) -> Column:
-    return let(_digits(value), lambda digits: F.length(digits).between(13, 19) & passes_luhn(digits))
+    return let(_digits(value), lambda own: F.length(own).between(13, 19) & passes_luhn(own))
 
 
 def _has_small_parts(value: Column) -> Column:
@@ -93,11 +93,14 @@ GENERATORS = (
         r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++",
         ("[at]", "(at)"),
     ),
-    Generator("ip", r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?:::?\p{XDigit}{1,4}+){2,7}(?![\w:])", (":",)),
+    Generator(
+        "ip", r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?:::?\p{XDigit}{1,4}+){2,7}(?![\w:])", (":",)
+    ),
     Generator("card", r"\d(?<!\d\d)\d{3}(?:\d{9,15}|(?:[ .-]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\d)"),
     Generator(
         "phone",
-        r"(?=[\d+(])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{3,4}){2}(?!\w)",
+        r"(?=[\d+(])(?<![\w+])(?:\+\d{1,3}[ .-]?)?"
+        r"(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{3,4}){2}(?!\w)",
     ),
     Generator("national_id", r"\d(?<![\w-]\d)\d\d[ -]?\d\d[ -]?\d{4}(?![\w-])"),
     Generator("iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?(?!\w)"),

@@ -30,7 +30,8 @@ _TEMPLATES = (
     ("card", "|visa |use ", "37## ###### ####!|4###.####.####.###!"),
     ("card", "credit card |card no. |charged to ", "4###############|5### #### #### ####"),
     ("phone", "|tel. |ring ", "+1 (###) ###-####|(###) ###-####|###-###-####|+44 ## #### ####"),
-    ("phone", "phone: |call me on |mobile |fax ", "##########|0## #### ####|### ### ####|0### ######"),
+    ("phone", "phone: |call me on |mobile |fax ", "##########|0## #### ####"),
+    ("phone", "phone: |call me on |mobile |fax ", "### ### ####|0### ######"),
     ("national_id", "|SSN |number ", "###-##-####"),
     ("national_id", "SSN: |social security no. |tax id ", "#########|### ## ####"),
     ("iban", "|IBAN |transfer to ", "DE## #### #### #### #### ##|GB##^^^^##############"),
@@ -38,12 +39,12 @@ _TEMPLATES = (
     ("secret", "|key |export ID=", f"AKIA{'&' * 16}|ghp_#{'*' * 35}|sk-#{'*' * 31}"),
     ("secret", 'token = "|secret: |api_key=|Bearer ', f"#{'%' * 39}|#{'%' * 17}|#{'*' * 23}"),
     ("secret", "password=|Password: |pwd = '", f"{'%' * 18}|********|~~~~~~##"),
-    ("", "|order |invoice no. |serial |tracking ", "##########|#########|###############1|########"),
+    ("", "|order |invoice |serial |tracking ", "##########|#########|###############1|########"),
     ("", "ISBN |item |ref. |part ", "978-#-###-#####-#|978##########|###-###-####|###-##-####"),
-    ("", "|scores |years |total ", "19## 19## 20## 20##|## ## ## ## ##|## ### ###|####|#####|###-###"),
+    ("", "|score |in |total ", "19## 19## 20## 20##|## ## ## ## ##|## ### ###|####|#####|###-###"),
     ("", "|published |updated on |due ", "20##-0#-1#|1#.0#.20##|#/2#/20##|20##-0#-1# 1#:##:##"),
     ("", "|at |version |release ", "1#:##:##|#.#.####.###|1#.#.19###.####|3.##############"),
-    ("", "|commit |checksum: |sha1 ", f"#{'%' * 39}|#{'%' * 31}|%%%%%%%#-%%%%-%%%%-%%%%-{'%' * 12}"),
+    ("", "|commit |checksum |sha1 ", f"#{'%' * 39}|#{'%' * 31}|%%%%%%%#-%%%%-%%%%-%%%%-{'%' * 12}"),
     ("", "|see /posts/|model |file ", "~~~~-~~~~~~-~~~-20##|~~~~~_~~~~~~_~~~~_#|^^-####-^^^^-####"),
 )
 _OPENINGS = "|~~~~ ~~ ~~~~~~~ |~~~, ~~~~~~ ~~ ~~~~ ~~~~~~~~ ~~~ ~~~~~. |~~~~~\n"

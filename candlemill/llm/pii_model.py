@@ -22,7 +22,7 @@ _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The calibrated chance that a span is personal data, as SQL, and the chance that each kind needs.
+    """The calibrated chance that a span is personal data, as SQL, and each kind's threshold.
 
     The SQL reads the array `span.features`.
     """
@@ -75,7 +75,7 @@ def fit_pii_model(
 
 
 def _labelled_candidates(examples: DataFrame) -> DataFrame:
-    """A candidate is right if it is a true span. Mere parts of one teach nothing and are left out."""
+    """A candidate is right if it is a true span. Mere parts of one are left out."""
     span = F.col("span")
 
     def is_same(true: Column) -> Column:
@@ -123,8 +123,9 @@ def _platt_scaling(histogram: list[Row]) -> tuple[float, float]:
         errors, curvature = [0.0, 0.0], [1e-3, 0.0, 1e-3]
         for row in histogram:
             chance = _logistic(slope * row.margin + intercept)
+            error = chance - targets[int(row.label)]
             for power in range(2):
-                errors[power] += row["count"] * (chance - targets[int(row.label)]) * row.margin**power
+                errors[power] += row["count"] * error * row.margin**power
             for power in range(3):
                 curvature[power] += row["count"] * chance * (1 - chance) * row.margin**power
         determinant = curvature[0] * curvature[2] - curvature[1] ** 2
@@ -137,7 +138,8 @@ def _cheapest_threshold(chances: list[tuple[Row, float]], kind: str, miss_cost:
     """Of thresholds that cost the same, the one nearest to the break-even chance is taken."""
 
     def cost(least: float) -> tuple[float, float]:
-        wrong = [row for row, chance in chances if row.kind == kind and (chance >= least) != row.label]
+        own = [(row, chance) for row, chance in chances if row.kind == kind]
+        wrong = [row for row, chance in own if (chance >= least) != row.label]
         errors = sum(row["count"] * (miss_cost if row.label else 1) for row in wrong)
         return errors, abs(least - 1 / (1 + miss_cost))
 

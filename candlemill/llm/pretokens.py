@@ -100,7 +100,7 @@ class PreTokenizer:
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = classes[1:] != classes[:-1]
         if self.lossless:
-            # The last character of white space before a word leaves its run; a space joins the word.
+            # The last white space before a word leaves its run; a plain space joins the word.
             cuts[parts.offsets] = False
             ends_space = cuts[1:] & (classes == _SPACE)
             joins = ends_space & (data == 0x20)

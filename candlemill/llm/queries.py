@@ -1,4 +1,4 @@
-"""Named queries over a corpus folder: each operator on its whole table, with large outputs digested."""
+"""Named queries over a corpus folder: each operator on its whole table."""
 
 import os
 
@@ -102,7 +102,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_digests(encoded: DataFrame) -> DataFrame:
-    """A round trip's ids, their digest, and the digest of the decoded text in place of that text."""
+    """A round trip's ids, their digest, and a digest in place of the decoded text."""
     ids, text = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", ids, text, "ids")
 

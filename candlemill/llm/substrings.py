@@ -186,7 +186,7 @@ def _unpack(packed: pa.Array, window: int) -> tuple[pa.Array, np.ndarray]:
     counts = words.counts() - window + 1
     first, data = ranges(words.offsets[:-1], counts), words.data.tobytes()
     spans = zip(words.starts[first].tolist(), words.ends[first + window - 1].tolist())
-    return pa.array([data[start:end] for start, end in spans], pa.large_binary()), offsets_of(counts)
+    return pa.array([data[low:high] for low, high in spans], pa.large_binary()), offsets_of(counts)
 
 
 def _uncut() -> Column:

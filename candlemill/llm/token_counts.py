@@ -42,7 +42,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, frequent: int = 300_00
         rare array<struct<pre_token: string, times: int>>
     """
     count = partial(_count_frequent, splitter=vocabulary.splitter, head=head.combine_chunks())
-    partly = map_texts(texts.withColumn("text_hash", F.xxhash64("text")), count, schema, BATCH_BYTES)
+    keyed = texts.withColumn("text_hash", F.xxhash64("text"))
+    partly = map_texts(keyed, count, schema, BATCH_BYTES)
 
     # A row's own figures ride on its first entry. A row without rare pre-tokens gets one that
     # matches nothing, since no pre-token holds both a digit and a space after it.

@@ -1,9 +1,9 @@
 """Scoring documents for abuse, by a lexicon that tolerates misspellings and by context.
 
 The lexicon starts from common English insults and learns further words and stems, in any language,
-from labelled documents. Each hit is weighed by the words around it: quoting, reporting or denying an
-insult counts for little, and aiming it at the reader for more. A logistic model turns the weighed
-hits into a probability.
+from labelled documents. Each hit is weighed by the words around it: quoting, reporting or denying
+an insult counts for little, and aiming it at the reader for more. A logistic model turns the
+weighed hits into a probability.
 """
 
 import math
@@ -88,8 +88,8 @@ def fit_toxicity(
     """Learn a model from `labels` (`doc_id`, `toxic`).
 
     Word statistics cover all labelled documents. The model keeps the `max_terms` most telling words
-    and stems, and the `max_ordinary` commonest harmless words near them. Its four weights are fitted
-    on at most `sample_rows` of the documents. Null labels are ignored, a document that is labelled
+    and stems, and the `max_ordinary` commonest harmless words near them. Its four weights are
+    fitted on at most `sample_rows` documents. Null labels are ignored, a document that is labelled
     both ways counts as toxic, and without labels the model is the `insults` with default weights.
     """
     judged = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -105,9 +105,8 @@ def fit_toxicity(
     terms = [entry.text for entry in learnt if not entry.is_stem]
     lexicon = Lexicon.of([*insults, *terms[:max_terms]], _best_stems(learnt, max_terms))
     harmless = evidence.where((F.col("clean") >= 2) & ~_leans_toxic(share))
-    matched = map_texts(
-        harmless, lambda words: {"edits": lexicon.match(words)}, "text string, clean double, edits int"
-    )
+    schema = "text string, clean double, edits int"
+    matched = map_texts(harmless, lambda words: {"edits": lexicon.match(words)}, schema)
     near = matched.where(F.col("edits") != NO_MATCH).orderBy(F.desc("clean"), "text")
     model = ToxicityModel(lexicon, tuple(row.text for row in near.limit(max_ordinary).collect()))
 

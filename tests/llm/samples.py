@@ -13,8 +13,8 @@ CLASHING = "row id digest text_hash words spans n_words class_id node kept score
 def prose(n_words, seed):
     """Random words, so that two texts share no passage by chance."""
     dice = random.Random(str(seed))
-    words = ("".join(dice.choices("aeioubdklmnstäñ", k=dice.randint(2, 11))) for _ in range(n_words))
-    return " ".join(words)
+    words = (dice.choices("aeioubdklmnstäñ", k=dice.randint(2, 11)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def edited(text, n_edits, seed):

@@ -31,7 +31,7 @@ def plain_search(text, phrases):
         ("ISC AND GPL-2.0 WITH Class-2.0)", "isc gpl-2.0 class-2.0 with and", Terms.WEAK_COPYLEFT),
         ("CC-BY-NC-4.0\nOR MIT", "cc-by-nc-4.0", Terms.RESTRICTED),
         ("LicenseRef-own AND Mitre", "licenseref-own mitre and", Terms.UNKNOWN),
-        pytest.param("(" * 5000 + "CC0-1.0" + ")" * 5000, "cc0-1.0", Terms.PUBLIC_DOMAIN, id="deep"),
+        pytest.param("(" * 5000 + "CC0-1.0" + ")" * 5000, "cc0-1.0", Terms.PUBLIC_DOMAIN, id="((("),
     ],
 )
 def test_expressions_follow_precedence_and_brackets(expression, postfix, terms):
@@ -70,7 +70,8 @@ def test_tags_nested_phrases_and_odd_rows(spark):
         (row.doc_id, row.n_words, *sorted((each.word, each.phrase) for each in row.notices))
         for row in scanned
     ) == Counter((i, n, *found) for i, text in rows for n, found in [plain_search(text, PHRASES)])
-    assert {row.doc_id: (row.expressions, row.labels, row.terms) for row in scanned if row.score} == {
+    licensed = [row for row in scanned if row.score]
+    assert {row.doc_id: (row.expressions, row.labels, row.terms) for row in licensed} == {
         0: (["(GPL-3.0-only OR MIT)"], ["gpl", "mit"], "permissive"),
         1: ([], ["lgpl"], "weak_copyleft"),
         2: ([], ["cc-by-nc", "mit"], "restricted"),

@@ -50,11 +50,13 @@ def test_stored_documents_are_measured_exactly_and_judged_as_labelled(
 def test_odd_rows_borders_and_each_kind_of_junk(spark):
     twice = prose(15, "twice")
     borders = [f"{twice} {prose(n, n)} {twice}" for n in (70, 69)] + [prose(20, 0), prose(19, 0)]
-    rows = [*enumerate([*JUNK.values(), *borders, "ha " * 8, "ha " * 9, "a\r\na\n \n \na"]), *ODD_ROWS]
+    borders += ["ha " * 8, "ha " * 9, "a\r\na\n \n \na"]
+    rows = [*enumerate([*JUNK.values(), *borders]), *ODD_ROWS]
     docs = documents(spark, rows)
     report = quality_report(docs).collect()
     assert Counter(tuple(row)[:7] for row in report) == Counter(measures(*row) for row in rows)
-    assert {row.doc_id: row.rejected_by for row in report if row.rejected_by} == dict(enumerate(JUNK))
+    reasons = {row.doc_id: row.rejected_by for row in report if row.rejected_by}
+    assert reasons == dict(enumerate(JUNK))
 
     kept = [row for row in rows[len(JUNK) :] if not measures(*row)[-1]]
     assert Counter(row.doc_id for row in report if row.kept) == Counter(row[0] for row in kept)
@@ -70,7 +72,7 @@ def test_rules_are_ordered_by_what_they_still_reject_per_cost():
 def test_the_sample_puts_the_rejecting_rule_first_and_later_rules_do_not_run(spark):
     docs = documents(spark, [(n, prose(40, n).upper()) for n in range(30)])
     assert next(iter(Cascade.planned_for(docs).rules)) == "shouting"
-    rules = {"shouting": ALL_RULES["shouting"], "trap": lambda doc: F.raise_error(doc.text).isNull()}
+    rules = {"shouting": ALL_RULES["shouting"], "trap": lambda d: F.raise_error(d.text).isNull()}
     assert drop_low_quality(docs, Cascade(rules)).collect() == []
 
 

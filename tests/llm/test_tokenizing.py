@@ -34,8 +34,11 @@ TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=14).map
 @pytest.fixture(scope="module")
 def both(tokenizer_folder):
     """Each file as our vocabulary and as the package's tokenizer."""
-    paths = {name: os.path.join(tokenizer_folder, name) for name in (BYTE_TOKENIZER, WORD_TOKENIZER)}
-    return {name: (Vocabulary.load(path), Tokenizer.from_file(path)) for name, path in paths.items()}
+    loaded = {}
+    for name in (BYTE_TOKENIZER, WORD_TOKENIZER):
+        path = os.path.join(tokenizer_folder, name)
+        loaded[name] = Vocabulary.load(path), Tokenizer.from_file(path)
+    return loaded
 
 
 def ids_of(tokenizer, text):
@@ -57,12 +60,13 @@ def test_splitting_and_merging_equal_the_package(both, name, texts):
         assert ids[start:stop].flatten().to_pylist() == ids_of(tokenizer, text)
 
 
-def test_stored_documents_encode_and_decode_like_the_package(spark, data_folder, stored_texts, both):
+def test_stored_documents_round_trip_like_the_package(spark, data_folder, stored_texts, both):
     tokenizer, expected = both[BYTE_TOKENIZER][1], Counter()
     for doc_id, text in stored_texts:
         ids = ids_of(tokenizer, text)
         decoded = tokenizer.decode(ids, skip_special_tokens=False).encode()
-        expected[doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded).hexdigest()] += 1
+        digests = sha256(packed(ids)).hexdigest(), sha256(decoded).hexdigest()
+        expected[doc_id, len(ids), *digests] += 1
     assert bag(queries.bpe_round_trip(spark, data_folder)) == expected
 
 
@@ -78,7 +82,8 @@ def test_odd_rows_survive_a_round_trip(spark, both, configure):
 def test_decoding_mends_broken_characters_and_skips_unknown_ids(spark, both):
     vocabulary, tokenizer = both[BYTE_TOKENIZER]
     ids = [*ids_of(tokenizer, "a😀")[:-1], 99_999, *ids_of(tokenizer, " b")]
-    encoded = spark.createDataFrame([(1, packed(ids) + b"\1"), (2, None)], "doc_id long, ids binary")
+    rows = [(1, packed(ids) + b"\1"), (2, None)]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids binary")
     assert bag(bpe.decode(encoded, vocabulary)) == Counter([(1, tokenizer.decode(ids)), (2, "")])
     with pytest.raises(ValueError):
         bpe.decode(encoded, both[WORD_TOKENIZER][0])

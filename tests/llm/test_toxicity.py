@@ -43,7 +43,8 @@ def test_the_automaton_equals_comparing_with_every_term():
 
 
 def test_without_labels_misspelt_abuse_counts_and_quotation_does_not(spark):
-    abusive = ["You idiot.", "what a stuipd idoit", "you are a l0ser and tr@sh", "It's w*rthless, isn't it"]
+    abusive = ["You idiot.", "what a stuipd idoit", "you are a l0ser and tr@sh"]
+    abusive += ["It's w*rthless, isn't it"]
     harmless = [
         'The sign read "no idiot may pass" in red.',
         "They were called idiot at school.",
@@ -69,10 +70,12 @@ def test_new_insults_are_learnt_but_not_the_other_words_of_a_copied_text(spark):
     docs = documents(spark, [*enumerate(toxic + clean), *ODD_ROWS])
     model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
     unseen = documents(spark, [(1, "such a grumblwort"), (2, copied), (3, "come closer, closer")])
-    assert [row.doc_id for row in score_toxicity(unseen, model).where("score >= 0.3").collect()] == [1]
+    flagged = score_toxicity(unseen, model).where("score >= 0.3")
+    assert [row.doc_id for row in flagged.collect()] == [1]
 
 
 def test_held_out_documents_are_judged_as_labelled(spark, data_folder):
-    labelled = queries.toxicity(spark, data_folder).join(Corpus(spark, data_folder).labels(), "doc_id")
+    labels = Corpus(spark, data_folder).labels()
+    labelled = queries.toxicity(spark, data_folder).join(labels, "doc_id")
     verdicts = bag(labelled.where("held_out"), "toxic", "predicted")
     assert 2 * verdicts[1, 1] / (2 * verdicts[1, 1] + verdicts[1, 0] + verdicts[0, 1]) >= 0.85
