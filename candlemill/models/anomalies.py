@@ -62,7 +62,7 @@ def rank_unusual(
     """Every bar whose `score` exceeds the threshold, with its `place` among those of its symbol.
 
     `score` is the Mahalanobis distance from the symbol's own mean, so a bar stands out for an odd
-    combination as well as for an extreme value. `main_feature` contributes most to it. What is usual
+    combination as well as for an extreme value. `main_feature` contributes most to it. The usual
     is learnt a second time without the farthest bars, so that many oddities cannot hide each other.
     Symbols with under `min_bars` bars have no usual behaviour to depart from.
     """
@@ -78,7 +78,8 @@ def _with_places(scored: DataFrame) -> DataFrame:
     banded = materialize(scored.withColumn("band", F.floor(_BANDS_PER_E * F.log1p("score"))))
     from_the_top = Window.partitionBy("sym").orderBy(F.desc("band"))
     above = (F.sum("count").over(from_the_top) - F.col("count")).alias("above")
-    bands = Lookup(banded.groupBy("sym", "band").count().select("sym", "band", above), ["sym", "band"])
+    counts = banded.groupBy("sym", "band").count()
+    bands = Lookup(counts.select("sym", "band", above), ["sym", "band"])
     within = F.row_number().over(Window.partitionBy("sym", "band").orderBy(F.desc("score"), "s"))
     place = (F.col("above") + within).alias("place")
     return bands.attach(banded).select("sym", place, "s", "c", "score", "main_feature")

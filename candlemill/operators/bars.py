@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import is_finite
-from candlemill.functions.times import EXCHANGE_ZONE, DAY, HOUR, MINUTE, floor_time, utc_date, window_number
+from candlemill.functions.times import (
+    DAY,
+    EXCHANGE_ZONE,
+    HOUR,
+    MINUTE,
+    floor_time,
+    utc_date,
+    window_number,
+)
 from candlemill.schemas import BAR_COLUMNS, PRICES
 
 REGULAR_HOURS = (time(9, 30), time(16, 0))

@@ -17,7 +17,7 @@ DAY_KEY = ("sym", "trade_date")
 
 
 def day_ends(raw: DataFrame, date: Column | None = None) -> DataFrame:
-    """Per symbol and date, UTC unless given: `first_s` and `open` of the first bar, and `last_bar`."""
+    """Per symbol and date, UTC unless given: the `first_s`, `open` and `last_bar`."""
     single_bars = complete_bars(raw).select(
         "sym",
         (utc_date("s") if date is None else date).alias("trade_date"),

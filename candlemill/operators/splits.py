@@ -37,7 +37,9 @@ def split_factors(actions: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_calc_rows(raw: DataFrame, actions: DataFrame, periods: Periods = STANDARD) -> DataFrame:
+def adjusted_calc_rows(
+    raw: DataFrame, actions: DataFrame, periods: Periods = STANDARD
+) -> DataFrame:
     """The calc rows of prices divided by their `split_factor`. Nothing restarts at a split."""
     bars, day = bar_series(raw, reach=periods.warmup), exchange_clock("s").cast("date")
     applies = (F.col("since").isNull() | (day >= F.col("since"))) & (

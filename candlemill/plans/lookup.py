@@ -1,5 +1,6 @@
 """Joining many rows to a table with one row per key, when one key may hold most of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,7 @@ class Lookup:
         """Join `rows`, a batch or a stream, to the table: inner, left, semi or anti."""
         if fits_broadcast(self.table, self.n_rows):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
         if rows.isStreaming:
             # A stream cannot be counted in advance, so any of its keys may be hot.
             table, n_salts = self.table, F.lit(_STREAM_SALTS)

@@ -89,7 +89,8 @@ def _segment_starts(bars: Timeline, recurrence: Recurrence, initial: DataFrame |
     if recurrence.depth is None:
         summaries = _rerun_until_stable(bars, recurrence, summaries)
     else:
-        for _ in range(recurrence.depth if bars.reach < recurrence.memory else recurrence.has_totals):
+        forgets = bars.reach >= recurrence.memory
+        for _ in range(int(recurrence.has_totals) if forgets else recurrence.depth):
             summaries = _chain(bars, recurrence, _summarise(bars, recurrence, summaries))
     starts = summaries.select(*bars.group, STATE)
     return starts if initial is None else starts.union(opening(WHOLE))

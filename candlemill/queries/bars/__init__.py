@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import DAY, HOUR, MINUTE
-from candlemill.operators import bars, daily, quality, selection, sessions, signals, sketches, windows
+from candlemill.operators import (
+    bars,
+    daily,
+    quality,
+    selection,
+    sessions,
+    signals,
+    sketches,
+    windows,
+)
 from candlemill.operators.cleaning import bar_series, clustered_bars
 from candlemill.periods import STANDARD
 from candlemill.sources.market_data import MarketData

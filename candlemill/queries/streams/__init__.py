@@ -37,7 +37,8 @@ def logger_handover(spark: SparkSession, folder: str) -> DataFrame:
 
 def single_symbol_logger(spark: SparkSession, folder: str, symbol: str = "ZUVQEX") -> DataFrame:
     """The live job for one symbol, from feed to export; the calc table."""
-    return _log_feed(MarketData(spark, folder), Warehouse.scratch(spark, "logger"), symbols=[symbol])
+    data = MarketData(spark, folder)
+    return _log_feed(data, Warehouse.scratch(spark, "logger"), symbols=[symbol])
 
 
 def live_logger_timed(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,8 +149,8 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{load.folder}" for load in loads)).select(*stored.names)
-        return rows if since is None else rows.where(_from_day(since))
+        rows = reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
+        return (rows if since is None else rows.where(_from_day(since))).select(*stored.names)
 
     def _revise(self, rows: DataFrame, revisions: DataFrame) -> DataFrame:
         """Let the newest revision of each key win. Days before the first one skip the join."""

@@ -26,9 +26,9 @@ def closing_heartbeat(
 ) -> DataFrame:
     """A message without a trade, to land when a session with these ticks has closed.
 
-    Bars finish as the feed's clock passes them, and after the close no trade moves it. The heartbeat
-    moves it just far enough to finish the bar that holds the latest `after`, so the next session's
-    trades still count.
+    Bars finish as the feed's clock passes them, and after the close no trade moves it. The
+    heartbeat moves it just far enough to finish the bar that holds the latest `after`, so the next
+    session's trades still count.
     """
     bar_end = (window_number(F.max(after), seconds) + 1) * seconds
     beat = ticks.agg(F.timestamp_seconds(bar_end + patience + 1).alias("received_at")).dropna()

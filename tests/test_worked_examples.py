@@ -46,7 +46,8 @@ def in_march(sym, day, hour, minute=0, price=1.0):
 
 
 def test_sessions_follow_the_exchange_clock_and_the_latest_calendar_entry(run):
-    times = [(8, 14, 29), (8, 14, 30), (8, 20, 59), (8, 21, 0), (13, 13, 30), (13, 17, 0), (12, 15, 0)]
+    times = [(8, 14, 29), (8, 14, 30), (8, 20, 59), (8, 21, 0)]
+    times += [(13, 13, 30), (13, 17, 0), (12, 15, 0)]
     bars = [in_march("A", *time, price=float(n)) for n, time in enumerate(times)]
     asked = [(n, "A", f"2024-03-{day}") for n, day in enumerate(["08", "13", "12", "11", "8"])]
     answers = run(
@@ -74,7 +75,8 @@ def test_missed_sessions_span_closed_days_and_end_with_the_stored_history(run):
 
 
 def test_splits_compound_backwards_from_the_last_bar(run):
-    traded = [("A", 7, 15, 0, 60.0), ("A", 8, 0, 30, 66.0), ("A", 8, 15, 0, 36.0), ("A", 11, 15, 0, 13.0)]
+    traded = [("A", 7, 15, 0, 60.0), ("A", 8, 0, 30, 66.0)]
+    traded += [("A", 8, 15, 0, 36.0), ("A", 11, 15, 0, 13.0)]
     ratios = [(8, 5, 1), (8, 2, 1), (8, 0, 1), (11, 3, 1), (12, 7, 1)]
     actions = [(n, "A", date(2024, 3, day), *ratio) for n, (day, *ratio) in enumerate(ratios)]
     bars = [in_march(*bar) for bar in traded]
@@ -107,7 +109,8 @@ def test_the_newest_bars_break_ties_by_symbol(run):
 
 
 def test_seeds_come_from_the_first_bars_alone(run):
-    bars = from_closes([*range(1, 30), 900]) + from_closes([5] * 29, "FLAT") + from_closes([5], "ONE")
+    bars = from_closes([*range(1, 30), 900]) + from_closes([5] * 29, "FLAT")
+    bars += from_closes([5], "ONE")
     seeds = run("seed_aggregates", raw_bars=bars)
     assert values(seeds, *seeds.columns) == [
         ("AAA", 28, 14, 0, 15, 100),
