@@ -6,12 +6,11 @@ holds little else, or anywhere if nearly all pages have it. So an article that i
 or quotes another, keeps its words. Furniture that does not repeat, such as reader comments or the
 menu of a host with one page, is then recognised by its markup.
 
-A host too large for one task is dealt into shards of bounded size by a hash of the page. Each page
-is in one shard, and each shard sees the same template in about the same share of its pages.
+A host too large for one task is dealt into shards of bounded size by a hash of the page. Their
+counts are added up before anything is decided (see `templates`). The pages are parsed and shuffled
+once, and every round reads that same shuffle.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,19 +19,16 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.batches import map_texts
 from candlemill.llm.columns import whole_text
-from candlemill.llm.flat import Texts, Words, lists_of, offsets_of, owners, ranges, scramble
+from candlemill.llm.flat import lists_of, offsets_of
 from candlemill.llm.html_blocks import Zone, read_blocks
-from candlemill.llm.suffix_array import SuffixArray
+from candlemill.llm.page_stream import PageStream
+from candlemill.llm.templates import LEAST_OWN_WORDS, SHARD, host_templates, is_listed
 from candlemill.plans.lookup import Lookup
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
-# A page with fewer words of its own is a copy or an empty template, and says nothing about slots.
-_LEAST_OWN_WORDS = 20
-# A slot is boilerplate if this much of it repeats and it has little of the host's unique text.
-_SLOT_REPEATED, _SLOT_UNIQUE = 0.5, 0.2
-# A repeat is boilerplate in any slot if this share of the pages has it, and at least so many.
-_SITEWIDE_SHARE, _SITEWIDE_PAGES = 0.8, 4
+# If the template covers more than this share of a block, the rest is a date or number filled in.
+_FILLED_IN_SHARE = 0.8
 # Markup that names the article is believed if that holds this share of a page's remaining words.
 _MARKED_SHARE = 0.15
 
@@ -44,88 +40,78 @@ def extract_main_text(
 
     The blocks that remain are joined by one space. `n_repeated_words` counts the words removed as
     repeats of at least `repeat_tokens` tokens, and `n_marked_words` those removed by markup alone.
+    A task holds about `shard_bytes` of pages at a time, which does not change the result.
 
-    Null, empty and all-boilerplate pages give an empty text, and broken markup is read leniently.
-    Pages without a host form one of their own. Repeated rows are copies of an article, and each
-    keeps it. Other columns are not read, and an empty table gives an empty result.
+    Null and empty pages give an empty text, and broken markup is read leniently. Pages without a
+    host form one of their own. Repeated rows are copies of an article, and each keeps it. Other
+    columns are not read, and an empty table gives an empty result.
     """
+    if min(repeat_tokens, shard_bytes) < 1:
+        raise ValueError("repeat_tokens and shard_bytes must be at least 1")
+    shards = _parsed_pages(pages, shard_bytes).repartition(*SHARD).groupBy(*SHARD)
+    return shards.cogroup(host_templates(shards, repeat_tokens)).applyInArrow(
+        lambda shard, template: _extract(shard, template, repeat_tokens),
+        "page_id long, url string, text string, n_repeated_words long, n_marked_words long",
+    )
+
+
+def _parsed_pages(pages: DataFrame, shard_bytes: int) -> DataFrame:
     host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))).alias("host")
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), host, whole_text("html")
     )
-    shards = F.ceil(F.sum(F.octet_length("text") + 100) / shard_bytes).alias("shards")
-    large = Lookup(rows.groupBy("host").agg(shards).where(F.col("shards") > 1), ["host"])
-    shard = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("shards", F.lit(1)))
-    parsed = map_texts(
+    sizes = rows.groupBy("host").agg(
+        F.ceil(F.sum(F.octet_length("text") + 100) / shard_bytes).alias("n_shards"),
+        F.count("*").alias("n_pages"),
+    )
+    large = Lookup(sizes.where(F.col("n_shards") > 1), ["host"])
+    shard = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("n_shards", F.lit(1)))
+    return map_texts(
         large.attach(rows, "left").withColumn("shard", shard),
         lambda html: {"blocks": [read_blocks(page) for page in html.to_pylist()]},
-        """page_id long, url string, host long, shard long,
+        """page_id long, url string, host long, shard long, n_shards long, n_pages long,
         blocks array<struct<text: string, slot: long, zone: byte>>""",
     )
-    return parsed.groupBy("host", "shard").applyInArrow(
-        lambda shard: _extract(shard, repeat_tokens),
-        "page_id long, url string, text string, n_repeated_words long, n_marked_words long",
-    )
 
 
-def _extract(shard: pa.Table, repeat_tokens: int) -> pa.Table:
-    pages = shard["blocks"].combine_chunks()
-    texts, slots, zones = pages.flatten().flatten()
-    words, slots = Texts.of(texts).words(), slots.to_numpy()
-    block_pages = owners(offsets_of(pages.value_lengths().to_numpy()))
-    block = owners(words.offsets)
-    page = block_pages[block]
-    per_page = partial(np.bincount, minlength=len(shard))
+def _extract(shard: pa.Table, template: pa.Table, repeat_tokens: int) -> pa.Table:
+    stream = PageStream(shard["blocks"], repeat_tokens)
+    page, zone = stream.pages[stream.word_blocks], stream.zones[stream.word_blocks]
+    per_page = stream.words_per_page
 
-    repeated = _boilerplate(words, slots, block_pages, len(shard), repeat_tokens)
-    zone = zones.to_numpy()[block]
+    repeated = _boilerplate(stream, template)
     remaining = ~repeated & (zone != Zone.FURNITURE) & (zone != Zone.HEADLINE)
     least_zone = np.full(len(shard), Zone.UNMARKED)
     for mark in (Zone.MAIN, Zone.ARTICLE):
-        marked = per_page(page[remaining & (zone >= mark)])
-        least_zone[marked > _MARKED_SHARE * per_page(page[remaining])] = mark
+        marked = per_page(remaining & (zone >= mark))
+        least_zone[marked > _MARKED_SHARE * per_page(remaining)] = mark
     kept = ~repeated & (zone >= least_zone[page])
 
-    kept_words = words.strings().filter(kept).cast(pa.string())
+    kept_words = stream.words.strings().filter(kept).cast(pa.string())
     return pa.table(
         {
             "page_id": shard["page_id"],
             "url": shard["url"],
-            "text": pc.binary_join(lists_of(kept_words, offsets_of(per_page(page[kept]))), " "),
-            "n_repeated_words": per_page(page[repeated]),
-            "n_marked_words": per_page(page[~repeated & ~kept]),
+            "text": pc.binary_join(lists_of(kept_words, offsets_of(per_page(kept))), " "),
+            "n_repeated_words": per_page(repeated),
+            "n_marked_words": per_page(~repeated & ~kept),
         }
     )
 
 
-def _boilerplate(
-    words: Words, slots: np.ndarray, block_pages: np.ndarray, n_pages: int, depth: int
-) -> np.ndarray:
-    """Which words the host's template accounts for."""
-    tokens, offsets = _token_stream(words, slots, depth)
-    token_pages, at_words = block_pages[owners(offsets)], ranges(offsets[:-1] + 1, words.counts())
-    suffixes = SuffixArray.of(tokens, depth)
-    shared = suffixes.covered(token_pages, np.ones(n_pages, bool), 2)[at_words]
-
-    page = token_pages[at_words]
-    is_original = np.bincount(page[~shared], minlength=n_pages) >= _LEAST_OWN_WORDS
-    most_pages = max(_SITEWIDE_SHARE * is_original.sum(), _SITEWIDE_PAGES)
-    sitewide = suffixes.covered(token_pages, is_original, most_pages)[at_words]
-
-    slot = np.repeat(np.unique(slots, return_inverse=True)[1], words.counts())
-    n_shared, n_own = (np.bincount(slot, each & is_original[page]) for each in (shared, ~shared))
-    mostly_shared = n_shared > _SLOT_REPEATED * (n_shared + n_own)
-    return sitewide | (mostly_shared & (n_own < _SLOT_UNIQUE * n_own.sum()))[slot]
-
-
-def _token_stream(words: Words, slots: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All blocks as tokens, and each block's offsets among them.
+def _boilerplate(stream: PageStream, template: pa.Table) -> np.ndarray:
+    """Which words the host's template accounts for.
 
-    A block is its words between two tokens for its slot, then a token of its own that ends every
-    repeat. A short one is padded with slot tokens, so that it can repeat as a whole.
+    A page that has little besides what nearly all pages have is one of many copies of an article.
+    It loses the template's slots only.
     """
-    offsets = offsets_of(np.maximum(words.counts() + 2, depth) + 1)
-    tokens = np.repeat(scramble(slots.view(np.uint64)), np.diff(offsets))
-    tokens[ranges(offsets[:-1] + 1, words.counts())] = words.hashes()
-    tokens[offsets[1:] - 1] = np.arange(1, len(slots) + 1)
-    return tokens, offsets
+    block = stream.word_blocks
+    in_slot = is_listed(stream.slots, template["slot"])[block]
+    sitewide = stream.words_under(is_listed(stream.heads, template["head"]))
+    covered = np.bincount(block[sitewide], minlength=len(stream.slots))
+    sitewide |= (covered > _FILLED_IN_SHARE * stream.words.counts())[block]
+
+    undecided = ~in_slot & (stream.zones != Zone.FURNITURE)[block]
+    own, common = (stream.words_per_page(undecided & each) for each in (~sitewide, sitewide))
+    is_original = (own >= LEAST_OWN_WORDS) | (own > common)
+    return in_slot | (sitewide & is_original[stream.pages[block]])

@@ -7,16 +7,17 @@ import numpy as np
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """The suffixes of a stream in the `order` of their first `depth` tokens.
+    """The suffixes of a stream in the `order` of their heads, which are their first `depth` tokens.
 
-    Neighbours that share all of those form an interval, within which they keep the order of the
-    stream. A token lies in a repeat of at least `depth` tokens exactly if it lies in the head of a
-    suffix that shares its interval, so sorting any deeper would tell nothing more.
+    Neighbours with one head form an interval, within which they keep the order of the stream. A
+    token lies in a repeat of at least `depth` tokens exactly if it lies in the head of a suffix
+    that shares its interval, so sorting any deeper would tell nothing more.
+
+    `intervals` gives the number of the interval for each place in the stream.
     """
 
     order: np.ndarray
     intervals: np.ndarray
-    depth: int
 
     @classmethod
     def of(cls, tokens: np.ndarray, depth: int) -> "SuffixArray":
@@ -27,20 +28,22 @@ class SuffixArray:
             pairs = ranks << 32
             pairs[:-step] |= ranks[step:]
             ranks, length = np.unique(pairs, return_inverse=True)[1] + 1, length + step
-        ordered = np.sort(ranks << 32 | np.arange(len(ranks)))
-        return cls(ordered & 0xFFFFFFFF, ordered >> 32, depth)
+        return cls(np.sort(ranks << 32 | np.arange(len(ranks))) & 0xFFFFFFFF, ranks)
 
-    def covered(self, pages: np.ndarray, counted: np.ndarray, least: float) -> np.ndarray:
-        """Which tokens lie in a repeat that `least` of the `counted` pages or more have.
+    def page_counts(self, pages: np.ndarray) -> np.ndarray:
+        """For each place in the stream, how many distinct pages have the head that starts there.
 
         `pages` gives each token's page and ascends.
         """
-        page = pages[self.order]
+        page, interval = pages[self.order], self.intervals[self.order]
         is_new = np.ones(len(page), bool)
-        is_new[1:] = (self.intervals[1:] != self.intervals[:-1]) | (page[1:] != page[:-1])
-        n_pages = np.bincount(self.intervals, is_new & counted[page])
-        starts = self.order[n_pages[self.intervals] >= least]
-        covered = np.zeros(len(page) + self.depth, bool)
-        for step in range(self.depth):
-            covered[starts + step] = True
-        return covered[: len(page)]
+        is_new[1:] = (interval[1:] != interval[:-1]) | (page[1:] != page[:-1])
+        return np.bincount(interval[is_new])[self.intervals]
+
+
+def covered(starts: np.ndarray, depth: int, n_tokens: int) -> np.ndarray:
+    """Which tokens of a stream lie in one of the heads that begin at `starts`."""
+    inside = np.zeros(n_tokens + depth, bool)
+    for step in range(depth):
+        inside[starts + step] = True
+    return inside[:n_tokens]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from candlemill.llm import queries
 from candlemill.llm.extraction import extract_main_text
-from candlemill.llm.suffix_array import SuffixArray
-from tests.llm.samples import CLASHING, bag, prose
+from candlemill.llm.suffix_array import SuffixArray, covered
+from tests.llm.samples import CLASHING, bag, edited, plan_of, prose
 
 
 def pages(spark, rows):
@@ -28,8 +28,8 @@ def test_suffixes_are_sorted_and_cover_what_two_pages_share(tokens, depth):
     heads, page = [tokens[i : i + depth] for i in range(len(tokens))], np.arange(len(tokens)) // 10
     assert suffixes.order.tolist() == sorted(range(len(tokens)), key=heads.__getitem__)
     shared = [i for i, head in enumerate(heads) if len(set(page[[h == head for h in heads]])) > 1]
-    covered = np.flatnonzero(suffixes.covered(page, np.ones(4, bool), 2))
-    assert set(covered) == {i + step for i in shared for step in range(depth)}
+    inside = covered(np.flatnonzero(suffixes.page_counts(page) > 1), depth, len(tokens))
+    assert set(np.flatnonzero(inside)) == {i + step for i in shared for step in range(depth)}
 
 
 def test_stored_pages_give_their_articles(spark, data_folder):
@@ -58,6 +58,38 @@ def test_repeats_alone_find_a_template_and_spare_copied_articles(spark, shard_by
     assert bag(result, "page_id", "text", "n_marked_words") == expected
 
 
+def test_shards_do_not_change_the_result_even_if_no_repeat_lies_within_one(spark):
+    rows, expected = [], Counter()
+    for n in range(60):
+        advert, notice = prose(12, f"advert {n // 2}"), prose(10, "notice") if n % 5 else ""
+        rare = prose(10, "rare") if n % 5 and n > 1 else "short"
+        page = f"<div class=x>{n} {advert}</div><p>{prose(90, n)} {notice}<p>{rare}"
+        rows.append((n, "http://site.example/", page))
+        expected[n, f"{prose(90, n)} {rare}", 13 + len(notice.split())] += 1
+    for shard_bytes in (1 << 20, 9_000, 400):
+        result = extract_main_text(pages(spark, rows), shard_bytes=shard_bytes)
+        assert bag(result, "page_id", "text", "n_repeated_words") == expected
+
+
+def test_copies_keep_their_articles_and_tables_and_two_pages_show_a_template(spark):
+    story, cell, imprint = prose(200, "story"), prose(9, "cell"), prose(80, "imprint")
+    cases = [("near", edited(story, 1, n), edited(story, 1, n)) for n in range(8)]
+    cases += [("tables", f"<p>{prose(40, n)}", prose(40, n)) for n in range(8)]
+    cases += [("tables", f"<p>{story}<table><td>{cell}</table>", f"{story} {cell}")] * 2
+    cases += [("two", f"<p>{prose(25, n)}<div>{imprint}</div>", prose(25, n)) for n in range(2)]
+    cases += [("blank", None, "")] * 5
+    rows = [(n, f"http://{host}.example/", page) for n, (host, page, _) in enumerate(cases)]
+    expected = Counter((n, text) for n, (*_, text) in enumerate(cases))
+    assert bag(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
+def test_all_rounds_read_one_shuffle_of_the_parsed_pages(spark, data_folder):
+    result = queries.html_extraction(spark, data_folder)
+    result.collect()
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("MapInArrow") == 1
+
+
 def test_markup_settles_single_pages_and_odd_rows(spark):
     long = prose(40_000, "long")
     furnished = """<title>Tab</title><script>x = "<p>no</p>"</script><style>p {}</style>
