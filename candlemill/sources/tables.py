@@ -79,6 +79,16 @@ class Table:
         """The number of the newest finished load; 0 if there is none."""
         return max((load.number for load in self._loads(self._bases()[-1])), default=0)
 
+    def newest_label(self) -> str:
+        """The label of the newest finished load; empty if there is none."""
+        loads = self._loads(self._bases()[-1])
+        return max(((load.number, load.label) for load in loads), default=(0, ""))[1]
+
+    def revised_since(self, version: int) -> bool:
+        """Whether a load after that version did anything but append."""
+        loads = self._loads(self._bases()[-1])
+        return any(load.mode != _APPEND for load in loads if load.number > version)
+
     def has_load(self, label: str) -> bool:
         """Whether a write with this label has finished, since the last replacement but one."""
         loads = (load for base in self._bases()[-2:] for load in self._loads(base, label=label))
@@ -108,12 +118,13 @@ class Table:
 
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows, optionally only those from a UTC date on."""
-        loads = self._current_loads(since)
-        rows = self._scan([load for load in loads if load.mode != _UPSERT], since)
-        upserts = [load for load in loads if load.mode == _UPSERT]
-        if upserts:
-            rows = self._revise(rows, self._scan(upserts, since))
-        return rows.select(*self.schema.names)
+        return self._read(self._current_loads(since), None if since is None else _from_day(since))
+
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The current rows of some UTC dates. Months between them are not opened."""
+        months = sorted({day.replace(day=1) for day in days})
+        wanted = F.col(_MONTH).isin(months) & F.col(_DAY).isin(list(days))
+        return self._read(self._current_loads(min(days, default=date.max)), wanted)
 
     def read_appended(self, after_version: int) -> DataFrame:
         """The rows that were appended after a version, as they stand now."""
@@ -142,7 +153,14 @@ class Table:
         wanted = [until for until in dates if until >= str(since or date.min)]
         return [load for until in wanted for load in self._loads(base, until)]
 
-    def _scan(self, loads: Sequence[_Load], since: date | None) -> DataFrame:
+    def _read(self, loads: Sequence[_Load], dated: Column | None) -> DataFrame:
+        rows = self._scan([load for load in loads if load.mode != _UPSERT], dated)
+        upserts = [load for load in loads if load.mode == _UPSERT]
+        if upserts:
+            rows = self._revise(rows, self._scan(upserts, dated))
+        return rows.select(*self.schema.names)
+
+    def _scan(self, loads: Sequence[_Load], dated: Column | None) -> DataFrame:
         layout_columns = {_DAY: schemas.DATE, _MONTH: schemas.DATE} if self.time else {}
         stored = schemas.layout(self.schema, load=schemas.TEXT, **layout_columns)
         if not loads:
@@ -150,7 +168,7 @@ class Table:
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
-        return (rows if since is None else rows.where(_from_day(since))).select(*stored.names)
+        return (rows if dated is None else rows.where(dated)).select(*stored.names)
 
     def _revise(self, rows: DataFrame, revisions: DataFrame) -> DataFrame:
         """Let the newest revision of each key win. Days before the first one skip the join."""

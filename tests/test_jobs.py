@@ -1,11 +1,15 @@
 """Batch jobs on stored tables give the right rows, and can be run again or after a failure."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.jobs import bar_tables, calc_build, calc_updates
+from candlemill.jobs.day_counts import current_day_counts
 from candlemill.operators.indicators import calc_rows
+from candlemill.operators.selection import stored_days
 from candlemill.periods import Periods
 from candlemill.plans.segments import SEGMENT_ROWS_SETTING
 from candlemill.sources.tables import BAR_KEY, Table
@@ -97,6 +101,30 @@ def test_the_live_rule_on_a_slice_that_is_cut(spark, warehouse, as_if_huge):
     assert_same_rows(warehouse.calc.read_appended(1), as_table(expected, schemas.CALC))
 
 
+def test_the_live_rule_opens_no_month_that_its_slices_do_not_need(spark, warehouse):
+    busy, thin = random_walk(102, step=86_400), random_walk(31, "THIN")
+    store_history(warehouse, busy[:100] + thin[:30])
+    calc_updates.update_by_live_rule(warehouse.calc, frame(spark, busy[100:101]))
+    february = list(Path(warehouse.calc.path).rglob("*2024-02-01/*.parquet"))
+    assert february
+    for file in february:
+        file.write_text("damage that is made up for the test")
+
+    calc_updates.update_by_live_rule(warehouse.calc, frame(spark, busy[100:] + thin[30:]))
+    expected = by_hand.by_live_rule(busy[:101], busy[101:])
+    expected += by_hand.by_live_rule(thin[:30], thin[30:])
+    assert_same_rows(warehouse.calc.read_appended(2), as_table(expected, schemas.CALC))
+
+
+def test_day_counts_follow_every_kind_of_write(spark, warehouse):
+    table, bars = warehouse.table("bars", schemas.BAR, BAR_KEY), random_walk(200)
+    assert current_day_counts(table).isEmpty()
+    writes = [(table.append, bars[:90]), (table.append, bars[95:]), (table.upsert, bars[80:99])]
+    for write, rows in [*writes, (table.replace, bars[:7])]:
+        write(frame(spark, rows))
+        assert_same_rows(current_day_counts(table), stored_days(table.read()))
+
+
 def test_loads_add_up_to_a_full_recalculation(spark, warehouse, at_both_scales):
     # Per symbol: the number of bars in the history, after the first load and after the second.
     growth = {"BUSY": (99, 250, 260), "EDGE": (28, 28, 29), "SLOW": (5, 28, 40), "NEW": (0, 29, 30)}
