@@ -47,6 +47,7 @@ def start_silence_watch(
 
     The clock is the latest poll of any symbol, to the millisecond. Rows without a symbol move it
     too, so their filter mentions the watermark's column, which keeps it behind the watermark.
+    A symbol's group gets one row per poll, however many bars that poll brought.
     """
 
     def watch(key: tuple[str], chunks: Iterable[pd.DataFrame], memory: GroupState):
@@ -56,6 +57,8 @@ def start_silence_watch(
     silences = (
         polled.withWatermark("polled_at", "0 seconds")
         .where(F.col("polled_at").eqNullSafe(heard_at))
+        .select("sym", "polled_at")
+        .dropDuplicates()
         .select("sym", "polled_at", F.unix_micros("polled_at").alias("heard"))
         .groupBy("sym")
         .applyInPandasWithState(
