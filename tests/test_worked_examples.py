@@ -8,9 +8,13 @@ import pytest
 
 from candlemill import schemas
 from candlemill.cli import named_queries
+from candlemill.operators import backtest, signals
+from candlemill.operators.arrival import POLL_ARRIVAL, audit_lateness, first_arrivals
+from candlemill.periods import Periods
+from candlemill.plans.timeline import Timeline
 from tests import by_hand
 from tests.comparing import assert_same_rows
-from tests.samples import Bar, as_table, at, from_closes, records
+from tests.samples import Bar, as_table, at, frame, from_closes, records
 
 DAY = 86_400
 LAYOUTS = {
@@ -19,12 +23,24 @@ LAYOUTS = {
     "open_close_requests": schemas.REQUEST,
     "watchlists": schemas.WATCHLIST,
     "new_bars": schemas.POLLED_BAR,
+    "indicator_settings": schemas.SETTING,
 }
 
 # New York's clocks go forward on 10 March. The 12th is closed at short notice, the 13th a half day.
 CALENDAR = [(n, date(2024, 3, n), 570, 960) for n in (7, 8, 11, 12, 13, 14, 15)]
 CALENDAR += [(20, date(2024, 3, 12), None, None), (21, date(2024, 3, 13), 570, 780)]
 
+# With spans of 2, 3 and 2, closes that alternate cross down at bars 2, 4, ... and up at 3, 5, ...
+# So a share is bought at the open of bars 4, 6, ... and sold at the next. Bar 5 is on a Monday.
+ZIGZAG = [
+    bar._replace(o=float(opened))
+    for bar, opened in zip(
+        from_closes([10, 20] * 7, step=DAY, first=1),
+        [1, 1, 1, 1, 10, 13, 20, 15, 10, 11, 7, 9, 4, 8],
+    )
+]
+QUICK_SETTINGS = [(n, 2, 3, 2, 14, 20, 14, 14, 2.0) for n in (7, 5)]
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -138,3 +154,90 @@ def test_warm_up_releases_held_bars_with_the_poll_of_the_twenty_ninth(run):
     assert values(released, "sym", "i", "released_at") == [
         ("AAA", i, at(max(i, 28))) for i in range(30)
     ]
+
+
+def test_touching_the_signal_line_is_no_crossing(spark):
+    gaps = [0.0, 0.1, 0.0, 0.1, -0.0004, -0.1, 0.0004, -0.2, 0.001]
+    rows = [("A", at(n), 1.0, gap, 0.0, gap) for n, gap in enumerate(gaps)]
+    series = Timeline.of(spark.createDataFrame(rows, ["sym", "s", "c", "MACD", "Sig9", "Diff"]))
+    crossings = signals.macd_crossings(series)
+    assert values(crossings, "s", "direction") == [(at(5), "down"), (at(8), "up")]
+
+
+def test_a_crash_after_a_climb_crosses_the_indicators_and_changes_the_zone(run):
+    bars = from_closes([*range(1001, 1017), 508])
+    crossings = run("dmi_crossovers", raw_bars=bars)
+    assert values(crossings, "s", "direction", "ADX") == [(at(16), "down", None)]
+    episodes = run("rsi_zone_episodes")
+    assert values(episodes, "start_s", "end_s", "zone", "n_bars", "ongoing") == [
+        (at(13), at(15), 2, 3, False),
+        (at(16), at(16), 1, 1, True),
+    ]
+    outcomes = run("rsi_forward_returns")
+    assert values(outcomes, "zone", "horizon", "n_cases", "n_up", "mean_return") == [
+        (2, 1, 3, 2, pytest.approx((1 / 1014 + 1 / 1015 - 0.5) / 3))
+    ]
+
+
+def test_a_breakout_ends_inside_the_bands_unless_it_is_the_last_bar(run):
+    breakouts = run("band_breakouts", raw_bars=from_closes([10] * 20 + [20] + [10] * 20 + [0]))
+    assert values(breakouts, "s", "side", "BBandUp", "ended_s") == [
+        (at(20), "above", pytest.approx(10.5 + 2 * math.sqrt(5)), at(21)),
+        (at(41), "below", pytest.approx(9.5 + 2 * math.sqrt(5)), None),
+    ]
+
+
+def test_a_signal_on_the_last_bar_is_not_acted_on(spark):
+    trips = backtest.round_trips(frame(spark, ZIGZAG[:9]), Periods(2, 3, 2))
+    assert [row[1:] for row in values(trips, "entry_s", "entry_price", "profit", "bars_held")] == [
+        (10, 3, 1),
+        (20, -5, 1),
+        (10, None, None),
+    ]
+
+
+def test_a_drawdown_runs_from_the_highest_balance(run):
+    bars = ZIGZAG + from_closes([5], "IDLE")
+    swept = run("macd_settings_sweep", raw_bars=bars, indicator_settings=QUICK_SETTINGS[:1])
+    assert values(swept, "sym", "n_trades", "n_wins", "total_profit", "max_drawdown") == [
+        ("AAA", 5, 4, 3 - 5 + 1 + 2 + 4, 5),
+        ("IDLE", 0, 0, 0, 0),
+    ]
+
+
+def test_a_trade_across_a_weekend_counts_for_the_past_but_for_neither_week(run):
+    weeks = run("macd_walk_forward", raw_bars=ZIGZAG, indicator_settings=QUICK_SETTINGS)
+    assert values(weeks, "week_start", "setting_id", "past_profit", "n_trades", "profit") == [
+        (date(2024, 1, 8), 5, 0, 3, -5 + 1 + 2),
+        (date(2024, 1, 15), 5, 3 - 5 + 1 + 2, 1, 4),
+    ]
+
+
+def test_screens_take_each_symbol_at_its_last_bar(run):
+    bars = [bar for sym in "KJIHGFEDCBA" for bar in from_closes(range(1, 31), sym)]
+    bars += from_closes(range(40, 20, -1), "DOWN") + from_closes([5] * 3, "NEW", first=59)
+    trends = run("strongest_trends", raw_bars=bars)
+    assert values(trends, "place", "sym", "s", "ADX") == [
+        (place, sym, at(29), pytest.approx(100)) for place, sym in enumerate("ABCDEFGHIJ", 1)
+    ]
+    breadth = run("market_breadth")
+    assert values(breadth, *breadth.columns) == [(at(0), 13, 1, 11, 11), (at(60), 1, 0, 0, 0)]
+    snapshot = run("watchlist_snapshot", watchlists=[(1, "A"), (1, "A"), (1, "a"), (2, "DOWN")])
+    assert values(snapshot, "list_id", "sym", "c", "RSIOVERLINE") == [
+        (1, "A", 30, 2),
+        (1, "a", None, None),
+        (2, "DOWN", 21, 1),
+    ]
+
+
+def test_a_price_has_stalled_after_twenty_equal_closes(run):
+    stalls = run("stalled_prices", raw_bars=from_closes([4] * 19 + [5] * 20 + [6]))
+    assert values(stalls, "start_s", "c", "n_bars", "ongoing") == [(at(19), 5, 20, False)]
+
+
+def test_a_bar_is_late_only_if_a_later_one_came_in_an_earlier_poll(spark):
+    first, second, third, fourth = from_closes([1, 2, 3, 4])
+    polls = {10: [third, first], 15: [second, third, fourth], 20: [second]}
+    rows = [(at(polled), *bar) for polled, bars in polls.items() for bar in bars]
+    audit = audit_lateness(first_arrivals(frame(spark, rows, schemas.POLLED_BAR), POLL_ARRIVAL))
+    assert values(audit, *audit.columns) == [("AAA", 6, 3, 2, 1, at(1))]
