@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.columns import let, running
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "secret")
+KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "secret", "name", "address")
 
 _CONTEXT_CHARS = 32
 
@@ -29,12 +29,20 @@ _CUES = {
     "iban": "iban|bank|account|transfer",
     "birth_date": r"born|birth|\bdob",
     "secret": "pass|pwd|token|secret|key|bearer|auth",
+    "name": r"(\b(mrs?|ms|mx|dr|prof)\.?|(my|full|patient|customer) name( is|:)|signed,) $",
+    "address": "address|live|resid|home|ship|deliver|send|moved",
 }
 _COUNTER_CUES = (
     r"order|invoice|isbn|serial|track|version|release|commit|checksum|\bsha|md5|ticket|item|sku"
     r"|total|population|time|publish|updat|\bpart|\bref|score|model"
 )
 
+# What stands before a person's name, and the words that end the name of a street.
+_BEFORE_NAME = r"(?:Mrs?|Ms|Mx|Dr|Prof)\.?|[Nn]ame is|[Nn]ame:|Signed,"
+_STREETS = "Ave|Avenue|Blvd|Boulevard|Court|Drive|Lane|Place|Rd|Road|Square|Street|Terrace|Way"
+_NAME_TAIL = r"[\p{L}'’-]{1,30}+"
+_NAME_WORD = rf"\p{{Lu}}{_NAME_TAIL}"
+
 
 def passes_luhn(digits: Column) -> Column:
     """Whether a string of digits ends in its Luhn check digit."""
@@ -111,6 +119,12 @@ GENERATORS = (
         r"""[^\s"'](?<=[=: "'].)(?<=(?:assword|ASSWORD|asswd|pwd) ?[=:] ?["']?.)[^\s"']{3,}+""",
         ("assw", "ASSW", "pwd"),
     ),
+    Generator(
+        "name",
+        rf"\p{{Lu}}(?<= .)(?<=\b(?:{_BEFORE_NAME}) .){_NAME_TAIL}(?: {_NAME_WORD}){{0,2}}+",
+        ("Mr", "Ms", "Mx", "Dr", "Prof", "ame is ", "ame: ", "Signed, "),
+    ),
+    Generator("address", rf"\d(?<!\w\d)\d{{0,4}}+[a-z]? (?:{_NAME_WORD} ){{1,3}}(?:{_STREETS})\b"),
 )
 
 

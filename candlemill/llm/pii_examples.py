@@ -39,6 +39,9 @@ _TEMPLATES = (
     ("secret", "|key |export ID=", f"AKIA{'&' * 16}|ghp_#{'*' * 35}|sk-#{'*' * 31}"),
     ("secret", 'token = "|secret: |api_key=|Bearer ', f"#{'%' * 39}|#{'%' * 17}|#{'*' * 23}"),
     ("secret", "password=|Password: |pwd = '", f"{'%' * 18}|********|~~~~~~##"),
+    ("name", "Mr. |Ms |Dr. |my name is |Full name: |Signed, ", "^~~~~|^~~ ^~~~~~~|^~~~~ ^~~-^~~~"),
+    ("address", "|lives at |ship to ", "## ^~~~ Street|#### ^~~ ^~~~~~ Ave|#a ^~~~~~~ Road"),
+    ("", "file name: |the product name is |Host name: ", "^~~~~|^~~ ^~~~~~~|^~~~~ ^~~-^~~~"),
     ("", "|order |invoice |serial |tracking ", "##########|#########|###############1|########"),
     ("", "ISBN |item |ref. |part ", "978-#-###-#####-#|978##########|###-###-####|###-##-####"),
     ("", "|score |in |total ", "19## 19## 20## 20##|## ## ## ## ##|## ### ###|####|#####|###-###"),
@@ -51,7 +54,7 @@ _OPENINGS = "|~~~~ ~~ ~~~~~~~ |~~~, ~~~~~~ ~~ ~~~~ ~~~~~~~~ ~~~ ~~~~~. |~~~~~\n"
 _ENDINGS = '| ~~~~ ~~~|. ^~~~|, ~~|"\n~~~| ###### ~~'
 
 
-def starter_examples(spark: SparkSession, n_rows: int = 6_000) -> DataFrame:
+def starter_examples(spark: SparkSession, n_rows: int = 6_750) -> DataFrame:
     """`text` and its true `spans` (`kind`, `start`, `end`), the same on every call."""
 
     def draw(options: Column, purpose: str) -> Column:
