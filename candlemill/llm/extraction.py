@@ -34,7 +34,7 @@ _MARKED_SHARE = 0.15
 
 
 def extract_main_text(
-    pages: DataFrame, repeat_tokens: int = 8, shard_bytes: int = 2 << 20
+    pages: DataFrame, repeat_tokens: int = 8, shard_bytes: int = 1 << 20
 ) -> DataFrame:
     """`page_id`, `url` and the main `text` of every row of `pages` (`page_id`, `url`, `html`).
 
@@ -75,7 +75,7 @@ def _parsed_pages(pages: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _extract(shard: pa.Table, template: pa.Table, repeat_tokens: int) -> pa.Table:
-    stream = PageStream(shard["blocks"], repeat_tokens)
+    stream = PageStream(shard["blocks"].combine_chunks(), repeat_tokens)
     page, zone = stream.pages[stream.word_blocks], stream.zones[stream.word_blocks]
     per_page = stream.words_per_page
 

@@ -5,7 +5,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from candlemill.llm.flat import Texts, gram_hashes, offsets_of, owners, ranges, scramble
+from candlemill.llm.flat import Texts, gram_hashes, lists_of, offsets_of, owners, ranges, scramble
 from candlemill.llm.suffix_array import SuffixArray, covered
 
 
@@ -22,13 +22,12 @@ class PageStream:
         head_blocks, word_blocks: the block of each head and of each word.
     """
 
-    def __init__(self, pages: pa.ChunkedArray, depth: int) -> None:
-        blocks = pages.combine_chunks()
-        texts, slots, zones = blocks.flatten().flatten()
-        self.n_pages, self._depth = len(blocks), depth
+    def __init__(self, pages: pa.ListArray, depth: int) -> None:
+        self.n_pages, self._blocks, self._depth = len(pages), pages.flatten(), depth
+        texts, slots, zones = self._blocks.flatten()
         self.words = Texts.of(texts).words()
         self.slots, self.zones = slots.to_numpy(), zones.to_numpy()
-        self.pages = owners(offsets_of(blocks.value_lengths().to_numpy()))
+        self.pages = owners(offsets_of(pages.value_lengths().to_numpy()))
         self.word_blocks = owners(self.words.offsets)
 
         lengths = np.maximum(self.words.counts() + 2, depth) + 1
@@ -43,6 +42,11 @@ class PageStream:
         self.heads = scramble(gram_hashes(self._tokens, depth)[self._head_places]).view(np.int64)
         self.head_blocks = owners(self._head_offsets)
 
+    def only(self, chosen: np.ndarray) -> "PageStream":
+        """The same pages with the `chosen` blocks alone."""
+        offsets = offsets_of(np.bincount(self.pages[chosen], minlength=self.n_pages))
+        return PageStream(lists_of(self._blocks.filter(chosen), offsets), self._depth)
+
     @cached_property
     def _suffixes(self) -> SuffixArray:
         return SuffixArray.of(self._tokens, self._depth)

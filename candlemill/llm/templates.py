@@ -65,7 +65,7 @@ def _survey(shard: pa.Table, depth: int) -> pa.Table:
     n_pages = _host_of(shard)["n_pages"]
     if n_pages < 2:
         return _SURVEY.empty_table()
-    stream = PageStream(shard["blocks"], depth)
+    stream = PageStream(shard["blocks"].combine_chunks(), depth)
     n_words = stream.words.counts()
     slot = np.unique(stream.slots, return_inverse=True)[1]
     slot_on_page = np.unique(slot * stream.n_pages + stream.pages, return_inverse=True)[1]
@@ -104,37 +104,47 @@ def _articles_and_proposals(survey: DataFrame) -> DataFrame:
 
 
 def _count_repeats(shard: pa.Table, plan: pa.Table, depth: int) -> pa.Table:
-    """How often the shard has each head outside the articles, and on how many pages each proposal."""
+    """The shard's counts of the proposed heads, and of all heads outside the articles."""
     if not (len(shard) and len(plan)):
         return _COUNTS.empty_table()
-    stream = PageStream(shard["blocks"], depth)
-    proposed = stream.once_each(is_listed(stream.heads, plan["head"]))
-    proposals = _rows(
-        _COUNTS, shard, hash=stream.heads[proposed], times=stream.page_counts()[proposed]
+    stream = PageStream(shard["blocks"].combine_chunks(), depth)
+    return pa.concat_tables(
+        [
+            _rows(_COUNTS, shard, **_proposal_counts(stream, plan["head"])),
+            _rows(_COUNTS, shard, **_slot_counts(stream, plan["slot"])),
+        ]
     )
 
-    in_article = is_listed(stream.slots, plan["slot"])
+
+def _proposal_counts(stream: PageStream, proposals: pa.ChunkedArray) -> dict:
+    """On how many pages each proposed head is. Only the blocks that have one are sorted."""
+    has_one = np.zeros(len(stream.slots), bool)
+    has_one[stream.head_blocks[is_listed(stream.heads, proposals)]] = True
+    holding = stream.only(has_one)
+    proposed = holding.once_each(is_listed(holding.heads, proposals))
+    return {"hash": holding.heads[proposed], "times": holding.page_counts()[proposed]}
+
+
+def _slot_counts(stream: PageStream, article_slots: pa.ChunkedArray) -> dict:
+    """How often each of the other slots has each head, and beside which articles."""
+    in_article = is_listed(stream.slots, article_slots)
     has_article = stream.words_per_page(in_article[stream.word_blocks]) >= LEAST_OWN_WORDS
-    outside = (~in_article & has_article[stream.pages])[stream.head_blocks]
-    block = stream.head_blocks[outside]
+    outside = stream.only(~in_article & has_article[stream.pages])
     heads = {
-        "slot": stream.slots[block],
-        "interval": stream.intervals()[outside],
-        "hash": stream.heads[outside],
-        "story": _stories(stream, in_article)[stream.pages[block]],
+        "slot": outside.slots[outside.head_blocks],
+        "interval": outside.intervals(),
+        "hash": outside.heads,
+        "story": _stories(stream, in_article)[outside.pages[outside.head_blocks]],
     }
     figures = [("story", "count"), ("story", "min"), ("story", "max")]
     found = pa.table(heads).group_by(list(heads)[:3], use_threads=False).aggregate(figures)
-    intervals = _rows(
-        _COUNTS,
-        shard,
-        slot=found["slot"],
-        hash=found["hash"],
-        times=found["story_count"],
-        first_story=found["story_min"],
-        last_story=found["story_max"],
-    )
-    return pa.concat_tables([proposals, intervals])
+    return {
+        "slot": found["slot"],
+        "hash": found["hash"],
+        "times": found["story_count"],
+        "first_story": found["story_min"],
+        "last_story": found["story_max"],
+    }
 
 
 def _stories(stream: PageStream, in_article: np.ndarray) -> np.ndarray:
