@@ -156,14 +156,20 @@ def _seats(placed: DataFrame, capacity: int) -> DataFrame:
     """`node`, `tile` and `is_guest` for every tile that a text has to be in.
 
     The tiles of a block are numbered by `part`. Its hosts are in all, and meet in part 0.
+    Blocks meet on their buckets, and single texts only on their own block. A crowded bucket is thus
+    one row per block, and the rows of its many visits are made by many tasks.
     """
-    postings = placed.select("node", "weight", "block", F.explode("buckets").alias("bucket"))
-    blocks = postings.select("bucket", F.col("block").alias("visited")).distinct()
-    visits = materialize(
-        postings.join(blocks, "bucket")
+    holders = placed.select("block", F.explode("buckets").alias("bucket")).distinct()
+    neighbours = (
+        holders.join(holders.withColumnRenamed("block", "visited"), "bucket")
         .where(F.col("visited") < F.col("block"))
+        .groupBy("block", "visited")
+        .agg(F.collect_list("bucket").alias("common"))
+    )
+    visits = materialize(
+        placed.join(neighbours, "block")
+        .where(F.arrays_overlap("buckets", "common"))
         .select("node", "weight", F.col("visited").alias("block"))
-        .distinct()
     )
     guests = visits.select("node", "block", F.lit(True).alias("is_guest"))
     everyone = guests.union(placed.select("node", "block", F.lit(False)))
