@@ -8,6 +8,9 @@
 4. A tile verifies its pairs on the full n-gram sets. It returns a count of links per text and a
    spanning forest, so pairs never become rows, and a large group is spread over many tasks.
 5. The forests are merged into classes.
+
+Counting links means verifying every candidate pair. Classes alone do not, so deduplication first
+connects each large group to a core, in linear time, and leaves out the pairs inside a core.
 """
 
 from collections.abc import Iterator
@@ -61,7 +64,10 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     than `n` words are linked only to texts of the same words, so null and blank ones form a class.
     """
     sketches = _sketches(docs, similarity)
-    classes = _text_classes(docs, sketches, similarity).select("digest", "class_id", "n_links")
+    texts = _distinct_texts(sketches, similarity)
+    found = _search(docs, texts, _homes(texts), similarity)
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    classes = _text_classes(texts, found).select("digest", "class_id", n_links)
     rows = Lookup(classes, ["digest"]).attach(sketches.select("doc_id", "digest"), "left")
     return rows.select(
         "doc_id",
@@ -76,7 +82,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Null ids come last. Between rows with the same id, the text's digest and then the row's JSON
     form decide, so the choice does not depend on the order of the input.
     """
-    classes = _text_classes(docs, _sketches(docs, similarity), similarity)
+    texts = _distinct_texts(_sketches(docs, similarity), similarity)
+    classes = _text_classes(texts, _spanning_links(docs, texts, similarity))
     grouped = Lookup(classes.select("digest", "class_id", "stays"), ["digest"])
     rows = docs.select(F.struct("*").alias("row"), doc_id(), text_digest())
     firsts = grouped.attach(rows).where(F.col("stays") & F.equal_null("doc_id", "class_id"))
@@ -98,8 +105,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(map_texts(rows, sketch, schema, chunk_bytes=1 << 19))
 
 
-def _text_classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """`digest`, `class_id`, `n_links` and `stays` of the texts that have a copy or a link."""
+def _distinct_texts(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text once, numbered by `node`, with the `weight` that it takes up in a block."""
     least_weight = similarity.block_grams // similarity.block_texts
     texts = sketches.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"),
@@ -107,13 +114,49 @@ def _text_classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity)
         F.greatest(F.max("n_grams"), F.lit(least_weight)).alias("weight"),
         F.first("bands").alias("bands"),
     )
-    texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
-    placed = _place_in_blocks(texts, similarity.block_grams)
-    seated = _seats(placed, similarity.block_grams).join(_fetch(docs, texts, placed), "node")
+    return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _search(
+    docs: DataFrame, texts: DataFrame, homes: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Verify all candidate pairs but those between two blocks of one core."""
+    seats = _seats(_place_in_blocks(homes, similarity.block_grams), similarity.block_grams)
+    return _verify(seats.join(_fetch(docs, texts, homes), "node"), similarity)
+
+
+def _spanning_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect every class, without most of those inside a large one.
+
+    Each block of a crowded home is verified on its own, with the text that the home is named for
+    as its only guest. What this connects, if it is more than a block holds, is a core.
+    """
+    homes = _homes(texts)
+    crowded = _overfull(homes, "home", similarity.block_grams)
+    if not crowded.n_rows:
+        return _search(docs, texts, homes, similarity)
+    crowd = crowded.attach(homes).withColumn("tile", F.xxhash64("home", _own_part()))
+    guests = crowd.select("home.node", "tile", F.lit(True).alias("is_guest")).distinct()
+    seats = guests.union(crowd.select("node", "tile", F.lit(False))).withColumn("part", F.lit(0))
+    early = _verify(seats.join(_fetch(docs, texts, seats), "node"), similarity)
+
+    rooted = homes.join(component_roots(early.select("node", "anchor")), "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    sized = _overfull(rooted, "root", similarity.block_grams).attach(rooted, "left")
+    core = F.when(F.col("parts").isNotNull(), _home(F.col("root"), loose=False))
+    moved = sized.select("node", "weight", F.coalesce(core, "home").alias("home"), "buckets")
+    return early.union(_search(docs, texts, materialize(moved), similarity))
+
+
+def _verify(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per tile and linked `node`: its `links` there, and an `anchor` that it is connected to."""
     tiles = seated.repartition("tile").sortWithinPartitions("tile", "is_guest", "node")
     verify = partial(_verify_tiles, similarity=similarity)
-    found = materialize(map_batches(tiles, verify, "node long, anchor long, links long"))
+    return materialize(map_batches(tiles, verify, "node long, anchor long, links long"))
+
 
+def _text_classes(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """`digest`, `class_id`, `copies`, `links` and `stays` of texts that have a copy or a link."""
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     members = materialize(
         texts.select("node", "digest", "first_id", "copies")
@@ -126,27 +169,36 @@ def _text_classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity)
     heads = members.groupBy("root").agg(
         F.min("first_id").alias("class_id"), F.min_by("node", rank).alias("head")
     )
-    return Lookup(heads, ["root"]).attach(members).select(
-        "digest",
-        "class_id",
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        (F.col("node") == F.col("head")).alias("stays"),
-    )
+    stays = (F.col("node") == F.col("head")).alias("stays")
+    classed = Lookup(heads, ["root"]).attach(members)
+    return classed.select("digest", "class_id", "copies", "links", stays)
 
 
-def _place_in_blocks(texts: DataFrame, capacity: int) -> DataFrame:
-    """`node`, `weight`, `block` and the shared `buckets` of each text that has a candidate.
+def _homes(texts: DataFrame) -> DataFrame:
+    """`node`, `weight`, `home` and the shared `buckets` of each text that has a candidate.
 
-    A text goes with the least of itself and its candidates, which keeps most groups in one block.
+    A text goes with the least of itself and its candidates, which keeps most groups in one home.
     """
     postings = texts.select("node", "weight", F.explode("bands").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n"))
     shared = Lookup(buckets.where(F.col("n") > 1).drop("n"), ["bucket"])
-    homes = materialize(
+    return materialize(
         shared.attach(postings)
         .groupBy("node", "weight")
-        .agg(F.min("least").alias("home"), F.collect_list("bucket").alias("buckets"))
+        .agg(_home(F.min("least"), loose=True), F.collect_list("bucket").alias("buckets"))
     )
+
+
+def _home(node: Column, loose: bool) -> Column:
+    """Names texts that are kept together. Unless `loose`, they are a core: all of one class.
+
+    Cores sort first, so the few texts around one visit it, and not the other way round.
+    """
+    return F.struct(F.lit(loose).alias("loose"), node.alias("node")).alias("home")
+
+
+def _place_in_blocks(homes: DataFrame, capacity: int) -> DataFrame:
+    """Deal the texts of each home into as many blocks as they need."""
     block = F.struct("home", _own_part().alias("part")).alias("block")
     crowded = _overfull(homes, "home", capacity)
     return crowded.attach(homes, "left").select("node", "weight", "buckets", block)
@@ -157,11 +209,16 @@ def _seats(placed: DataFrame, capacity: int) -> DataFrame:
 
     The tiles of a block are numbered by `part`. Its hosts are in all, and meet in part 0.
     Blocks meet on their buckets, and single texts only on their own block. A crowded bucket is thus
-    one row per block, and the rows of its many visits are made by many tasks.
+    one row per block, and the rows of its many visits are made by many tasks. A block finds the
+    homes that it has to visit before their blocks, so those of one core are never paired.
     """
     holders = placed.select("block", F.explode("buckets").alias("bucket")).distinct()
+    hosting = holders.select("bucket", "block.home", F.col("block").alias("visited"))
+    home, own = F.col("home"), F.col("block.home")
     neighbours = (
-        holders.join(holders.withColumnRenamed("block", "visited"), "bucket")
+        holders.join(hosting.select("bucket", "home").distinct(), "bucket")
+        .where((home < own) | ((home == own) & own["loose"]))
+        .join(hosting, ["bucket", "home"])
         .where(F.col("visited") < F.col("block"))
         .groupBy("block", "visited")
         .agg(F.collect_list("bucket").alias("common"))
@@ -193,9 +250,9 @@ def _own_part() -> Column:
     return F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
 
 
-def _fetch(docs: DataFrame, texts: DataFrame, placed: DataFrame) -> DataFrame:
-    """`node`, `copies`, `bands` and `text` of the placed texts, each read from its first row."""
-    wanted = texts.join(placed, "node", "semi")
+def _fetch(docs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`node`, `copies`, `bands` and `text` of some nodes, each read from its first row."""
+    wanted = texts.join(nodes, "node", "semi")
     firsts = Lookup(wanted.select("digest", "first_id", "node"), ["digest"])
     return (
         firsts.attach(docs.select(doc_id(), text_digest(), "text"))

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from candlemill.llm import queries
+from candlemill.llm import near_duplicates, queries
 from candlemill.llm.minhash import Banding
 from candlemill.llm.near_duplicates import Similarity, drop_near_duplicates, similarity_classes
 from tests.llm.samples import CLASHING, ODD_ROWS, bag, documents, edited, prose
@@ -60,5 +60,35 @@ def test_one_row_of_each_class_stays_with_its_columns(spark, as_if_huge):
     assert bag(kept) == Counter((*row, *CLASHING) for row in expected)
 
 
+def test_large_groups_keep_their_links_to_each_other_and_to_their_fringes(spark):
+    base = prose(200, "crowd")
+    bridge = [base]
+    for step in range(5):
+        bridge.append(edited(bridge[-1], 3, step))
+    crowds = [edited(text, 1, 100 + n) for text in (base, bridge[-1]) for n in range(40)]
+    apart = [edited(prose(200, "apart"), 1, n) for n in range(30)]
+    fringe = [edited(base, 4 + n % 4, 200 + n) for n in range(30)]
+    rows = list(enumerate(crowds + apart + fringe + bridge[1:-1]))
+    heads = {class_id for _, class_id, _ in all_pairs(rows)}
+    assert heads & set(range(110)) == {0, 80} and 2 < len(heads) < 2 + len(fringe)
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(block_texts=8))
+    assert bag(kept, "doc_id") == Counter((head,) for head in heads)
+
+
+def test_a_large_group_is_deduplicated_in_linear_work(spark, monkeypatch):
+    verify, seats = near_duplicates._verify, []
+
+    def counting(seated, similarity):
+        seats.append(seated.count())
+        return verify(seated, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    base = prose(200, "form letter")
+    rows = [(n, edited(base, 1, n)) for n in range(600)]
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(block_texts=8))
+    assert bag(kept, "doc_id") == Counter([(0,)])
+    assert sum(seats) < 3 * len(rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
