@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import DAY, MINUTE, SECONDS_PER_WORD, second_bit, window_number
-from candlemill.plans.lookup import Lookup, fits_broadcast
+from candlemill.plans.lookup import fits_broadcast
 from candlemill.plans.scratch import materialize
 
 SEGMENT_ROWS_SETTING = "spark.candlemill.segmentRows"
@@ -57,18 +57,14 @@ class Cuts:
     def find(cls, rows: DataFrame, keys: Sequence[str], time: str, min_rows: int) -> "Cuts | None":
         """Plan segments that have at least `min_rows` distinct times, a series' last one aside.
 
-        Gives None if no series is long enough to be cut.
+        Reads the rows once. Gives None if no series is long enough to be cut.
         """
         spark = rows.sparkSession
-        lengths = rows.groupBy(*keys).count()
-        too_long = F.col("count") > longest_whole_series(spark)
-        long_series = Lookup(lengths.where(too_long).select(*keys), keys)
-        if not long_series.n_rows:
-            return None
         slots = (
-            long_series.attach(rows.select(*keys, time), "semi")
-            .groupBy(*keys, window_number(time, _SLOT_SECONDS).alias("slot"))
+            rows.groupBy(*keys, window_number(time, _SLOT_SECONDS).alias("slot"))
             .agg(F.count("*").alias("n_rows"), _distinct_seconds(time).alias("n_seconds"))
+            .withColumn("length", F.sum("n_rows").over(Window.partitionBy(*keys)))
+            .where(F.col("length") > longest_whole_series(spark))
         )
         ranges = materialize(
             _number_segments(slots, keys, segment_rows(spark), min_rows)
@@ -88,6 +84,8 @@ class Cuts:
             .agg(F.sum("n_ranges"), F.min("before"), F.max("n_rows"))
             .first()
         )
+        if not n_ranges:
+            return None
         ranges = ranges.drop(*_SIZES)
         if fits_broadcast(ranges, n_ranges):
             ranges = F.broadcast(ranges)
