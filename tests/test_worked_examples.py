@@ -24,6 +24,7 @@ LAYOUTS = {
     "watchlists": schemas.WATCHLIST,
     "new_bars": schemas.POLLED_BAR,
     "indicator_settings": schemas.SETTING,
+    "trade_ticks": schemas.TICK,
 }
 
 # New York's clocks go forward on 10 March. The 12th is closed at short notice, the 13th a half day.
@@ -241,3 +242,60 @@ def test_a_bar_is_late_only_if_a_later_one_came_in_an_earlier_poll(spark):
     rows = [(at(polled), *bar) for polled, bars in polls.items() for bar in bars]
     audit = audit_lateness(first_arrivals(frame(spark, rows, schemas.POLLED_BAR), POLL_ARRIVAL))
     assert values(audit, *audit.columns) == [("AAA", 6, 3, 2, 1, at(1))]
+
+
+def test_the_quality_report_puts_every_row_in_one_class(run):
+    good, revised, flat = from_closes([10, 11, 12])
+    rows = [good, good, revised, revised._replace(c=11.5), flat._replace(h=12.0, l=12.0)]
+    rows += [good._replace(o=math.nan), good._replace(sym=None), good._replace(s=None)]
+    above_high, at_zero = good._replace(s=at(DAY), c=11.01), good._replace(s=at(DAY + 1), l=0.0)
+    report = run("raw_quality_report", raw_bars=[*rows, above_high, above_high, at_zero])
+    assert values(report, *report.columns) == [
+        (None, 1, 1, 0, 0, 0, 0),
+        (date(2024, 1, 2), 7, 2, 3, 2, 1, 0),
+        (date(2024, 1, 3), 3, 0, 2, 1, 0, 3),
+    ]
+
+
+def test_the_feed_is_held_against_the_last_trade_of_each_second(run):
+    trades = [(0.1, 90.0), (0.9, 100.0), (1.0, 50.0), (2.5, 70.0)]
+    ticks = [(n, "AAA", at(time), price, at(time)) for n, (time, price) in enumerate(trades)]
+    bars = from_closes([101, 50]) + from_closes([60], first=9)
+    (day,) = run("feed_tick_agreement", raw_bars=bars, trade_ticks=ticks).collect()
+    assert day[:4] == ("AAA", date(2024, 1, 2), 3, 1)
+    assert (day.mean_gap_bp, day.max_gap_bp) == pytest.approx((50, 100))
+
+
+def test_a_minutes_rsi_is_known_from_the_second_at_which_the_minute_ends(run):
+    rising = from_closes(range(10, 24), step=60)
+    later = from_closes([23, 22], first=14 * 60 - 1) + from_closes([22, 99], first=15 * 60 - 1)
+    rows = records(run("multi_timeframe_rsi", raw_bars=rising + later))
+    gains = sum((13 / 14) ** age for age in range(1, 14))
+    assert [row["rsi_1m"] for row in rows[:15]] == [None] * 15
+    expected = [100, 100, 100 * gains / (gains + 1)]
+    assert [row["rsi_1m"] for row in rows[15:]] == pytest.approx(expected)
+    assert {row["rsi_5m"] for row in rows} == {None}
+
+
+def test_settings_give_their_own_day_end_values_and_unusable_ones_none(run):
+    settings = [(1, 2, 3, 2, 2, 2, 3, 2, 1.0), (2, 2, 3, 1, 2, 2, 3, 2, 1.0)]
+    bars = from_closes([10, 16, 13])
+    (row,) = records(run("indicators_by_settings", raw_bars=bars, indicator_settings=settings))
+    assert (row["setting_id"], row["s"], row["ADX"]) == (1, at(2), None)
+    # The averages run 10, 14, 13.333 and 10, 13, 13. The true ranges are 7 and 4.
+    expected = {"MACD": 0.333, "macd_signal": 0.444, "RSI": 50, "ATR": 5.5}
+    expected["BBandUp"] = 14.5 + math.sqrt(4.5)
+    assert {name: row[name] for name in expected} == pytest.approx(expected)
+
+
+def test_drift_begins_when_a_slice_no_longer_reaches_the_first_bar(run):
+    def polled(sym, n_bars):
+        bars = from_closes([110] + [10] * (n_bars - 1), sym)
+        return [(at(max(n, 28)), *bar) for n, bar in enumerate(bars)]
+
+    drift = run("live_batch_drift", new_bars=polled("A", 28) + polled("B", 31) + polled("C", 32))
+    # A poll of one bar looks back on 30. Only that of bar 31 misses the first close.
+    assert values(drift, "sym", "n_bars", "max_ema26_gap", "n_zone_changes") == [
+        ("B", 31, 0, 0),
+        ("C", 32, pytest.approx(round(100 * (25 / 27) ** 31, 3)), 1),
+    ]
