@@ -23,6 +23,8 @@ from candlemill.llm.flat import (
     Words,
     gram_hashes,
     is_word_character,
+    lists_of,
+    offsets_of,
     owners,
     owners_at,
     scramble,
@@ -53,6 +55,9 @@ _LONGEST_TERM = 40
 _LEAST_ODDS_RATIO = 15
 _WORD, _DISGUISE, _QUOTE = 1, 2, 3
 
+# How many contexts a task holds at once, and how many parts a word has. No count depends on them.
+_HELD_CONTEXTS, _CONTEXT_PARTS = 2_000_000, 16
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -105,7 +110,7 @@ def fit_toxicity(
     terms = [entry.text for entry in learnt if not entry.is_stem]
     lexicon = Lexicon.of([*insults, *terms[:max_terms]], _best_stems(learnt, max_terms))
     harmless = evidence.where((F.col("clean") >= 2) & ~_leans_toxic(share))
-    schema = "text string, clean double, edits int"
+    schema = "text string, clean long, edits int"
     matched = map_texts(harmless, lambda words: {"edits": lexicon.match(words)}, schema)
     near = matched.where(F.col("edits") != NO_MATCH).orderBy(F.desc("clean"), "text")
     model = ToxicityModel(lexicon, tuple(row.text for row in near.limit(max_ordinary).collect()))
@@ -116,38 +121,62 @@ def fit_toxicity(
 
 
 def _word_evidence(labelled: DataFrame) -> DataFrame:
-    """Per word (`text`), in about how many different contexts `toxic` and `clean` texts have it.
+    """Per word (`text`), in how many different contexts `toxic` and `clean` texts have it.
 
-    Counting contexts, by a 64-bit linear counting sketch, keeps copies, boilerplate and repeated
-    spam from passing for independent evidence. Where the sketch is full, occurrences count.
+    A context is a hash of the word with its two neighbours. Counting each once keeps copies,
+    boilerplate and repeated spam from passing for independent evidence. Contexts travel in lists,
+    and their hash deals them into parts, so that several tasks share those of a common word.
     """
-
-    def contexts(kind: str) -> Column:
-        times, bits = F.sum(kind), F.bit_count(F.bit_or(f"{kind}_bits"))
-        estimate = F.when(bits < 60, F.least(times, -64 * F.log(1 - bits / 64)))
-        return estimate.otherwise(times).alias(kind)
-
-    schema = "text string, toxic long, toxic_bits long, clean long, clean_bits long"
-    tallies = map_batches(labelled, _tally_contexts, schema)
-    return tallies.groupBy("text").agg(contexts("toxic"), contexts("clean"))
+    listed = map_batches(labelled, _list_contexts, "text string, part int, contexts array<long>")
+    contexts = (
+        listed.repartition("text", "part")
+        .select("text", "part", F.explode("contexts").alias("context"))
+        .distinct()
+    )
+    is_toxic = F.col("context").bitwiseAND(1) == 1
+    return contexts.groupBy("text").agg(
+        F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean")
+    )
 
 
-def _tally_contexts(batches: Batches) -> Iterator[dict]:
+def _list_contexts(batches: Batches) -> Iterator[dict]:
+    """Gather the contexts of several batches at a time, so that fewer repeats leave the task."""
+    held, n_held = [], 0
     for batch in batches:
-        words, _ = _words_and_classes(batch["text"])
-        numbered = words.strings().dictionary_encode()
-        word, n_words = numbered.indices.to_numpy(), len(numbered.dictionary)
-        text, bordered = owners(words.offsets), np.insert(words.hashes(), words.offsets, 0)
-        bit = np.uint64(1) << (scramble(gram_hashes(bordered, 3)[np.arange(len(word)) + text]) & 63)
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-        short = np.flatnonzero(pc.utf8_length(numbered.dictionary).to_numpy() <= _LONGEST_TERM)
-        columns = {"text": numbered.dictionary.take(short)}
-        for kind, chosen in (("toxic", is_toxic), ("clean", ~is_toxic)):
-            bits = np.zeros(n_words, np.uint64)
-            np.bitwise_or.at(bits, word[chosen], bit[chosen])
-            columns[kind] = np.bincount(word[chosen], minlength=n_words)[short]
-            columns[f"{kind}_bits"] = bits.view(np.int64)[short]
-        yield columns
+        held.append(_contexts(batch))
+        n_held += len(held[-1])
+        if n_held >= _HELD_CONTEXTS:
+            yield _distinct_lists(pa.concat_tables(held))
+            held, n_held = [], 0
+    if n_held:
+        yield _distinct_lists(pa.concat_tables(held))
+
+
+def _contexts(batch: pa.RecordBatch) -> pa.Table:
+    """Each `word` with its `context`, whose lowest bit says whether the text is toxic."""
+    words, _ = _words_and_classes(batch["text"])
+    numbered = words.strings().dictionary_encode()
+    text, bordered = owners(words.offsets), np.insert(words.hashes(), words.offsets, 0)
+    hashes = scramble(gram_hashes(bordered, 3)[np.arange(len(text)) + text])
+    is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
+    short = pc.utf8_length(numbered.dictionary).to_numpy() <= _LONGEST_TERM
+    found = pa.table({"word": numbered, "context": (hashes << 1) | is_toxic})
+    return found.filter(short[numbered.indices.to_numpy()])
+
+
+def _distinct_lists(found: pa.Table) -> dict:
+    """One row for each word and part, with its different contexts."""
+    words, contexts = found["word"].combine_chunks(), found["context"].to_numpy()
+    contexts, first = np.unique(contexts, return_index=True)
+    parts = ((contexts >> 1) % _CONTEXT_PARTS).astype(np.int64)
+    rows = words.indices.to_numpy()[first].astype(np.int64) * _CONTEXT_PARTS + parts
+    contexts = contexts[np.argsort(rows)].view(np.int64)
+    rows, lengths = np.unique(rows, return_counts=True)
+    return {
+        "text": words.dictionary.take(rows // _CONTEXT_PARTS),
+        "part": rows % _CONTEXT_PARTS,
+        "contexts": lists_of(contexts, offsets_of(lengths)),
+    }
 
 
 def _leans_toxic(share: float) -> Column:

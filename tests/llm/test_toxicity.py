@@ -12,7 +12,7 @@ import pyarrow as pa
 from candlemill.llm import queries
 from candlemill.llm.corpus import Corpus
 from candlemill.llm.lexicon import NO_MATCH, Lexicon, edit_budget
-from candlemill.llm.toxicity import fit_toxicity, score_toxicity
+from candlemill.llm.toxicity import _word_evidence, fit_toxicity, score_toxicity
 from tests.llm.samples import ODD_ROWS, bag, documents, prose
 
 LABELS = "doc_id long, toxic int"
@@ -28,6 +28,17 @@ def distance(a, b):
     return min(ways)
 
 
+def fitted(spark, toxic, clean):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    docs = documents(spark, list(enumerate(toxic + clean)))
+    return fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
+
+
+def hits(spark, model, texts):
+    scores = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [row.n_hits for row in sorted(scores.collect())]
+
+
 def test_the_automaton_equals_comparing_with_every_term():
     dice, stems = random.Random(5), ["ñbab"]
     terms = ["".join(dice.choices("abñ", k=length)) for length in (3, 5, 6, 6, 8, 9, 10)]
@@ -74,6 +85,26 @@ def test_new_insults_are_learnt_but_not_the_other_words_of_a_copied_text(spark):
     assert [row.doc_id for row in flagged.collect()] == [1]
 
 
+def test_a_large_group_of_copies_does_not_make_a_common_word_an_insult(spark):
+    toxic = [f"{prose(50, n)} garden {prose(50, -n)} grumblewort" for n in range(1, 301)]
+    clean = [f"{prose(50, n)} garden {prose(50, -n)}" for n in range(301, 901)]
+    model = fitted(spark, toxic + ["garden grumblewort"] * 20_000, clean)
+    assert hits(spark, model, ["garden", "grumblewort"]) == [0, 1]
+
+
+def test_each_context_counts_once_per_label(spark, at_both_scales):
+    dice, vocabulary = random.Random(1), prose(25, "vocabulary").split()
+    rows = [(n % 3 == 0, " ".join(dice.choices(vocabulary, k=n % 90))) for n in range(700)]
+    contexts = set()
+    for toxic, text in rows:
+        words = ["", *text.split(), ""]
+        contexts |= {(toxic, *three) for three in zip(words, words[1:], words[2:])}
+    counts = Counter((word, toxic) for toxic, _, word, _ in contexts)
+    labelled = spark.createDataFrame(rows * 3, "toxic boolean, text string")
+    expected = Counter((word, counts[word, True], counts[word, False]) for word in set(vocabulary))
+    assert bag(_word_evidence(labelled)) == expected
+
+
 def test_held_out_documents_are_judged_as_labelled(spark, data_folder):
     labels = Corpus(spark, data_folder).labels()
     labelled = queries.toxicity(spark, data_folder).join(labels, "doc_id")
