@@ -2,12 +2,14 @@
 
 The lexicon is a trie. A Levenshtein automaton walks it while reading a word: a state is the set of
 trie nodes that the word so far can reach within their edit budgets. All reachable states are built
-once, so that matching costs one table look-up per character whatever the size of the lexicon.
+once, so that matching costs one table look-up per character. States multiply as entries are added,
+so a large lexicon is cut into blocks with an automaton each, and the nearest match of all counts.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ import pyarrow.compute as pc
 from candlemill.llm.flat import Texts, offsets_of
 
 NO_MATCH = -1
+BLOCK_ENTRIES = 256
 
 # Digits and signs that are written for letters, to slip past filters.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -25,16 +28,52 @@ _DEAD, _START = 0, 1
 _State = dict[tuple[int, str], int]
 
 
-def edit_budget(term: str, stems: Sequence[str] = ()) -> int:
+def beginnings(word: str) -> list[str]:
+    """All that a word begins with, itself included."""
+    return [word[:length] for length in range(len(word) + 1)]
+
+
+def edit_budget(term: str, stems: Collection[str] = ()) -> int:
     """How many letters may be added, dropped, replaced or swapped with their neighbour.
 
     A term under one of the `stems` matches with any ending already, and gets one edit at most.
     """
-    return 0 if len(term) < 5 else 1 if len(term) < 9 or term.startswith(tuple(stems)) else 2
+    has_stem = any(beginning in stems for beginning in beginnings(term))
+    return 0 if len(term) < 5 else 1 if len(term) < 9 or has_stem else 2
 
 
 @dataclass(frozen=True)
 class Lexicon:
+    """Any number of terms and stems. How they are cut into `blocks` changes no match."""
+
+    blocks: tuple["_Automaton", ...]
+
+    @classmethod
+    def of(
+        cls, terms: Iterable[str], stems: Sequence[str] = (), block_entries: int = BLOCK_ENTRIES
+    ) -> "Lexicon":
+        """Matches `terms` within their budgets, and words that begin with one of the `stems`."""
+        all_stems = set(stems)
+        budgets = {term: edit_budget(term, all_stems) for term in terms}
+        cuts = (batched(sorted(entries), block_entries) for entries in (budgets.items(), all_stems))
+        tries = (_Trie(*block) for block in zip_longest(*cuts, fillvalue=()))
+        return cls(tuple(map(_Automaton.of, tries)))
+
+    def match(self, words: pa.Array) -> np.ndarray:
+        """Each word's distance to the nearest entry that it matches, or NO_MATCH."""
+        spelt = Texts.of(words).data.tobytes().decode()
+        points = np.frombuffer(spelt.encode("utf-32-le"), "<u4")
+        offsets = offsets_of(pc.utf8_length(words).to_numpy())
+        nearest = np.full(len(words), NO_MATCH, np.int8)
+        for block in self.blocks:
+            found = block.match(points, offsets)
+            nearer = (found != NO_MATCH) & ((nearest == NO_MATCH) | (found < nearest))
+            nearest[nearer] = found[nearer]
+        return nearest
+
+
+@dataclass(frozen=True)
+class _Automaton:
     """A deterministic automaton: `steps[state, letter]`, and its final states' `distances`."""
 
     alphabet: dict[str, int]
@@ -42,9 +81,7 @@ class Lexicon:
     distances: np.ndarray
 
     @classmethod
-    def of(cls, terms: Iterable[str], stems: Sequence[str] = ()) -> "Lexicon":
-        """Matches `terms` within their budgets, and words that begin with one of the `stems`."""
-        trie = _Trie(terms, stems)
+    def of(cls, trie: "_Trie") -> "_Automaton":
         letters = sorted({letter for children in trie.children for letter in children})
         alphabet = {letter: number for number, letter in enumerate(letters, 1)}
         states: list[_State] = [{}, trie.start()]
@@ -66,15 +103,12 @@ class Lexicon:
         distances = np.array([trie.distance(state) for state in states], np.int8)
         return cls(alphabet | disguised, np.array(steps, np.int32), distances)
 
-    def match(self, words: pa.Array) -> np.ndarray:
-        """Each word's distance to the nearest entry that it matches, or NO_MATCH."""
-        spelt = Texts.of(words).data.tobytes().decode()
-        points = np.frombuffer(spelt.encode("utf-32-le"), "<u4")
+    def match(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The distances of words that are given as their code points."""
         numbers = np.zeros(ord(max(self.alphabet)) + 2, np.int32)
         numbers[[ord(letter) for letter in self.alphabet]] = list(self.alphabet.values())
-        offsets = offsets_of(pc.utf8_length(words).to_numpy())
 
-        states = np.full(len(words), _START)
+        states = np.full(len(offsets) - 1, _START)
         reading = np.flatnonzero(np.diff(offsets))
         places = offsets[reading]
         while len(reading):
@@ -86,13 +120,12 @@ class Lexicon:
 
 
 class _Trie:
-    """The lexicon's trie, and the moves of the nondeterministic automaton on it."""
+    """A block's trie, and the moves of the nondeterministic automaton on it."""
 
-    def __init__(self, terms: Iterable[str], stems: Sequence[str]) -> None:
+    def __init__(self, budgets: Iterable[tuple[str, int]], stems: Sequence[str]) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.budgets = [0]
-        budgets = {term: edit_budget(term, stems) for term in terms}
-        self.terms = {self._add(term, budget): budget for term, budget in budgets.items()}
+        self.terms = {self._add(term, budget): budget for term, budget in budgets}
         self.stems = {self._add(stem, 0) for stem in stems}
 
     def start(self) -> _State:

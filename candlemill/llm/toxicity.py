@@ -29,7 +29,7 @@ from candlemill.llm.flat import (
     owners_at,
     scramble,
 )
-from candlemill.llm.lexicon import NO_MATCH, Lexicon
+from candlemill.llm.lexicon import NO_MATCH, Lexicon, beginnings
 from candlemill.plans.lookup import Lookup
 from candlemill.plans.scratch import materialize
 
@@ -86,14 +86,12 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     insults: Sequence[str] = INSULTS,
-    max_terms: int = 200,
-    max_ordinary: int = 100_000,
     sample_rows: int = 10_000,
 ) -> ToxicityModel:
     """Learn a model from `labels` (`doc_id`, `toxic`).
 
-    Word statistics cover all labelled documents. The model keeps the `max_terms` most telling words
-    and stems, and the `max_ordinary` commonest harmless words near them. Its four weights are
+    Word statistics cover all labelled documents. The model keeps all telling words, their best
+    stems and all harmless words near them, however many there are. Its four weights are
     fitted on at most `sample_rows` documents. Null labels are ignored, a document that is labelled
     both ways counts as toxic, and without labels the model is the `insults` with default weights.
     """
@@ -105,15 +103,14 @@ def fit_toxicity(
     toxic, clean = ((total or 0) + 1 for total in totals)
     share = toxic / (toxic + clean)
 
-    telling = _telling_entries(evidence, share, n_words)
-    learnt = telling.limit(max_terms * (1 + len(_STEM_LENGTHS))).collect()
+    learnt = _telling_entries(evidence, share, n_words).select("text", "is_stem").collect()
     terms = [entry.text for entry in learnt if not entry.is_stem]
-    lexicon = Lexicon.of([*insults, *terms[:max_terms]], _best_stems(learnt, max_terms))
-    harmless = evidence.where((F.col("clean") >= 2) & ~_leans_toxic(share))
-    schema = "text string, clean long, edits int"
+    lexicon = Lexicon.of([*insults, *terms], _best_stems(learnt))
+    harmless = evidence.where((F.col("clean") >= 2) & ~_leans_toxic(share)).select("text")
+    schema = "text string, edits int"
     matched = map_texts(harmless, lambda words: {"edits": lexicon.match(words)}, schema)
-    near = matched.where(F.col("edits") != NO_MATCH).orderBy(F.desc("clean"), "text")
-    model = ToxicityModel(lexicon, tuple(row.text for row in near.limit(max_ordinary).collect()))
+    near = matched.where(F.col("edits") != NO_MATCH).select("text")
+    model = ToxicityModel(lexicon, tuple(sorted(row.text for row in near.collect())))
 
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(judged.n_rows, 1))) < sample_rows
     sample = Lookup(judged.table.where(drawn), ["doc_id"]).attach(texts)
@@ -202,17 +199,15 @@ def _telling_entries(evidence: DataFrame, share: float, n_words: int) -> DataFra
     return telling.orderBy(likelihood_ratio.desc(), F.length("text").desc(), "text", "is_stem")
 
 
-def _best_stems(entries: list, limit: int) -> list[str]:
+def _best_stems(entries: list) -> list[str]:
     """The stems that tell more than any entry that extends them or that they extend."""
-    chosen = []
-    for entry in entries:
-        if len(chosen) < limit and not any(
-            (entry.is_stem and other.text.startswith(entry.text))
-            or (other.is_stem and entry.text.startswith(other.text))
-            for other in chosen
-        ):
-            chosen.append(entry)
-    return [entry.text for entry in chosen if entry.is_stem]
+    stems, extended = set(), set()
+    for text, is_stem in entries:
+        if stems.isdisjoint(beginnings(text)) and not (is_stem and text in extended):
+            extended.update(beginnings(text))
+            if is_stem:
+                stems.add(text)
+    return sorted(stems)
 
 
 def _fit_weights(sample: DataFrame, model: ToxicityModel, limit: int) -> tuple[float, ...]:

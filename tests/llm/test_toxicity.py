@@ -51,6 +51,13 @@ def test_the_automaton_equals_comparing_with_every_term():
     expected = [nearest(word) for word in words]
     assert set(expected) == {NO_MATCH, 0, 1, 2}
     assert Lexicon.of(terms, stems).match(pa.array(words)).tolist() == expected
+    for block_entries in (1, 3):
+        assert Lexicon.of(terms, stems, block_entries).match(pa.array(words)).tolist() == expected
+
+
+def test_a_stem_limits_the_edits_of_terms_in_other_blocks():
+    lexicon = Lexicon.of(["aaaaa", "grumblewort"], ["grum"], block_entries=1)
+    assert lexicon.match(pa.array(["xrumblewort", "xrumbleworx"])).tolist() == [1, NO_MATCH]
 
 
 def test_without_labels_misspelt_abuse_counts_and_quotation_does_not(spark):
@@ -105,6 +112,20 @@ def test_each_context_counts_once_per_label(spark, at_both_scales):
     assert bag(_word_evidence(labelled)) == expected
 
 
+def test_every_telling_word_and_stem_is_learnt_and_every_look_alike_spared(spark):
+    dice = random.Random(2)
+    roots = ["".join(dice.choices("cfghjpqrvwxyz", k=6)) for _ in range(900)]
+    insults, stems = roots[:600], roots[600:]
+    abuse = insults * 8 + [stem + ending for stem in stems for ending in "aeioubdk"]
+    look_alikes = [f"a{insult[1:]}" for insult in insults]
+    toxic = [f"{prose(1, n)} {word} {prose(1, -n)}" for n, word in enumerate(abuse)]
+    clean = [f"{prose(40, n)} {word} {prose(40, -n)}" for n, word in enumerate(look_alikes * 3)]
+    model = fitted(spark, toxic, clean)
+    unseen = insults + [f"o{insult}" for insult in insults] + [f"{stem}mnst" for stem in stems]
+    assert hits(spark, model, unseen) == [1] * len(unseen)
+    assert hits(spark, model, look_alikes) == [0] * len(look_alikes)
+
+
 def test_held_out_documents_are_judged_as_labelled(spark, data_folder):
     labels = Corpus(spark, data_folder).labels()
     labelled = queries.toxicity(spark, data_folder).join(labels, "doc_id")
