@@ -2,9 +2,10 @@
 
 The token streams of a host's pages are concatenated, and a suffix array shows the long substrings
 that distinct pages share. Covered text goes where it is boilerplate: in a slot of the template that
-holds little else, or anywhere if nearly all pages have it. So an article that is published twice,
-or quotes another, keeps its words. Furniture that does not repeat, such as reader comments or the
-menu of a host with one page, is then recognised by its markup.
+holds little else, anywhere if nearly all pages have it, or as a whole block that many different
+articles have. So an article that is published twice, or quotes another, keeps its words. Furniture
+that does not repeat, such as reader comments or the menu of a host with one page, is then
+recognised by its markup.
 
 A host too large for one task is dealt into shards of bounded size by a hash of the page. Their
 counts are added up before anything is decided (see `templates`). The pages are parsed and shuffled
@@ -22,7 +23,7 @@ from candlemill.llm.columns import whole_text
 from candlemill.llm.flat import lists_of, offsets_of
 from candlemill.llm.html_blocks import Zone, read_blocks
 from candlemill.llm.page_stream import PageStream
-from candlemill.llm.templates import LEAST_OWN_WORDS, SHARD, host_templates, is_listed
+from candlemill.llm.templates import LEAST_OWN_WORDS, SHARD, host_templates, is_listed, is_notice
 from candlemill.plans.lookup import Lookup
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -110,6 +111,7 @@ def _boilerplate(stream: PageStream, template: pa.Table) -> np.ndarray:
     sitewide = stream.words_under(is_listed(stream.heads, template["head"]))
     covered = np.bincount(block[sitewide], minlength=len(stream.slots))
     sitewide |= (covered > _FILLED_IN_SHARE * stream.words.counts())[block]
+    sitewide |= is_notice(stream, template["notice"])[block]
 
     undecided = ~in_slot & (stream.zones != Zone.FURNITURE)[block]
     own, common = (stream.words_per_page(undecided & each) for each in (~sitewide, sitewide))

@@ -1,15 +1,17 @@
 """Finding each host's template from the suffix arrays of its shards.
 
-A template has two parts: the slots whose text mostly recurs beside different articles, and the
-substrings that nearly all pages have, in whatever slot. Both rest on counts over the whole host,
-which take two rounds:
+A template has three parts: the slots whose text mostly recurs beside different articles, the
+substrings that nearly all pages have, in whatever slot, and the notices: whole blocks that stand in
+many different articles. All rest on counts over the whole host, which take two rounds:
 
 1. A survey adds up each slot's distinct text, which shows the slots that hold the articles. Each
    shard also proposes the substrings that nearly all of its own pages have. Whatever nearly all
    pages of the host have is among those of at least one shard (Savasere, Omiecinski and Navathe,
-   "An Efficient Algorithm for Mining Association Rules in Large Databases", 1995).
+   "An Efficient Algorithm for Mining Association Rules in Large Databases", 1995). The blocks that
+   the article slots have often are proposed as notices.
 2. Each shard reports the intervals of its suffix array, one row for each, that are proposed or lie
-   outside the article slots. Their counts are added up by the hash of the head.
+   outside the article slots. Their counts are added up by the hash of the head. It also names the
+   articles that each proposed notice stands in.
 
 So a repeat counts even if no two of its copies share a shard, and the articles' own substrings,
 which are nearly all, never travel.
@@ -17,10 +19,12 @@ which are nearly all, never travel.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from candlemill.llm.flat import scramble
+from candlemill.llm.html_blocks import Zone
 from candlemill.llm.page_stream import PageStream
 
 SHARD = ("host", "shard")
@@ -33,33 +37,42 @@ _ARTICLE_SHARE = 0.2
 _SLOT_REPEATED = 0.5
 # A substring belongs to the template if this share of the pages has it, and at least so many.
 _SITEWIDE_SHARE, _SITEWIDE_PAGES = 0.8, 4
+# A block is a notice, and no longer a quotation, if this many different articles have it.
+_NOTICE_ARTICLES = 30
+# Articles are different if they share none of so many min-hashes.
+_ARTICLE_NAMES = 8
 
-# The rows of both rounds are about a `slot` or, where that is null, about a proposed head.
+# The rows of both rounds are about a `slot`, a proposed `notice` or, if neither, a proposed head.
 _HOST = ("host", "n_shards", "n_pages")
 _SURVEY, _COUNTS = (
     pa.schema(dict.fromkeys((*_HOST, "slot", "hash", *figures), pa.int64()))
-    for figures in (("n_words", "page_words"), ("times", "first_story", "last_story"))
+    for figures in (("n_words", "page_words"), ("notice", "times", "first_story", "last_story"))
 )
 
 
 def host_templates(shards: GroupedData, depth: int) -> GroupedData:
-    """For each shard, its host's template as rows with either a `slot` or a `head`.
+    """For each shard, its host's template as rows with a `slot`, a `head` or a `notice`.
 
     `shards` are pages grouped by `SHARD`, with their `blocks`. They have the host's `n_shards` and
     `n_pages` too, or nulls if it has one shard.
     """
     survey = shards.applyInArrow(lambda shard: _survey(shard, depth), from_arrow_schema(_SURVEY))
-    counts = shards.cogroup(_to_every_shard(_articles_and_proposals(survey))).applyInArrow(
+    counts = shards.cogroup(_to_every_shard(_articles_and_proposals(survey, depth))).applyInArrow(
         lambda shard, plan: _count_repeats(shard, plan, depth), from_arrow_schema(_COUNTS)
     )
     return _to_every_shard(_template(counts))
 
 
 def is_listed(values: np.ndarray, listed: pa.ChunkedArray) -> np.ndarray:
-    """Which of the values occur in a column of slots or heads."""
+    """Which of the values occur in a column of slots, heads or notices."""
     return np.isin(values, listed.drop_null().to_numpy())
 
 
+def is_notice(stream: PageStream, notices: pa.ChunkedArray) -> np.ndarray:
+    """Which blocks are among the `notices`. Markup that names a block as article is believed."""
+    return is_listed(stream.per_block(np.add), notices) & (stream.zones < Zone.ARTICLE)
+
+
 def _survey(shard: pa.Table, depth: int) -> pa.Table:
     """The shard's distinct blocks, and the heads that nearly all of its pages have."""
     n_pages = _host_of(shard)["n_pages"]
@@ -84,27 +97,37 @@ def _survey(shard: pa.Table, depth: int) -> pa.Table:
     return pa.concat_tables([blocks, proposals])
 
 
-def _articles_and_proposals(survey: DataFrame) -> DataFrame:
-    """Each host's article slots, and every proposed head once.
+def _articles_and_proposals(survey: DataFrame, depth: int) -> DataFrame:
+    """Each host's article slots, and every proposed head and notice once.
 
     A slot's variety is the text that it has in all, each block counted once, beyond what one page
     shows there. A slot that is the same everywhere has none, however long it is.
     """
     blocks = survey.groupBy(*_HOST, "slot", "hash").agg(
-        F.max("n_words").alias("n_words"), F.max("page_words").alias("page_words")
+        F.max("n_words").alias("n_words"),
+        F.max("page_words").alias("page_words"),
+        ((F.count("*") >= _NOTICE_ARTICLES) & (F.max("n_words") >= depth)).alias("frequent"),
     )
-    is_proposal, variety = F.col("slot").isNull(), F.col("variety")
+    # A frequent block counts towards its slot, and gets a row of its own as well.
+    roles = F.when(F.col("frequent"), F.array(F.lit(None), "hash"))
+    is_head, is_slot, variety = F.col("slot").isNull(), F.col("notice").isNull(), F.col("variety")
     return (
-        blocks.groupBy(*_HOST, "slot", _proposed_head())
-        .agg((F.sum("n_words") - F.max("page_words")).alias("variety"))
-        .where(is_proposal | (variety > 0))
-        .withColumn("in_all", F.sum(variety).over(Window.partitionBy("host", "head")))
-        .where(is_proposal | (variety >= _ARTICLE_SHARE * F.col("in_all")))
+        blocks.withColumn("notice", F.explode_outer(roles))
+        .groupBy(*_HOST, "slot", "notice", _proposed_head())
+        .agg(F.when(is_slot, F.sum("n_words") - F.max("page_words")).alias("variety"))
+        .withColumn("in_all", F.sum(F.when(variety > 0, variety)).over(_of_host()))
+        .withColumn("variety", F.max(variety).over(_of_host("slot")))
+        .where(is_head | ((variety > 0) & (variety >= _ARTICLE_SHARE * F.col("in_all"))))
+        .withColumn("slot", F.when(is_slot, F.col("slot")))
     )
 
 
+def _of_host(*keys: str) -> WindowSpec:
+    return Window.partitionBy("host", "head", *keys)
+
+
 def _count_repeats(shard: pa.Table, plan: pa.Table, depth: int) -> pa.Table:
-    """The shard's counts of the proposed heads, and of all heads outside the articles."""
+    """The shard's counts of the proposed heads and notices, and of all heads outside the articles."""
     if not (len(shard) and len(plan)):
         return _COUNTS.empty_table()
     stream = PageStream(shard["blocks"].combine_chunks(), depth)
@@ -112,6 +135,7 @@ def _count_repeats(shard: pa.Table, plan: pa.Table, depth: int) -> pa.Table:
         [
             _rows(_COUNTS, shard, **_proposal_counts(stream, plan["head"])),
             _rows(_COUNTS, shard, **_slot_counts(stream, plan["slot"])),
+            _rows(_COUNTS, shard, **_notice_articles(stream, plan)),
         ]
     )
 
@@ -160,26 +184,61 @@ def _stories(stream: PageStream, in_article: np.ndarray) -> np.ndarray:
     return stories
 
 
+def _notice_articles(stream: PageStream, plan: pa.Table) -> dict:
+    """For each proposed notice, the min-hashes of the articles around it, one row for each.
+
+    They are taken from the blocks that are not proposed. A page whose article is mostly proposed
+    blocks is one of many copies, and does not count.
+    """
+    hashes = stream.per_block(np.add)
+    proposed = is_listed(hashes, plan["notice"])
+    own = is_listed(stream.slots, plan["slot"]) & ~proposed
+    n_own, n_common = (stream.words_per_page(each[stream.word_blocks]) for each in (own, proposed))
+    counted = ((n_own >= LEAST_OWN_WORDS) & (n_own > n_common) & (n_common > 0))[stream.pages]
+
+    chosen = (own & counted)[stream.head_blocks]
+    heads, pages = stream.heads[chosen].view(np.uint64), stream.pages[stream.head_blocks[chosen]]
+    names = np.full((_ARTICLE_NAMES, stream.n_pages), np.iinfo(np.int64).max)
+    for least in names:
+        heads = scramble(heads)
+        np.minimum.at(least, pages, heads.view(np.int64))
+    asked = is_notice(stream, plan["notice"]) & counted
+    names = names[:, stream.pages[asked]]
+    return {
+        "notice": np.tile(hashes[asked], _ARTICLE_NAMES),
+        "hash": names.ravel(),
+        "first_story": np.tile(scramble(names.sum(0).view(np.uint64)).view(np.int64), len(names)),
+    }
+
+
 def _template(counts: DataFrame) -> DataFrame:
-    heads = counts.groupBy(*_HOST, "slot", "hash").agg(
-        F.sum("times").alias("times"), (F.min("first_story") < F.max("last_story")).alias("recurs")
+    """An article counts for a notice if none before it shares a min-hash, so copies count once."""
+    heads = counts.groupBy(*_HOST, "slot", "notice", "hash").agg(
+        F.sum("times").alias("times"),
+        F.min("first_story").alias("story"),
+        (F.min("first_story") < F.max("last_story")).alias("recurs"),
     )
-    times = F.col("times")
-    totals = heads.groupBy(*_HOST, "slot", _proposed_head()).agg(
-        F.sum(times).alias("times"), F.sum(F.when(F.col("recurs"), times)).alias("recurring")
+    times, of_notice = F.col("times"), F.col("notice").isNotNull()
+    article = F.when(of_notice, F.col("story")).alias("article")
+    totals = heads.groupBy(*_HOST, "slot", "notice", _proposed_head(), article).agg(
+        F.sum(times).alias("times"),
+        F.sum(F.when(F.col("recurs"), times)).alias("recurring"),
+        (F.count("*") == _ARTICLE_NAMES).alias("is_first"),
     )
     is_sitewide = times >= F.greatest(_SITEWIDE_SHARE * F.col("n_pages"), F.lit(_SITEWIDE_PAGES))
     mostly_recurs = F.col("recurring") > _SLOT_REPEATED * times
-    return totals.where(F.when(F.col("slot").isNull(), is_sitewide).otherwise(mostly_recurs))
+    holds = F.when(of_notice, F.col("is_first")).when(F.col("slot").isNull(), is_sitewide)
+    found = totals.where(holds.otherwise(mostly_recurs)).groupBy(*_HOST, "slot", "head", "notice")
+    return found.count().where(~of_notice | (F.col("count") >= _NOTICE_ARTICLES))
 
 
 def _proposed_head() -> Column:
-    return F.when(F.col("slot").isNull(), F.col("hash")).alias("head")
+    return F.when(F.coalesce("slot", "notice").isNull(), F.col("hash")).alias("head")
 
 
 def _to_every_shard(findings: DataFrame) -> GroupedData:
     shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-    return findings.select("host", shard, "slot", "head").groupBy(*SHARD)
+    return findings.select("host", shard, "slot", "head", "notice").groupBy(*SHARD)
 
 
 def _host_of(shard: pa.Table) -> dict[str, int]:

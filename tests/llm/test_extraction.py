@@ -65,12 +65,27 @@ def test_shards_do_not_change_the_result_even_if_no_repeat_lies_within_one(spark
         rare = prose(10, "rare") if n % 5 and n > 1 else "short"
         page = f"<div class=x>{n} {advert}</div><p>{prose(90, n)} {notice}<p>{rare}"
         rows.append((n, "http://site.example/", page))
-        expected[n, f"{prose(90, n)} {rare}", 13 + len(notice.split())] += 1
+        kept, n_removed = (" short", 13) if rare == "short" else ("", 23)
+        expected[n, prose(90, n) + kept, n_removed + len(notice.split())] += 1
     for shard_bytes in (1 << 20, 9_000, 400):
         result = extract_main_text(pages(spark, rows), shard_bytes=shard_bytes)
         assert bag(result, "page_id", "text", "n_repeated_words") == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 20_000])
+def test_a_notice_of_one_section_goes_and_the_paragraphs_of_copies_stay(spark, shard_bytes):
+    notice, story = prose(14, "notice"), prose(150, "story")
+    articles = [[prose(40, n), notice, prose(20, -n)] for n in range(1, 41)]
+    articles += [[prose(60, n)] for n in range(41, 200)]
+    for n in range(500):
+        words = edited(story, n % 8, n).split()
+        articles.append([" ".join(words[start : start + 25]) for start in range(0, 150, 25)])
+    rows = [(n, "http://site.example/", "<p>" + "<p>".join(a)) for n, a in enumerate(articles)]
+    expected = Counter(enumerate(" ".join(p for p in each if p != notice) for each in articles))
+    result = extract_main_text(pages(spark, rows), shard_bytes=shard_bytes)
+    assert bag(result, "page_id", "text") == expected
+
+
 def test_copies_keep_their_articles_and_tables_and_two_pages_show_a_template(spark):
     story, cell, imprint = prose(200, "story"), prose(9, "cell"), prose(80, "imprint")
     cases = [("near", edited(story, 1, n), edited(story, 1, n)) for n in range(8)]
