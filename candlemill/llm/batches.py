@@ -1,14 +1,18 @@
 """Handing rows to Python tasks in Arrow batches of bounded size."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from candlemill.llm.columns import whole_text
+
 BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 
@@ -72,3 +76,13 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         waiting.append(batch.slice(last_group))
     if waiting:
         yield pa.concat_batches(waiting)
+
+
+def item_blocks(items: DataFrame, n_bytes: int) -> Iterator[pa.Table]:
+    """The distinct pairs of `item_id` and `text`, in one or more blocks of about `n_bytes`."""
+    items = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    total = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+    n_blocks = math.ceil(total / n_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    for number in range(n_blocks):
+        yield items.where(block == number).toArrow()

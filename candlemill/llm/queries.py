@@ -5,15 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm.bpe import round_trip
+from candlemill.llm.bpe import encode, round_trip
 from candlemill.llm.corpus import Corpus
 from candlemill.llm.decontamination import contamination
 from candlemill.llm.extraction import extract_main_text
+from candlemill.llm.infilling import fill_in_middle, restored
 from candlemill.llm.licenses import BASE_PHRASES, scan_licenses
 from candlemill.llm.near_duplicates import similarity_classes
+from candlemill.llm.packing import cut_pieces, pack
 from candlemill.llm.pii import find_pii
 from candlemill.llm.pii_candidates import BASE_KINDS, KINDS
 from candlemill.llm.quality import quality_report
+from candlemill.llm.search import search
 from candlemill.llm.substrings import remove_repeated_passages
 from candlemill.llm.token_counts import count_tokens
 from candlemill.llm.toxicity import fit_toxicity, score_toxicity
@@ -22,6 +25,7 @@ from candlemill.llm.vocabulary import Vocabulary
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+SEQUENCE_TOKENS, END_ID = 4096, 1
 TOXIC_FROM = 0.3
 
 
@@ -140,3 +144,29 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
         "n_repeated_words",
         "n_marked_words",
     )
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that are most like each test item, by BM25."""
+    corpus = Corpus(spark, folder)
+    return search(corpus.documents(), corpus.benchmark())
+
+
+def infilling_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the sample and of its restoration."""
+    return fill_in_middle(Corpus(spark, folder).documents()).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The seat of each document, or of each piece of a long one, with a checksum of its ids."""
+    encoded = encode(Corpus(spark, folder).documents(), installed_vocabulary(WORD_TOKENIZER))
+    pieces = cut_pieces(encoded, SEQUENCE_TOKENS, END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
