@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from candlemill import schemas
 from candlemill.jobs import calc_build, calc_updates, warehouse
 from candlemill.jobs.database import calculate_in_database, load_bars
+from candlemill.jobs.extracts import extract_day
 from candlemill.operators.daily import open_and_close
 from candlemill.periods import Periods
 from candlemill.queries import bars, feed, indicators, learning, market, signals, storage, streams
@@ -23,7 +24,7 @@ from candlemill.session import build_session
 from candlemill.sources.csv_export import write_csv
 from candlemill.sources.database import Database
 from candlemill.sources.inbox import parquet_stream, text_frame_stream
-from candlemill.sources.tables import Warehouse
+from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.logger import WARMUP_POLL_SECONDS, LiveLogger
 
 Arguments = argparse.Namespace
@@ -78,12 +79,12 @@ def _update(spark: SparkSession, args: Arguments) -> None:
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Repair the calc table with bars that were missed or revised."""
     tables, late = Warehouse(spark, args.warehouse), _read(spark, args.bars, schemas.BAR)
-    bookmarks = tables.bookmarks if tables.bookmarks.version() else None
+    bookmarks = None if tables.bookmarks.is_new() else tables.bookmarks
     calc_updates.repair_late_bars(tables.calc, late, bookmarks, _periods(args))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the raw and calc tables as one load each."""
+    """Rewrite the dates of the raw and calc tables that were appended to, in symbol buckets."""
     tables = Warehouse(spark, args.warehouse)
     tables.raw.compact()
     tables.calc.compact()
@@ -94,6 +95,12 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     write_csv(Warehouse(spark, args.warehouse).calc.read(), args.out)
 
 
+def _extract(spark: SparkSession, args: Arguments) -> None:
+    """Export one symbol's calc rows of a UTC date, and the rows that lead into it, as CSV."""
+    rows = extract_day(Warehouse(spark, args.warehouse).calc, args.symbol, args.date)
+    write_csv(rows.select(*schemas.CALC_COLUMNS), args.out)
+
+
 def _database(spark: SparkSession, args: Arguments) -> None:
     """Load bars into the session's SQL database, and bring its calc table up to date."""
     database, tables = Database.of_session(spark), Warehouse(spark, args.warehouse)
@@ -180,9 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, "warehouse", "out")
     database = command(_database, "bars", "warehouse", periods=True)
     database.add_argument("--label", default="", help="name of the load; a rerun adds nothing")
-    open_close = command(_open_close, "bars")
-    open_close.add_argument("symbol")
-    open_close.add_argument("date", type=date.fromisoformat)
+    for sub in (command(_open_close, "bars"), command(_extract, "warehouse", "out")):
+        sub.add_argument("symbol")
+        sub.add_argument("date", type=date.fromisoformat)
     live = command(_live, "inbox", "warehouse", "out", periods=True)
     live.add_argument("--symbols", nargs="+", help="record only these symbols")
     live.add_argument("--connections", help="Parquet table of what each connection subscribed to")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import utc_date
@@ -17,6 +17,11 @@ def first_date(rows: DataFrame, time: str = "s") -> date:
     return rows.agg(utc_date(F.min(time))).first()[0] or date.max
 
 
+def dates_of(rows: DataFrame, day: Column) -> list[str]:
+    """The distinct values of a date, whose number the calendar bounds."""
+    return rows.agg(F.collect_set(day).cast("array<string>")).first()[0]
+
+
 def compact_raw(raw: DataFrame, compacted: Table, quarantine: Table) -> None:
     """Store one bar per symbol and time with its number of `copies`, and set the rest aside."""
     quarantine.replace(incomplete_bars(raw))
@@ -25,10 +30,9 @@ def compact_raw(raw: DataFrame, compacted: Table, quarantine: Table) -> None:
 
 def merge_bars(bars: Table, delivered: DataFrame) -> DataFrame:
     """Upsert delivered bars into a table of clean bars, and return the changes made."""
-    changes = materialize(changed_bars(bars.read(since=first_date(delivered)), delivered))
-    # New keys replace nothing, so as a plain append they cost later readers no join.
-    bars.append(changes.where(F.col("outcome") == "inserted"))
-    bars.upsert(changes.where(F.col("outcome") == "updated"))
+    stored = bars.read_days(dates_of(delivered, utc_date("s")))
+    changes = materialize(changed_bars(stored, delivered))
+    bars.upsert(changes)
     return changes
 
 

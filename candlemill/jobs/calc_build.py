@@ -10,6 +10,7 @@ from candlemill.operators.indicators import attach_indicators, calc_rows
 from candlemill.operators.runs import calc_rows_per_run
 from candlemill.operators.selection import newest_per_symbol
 from candlemill.periods import STANDARD, Periods
+from candlemill.plans.overlap import meanwhile
 from candlemill.plans.scratch import cached, materialize
 from candlemill.plans.timeline import Timeline
 from candlemill.sources.tables import Store, Table
@@ -19,8 +20,8 @@ def build_calc_table(
     raw: DataFrame, calc: Table, quarantine: Table, periods: Periods = STANDARD
 ) -> None:
     """Calculate all indicators over all raw bars, and set the incomplete bars aside."""
-    quarantine.replace(incomplete_bars(raw))
-    calc.replace(calc_rows(raw, periods))
+    with meanwhile(raw.sparkSession, quarantine.replace, incomplete_bars(raw)):
+        calc.replace(calc_rows(raw, periods))
 
 
 def build_bookmarks(raw: DataFrame, bookmarks: Table, periods: Periods = STANDARD) -> None:
@@ -39,7 +40,7 @@ def build_with_bookmarks(
 
 def ensure_bookmarks(calc: Store, bookmarks: Table, periods: Periods = STANDARD) -> None:
     """Give bookmarks to a calc table that was filled without any."""
-    if not bookmarks.version():
+    if bookmarks.is_new():
         stored = calc.read()
         if stored.isEmpty():
             bookmarks.replace(bookmarks.read())

@@ -12,6 +12,9 @@ from candlemill.periods import STANDARD
 from candlemill.plans.lookup import Lookup
 from candlemill.schemas import BAR_COLUMNS
 
+# Up to so many symbols are named in a filter, which lets a table skip the others' rows.
+_FEW_SYMBOLS = 256
+
 
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:
     """Every pair of a list and a symbol once."""
@@ -23,6 +26,23 @@ def only_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
     return rows if symbols is None else rows.where(F.col("sym").isin(list(symbols)))
 
 
+def few_symbols(rows: DataFrame) -> list[str] | None:
+    """The symbols of the rows, or None if they are too many to name."""
+    symbols = rows.select("sym").dropna().distinct().limit(_FEW_SYMBOLS + 1).collect()
+    return [row.sym for row in symbols] if len(symbols) <= _FEW_SYMBOLS else None
+
+
+def newest_times(rows: DataFrame, time: str = "s") -> Lookup:
+    """Each symbol's `newest` time."""
+    return Lookup(rows.groupBy("sym").agg(F.max(time).alias("newest")))
+
+
+def later_rows(rows: DataFrame, newest: Lookup) -> DataFrame:
+    """The rows that come after their symbol's newest time, and all rows of other symbols."""
+    is_later = F.col("newest").isNull() | (F.col("s") > F.col("newest"))
+    return newest.attach(rows, "left").where(is_later).select(*rows.columns)
+
+
 def filter_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose `sym` occurs in `symbols`, each as often as before."""
     return Lookup(symbols.select("sym").distinct()).attach(rows, "semi").select(*rows.columns)

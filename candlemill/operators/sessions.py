@@ -1,9 +1,9 @@
 """Regular trading sessions on the exchange's clock, with holidays and half days."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import exchange_clock
+from candlemill.functions.times import HOUR, MINUTE, exchange_clock, window_number
 from candlemill.operators.cleaning import complete_bars
 from candlemill.operators.daily import DAY_KEY, look_up_days
 from candlemill.plans.lookup import Lookup
@@ -36,6 +36,30 @@ def answer_session_requests(requests: DataFrame, raw: DataFrame, calendar: DataF
     return sessions.attach(answers, "left").withColumn("status", status).select(*answers.columns)
 
 
+def with_session_seconds(
+    stretches: DataFrame, start: str, end: str, calendar: DataFrame
+) -> DataFrame:
+    """Add `session_seconds`: how much of the time from `start` to `end` lies within sessions.
+
+    It is the difference of two readings of a clock that runs during sessions only, so a stretch
+    costs two look-ups however long it is. The window holds a row per hour of the calendar.
+    """
+    ends = F.array(*(window_number(time, HOUR) for time in (start, end)))
+    asked = stretches.select(F.explode(ends).alias("hour")).distinct()
+    hours = asked.join(_session_hours(calendar), "hour", "full").fillna(0, ["opens", "length"])
+    before = F.sum("length").over(Window.orderBy("hour")) - F.col("length")
+    clock = Lookup(hours.withColumn("before", before), ["hour"])
+
+    def read_clock(rows: DataFrame, time: str, reading: str) -> DataFrame:
+        running = F.least(F.greatest(F.unix_micros(time) - F.col("opens"), F.lit(0)), "length")
+        timed = clock.attach(rows.withColumn("hour", window_number(time, HOUR)))
+        return timed.select(*rows.columns, (F.col("before") + running).alias(reading))
+
+    read = read_clock(read_clock(stretches, start, "_from"), end, "_until")
+    seconds = (F.col("_until") - F.col("_from")) / 1e6
+    return read.select(*stretches.columns, seconds.alias("session_seconds"))
+
+
 def missed_stretches(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each unbroken run of sessions in which a symbol has no bar.
 
@@ -65,3 +89,23 @@ def missed_stretches(raw: DataFrame, calendar: DataFrame) -> DataFrame:
         )
         .where(F.col("n_sessions") > 0)
     )
+
+
+def _session_hours(calendar: DataFrame) -> DataFrame:
+    """The UTC hours that hold a part of a session: when it `opens`, and its `length`, in µs.
+
+    Clocks are put back or forward on the hour, so this also holds for a session in which they are.
+    """
+    midnight = F.unix_date("trade_date").cast("long") * 24
+    near = F.explode(F.sequence(midnight, midnight + 30))
+    clock = exchange_clock(F.timestamp_seconds(F.col("hour") * HOUR))
+
+    def instant(minute: str) -> Column:
+        into_hour = F.col(minute).cast("long") - 60 * F.hour(clock)
+        within = F.least(F.greatest(into_hour, F.lit(0)), F.lit(60))
+        return (F.col("hour") * HOUR + within * MINUTE) * 1_000_000
+
+    opens, closes = instant("open_minute"), instant("close_minute")
+    hours = trading_sessions(calendar).withColumn("hour", near)
+    own = hours.where((clock.cast("date") == F.col("trade_date")) & (opens < closes))
+    return own.select("hour", opens.alias("opens"), (closes - opens).alias("length"))

@@ -15,7 +15,6 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 
 # Beyond this many keys, each has under a ten-thousandth of the rows and needs no salt.
 _MOST_HOT_KEYS = 10_000
-_STREAM_SALTS = 32
 _SALT, _SALTS = "_salt", "_salts"
 
 
@@ -39,17 +38,13 @@ class Lookup:
         self.n_rows = self.table.count()
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `rows`, a batch or a stream, to the table: inner, left, semi or anti."""
+        """Join `rows` to the table: inner, left, semi or anti."""
         if fits_broadcast(self.table, self.n_rows):
             return rows.join(F.broadcast(self.table), self.keys, how)
         hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
-        if rows.isStreaming:
-            # A stream cannot be counted in advance, so any of its keys may be hot.
-            table, n_salts = self.table, F.lit(_STREAM_SALTS)
-        else:
-            hot = F.broadcast(self._hot_keys(rows))
-            rows, table = (side.join(hot, self.keys, "left") for side in (rows, self.table))
-            n_salts = F.coalesce(_SALTS, F.lit(1))
+        hot = F.broadcast(self._hot_keys(rows))
+        rows, table = (side.join(hot, self.keys, "left") for side in (rows, self.table))
+        n_salts = F.coalesce(_SALTS, F.lit(1))
         salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*hashable), n_salts)).drop(_SALTS)
         copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(_SALTS)
         return salted.join(copies, [*self.keys, _SALT], how).drop(_SALT)

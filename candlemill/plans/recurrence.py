@@ -142,7 +142,7 @@ class Recurrence:
 
     def __init__(self, steps: Iterable[Step]) -> None:
         self.steps = tuple(dict.fromkeys(steps))
-        self.outputs = [name for step in self.steps for name in self._names(step).values()]
+        self.outputs = self.outputs_of(self.steps)
         self._checksum = float(zlib.crc32(repr(self.steps).encode()))
         header = (0.0, self._checksum, np.nan, np.nan, np.nan)
         self.fresh = np.concatenate([header, *(step.fresh for step in self.steps)])
@@ -179,6 +179,10 @@ class Recurrence:
             offset += width
         return dict(zip(("i", *self.outputs), values)), np.column_stack(ends)
 
+    def outputs_of(self, steps: Iterable[Step]) -> list[str]:
+        """The names that the outputs of some of the steps have here."""
+        return [name for step in steps for name in self._names(step).values()]
+
     def columns(self, steps: Iterable[Step]) -> dict[str, Column]:
         """The result columns of some of the steps, over rows that hold the outputs."""
         columns: dict[str, Column] = {}

@@ -35,10 +35,10 @@ from candlemill.plans.timeline import Timeline
 from candlemill.schemas import DOUBLE, LONG, layout
 
 STATE = "state"
+OPENS = "_opens"
 
 _VECTOR = ArrayType(DOUBLE)
 _CHUNK_ROWS = 50_000
-_OPENS = "_opens"
 
 
 def scan(
@@ -144,7 +144,7 @@ def _in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
     be dropped as redundant, after which adaptive execution is free to rearrange the partitions.
     """
     opens = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
-    return rows.withColumn(_OPENS, opens).sortWithinPartitions(*group, *order)
+    return rows.withColumn(OPENS, opens).sortWithinPartitions(*group, *order)
 
 
 def _advance(
@@ -160,7 +160,7 @@ def _advance(
             result = result.append_column(name, pa.array(column, from_pandas=True))
         if with_state:
             run = pa.array(np.cumsum(closes_run[wanted]) - 1, mask=~closes_run[wanted])
-            result = result.append_column(STATE, _vectors(ends).take(run))
+            result = result.append_column(STATE, as_vectors(ends).take(run))
         yield from result.to_batches(_CHUNK_ROWS)
 
 
@@ -174,8 +174,8 @@ def _ends(
             bars.select(group)
             .take(np.cumsum(lengths) - 1)
             .append_column("length", pa.array(lengths))
-            .append_column("guess", _vectors(starts))
-            .append_column("end", _vectors(ends))
+            .append_column("guess", as_vectors(starts))
+            .append_column("end", as_vectors(ends))
         )
         yield from summaries.to_batches()
 
@@ -185,41 +185,41 @@ def _corrected_starts(
 ) -> Iterator[pa.RecordBatch]:
     decay, carried = recurrence.decay, None
     for batch in batches:
-        guesses, ends = _matrix(batch["guess"], len(decay)), _matrix(batch["end"], len(decay))
+        guesses, ends = as_matrix(batch["guess"], len(decay)), as_matrix(batch["end"], len(decay))
         fading = decay ** batch["length"].to_numpy()[:, None]
         starts = guesses.copy()
-        for row, opens_series in enumerate(batch[_OPENS].to_pylist()):
+        for row, opens_series in enumerate(batch[OPENS].to_pylist()):
             if opens_series:
                 carried = ends[row]
                 continue
             starts[row] = carried
             carried = ends[row] + fading[row] * np.nan_to_num(carried - guesses[row])
-        yield batch.drop_columns(_OPENS).append_column(STATE, _vectors(starts))
+        yield batch.drop_columns(OPENS).append_column(STATE, as_vectors(starts))
 
 
 def _runs(
     recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Chunks of whole segments, as their bars, their lengths and their start states."""
-    for chunk in _whole_segments(batches):
-        first, chunk = np.flatnonzero(chunk[_OPENS]), chunk.drop_columns(_OPENS)
+    for chunk in whole_segments(batches):
+        first, chunk = np.flatnonzero(chunk[OPENS]), chunk.drop_columns(OPENS)
         lengths = np.diff(first, append=len(chunk))
         starts = np.tile(recurrence.fresh, (len(first), 1))
         if STATE in chunk.column_names:
             is_lead = pc.list_value_length(chunk[STATE]).to_numpy() > 0
             given = is_lead[first]
-            starts[given] = _matrix(chunk[STATE], len(recurrence.fresh))
+            starts[given] = as_matrix(chunk[STATE], len(recurrence.fresh))
             lengths -= given
             chunk = chunk.drop_columns(STATE).filter(~is_lead)
         if len(chunk):
             yield chunk, lengths[lengths > 0], starts[lengths > 0]
 
 
-def _whole_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup Arrow batches into chunks that end where a segment does."""
+def whole_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup Arrow batches into chunks that end where a segment does. `OPENS` flags its start."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        openings = np.flatnonzero(batch[_OPENS])
+        openings = np.flatnonzero(batch[OPENS])
         if len(openings) and sum(map(len, held)) >= _CHUNK_ROWS:
             yield pa.Table.from_batches([*held, batch[: openings[-1]]]).combine_chunks()
             held = [batch[openings[-1] :]]
@@ -229,10 +229,12 @@ def _whole_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _vectors(matrix: np.ndarray) -> pa.ListArray:
+def as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """One list per row of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The values of some lists, in rows of that width."""
     return np.asarray(pc.list_flatten(vectors)).reshape(-1, width)

@@ -96,23 +96,17 @@ class Timeline:
         reach: int = DEFAULT_REACH,
         collapse: Transform | None = None,
         sized_like: DataFrame | None = None,
-        at_most: int | None = None,
     ) -> "Timeline":
         """Measure the series, cut the long ones and shuffle the rows to their segments.
 
         `collapse` is an aggregation that merges the rows of one key and time. It shares the
         shuffle, and also runs ahead of it when copies are numerous enough to overload a task.
         `sized_like` is a cheaper DataFrame to measure, with at least as many rows per series.
-        `at_most` is a known bound on the number of rows, which are then computed only once.
         """
         spark = rows.sparkSession
-        if at_most is not None and at_most <= longest_whole_series(spark):
-            n_rows = longest = at_most
-        else:
-            rows = rows if at_most is None else materialize(rows)
-            lengths = (rows if sized_like is None else sized_like).groupBy(*keys).count()
-            n_rows, longest = (n or 0 for n in lengths.agg(F.sum("count"), F.max("count")).first())
-        tasks = _task_count(spark, n_rows)
+        lengths = (rows if sized_like is None else sized_like).groupBy(*keys).count()
+        n_rows, longest = (n or 0 for n in lengths.agg(F.sum("count"), F.max("count")).first())
+        tasks = task_count(spark, n_rows)
         split = longest > longest_whole_series(spark)
         costly = sized_like is not None
         return cls(rows, tuple(keys), tuple(order), tasks, reach, split, costly)._lay_out(collapse)
@@ -244,7 +238,7 @@ class Timeline:
         return summaries.select(*self.group, F.struct(*far).alias("_far"))
 
 
-def _task_count(spark: SparkSession, n_rows: int) -> int:
+def task_count(spark: SparkSession, n_rows: int) -> int:
     """About a segment's rows per task, in whole waves over the cores; fewer for little data.
 
     Beyond the number of tasks that a shuffle copes with, each works through several segments.

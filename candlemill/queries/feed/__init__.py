@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import arrival, frames, live_rule, quality, sketches
+from candlemill.operators import arrival, frames, live_rule, outages, quality, sessions, sketches
 from candlemill.periods import STANDARD
+from candlemill.plans.scratch import materialize
 from candlemill.schemas import BAR_COLUMNS
 from candlemill.sources.market_data import MarketData
-from candlemill.sources.tables import Warehouse
 
 
 def decode_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,7 +17,7 @@ def decode_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine malformed frames and incomplete bars with their text, for inspection or replay."""
-    quarantine = Warehouse.scratch(spark, "feed-rejects").rejected_frames
+    quarantine = MarketData(spark, folder).new_warehouse("feed-rejects").rejected_frames
     quarantine.replace(frames.feed_rejects(_parsed(spark, folder)))
     return quarantine.read()
 
@@ -28,6 +28,14 @@ def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     return quality.connection_health(connections, _parsed(spark, folder))
 
 
+def logger_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches in which no running logger followed a symbol, and the trading time lost."""
+    data = MarketData(spark, folder)
+    runs = outages.finished_runs(data.feed_connections(), data.feed_frames())
+    down = materialize(outages.uncovered_stretches(runs))
+    return sessions.with_session_seconds(down, "down_from", "down_until", data.exchange_calendar())
+
+
 def approx_feed_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles, hour by hour, of how long bars take to arrive."""
     return sketches.delay_quantiles(frames.feed_bars(_parsed(spark, folder), "received_at"))

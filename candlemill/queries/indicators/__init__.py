@@ -16,20 +16,20 @@ from candlemill.operators.indicators import (
     seed_values,
 )
 from candlemill.sources.market_data import MarketData
-from candlemill.sources.tables import BAR_KEY, Warehouse
 
 
 def indicator_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the calc table: all 21 indicators over every symbol's whole history."""
-    tables = Warehouse.scratch(spark, "indicator-table")
-    build_calc_table(MarketData(spark, folder).raw_bars(), tables.calc, tables.rejected_bars)
+    data = MarketData(spark, folder)
+    tables = data.new_warehouse("indicator-table")
+    build_calc_table(data.raw_bars(), tables.calc, tables.rejected_bars)
     return tables.calc.read()
 
 
 def split_adjusted_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Build a calc table on prices adjusted for splits. The stored bars stay as traded."""
     data = MarketData(spark, folder)
-    calc = Warehouse.scratch(spark, "adjusted").table("calc", schemas.ADJUSTED_CALC, BAR_KEY)
+    calc = data.new_warehouse("adjusted").bars("adjusted_calc", schemas.ADJUSTED_CALC)
     calc.replace(splits.adjusted_calc_rows(data.unadjusted_bars(), data.corporate_actions()))
     return calc.read()
 

@@ -1,47 +1,48 @@
 """Filling, updating and exporting stored tables."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.functions.times import utc_date
+from candlemill.functions.prices import nan_to_null
+from candlemill.functions.times import strict_date, utc_date
 from candlemill.jobs import bar_tables, calc_build, calc_updates
 from candlemill.jobs.database import calculate_in_database, load_bars
+from candlemill.jobs.extracts import extract_days
 from candlemill.operators.cleaning import clean_bars
 from candlemill.operators.indicators import calc_rows
 from candlemill.operators.quality import calc_coverage
-from candlemill.plans.scratch import scratch_folder
-from candlemill.sources.catalog import CatalogDatabase
+from candlemill.operators.selection import later_rows, newest_times
 from candlemill.sources.csv_export import read_csv, write_csv
 from candlemill.sources.database import Database
 from candlemill.sources.market_data import MarketData
-from candlemill.sources.tables import BAR_KEY, Warehouse
+from candlemill.sources.tables import BAR_KEY
+from candlemill.sources.warehouse import Warehouse
 
 
 def create_and_append_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stored and the polled bars into a catalog table, creating it where it is absent."""
     data = MarketData(spark, folder)
-    database = CatalogDatabase(spark, f"bars_{uuid.uuid4().hex}", scratch_folder(spark, "catalog"))
+    tables = data.new_warehouse("catalog")
     for load in (data.raw_bars(), data.new_bars()):
-        database.create()
-        database.raw.append(load)
-    return database.raw.read()
+        tables.create()
+        tables.raw.append(load.withColumns({name: nan_to_null(name) for name in schemas.PRICES}))
+    return tables.raw.read()
 
 
 def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the raw table with one complete bar per symbol and time."""
-    tables = Warehouse.scratch(spark, "compaction")
-    compacted = tables.table("bars", schemas.COMPACTED_BAR, BAR_KEY)
-    bar_tables.compact_raw(MarketData(spark, folder).raw_bars(), compacted, tables.rejected_bars)
+    data = MarketData(spark, folder)
+    tables = data.new_warehouse("compaction")
+    compacted = tables.bars("bars", schemas.COMPACTED_BAR)
+    bar_tables.compact_raw(data.raw_bars(), compacted, tables.rejected_bars)
     return compacted.read()
 
 
 def merge_new_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the polled bars into the table of clean bars, and show what became of each bar."""
     data = MarketData(spark, folder)
-    bars = Warehouse.scratch(spark, "merge").table("bars", schemas.BAR, BAR_KEY)
+    bars = data.new_warehouse("merge").bars("bars", schemas.BAR)
     bars.replace(clean_bars(data.raw_bars()))
     changes = bar_tables.merge_bars(bars, data.new_bars()).select(*BAR_KEY, "outcome")
     merged = bars.read().join(changes, list(BAR_KEY), "left").fillna({"outcome": "kept"})
@@ -51,7 +52,7 @@ def merge_new_bars(spark: SparkSession, folder: str) -> DataFrame:
 def fill_gaps_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Complete the stored bars with bars built from trades, for the seconds the feed missed."""
     data = MarketData(spark, folder)
-    bars = Warehouse.scratch(spark, "gap-fill").table("bars", schemas.SOURCED_BAR, BAR_KEY)
+    bars = data.new_warehouse("gap-fill").bars("bars", schemas.SOURCED_BAR)
     bars.replace(clean_bars(data.raw_bars()).withColumn("origin", F.lit("feed")))
     bar_tables.fill_from_ticks(bars, data.trade_ticks())
     return bars.read()
@@ -59,15 +60,16 @@ def fill_gaps_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def bootstrap_latest_bars(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Start a calc table from each symbol's newest bars only, as a live job does after warm-up."""
-    calc = Warehouse.scratch(spark, "bootstrap").calc
-    calc_build.bootstrap_calc_table(MarketData(spark, folder).raw_bars(), calc, n)
+    data = MarketData(spark, folder)
+    calc = data.new_warehouse("bootstrap").calc
+    calc_build.bootstrap_calc_table(data.raw_bars(), calc, n)
     return calc.read()
 
 
 def backfill_from_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the raw and calc tables from landed frames in one batch, late bars included."""
-    tables = Warehouse.scratch(spark, "backfill")
-    frames = MarketData(spark, folder).feed_frames()
+    data = MarketData(spark, folder)
+    tables, frames = data.new_warehouse("backfill"), data.feed_frames()
     calc_build.backfill_from_frames(frames, tables.raw, tables.calc, tables.rejected_frames)
     return tables.calc.read()
 
@@ -75,7 +77,7 @@ def backfill_from_frames(spark: SparkSession, folder: str) -> DataFrame:
 def logger_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the calc rows of each logger run, every one of which warms up afresh."""
     data = MarketData(spark, folder)
-    calc = Warehouse.scratch(spark, "runs").table("calc", schemas.RUN_CALC, ("conn_id", *BAR_KEY))
+    calc = data.new_warehouse("runs").bars("run_calc", schemas.RUN_CALC, ("conn_id", *BAR_KEY))
     calc_build.store_logger_runs(data.feed_frames(), data.feed_connections(), calc)
     return calc.read()
 
@@ -84,21 +86,21 @@ def incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     """Extend the calc table with the polled bars as one batch by the live rule; the rows added."""
     data = MarketData(spark, folder)
     calc = _with_history(data, "live-rule").calc
-    history = calc.version()
-    calc_updates.update_by_live_rule(calc, data.new_bars())
-    return calc.read_appended(history)
+    taken = calc_updates.update_by_live_rule(calc, data.new_bars())
+    added = calc.read(bar_tables.first_date(taken)).join(taken, list(BAR_KEY), "semi")
+    return added.select(*schemas.CALC_COLUMNS)
 
 
 def exact_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     """Extend the calc table one day's polls at a time, as if recalculated; the rows added."""
     data = MarketData(spark, folder)
-    tables = Warehouse.scratch(spark, "daily-loads")
+    tables = data.new_warehouse("daily-loads")
     calc_build.build_with_bookmarks(data.raw_bars(), tables.calc, tables.bookmarks)
-    history = tables.calc.version()
+    history = newest_times(tables.bookmarks.read())
     polled, poll_date = data.new_bars(), utc_date("polled_at")
     for (day,) in sorted(polled.select(poll_date).distinct().collect()):
         calc_updates.apply_load(tables.calc, tables.bookmarks, polled.where(poll_date == day))
-    return tables.calc.read_appended(history)
+    return later_rows(tables.calc.read(bar_tables.first_date(polled)), history)
 
 
 def late_bar_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +111,13 @@ def late_bar_repair(spark: SparkSession, folder: str) -> DataFrame:
     return calc.read()
 
 
+def symbol_day_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve each requested day of a symbol from the calc table, with the 29 rows before it."""
+    data = MarketData(spark, folder)
+    requests = data.open_close_requests().withColumn("trade_date", strict_date(F.col("date_text")))
+    return extract_days(_with_history(data, "extracts").calc, requests)
+
+
 def calc_table_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol, what the calc table lacks once the polled bars have joined the raw table."""
     data = MarketData(spark, folder)
@@ -136,12 +145,12 @@ def database_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_history(data: MarketData, purpose: str) -> Warehouse:
-    tables = Warehouse.scratch(data.spark, purpose)
+    tables = data.new_warehouse(purpose)
     tables.calc.replace(calc_rows(data.raw_bars()))
     return tables
 
 
 def _loaded_database(data: MarketData) -> Database:
     database = Database.scratch(data.spark)
-    load_bars(data.raw_bars(), database, Warehouse.scratch(data.spark, "database").rejected_bars)
+    load_bars(data.raw_bars(), database, data.new_warehouse("database").rejected_bars)
     return database

@@ -8,28 +8,32 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.jobs import warehouse
+from candlemill.jobs.bar_tables import first_date
 from candlemill.jobs.calc_build import build_with_bookmarks
 from candlemill.jobs.database import ScreenedTable
 from candlemill.operators.daily import DAY_KEY
+from candlemill.operators.selection import later_rows, newest_times
 from candlemill.plans.scratch import use_all_cores
 from candlemill.sources.database import Database
 from candlemill.sources.market_data import MarketData
-from candlemill.sources.tables import BAR_KEY, Warehouse
+from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming import indicators, ingest, monitors, ticks
-from candlemill.streaming.logger import POLL_CYCLE_SECONDS, LiveLogger
+from candlemill.streaming.logger import STEADY_POLL_SECONDS, LiveLogger
 from candlemill.streaming.replay import Replay
+from candlemill.streaming.rollover import DayLog
 from candlemill.streaming.sinks import Schedule
 
 
 def live_logger(spark: SparkSession, folder: str) -> DataFrame:
     """The whole live job for all subscribed symbols, from feed to export; the calc table."""
     data = MarketData(spark, folder)
-    return _log_feed(data, Warehouse.scratch(spark, "logger"), connections=data.feed_connections)
+    return _log_feed(data, data.new_warehouse("logger"), connections=data.feed_connections)
 
 
 def logger_handover(spark: SparkSession, folder: str) -> DataFrame:
     """Carry one warehouse through a build, a catch-up load and the live job; the calc table."""
-    data, tables = MarketData(spark, folder), Warehouse.scratch(spark, "handover")
+    data = MarketData(spark, folder)
+    tables = data.new_warehouse("handover")
     warehouse.build(tables, data.raw_bars())
     warehouse.load(tables, data.new_bars())
     return _log_feed(data, tables, connections=data.feed_connections)
@@ -38,13 +42,14 @@ def logger_handover(spark: SparkSession, folder: str) -> DataFrame:
 def single_symbol_logger(spark: SparkSession, folder: str, symbol: str = "ZUVQEX") -> DataFrame:
     """The live job for one symbol, from feed to export; the calc table."""
     data = MarketData(spark, folder)
-    return _log_feed(data, Warehouse.scratch(spark, "logger"), symbols=[symbol])
+    return _log_feed(data, data.new_warehouse("logger"), symbols=[symbol])
 
 
 def live_logger_timed(spark: SparkSession, folder: str) -> DataFrame:
     """The live job on the clock, extending the calc table from its newest rows at every poll."""
-    data, tables = MarketData(spark, folder), Warehouse.scratch(spark, "timed-logger")
-    replay, connections = _frames(data, POLL_CYCLE_SECONDS), data.feed_connections
+    data = MarketData(spark, folder)
+    tables = data.new_warehouse("timed-logger")
+    replay, connections = _frames(data, STEADY_POLL_SECONDS), data.feed_connections
     logger = LiveLogger(
         replay.stream, tables, tables.path("exports"), connections=connections, live_rule=True
     )
@@ -57,6 +62,15 @@ def live_logger_timed(spark: SparkSession, folder: str) -> DataFrame:
     return tables.calc.read()
 
 
+def trading_day_rollover(spark: SparkSession, folder: str) -> DataFrame:
+    """Log polled bars for the current day and close each finished day into history; the ledger."""
+    data, tables, schedule = _setting(spark, folder, "rollover")
+    log = DayLog.of(tables)
+    log.begin_with(data.raw_bars())
+    _polls(data).play(lambda bars: log.start(bars, schedule))
+    return log.report()
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Decode frames as they land and append their bars, each frame once; the raw table."""
     data, tables, schedule = _setting(spark, folder, "ingest")
@@ -79,7 +93,7 @@ def stream_to_database(spark: SparkSession, folder: str) -> DataFrame:
 def stream_warmup(spark: SparkSession, folder: str) -> DataFrame:
     """Hold each symbol's bars until it has 29, then pass them on; the released bars."""
     data, tables, schedule = _setting(spark, folder, "warmup")
-    released = tables.table("released", schemas.RELEASED_BAR, BAR_KEY)
+    released = tables.bars("released", schemas.RELEASED_BAR)
     _polls(data).play(lambda bars: indicators.start_warmup_gate(bars, released, schedule))
     return released.read()
 
@@ -103,11 +117,11 @@ def stream_resume_from_history(spark: SparkSession, folder: str) -> DataFrame:
     data, tables, schedule = _setting(spark, folder, "resume")
     calc, bookmarks = tables.calc, tables.bookmarks
     build_with_bookmarks(data.raw_bars(), calc, bookmarks)
-    history = calc.version()
+    history = newest_times(bookmarks.read())
     _polls(data).play(
         lambda bars: indicators.start_continuous(bars, calc, schedule, bookmarks=bookmarks)
     )
-    return calc.read_appended(history)
+    return later_rows(calc.read(first_date(data.new_bars())), history)
 
 
 def stream_rsi_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,8 +169,9 @@ def stream_ticks_to_indicators(spark: SparkSession, folder: str) -> DataFrame:
 def _setting(
     spark: SparkSession, folder: str, purpose: str
 ) -> tuple[MarketData, Warehouse, Schedule]:
-    tables = Warehouse.scratch(spark, purpose)
-    return MarketData(spark, folder), tables, Schedule(tables.path("progress"))
+    data = MarketData(spark, folder)
+    tables = data.new_warehouse(purpose)
+    return data, tables, Schedule(tables.path("progress"))
 
 
 def _frames(data: MarketData, together_seconds: int = 0) -> Replay:

@@ -67,9 +67,14 @@ REJECTED_BAR = layout(BAR, reason=TEXT)
 CALC = layout(BAR, **dict.fromkeys(INDICATORS, DOUBLE))
 RUN_CALC = layout(layout(conn_id=LONG), CALC)
 ADJUSTED_CALC = layout(CALC, split_factor=DOUBLE)
-BOOKMARK = layout(BAR, i=LONG, state=ArrayType(DOUBLE), held=BooleanType())
+BOOKMARK = layout(BAR, i=LONG, state=ArrayType(DOUBLE), held=BooleanType(), tail=ArrayType(DOUBLE))
+DAY_COUNT = layout(sym=TEXT, trade_date=DATE, n_rows=LONG, newest=TIME, stamp=TEXT)
+CLOSED_DAY = layout(
+    log_date=DATE, trade_date=DATE, n_rows=LONG, n_added=LONG, n_replaced=LONG, n_stored=LONG
+)
 
 FRAME = layout(frame_id=LONG, conn_id=LONG, received_at=TIME, value=TEXT)
+FEED_BAR = layout(layout(conn_id=LONG, received_at=TIME, frame_id=LONG, pos=INT), BAR)
 REJECTED_FRAME = layout(frame_id=LONG, pos=INT, conn_id=LONG, reason=TEXT, missing=TEXT, value=TEXT)
 CONNECTION = layout(conn_id=LONG, opened_at=TIME, closed_at=TIME, channels=TEXT)
 TICK = layout(tick_id=LONG, sym=TEXT, ts=TIME, price=DOUBLE, received_at=TIME)

@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Up to so many partitions are listed faster one by one than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Batches are bounded by their row count. At this value Spark skips a per-row size check.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Recording a Python call site for each column expression dominates the set-up of wide plans.

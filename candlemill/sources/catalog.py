@@ -1,70 +1,204 @@
-"""The raw and calc tables in Spark's catalog, where SQL users and other tools can find them."""
+"""An external Parquet table in Spark's catalog, and the statements that change its partitions.
 
-from dataclasses import dataclass
+A change may take several ALTER TABLE statements. It is first noted in the table's properties, and
+each statement can be repeated, so whoever opens the table next finishes an interrupted change.
+Dropping or moving a partition of an external table touches no file.
 
-from pyspark.sql import DataFrame, SparkSession
+Without a metastore, Spark's catalog ends with the session. A copy of the table's entry is then kept
+in its folder, from which the next session registers it again.
+"""
+
+import json
+import threading
+import uuid
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import suppress
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from candlemill import schemas
-from candlemill.functions.prices import nan_to_null
-from candlemill.functions.times import utc_date
+from candlemill.sources.files import Folder
 
+# The partition columns, and the value that Spark gives a partition whose date is null.
+DAY, BUCKET, LOAD = "utc_day", "sym_bucket", "load_id"
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-@dataclass(frozen=True)
-class CatalogTable:
-    """An append-only Parquet table that is partitioned by the UTC date of `s`."""
+# The properties that every table has: a random name, and the number of changes made to it.
+IDENTITY, CHANGES = "candlemill.identity", "candlemill.changes"
 
-    spark: SparkSession
-    name: str
-    schema: StructType
+_UNFINISHED = "candlemill.unfinished"
+_LOCK = threading.RLock()
 
-    def create(self) -> None:
-        """Make the table if it is absent. An existing one keeps its rows."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}, trade_date DATE)"
-            " USING parquet PARTITIONED BY (trade_date)",
-            args={"name": self.name},
-        )
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as they are, except that NaN is stored as null."""
-        numbers = [field.name for field in self.schema if field.dataType == schemas.DOUBLE]
-        (
-            rows.withColumns({name: nan_to_null(name) for name in numbers})
-            .select(*self.schema.names, utc_date("s").alias("trade_date"))
-            .hint("rebalance", "trade_date")
-            .sortWithinPartitions("trade_date", "sym", "s")
-            .write.insertInto(self.name)
-        )
+class Partition(NamedTuple):
+    """The values of the partition columns, with the date as Spark writes it."""
 
-    def read(self) -> DataFrame:
-        """All rows, in the declared column order."""
-        return self.spark.table(self.name).select(*self.schema.names)
+    day: str
+    bucket: int
+    load: int
 
+    @classmethod
+    def named(cls, name: str) -> "Partition":
+        """The partition that SHOW PARTITIONS lists under this name."""
+        day, bucket, load = (part.partition("=")[2] for part in name.split("/"))
+        return cls(day, int(bucket), int(load))
 
-@dataclass(frozen=True)
-class CatalogDatabase:
-    """A catalog database whose files lie under `location`."""
+    def __str__(self) -> str:
+        return f"PARTITION ({DAY} = '{self.day}', {BUCKET} = {self.bucket}, {LOAD} = {self.load})"
 
-    spark: SparkSession
-    name: str
-    location: str
 
-    @property
-    def raw(self) -> CatalogTable:
-        """Every bar as it was delivered."""
-        return CatalogTable(self.spark, f"{self.name}.raw", schemas.BAR)
+class CatalogEntry:
+    """The table `database.table` over a folder, made with `initial` properties if absent."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: Folder,
+        schema: StructType,
+        initial: Mapping[str, str],
+    ) -> None:
+        self._spark, self._name, self._folder = spark, name, folder
+        self._schema, self._initial = schema, initial
+        self._in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        self._backup = _Backup(folder)
+        self._opened: dict[str, str] = {}
 
     @property
-    def calc(self) -> CatalogTable:
-        """Bars with all indicators."""
-        return CatalogTable(self.spark, f"{self.name}.calc", schemas.CALC)
-
-    def create(self) -> None:
-        """Make the database and both tables, as far as they are absent."""
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            args={"name": self.name, "location": self.location},
+    def next_change(self) -> int:
+        """The number of an open table's next change."""
+        return int(self._opened[CHANGES]) + 1
+
+    def open(self) -> dict[str, str]:
+        """The table's properties, once the catalog has it and all its changes."""
+        with _LOCK:
+            properties = self._properties() if self._spark.catalog.tableExists(self._name) else {}
+            may_lag = self._in_memory or not properties
+            if may_lag and (saved := self._backup.newer_than(properties)):
+                properties = self._restore(*saved)
+            if not properties:
+                properties = {**self._initial, IDENTITY: uuid.uuid4().hex, CHANGES: "0"}
+                self._create(properties)
+                if self._in_memory:
+                    self._backup.save(properties, {}, [])
+            if _UNFINISHED in properties:
+                self._finish(properties, *json.loads(properties.pop(_UNFINISHED)))
+            self._opened = properties
+            return properties
+
+    def partitions(self, days: Collection[str] | None = None) -> list[Partition]:
+        """The partitions of an open table: all, or those of some dates."""
+        only = f"PARTITION ({DAY} = '{min(days)}')" if days and len(days) == 1 else ""
+        names = self._spark.sql(f"SHOW PARTITIONS {self._name} {only}").collect()
+        listed = (Partition.named(name) for (name,) in names)
+        return [each for each in listed if days is None or each.day in days]
+
+    def change(
+        self,
+        located: Mapping[Partition, str],
+        replaced: Collection[Partition],
+        noted: Mapping[str, str],
+    ) -> None:
+        """Put partitions in subfolders in the place of others, and set properties along with it.
+
+        The table must be open. A partition that is both `located` and `replaced` is moved.
+        """
+        replaced = set(replaced)
+        steps = (
+            {str(each): place for each, place in located.items() if each not in replaced},
+            {str(each): place for each, place in located.items() if each in replaced},
+            [str(each) for each in replaced - located.keys()],
         )
-        self.raw.create()
-        self.calc.create()
+        with _LOCK:
+            noted = {**noted, CHANGES: str(self.next_change)}
+            self._alter(f"SET TBLPROPERTIES {_listed({**noted, _UNFINISHED: json.dumps(steps)})}")
+            self._opened = self._opened | noted
+            self._finish(self._opened, *steps)
+
+    def _finish(
+        self, properties: dict, added: dict[str, str], moved: dict[str, str], dropped: list[str]
+    ) -> None:
+        self._add(added)
+        for partition, place in moved.items():
+            self._alter(f"{partition} SET {self._location(place)}")
+        if dropped:
+            self._alter(f"DROP IF EXISTS {', '.join(dropped)}")
+        if self._in_memory:
+            self._backup.save(properties, added | moved, dropped)
+        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ('{_UNFINISHED}')")
+
+    def _create(self, properties: dict[str, str]) -> None:
+        database, around = self._name.partition(".")[0], self._folder.uri.rpartition("/")[0]
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(around)}")
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._name} ({self._schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({DAY} DATE, {BUCKET} INT, {LOAD} BIGINT)"
+            f" LOCATION {_quoted(self._folder.uri)} TBLPROPERTIES {_listed(properties)}"
+        )
+
+    def _restore(self, properties: dict[str, str], located: dict[str, str]) -> dict[str, str]:
+        self._create({**properties, CHANGES: "-1"})
+        if outdated := self.partitions():
+            self._alter(f"DROP {', '.join(map(str, outdated))}")
+        self._add(located)
+        self._alter(f"SET TBLPROPERTIES {_listed(properties)}")
+        return properties
+
+    def _add(self, located: dict[str, str]) -> None:
+        if located:
+            clauses = (f"{each} {self._location(place)}" for each, place in located.items())
+            self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def _properties(self) -> dict[str, str]:
+        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect())
+
+    def _location(self, place: str) -> str:
+        return f"LOCATION {_quoted(f'{self._folder.uri}/{place}')}"
+
+    def _alter(self, clause: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self._name} {clause}")
+
+
+class _Backup:
+    """A table's properties and locations. Two files take turns, so that one is always whole."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+
+    def newer_than(self, properties: Mapping[str, str]) -> list[dict] | None:
+        """The saved properties and locations, if they have changes that these properties lack."""
+        known = int(properties.get(CHANGES, -1))
+        (successor,) = self._folder.read_lines(self._file(known + 1), 1)
+        if properties and int(successor or -1) <= known:
+            return None
+        saved = self._newest()
+        return saved if int(saved[0][CHANGES]) > known else None
+
+    def save(self, properties: dict, located: dict[str, str], dropped: Iterable[str]) -> None:
+        """Take a change into the copy."""
+        locations, changes = self._newest()[1] | located, properties[CHANGES]
+        for partition in dropped:
+            locations.pop(partition, None)
+        copy = json.dumps([properties, locations])
+        self._folder.write_lines(self._file(int(changes)), changes, copy)
+
+    def _newest(self) -> list[dict]:
+        copies = [[{CHANGES: "-1"}, {}]]
+        for turn in (0, 1):
+            with suppress(json.JSONDecodeError):
+                copies.append(json.loads(self._folder.read_lines(self._file(turn), 2)[1]))
+        return max(copies, key=lambda copy: int(copy[0][CHANGES]))
+
+    @staticmethod
+    def _file(changes: int) -> str:
+        return f"_catalog-{changes % 2}"
+
+
+def _listed(properties: Mapping[str, str]) -> str:
+    pairs = (f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items())
+    return f"({', '.join(pairs)})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

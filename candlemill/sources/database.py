@@ -7,7 +7,7 @@ database then moves the rows to their table and records the load's label in a le
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
@@ -208,8 +208,8 @@ class DatabaseTable:
             n_rows = self._stage(numbered, staging)
             self._publish(staging, n_rows, label, replacing)
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """All rows, or those from a UTC date on, fetched in parallel by ranges of time."""
+    def read(self, since: date | None = None, symbols: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those from a UTC date on or of a few symbols, fetched in parallel."""
         database = self.database
         with database.transaction() as sql:
             time = sql.quoted("s")
@@ -222,6 +222,10 @@ class DatabaseTable:
         conditions = [f"{wanted} AND ({span})" for span in spans]
         reader = database.spark.read
         rows = reader.jdbc(database.url, self.name, predicates=conditions, properties=options)
+        if symbols is not None:
+            # The database may ignore case or trailing spaces, so Spark compares its picks again.
+            exactly = F.array_contains(F.lit(list(symbols)).cast("array<string>"), F.col("sym"))
+            rows = rows.where(F.col("sym").isin(list(symbols))).where(exactly)
         return rows.withColumn("s", from_zoneless(F.col("s"))).select(*self.schema.names)
 
     def _definition(self, sql: _Transaction) -> str:

@@ -1,15 +1,19 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the file system that its path names."""
+    """A folder on the file system that its path names. Its `uri` is the path in full."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
         self._root = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._system.makeQualified(self._root).toString()
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
@@ -27,8 +31,20 @@ class Folder:
         # The listing is fetched as one text, since every entry would cost calls into the JVM.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        root = self._system.makeQualified(self._root).toString()
-        return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])
+        return sorted(f",{listing[1:-1]}".split(f",{self.uri}/")[1:])
+
+    def read_lines(self, name: str, count: int) -> list[str]:
+        """The first lines of an ASCII file; empty ones where it ends early or is absent."""
+        path = self._inside(name)
+        if not self._system.exists(path):
+            return [""] * count
+        with closing(self._without_checksums.open(path)) as file:
+            return [file.readLine() or "" for _ in range(count)]
+
+    def write_lines(self, name: str, *lines: str) -> None:
+        """Write a small ASCII file."""
+        with closing(self._without_checksums.create(self._inside(name))) as file:
+            file.write("".join(f"{line}\n" for line in lines).encode("ascii"))
 
     def move(self, source: str, target: str) -> None:
         """Rename one path inside the folder to another, whose parents are made if absent."""
@@ -36,6 +52,12 @@ class Folder:
         if not self._system.rename(self._inside(source), self._inside(target)):
             raise OSError(f"could not move {source} to {target} in {self._root.toString()}")
 
+    @cached_property
+    def _without_checksums(self):
+        """A local file's checksum is a second file, which a crash could leave out of step."""
+        checksummed = self._java("java.lang.Class").forName("org.apache.hadoop.fs.LocalFileSystem")
+        return self._system.getRaw() if checksummed.isInstance(self._system) else self._system
+
     def _inside(self, relative: str):
         return self._java("org.apache.hadoop.fs.Path")(self._root, relative)
 

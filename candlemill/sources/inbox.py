@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.sources.files import Folder
 
-# A symbol's rows of one micro-batch meet in one task, so a backlog is taken in bounded bites.
+# A backlog is taken in bounded bites, so that a failure repeats little and rows appear early.
 BATCH_BYTES = 64 * 2**20
 
 

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.plans.scratch import scratch_folder
+from candlemill.sources.files import Folder
+from candlemill.sources.warehouse import Warehouse
+
+_BYTES_PER_BUCKET, _MOST_BUCKETS = 1 << 30, 64
 
 
 @dataclass(frozen=True)
@@ -59,5 +64,10 @@ class MarketData:
         """Each date's regular trading hours, and later changes to them."""
         return self._read("exchange_calendar", schemas.CALENDAR)
 
+    def new_warehouse(self, purpose: str) -> Warehouse:
+        """An empty warehouse in the cluster's shared folder, with buckets to suit this much data."""
+        buckets = min(1 + Folder(self.spark, self.folder).size() // _BYTES_PER_BUCKET, _MOST_BUCKETS)
+        return Warehouse(self.spark, scratch_folder(self.spark, purpose), buckets)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

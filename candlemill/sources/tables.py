@@ -1,43 +1,59 @@
-"""Parquet tables that can be written again after a failure without loss or repeats.
+"""Writing to partitioned catalog tables so that a failed or repeated write does no harm.
 
-Every write is an ordinary Spark write into a new folder, which counts once it has been renamed to
-`base=<number>/until=<date>/load=<number>-<mode>-<label>`. Nothing is overwritten or deleted, so a
-failed write is invisible and a running reader is never disturbed. As for Spark's own stream
-checkpoints, the file system must rename folders atomically.
+A write is an ordinary Spark write into a new folder, which counts once the catalog names it as the
+location of partitions. No file is overwritten or deleted, so a failed write is invisible and a
+running query is not disturbed. A read is `spark.table`, and Spark prunes the partitions:
 
-Replacing the content starts a new base, and `until` is the last date that a load may hold. A read
-lists only the newest base and the dates that it needs, however many loads came before.
+- by UTC date;
+- by a bucket of the symbol, except in appended loads, which would shatter into small files;
+- and by load. A date's appended loads are merged as they add up, so that a day of polls stays a
+  few dozen partitions.
 
-Within a load, folders go by month and files by day, sorted by symbol and time. A date filter
-skips folders and then row groups, and a small table does not shatter into a folder per day.
+Files are sorted by symbol and time and have short pages, so that within a file Parquet's page index
+skips most rows of other symbols too.
 """
 
-import re
+import hashlib
 import uuid
-from collections.abc import Sequence
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple, Protocol
+from functools import cached_property
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
 from candlemill.functions.times import utc_date
-from candlemill.plans.scratch import scratch_folder
+from candlemill.plans.scratch import cached
+from candlemill.sources.catalog import (
+    BUCKET,
+    CHANGES,
+    DAY,
+    IDENTITY,
+    LOAD,
+    UNDATED,
+    CatalogEntry,
+    Partition,
+)
 from candlemill.sources.files import Folder
 
 BAR_KEY = ("sym", "s")
 
-_APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
-_LOAD_NAME = re.compile(rf"load=(\d+)-({_APPEND}|{_UPSERT}|{_REPLACE})-([\w.-]*)")
-_ANY_DATE, _NO_ROWS = str(date.max), "0000-no-rows"
-_DAY, _MONTH = "utc_day", "utc_month"
+# A date's appended loads are merged in runs of so many load ids, the shorter runs first.
+MERGE_RUNS = (256, 16)
+
+_ANY_SYMBOL = -1
+_BUCKETS = "candlemill.buckets"
+_PAGE_ROWS = 512
 
 
 class Store(Protocol):
-    """What jobs need of a table, be it one in a folder or in a SQL database."""
+    """What jobs need of a table, be it one in the catalog or in a SQL database."""
 
     def create(self) -> None: ...
 
@@ -45,237 +61,222 @@ class Store(Protocol):
 
     def append(self, rows: DataFrame, label: str = "") -> None: ...
 
-    def read(self, since: date | None = None) -> DataFrame: ...
-
-
-class _Load(NamedTuple):
-    folder: str
-    number: int
-    mode: str
-    label: str
+    def read(
+        self, since: date | None = None, symbols: Sequence[str] | None = None
+    ) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table in a folder, for one writer at a time.
+    """A catalog table, for one writer at a time.
+
+    A write with a label happens once, however often it is called. A label `source#7` or
+    `source#7.2` also stands for all lower numbers of its source, so a stream needs one property.
 
     Attributes:
+        name: `database.table`, under which SQL finds it.
+        path: the folder of its files.
         schema: the columns, in the order in which they are stored and read.
-        key: the columns that identify a row, and with it its date; needed for `upsert`.
-        time: the timestamp column whose UTC date lays out the files, if any.
+        key: the columns that identify a row, and with it its date and symbol; needed for `upsert`.
+        time: the timestamp column that gives the date, if any.
+        buckets: the number of symbol buckets, if the table has yet to be made.
     """
 
     spark: SparkSession
+    name: str
     path: str
     schema: StructType
     key: tuple[str, ...] = ()
     time: str | None = "s"
+    buckets: int = 1
 
     def create(self) -> None:
-        """Make the table if it is absent. An existing one keeps its rows."""
-        self._folder.create()
-
-    def version(self) -> int:
-        """The number of the newest finished load; 0 if there is none."""
-        return max((load.number for load in self._loads(self._bases()[-1])), default=0)
+        """Make the table and its database if they are absent. An existing one keeps its rows."""
+        self._entry.open()
 
-    def newest_label(self) -> str:
-        """The label of the newest finished load; empty if there is none."""
-        loads = self._loads(self._bases()[-1])
-        return max(((load.number, load.label) for load in loads), default=(0, ""))[1]
-
-    def revised_since(self, version: int) -> bool:
-        """Whether a load after that version did anything but append."""
-        loads = self._loads(self._bases()[-1])
-        return any(load.mode != _APPEND for load in loads if load.number > version)
+    def is_new(self) -> bool:
+        """Whether nothing was ever written, not even an empty load."""
+        return self._entry.open()[CHANGES] == "0"
 
     def has_load(self, label: str) -> bool:
-        """Whether a write with this label has finished, since the last replacement but one."""
-        loads = (load for base in self._bases()[-2:] for load in self._loads(base, label=label))
-        return any(load.label == label for load in loads)
-
-    def load_folders(self) -> list[str]:
-        """The folders that hold the current rows. All other load folders can be discarded."""
-        return [f"{self.path}/{load.folder}" for load in self._current_loads()]
+        """Whether a write with this label has finished."""
+        return _has_label(self._entry.open(), label)
+
+    def next_label(self) -> str:
+        """A new label for the writes that lead up to this table's next. It lasts until then."""
+        properties = self._entry.open()
+        return f"{properties[IDENTITY]}#{properties[CHANGES]}"
+
+    def partitions(self) -> list[Partition]:
+        """The catalog's partitions."""
+        self.create()
+        return self._entry.partitions()
+
+    def read(self, since: date | None = None, symbols: Sequence[str] | None = None) -> DataFrame:
+        """The rows as they are when a query runs; optionally from a date on, or of few symbols."""
+        return self._select(f"{DAY} >= DATE '{since}'" if since else "true", symbols)
+
+    def read_days(
+        self, days: Iterable[date | str], symbols: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows of some UTC dates."""
+        dates = ", ".join(f"DATE '{day}'" for day in days)
+        return self._select(f"{DAY} IN ({dates})" if dates else "false", symbols)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows. With a `label`, repeating the call adds nothing."""
-        self._write(rows, _APPEND, label)
+        """Add rows. Earlier loads of their dates are merged when due; no other date is touched."""
+        if self.has_load(label):
+            return
+        added = self._write(rows, bucketed=False)
+        self._entry.change(added, [], _as_property(label))
+        newest = max((each.load for each in added), default=0)
+        if newest >= min(MERGE_RUNS):
+            partitions = self._entry.partitions({each.day for each in added})
+            for run in _groups(partitions, lambda each: _merge_run(each, newest)):
+                if len(run) > 1:
+                    self._merge(run, bucketed=False)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows that take the place of stored rows with the same key."""
+        """Add rows in place of those with the same key, rewriting only their dates and buckets."""
         if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert by")
-        self._write(rows, _UPSERT, label)
+            raise ValueError(f"{self.name} has no key to upsert by")
+        if self.has_load(label):
+            return
+        with cached(self._placed(rows, bucketed=True)) as rows:
+            day = F.coalesce(F.col(DAY).cast("string"), F.lit(UNDATED))
+            touched = set(rows.select(day, BUCKET).distinct().collect())
+            if not touched:
+                return
+            dated = self._entry.partitions({day for day, _ in touched})
+            outdated = [each for each in dated if each.bucket == _ANY_SYMBOL or each[:2] in touched]
+            kept = self._rows_of(outdated).join(rows, list(self.key), "anti")
+            written = self._write(kept.unionByName(rows.drop(DAY, BUCKET)), bucketed=True)
+        self._entry.change(written, outdated, _as_property(label))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the table's whole content. They may be derived from the table itself."""
-        self._write(rows, _REPLACE, label)
+        if not self.has_load(label):
+            written = self._write(rows, bucketed=True)
+            self._entry.change(written, self._entry.partitions(), _as_property(label))
+
+    def drop_days(self, days: Iterable[date | str]) -> None:
+        """Take some UTC dates out of the table. Their files stay."""
+        self.create()
+        self._entry.change({}, self._entry.partitions(set(map(str, days))), {})
 
     def compact(self) -> None:
-        """Rewrite the current rows as one load. Earlier loads are then no longer read."""
-        self.replace(self.read())
-
-    def read(self, since: date | None = None) -> DataFrame:
-        """The current rows, optionally only those from a UTC date on."""
-        return self._read(self._current_loads(since), None if since is None else _from_day(since))
-
-    def read_days(self, days: Sequence[date]) -> DataFrame:
-        """The current rows of some UTC dates. Months between them are not opened."""
-        months = sorted({day.replace(day=1) for day in days})
-        wanted = F.col(_MONTH).isin(months) & F.col(_DAY).isin(list(days))
-        return self._read(self._current_loads(min(days, default=date.max)), wanted)
-
-    def read_appended(self, after_version: int) -> DataFrame:
-        """The rows that were appended after a version, as they stand now."""
-        loads = [load for load in self._current_loads() if load.number > after_version]
-        rows = self._scan([load for load in loads if load.mode != _UPSERT], None)
-        upserts = [load for load in loads if load.mode == _UPSERT]
-        if upserts:
-            rows = self._revise(rows, self._scan(upserts, None).join(rows, list(self.key), "semi"))
-        return rows.select(*self.schema.names)
-
-    @property
+        """Rewrite the dates that have more than one partition per bucket, or lack their buckets."""
+        unbucketed = {_ANY_SYMBOL} if self._n_buckets > 1 else set()
+        untidy = [
+            partition
+            for own in _groups(self.partitions(), lambda each: each.day)
+            if len({each.bucket for each in own} - unbucketed) < len(own)
+            for partition in own
+        ]
+        if untidy:
+            self._merge(untidy, bucketed=True)
+
+    @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _bases(self) -> list[str]:
-        return self._folder.find("base=*") or [f"base={0:09d}"]
-
-    def _loads(self, base: str, until: str = "*", label: str = "*") -> list[_Load]:
-        folders = self._folder.find(f"{base}/until={until}/load=*-{label}")
-        matches = filter(None, map(_LOAD_NAME.search, folders))
-        return [_Load(match.string, int(match[1]), match[2], match[3]) for match in matches]
-
-    def _current_loads(self, since: date | None = None) -> list[_Load]:
-        base = self._bases()[-1]
-        dates = [folder.rpartition("=")[2] for folder in self._folder.find(f"{base}/until=*")]
-        wanted = [until for until in dates if until >= str(since or date.min)]
-        return [load for until in wanted for load in self._loads(base, until)]
-
-    def _read(self, loads: Sequence[_Load], dated: Column | None) -> DataFrame:
-        rows = self._scan([load for load in loads if load.mode != _UPSERT], dated)
-        upserts = [load for load in loads if load.mode == _UPSERT]
-        if upserts:
-            rows = self._revise(rows, self._scan(upserts, dated))
-        return rows.select(*self.schema.names)
-
-    def _scan(self, loads: Sequence[_Load], dated: Column | None) -> DataFrame:
-        layout_columns = {_DAY: schemas.DATE, _MONTH: schemas.DATE} if self.time else {}
-        stored = schemas.layout(self.schema, load=schemas.TEXT, **layout_columns)
-        if not loads:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
-        return (rows if dated is None else rows.where(dated)).select(*stored.names)
-
-    def _revise(self, rows: DataFrame, revisions: DataFrame) -> DataFrame:
-        """Let the newest revision of each key win. Days before the first one skip the join."""
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("load"))
-        ranked = revisions.withColumn("_age", F.row_number().over(newest_first))
-        winners = ranked.where(F.col("_age") == 1).drop("_age")
-        first_day = revisions.agg(F.min(_DAY)).first()[0] if self.time else None
-        exposed = _from_day(first_day) if first_day else F.lit(True)
-        kept = rows.where(exposed).join(revisions.select(*self.key), list(self.key), "anti")
-        if first_day:
-            kept = kept.unionByName(rows.where(F.col(_DAY).isNull() | (F.col(_DAY) < first_day)))
-        return kept.unionByName(winners)
-
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
-        if label and self.has_load(label):
-            return
-        number, base = self.version() + 1, self._bases()[-1]
-        name = f"load={number:09d}-{mode}-{label}"
-        if not _LOAD_NAME.fullmatch(name):
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
-        unfinished = f"unfinished/{uuid.uuid4().hex}"
-        written = f"{unfinished}/until={_ANY_DATE}/{name}" if mode == _REPLACE else unfinished
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = self._by_day(rows).write.partitionBy(_MONTH) if self.time else rows.write
-        writer.options(**self._parquet_options()).parquet(f"{self.path}/{written}")
-        if mode == _REPLACE:
-            self._folder.move(unfinished, f"base={number:09d}")
-        else:
-            self._folder.move(unfinished, f"{base}/until={self._last_date(written)}/{name}")
-
-    def _last_date(self, written: str) -> str:
-        """The last date in a folder that has just been written, read from its last month alone."""
-        if not self.time:
-            return _ANY_DATE
-        months = self._folder.find(f"{written}/{_MONTH}=*")
-        if not months or not all(re.search(r"=\d{4}-\d\d-01$", month) for month in months):
-            return _ANY_DATE if months else _NO_ROWS
-        days = self.spark.read.schema(f"{_DAY} date").parquet(f"{self.path}/{months[-1]}")
-        last = days.orderBy(F.desc(_DAY)).select(F.col(_DAY).cast("string")).first()[0]
-        return max(last, str(date.min))
-
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Gather each day's rows. Rebalancing splits a large day and merges small ones.
-
-        It needs adaptive execution, which is off for the micro-batches of a stateful stream. Those
-        hold little more than one day anyway.
+    @cached_property
+    def _entry(self) -> CatalogEntry:
+        initial = {_BUCKETS: str(self.buckets)}
+        return CatalogEntry(self.spark, self.name, self._folder, self.schema, initial)
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        return int(self._entry.open()[_BUCKETS])
+
+    def _select(self, condition: str, symbols: Sequence[str] | None = None) -> DataFrame:
+        self.create()
+        rows = self.spark.table(self.name).where(condition)
+        if symbols is not None:
+            buckets = {zlib.crc32(symbol.encode()) % self._n_buckets for symbol in symbols}
+            rows = rows.where(F.col(BUCKET).isin(_ANY_SYMBOL, *buckets))
+            rows = rows.where(F.col("sym").isin(list(symbols)))
+        return rows.drop(DAY, BUCKET, LOAD)
+
+    def _rows_of(self, partitions: Collection[Partition]) -> DataFrame:
+        if not partitions:
+            return self._select("false")
+        name = f"concat_ws('/', coalesce(string({DAY}), '{UNDATED}'), {BUCKET}, {LOAD})"
+        names = ", ".join("'{}/{}/{}'".format(*each) for each in partitions)
+        oldest = min(each.load for each in partitions)
+        return self._select(f"{LOAD} >= {oldest} AND {name} IN ({names})")
+
+    def _merge(self, partitions: Collection[Partition], bucketed: bool) -> None:
+        """The merged rows keep their date's newest load id, since they bring nothing new."""
+        newest = dict(sorted((each.day, each.load) for each in partitions))
+        written = self._write(self._rows_of(partitions), bucketed)
+        merged = {each._replace(load=newest[each.day]): place for each, place in written.items()}
+        self._entry.change(merged, partitions, {})
+
+    def _placed(self, rows: DataFrame, bucketed: bool) -> DataFrame:
+        """The table's columns, with each row's date and bucket."""
+        day = utc_date(self.time) if self.time else F.lit(None).cast("date")
+        bucket = F.lit(_ANY_SYMBOL)
+        if bucketed and self._n_buckets > 1:
+            bucket = F.zeroifnull(F.crc32("sym") % self._n_buckets)
+        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+        return rows.selectExpr(*casts).withColumns({DAY: day, BUCKET: bucket})
+
+    def _write(self, rows: DataFrame, bucketed: bool) -> dict[Partition, str]:
+        """Write an open table's next load into a new folder, and tell where its partitions lie.
+
+        Rebalancing splits a large date and gathers small ones. It needs adaptive execution, which
+        is off for micro-batches. Those hold little more than one date anyway.
         """
-        dated = rows.withColumn(_DAY, utc_date(self.time))
+        load = self._entry.next_change
+        folder, rows = f"{load:09d}-{uuid.uuid4().hex[:8]}", self._placed(rows, bucketed)
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            dated = dated.hint("rebalance", _DAY)
+            rows = rows.hint("rebalance", DAY, BUCKET)
         order = [name for name in ("sym", self.time) if name in self.schema.names]
-        monthly = dated.withColumn(_MONTH, F.trunc(_DAY, "month"))
-        return monthly.sortWithinPartitions(_MONTH, _DAY, *order)
+        writer = rows.sortWithinPartitions(DAY, BUCKET, *order).write.partitionBy(DAY, BUCKET)
+        writer.options(**self._parquet_options()).parquet(f"{self.path}/{folder}")
+        return {
+            Partition.named(f"{place.removeprefix(f'{folder}/')}/{LOAD}={load}"): place
+            for place in self._folder.find(f"{folder}/{DAY}=*/{BUCKET}=*")
+        }
 
     def _parquet_options(self) -> dict[str, str]:
         """Indicator values rarely repeat, so building dictionaries for them is wasted work."""
         plain = set(self.schema.names) & set(schemas.INDICATORS)
-        return {f"parquet.enable.dictionary#{name}": "false" for name in plain}
+        options = {f"parquet.enable.dictionary#{name}": "false" for name in plain}
+        return options | {"parquet.page.row.count.limit": str(_PAGE_ROWS)}
 
 
-def _from_day(first: date) -> Column:
-    return (F.col(_MONTH) >= first.replace(day=1)) & (F.col(_DAY) >= first)
+def _merge_run(partition: Partition, newest_load: int) -> Hashable:
+    """The longest finished run that an appended partition lies in; else the partition alone."""
+    for length in MERGE_RUNS if partition.bucket == _ANY_SYMBOL else ():
+        if partition.load // length < newest_load // length:
+            return partition.day, f"{length}x{partition.load // length}"
+    return partition
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """The tables of one installation, as subfolders of `root`."""
+def _groups(
+    partitions: Iterable[Partition], key: Callable[[Partition], Hashable]
+) -> Iterable[list[Partition]]:
+    groups = defaultdict(list)
+    for partition in partitions:
+        groups[key(partition)].append(partition)
+    return groups.values()
 
-    spark: SparkSession
-    root: str
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, purpose))
-
-    def path(self, name: str) -> str:
-        """The path of something that is kept beside the tables."""
-        return f"{self.root}/{name}"
-
-    def table(
-        self, name: str, schema: StructType, key: tuple[str, ...] = (), time: str | None = "s"
-    ) -> Table:
-        """The table of that name."""
-        return Table(self.spark, self.path(name), schema, key, time)
-
-    @property
-    def raw(self) -> Table:
-        """Every bar as it was delivered."""
-        return self.table("raw", schemas.BAR)
-
-    @property
-    def calc(self) -> Table:
-        """One row per symbol and time, with all indicators."""
-        return self.table("calc", schemas.CALC, BAR_KEY)
-
-    @property
-    def bookmarks(self) -> Table:
-        """Where each series of the calc table stands, for exact updates."""
-        return self.table("bookmarks", schemas.BOOKMARK, time=None)
-
-    @property
-    def rejected_bars(self) -> Table:
-        """Quarantined bars, with the reason."""
-        return self.table("rejected_bars", schemas.REJECTED_BAR, time=None)
-
-    @property
-    def rejected_frames(self) -> Table:
-        """Quarantined frames and events, with the reason and the original text."""
-        return self.table("rejected_frames", schemas.REJECTED_FRAME, time=None)
+
+def _as_property(label: str) -> dict[str, str]:
+    """The source is hashed, since Spark hides properties whose names look like secrets."""
+    source, _, number = label.partition("#")
+    key = f"candlemill.loaded.{hashlib.sha256(source.encode()).hexdigest()[:24]}"
+    return {key: ".".join(map(str, _numbers(number or "0")))} if label else {}
+
+
+def _has_label(properties: dict[str, str], label: str) -> bool:
+    return any(
+        key in properties and _numbers(properties[key]) >= _numbers(number)
+        for key, number in _as_property(label).items()
+    )
+
+
+def _numbers(dotted: str) -> list[int]:
+    return [int(number) for number in dotted.split(".")]

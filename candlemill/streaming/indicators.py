@@ -1,64 +1,53 @@
 """Streams from bars to calc rows and alerts."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill import schemas
-from candlemill.jobs.calc_updates import append_polls
-from candlemill.operators.arrival import POLL_ARRIVAL
 from candlemill.operators.families import NEUTRAL, PreviousRsi, Rsi
-from candlemill.operators.live_rule import POLL
+from candlemill.operators.live_rule import PollClock
+from candlemill.operators.one_pass import LiveSeries
 from candlemill.operators.selection import watchlist_entries
 from candlemill.periods import STANDARD, Periods
 from candlemill.plans.lookup import Lookup
-from candlemill.sources.inbox import parquet_stream
 from candlemill.sources.tables import Store, Table
-from candlemill.streaming.series import follow_series
-from candlemill.streaming.sinks import Schedule, append_to_table, store_batches
+from candlemill.streaming.series import Follower
+from candlemill.streaming.sinks import Schedule, store_batches
 
 
 def start_warmup_gate(
     polled: DataFrame, released: Table, schedule: Schedule, periods: Periods = STANDARD
 ) -> StreamingQuery:
     """Store each symbol's accepted bars once it has enough of them for the indicators."""
-    return append_to_table(follow_series(polled, POLL_ARRIVAL, (), periods), released, schedule)
+    series = LiveSeries(families=(), periods=periods)
+    follower = Follower(released, schedule.bookmarks(polled.sparkSession), series)
+    return store_batches(polled, follower.advance, schedule)
 
 
 def start_continuous(
-    bars: DataFrame,
+    polled: DataFrame,
     calc: Store,
     schedule: Schedule,
-    arrival: Sequence[str] = POLL_ARRIVAL,
     periods: Periods = STANDARD,
     bookmarks: Table | None = None,
 ) -> StreamingQuery:
     """Append calc rows that equal a batch calculation, however the bars are batched.
 
-    With `bookmarks`, stored series go on where they stand instead of warming up again.
+    With `bookmarks`, stored series go on where they stand instead of warming up again. The stream
+    moves them, so a later load goes on from it in turn.
     """
-    opening = _opening_bookmarks(bookmarks, schedule) if bookmarks else None
-    rows = follow_series(bars, arrival, periods=periods, bookmarks=opening)
-    return append_to_table(rows.select(*schemas.CALC_COLUMNS), calc, schedule)
+    bookmarks = bookmarks or schedule.bookmarks(polled.sparkSession)
+    follower = Follower(calc, bookmarks, LiveSeries(periods=periods))
+    return store_batches(polled, follower.advance, schedule)
 
 
 def start_live_rule(
-    bars: DataFrame,
-    calc: Store,
-    schedule: Schedule,
-    arrival: Sequence[str] = POLL_ARRIVAL,
-    periods: Periods = STANDARD,
+    polled: DataFrame, calc: Store, schedule: Schedule, periods: Periods = STANDARD
 ) -> StreamingQuery:
-    """Append calc rows by the live rule, from the newest rows that the table holds.
-
-    A poll is all bars with one arrival time.
-    """
-    released = follow_series(bars, arrival, (), periods)
-    polled = released.select(*schemas.BAR_COLUMNS, "i", F.col("released_at").alias(POLL))
-    return store_batches(polled, calc, partial(append_polls, calc, periods=periods), schedule)
+    """Append calc rows by the live rule. A poll is all bars with one `polled_at`, landed whole."""
+    series = LiveSeries(periods=periods, polls=PollClock())
+    follower = Follower(calc, schedule.bookmarks(polled.sparkSession), series)
+    return store_batches(polled, follower.advance, schedule)
 
 
 def start_rsi_alerts(
@@ -69,19 +58,13 @@ def start_rsi_alerts(
     periods: Periods = STANDARD,
 ) -> StreamingQuery:
     """Alert every list that names a warmed-up symbol when that symbol enters an RSI zone."""
-    zone = F.col("RSIOVERLINE")
-    entries = (
-        follow_series(polled, POLL_ARRIVAL, [Rsi, PreviousRsi], periods)
-        .where(F.col("i") >= periods.warmup - 1)
-        .where((zone != NEUTRAL) & (zone != F.col("prev_zone")))
-        .select("sym", "s", zone.alias("zone"), "RSI", "c")
-    )
-    return append_to_table(Lookup(watchlist_entries(watchlists)).attach(entries), alerts, schedule)
+    lists, zone = Lookup(watchlist_entries(watchlists)), F.col("RSIOVERLINE")
 
+    def raise_alerts(rows: DataFrame) -> DataFrame:
+        enters = (zone != NEUTRAL) & (zone != F.col("prev_zone"))
+        entries = rows.where((F.col("i") >= periods.warmup - 1) & enters)
+        return lists.attach(entries.select("sym", "s", zone.alias("zone"), "RSI", "c"))
 
-def _opening_bookmarks(bookmarks: Table, schedule: Schedule) -> DataFrame:
-    """The bookmarks as they stood at the stream's first start, as a stream of one batch."""
-    copy = Table(bookmarks.spark, f"{schedule.checkpoint}/opening", schemas.BOOKMARK, time=None)
-    copy.append(bookmarks.read(), "first-start")
-    (folder,) = copy.load_folders()
-    return parquet_stream(bookmarks.spark, folder, schemas.BOOKMARK, batch_bytes=None)
+    series = LiveSeries(families=(Rsi, PreviousRsi), periods=periods)
+    follower = Follower(alerts, schedule.bookmarks(polled.sparkSession), series, raise_alerts)
+    return store_batches(polled, follower.advance, schedule)

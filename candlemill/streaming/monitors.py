@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from candlemill.jobs.bar_tables import first_date
+from candlemill.jobs.bar_tables import dates_of
 from candlemill.operators.daily import DAY_KEY, day_ends, merge_day_ends
 from candlemill.plans.scratch import cached
 from candlemill.sources.tables import Table
@@ -27,11 +27,11 @@ def start_daily_summary(bars: DataFrame, days: Table, schedule: Schedule) -> Str
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(day_ends(batch)) as touched:
-            stored = days.read(since=first_date(touched, "first_s"))
+            stored = days.read_days(dates_of(touched, F.col("trade_date")))
             known = stored.join(touched, list(DAY_KEY), "semi")
             days.upsert(merge_day_ends(touched.unionByName(known)), label)
 
-    return store_batches(bars, days, store, schedule)
+    return store_batches(bars, store, schedule)
 
 
 def read_daily_summary(days: Table) -> DataFrame:

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlemill.sources.tables import Store
+from candlemill.plans.metrics import compute
+from candlemill.sources.tables import Store, Table
+from candlemill.sources.warehouse import Warehouse
 
 STATE_PARTITIONS_SETTING = "spark.candlemill.statePartitions"
 
@@ -32,22 +34,21 @@ class Schedule:
         """The same schedule for one of a job's several streams."""
         return Schedule(f"{self.checkpoint}/{name}", self.seconds)
 
-    def start(
-        self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]
-    ) -> StreamingQuery:
-        """Start `stream` with the writer as `sink` sets it up."""
-        writer = sink(stream.writeStream.option("checkpointLocation", self.checkpoint))
+    def bookmarks(self, spark: SparkSession) -> Table:
+        """Bookmarks for a stream that shares them with no other job, kept with its progress."""
+        return Warehouse(spark, f"{self.checkpoint}/tables").bookmarks
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream on this schedule."""
+        writer = writer.option("checkpointLocation", self.checkpoint)
         if self.seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.seconds} seconds")
-        with _state_partitions(stream.sparkSession):
-            return writer.start()
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{self.seconds} seconds").start()
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start in this block one state partition per core.
+def few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give stateful streams that start in this block one state partition per core.
 
     Adaptive execution cannot merge state partitions, and each is committed in every batch, so a
     shuffle setting that suits batch jobs would slow every poll down.
@@ -71,24 +72,32 @@ def stop_between_batches(query: StreamingQuery, grace_seconds: float = 30) -> No
 
 
 def store_batches(
-    stream: DataFrame, target: Store, store: Callable[[DataFrame, str], None], schedule: Schedule
+    stream: DataFrame, store: Callable[[DataFrame, str], None], schedule: Schedule
 ) -> StreamingQuery:
     """Call `store` with every micro-batch and a label that is the same when a batch is replayed.
 
-    `store` must give that label to each of its writes, and write to `target` last.
+    `store` must give that label to each of its writes. It runs in the stream's own session, without
+    adaptive execution, which would make a job of each small shuffle.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"{batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)}.{batch_id}"
-        if target.has_load(label):
-            # The rows are stored already, but the stream's state advances only if they are read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store(batch, label)
+        session, context = batch.sparkSession, batch.sparkSession.sparkContext
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        session.conf.set(_SHUFFLE_PARTITIONS, str(context.defaultParallelism))
+        store(batch, f"{context.getLocalProperty(_QUERY_ID)}#{batch_id}")
 
-    return schedule.start(stream, lambda writer: writer.foreachBatch(handle))
+    return schedule.start(stream.writeStream.foreachBatch(handle))
 
 
-def append_to_table(stream: DataFrame, table: Store, schedule: Schedule) -> StreamingQuery:
-    """Append every micro-batch to a table as one load."""
-    return store_batches(stream, table, table.append, schedule)
+def append_to_table(stateful: DataFrame, table: Store, schedule: Schedule) -> StreamingQuery:
+    """Append every micro-batch of a stream with state of its own to a table, as one load."""
+
+    def store(batch: DataFrame, label: str) -> None:
+        if table.has_load(label):
+            # The rows are stored already, but the stream's state advances only if they are read.
+            compute(batch)
+        else:
+            table.append(batch, label)
+
+    with few_state_partitions(stateful.sparkSession):
+        return store_batches(stateful, store, schedule)

@@ -2,16 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from candlemill import schemas
 from candlemill.functions.times import seconds_between, utc_date, window_number
 from candlemill.operators.bars import is_usable_tick, tick_aggregates
+from candlemill.operators.one_pass import LiveSeries
 from candlemill.periods import STANDARD, Periods
 from candlemill.sources.files import Folder
 from candlemill.sources.tables import Table
-from candlemill.streaming.indicators import start_continuous
-from candlemill.streaming.sinks import Schedule
+from candlemill.streaming.admission import time_slices
+from candlemill.streaming.series import Follower
+from candlemill.streaming.sinks import Schedule, few_state_partitions, store_batches
 
 PATIENCE_SECONDS = 60
 
@@ -76,11 +78,10 @@ def start_bar_builder(ticks: DataFrame, bar_folder: str, schedule: Schedule) ->
 
     This is Spark's file sink, whose log shows readers each micro-batch whole and in order.
     """
-
-    def to_files(writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").partitionBy("trade_date").option("path", bar_folder)
-
-    return schedule.start(finished_bars(ticks).withColumn("trade_date", utc_date("s")), to_files)
+    writer = finished_bars(ticks).withColumn("trade_date", utc_date("s")).writeStream
+    to_files = writer.format("parquet").partitionBy("trade_date").option("path", bar_folder)
+    with few_state_partitions(ticks.sparkSession):
+        return schedule.start(to_files)
 
 
 def read_built_bars(spark: SparkSession, bar_folder: str) -> DataFrame:
@@ -94,10 +95,17 @@ def start_bar_follower(
 ) -> StreamingQuery:
     """Keep a calc table current from the bars of a bar builder that has been started.
 
-    It is a second stream because Spark allows no custom state behind a streaming aggregation.
-    Bars finish in time order, so their own time serves as their order of arrival. A size limit
-    would split the builder's batches and so break that order: keep both streams running together.
+    Bars finish in time order, so their own time serves as their order of arrival. A size limit on
+    the source would split the builder's batches by file and so break that order. A backlog is
+    therefore one micro-batch, which is worked off in slices of time, each stored on its own.
     """
-    bars = calc.spark.readStream.schema(_STORED_BAR).parquet(bar_folder)
-    arriving = bars.withColumn("finished_at", F.col("s"))
-    return start_continuous(arriving, calc, schedule, ["finished_at"], periods)
+    series = LiveSeries(["finished_at"], periods=periods)
+    follower = Follower(calc, schedule.bookmarks(calc.spark), series)
+
+    def store(batch: DataFrame, label: str) -> None:
+        for bars, n_bars, last_minute in time_slices(batch):
+            arriving = bars.withColumn("finished_at", F.col("s"))
+            follower.advance(arriving, f"{label}.{last_minute}", n_bars)
+
+    built = calc.spark.readStream.schema(_STORED_BAR).parquet(bar_folder)
+    return store_batches(built, store, schedule)

@@ -7,7 +7,7 @@ import pytest
 from candlemill.plans.lookup import BROADCAST_CELLS_SETTING, HOT_KEY_ROWS_SETTING
 from candlemill.plans.segments import SEGMENT_ROWS_SETTING
 from candlemill.session import build_session
-from candlemill.sources.tables import Warehouse
+from candlemill.sources.warehouse import Warehouse
 
 # With these, a few hundred rows take the paths that are meant for a cluster's worth of data.
 AS_IF_HUGE = {

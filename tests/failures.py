@@ -1,6 +1,9 @@
 """Failures that are made up for the tests."""
 
 from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -22,14 +25,29 @@ def losing_first_attempts(rows):
 
 
 @contextmanager
-def dying_after(owner, method):
-    """Expect the block to fail, right after the method has done its work for the first time."""
-    original = getattr(owner, method)
+def dying_after(owner, method, calls=1):
+    """Expect the block to fail, right after the method has done its work so many times."""
+    original, number = getattr(owner, method), count(1)
 
     def then_die(*args, **kwargs):
-        original(*args, **kwargs)
+        result = original(*args, **kwargs)
+        if next(number) < calls:
+            return result
         raise Interrupted("interrupted on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(owner, method, then_die)
         yield
+
+
+@contextmanager
+def damaged(files):
+    """Make some files of a table unreadable during the block, to show that it opens none."""
+    paths = [Path(unquote(urlparse(file).path)) for file in files]
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in paths:
+        path.write_text("damage that is made up for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -1,6 +1,6 @@
 """Batch jobs on stored tables give the right rows, and can be run again or after a failure."""
 
-from pathlib import Path
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.jobs import bar_tables, calc_build, calc_updates
 from candlemill.jobs.day_counts import current_day_counts
+from candlemill.jobs.extracts import extract_day, extract_days
 from candlemill.operators.indicators import calc_rows
 from candlemill.operators.selection import stored_days
 from candlemill.periods import Periods
@@ -15,7 +16,7 @@ from candlemill.plans.segments import SEGMENT_ROWS_SETTING
 from candlemill.sources.tables import BAR_KEY, Table
 from tests import by_hand
 from tests.comparing import assert_same_rows
-from tests.failures import dying_after, losing_first_attempts
+from tests.failures import damaged, dying_after, losing_first_attempts
 from tests.samples import START, as_table, at, frame, frame_text, from_closes, random_walk, records
 
 
@@ -23,6 +24,12 @@ def store_history(warehouse, bars):
     warehouse.calc.replace(warehouse.spark.createDataFrame(by_hand.calc_table(bars)))
 
 
+def rows_besides(calc, bars):
+    """The stored rows that are not those of these bars."""
+    added = calc.read().join(frame(calc.spark, bars), list(BAR_KEY), "anti")
+    return added.select(*schemas.CALC_COLUMNS)
+
+
 def test_the_calc_table_survives_lost_tasks_and_quarantines_incomplete_bars(spark, warehouse):
     rows = random_walk(40)
     raw = losing_first_attempts(frame(spark, [*rows, rows[0]._replace(c=None)]))
@@ -85,7 +92,7 @@ def test_the_live_rule_restarts_averages_on_the_slice(spark, warehouse):
     store_history(warehouse, stored)
     for _ in range(2):
         calc_updates.update_by_live_rule(warehouse.calc, frame(spark, [new, stored[-1]]))
-    (row,) = records(warehouse.calc.read_appended(1))
+    (row,) = records(rows_besides(warehouse.calc, stored))
     assert (row["EMA12"], row["EMA26"]) == (133.537, 127.742)
     assert (row["BBandBasis"], row["ADX"]) == (129.5, 100)
 
@@ -93,31 +100,30 @@ def test_the_live_rule_restarts_averages_on_the_slice(spark, warehouse):
 def test_the_live_rule_on_a_slice_that_is_cut(spark, warehouse, as_if_huge):
     busy, short, unknown = random_walk(600), random_walk(40, "SHORT"), random_walk(40, "NEW")
     flat_start = from_closes([5] * 30 + [6, 7], "FLAT", spread=0.0)
-    store_history(warehouse, busy[:480] + short[:28] + flat_start[:31])
+    history = busy[:480] + short[:28] + flat_start[:31]
+    store_history(warehouse, history)
     delivered = frame(spark, busy + short + unknown + flat_start)
     calc_updates.update_by_live_rule(warehouse.calc, delivered)
     expected = by_hand.by_live_rule(busy[:480], busy[480:])
     expected += by_hand.by_live_rule(flat_start[:31], flat_start[31:])
-    assert_same_rows(warehouse.calc.read_appended(1), as_table(expected, schemas.CALC))
+    assert_same_rows(rows_besides(warehouse.calc, history), as_table(expected, schemas.CALC))
 
 
 def test_the_live_rule_opens_no_month_that_its_slices_do_not_need(spark, warehouse):
     busy, thin = random_walk(102, step=86_400), random_walk(31, "THIN")
     store_history(warehouse, busy[:100] + thin[:30])
     calc_updates.update_by_live_rule(warehouse.calc, frame(spark, busy[100:101]))
-    february = list(Path(warehouse.calc.path).rglob("*2024-02-01/*.parquet"))
-    assert february
-    for file in february:
-        file.write_text("damage that is made up for the test")
-
-    calc_updates.update_by_live_rule(warehouse.calc, frame(spark, busy[100:] + thin[30:]))
+    february = warehouse.calc.read_days(date(2024, 2, day) for day in range(1, 30))
+    with damaged(february.inputFiles()):
+        calc_updates.update_by_live_rule(warehouse.calc, frame(spark, busy[100:] + thin[30:]))
     expected = by_hand.by_live_rule(busy[:101], busy[101:])
     expected += by_hand.by_live_rule(thin[:30], thin[30:])
-    assert_same_rows(warehouse.calc.read_appended(2), as_table(expected, schemas.CALC))
+    added = rows_besides(warehouse.calc, busy[:101] + thin[:30])
+    assert_same_rows(added, as_table(expected, schemas.CALC))
 
 
 def test_day_counts_follow_every_kind_of_write(spark, warehouse):
-    table, bars = warehouse.table("bars", schemas.BAR, BAR_KEY), random_walk(200)
+    table, bars = warehouse.bars("bars", schemas.BAR), random_walk(200)
     assert current_day_counts(table).isEmpty()
     writes = [(table.append, bars[:90]), (table.append, bars[95:]), (table.upsert, bars[80:99])]
     for write, rows in [*writes, (table.replace, bars[:7])]:
@@ -125,6 +131,50 @@ def test_day_counts_follow_every_kind_of_write(spark, warehouse):
         assert_same_rows(current_day_counts(table), stored_days(table.read()))
 
 
+def test_after_an_upsert_only_its_dates_are_counted_again(spark, warehouse):
+    table, bars = warehouse.bars("bars", schemas.BAR), random_walk(3, step=86_400)
+    table.append(frame(spark, bars))
+    current_day_counts(table)
+    table.compact()
+    table.upsert(frame(spark, [bars[0]._replace(sym="NEW")]))
+    with damaged(table.read(since=bars[1].s.date()).inputFiles()):
+        assert current_day_counts(table).count() == 4
+
+
+def test_extracts_lead_into_their_day_from_however_far_back(spark, warehouse, at_both_scales):
+    busy, thin = random_walk(330), random_walk(40, "THIN", step=5 * 86_400)
+    store_history(warehouse, busy + thin)
+    asked = [(bar.sym, bar.s.date()) for bar in (busy[0], busy[100], busy[200], thin[3], thin[35])]
+    idle = [("THIN", date(2024, 1, 3)), ("aaa", START.date()), (None, START.date()), ("AAA", None)]
+    requests = spark.createDataFrame(asked * 2 + idle, "sym string, trade_date date")
+    expected = []
+    for sym, day in asked:
+        rows = by_hand.indicators(busy if sym == "AAA" else thin)
+        own = [i for i, row in enumerate(rows) if row["s"].date() == day]
+        places = range(max(own[0] - 29, 0), own[-1] + 1)
+        expected += [{"trade_date": day, "pos": i - own[0], **rows[i]} for i in places]
+    layout = schemas.layout(schemas.layout(trade_date=schemas.DATE, pos=schemas.LONG), schemas.CALC)
+    assert_same_rows(extract_days(warehouse.calc, requests), as_table(expected, layout))
+
+
+def test_one_symbol_is_extracted_and_repaired_from_a_small_share_of_the_table(spark, warehouse):
+    market = {f"S{n}": random_walk(100, f"S{n}", step=2_500) for n in range(40)}
+    own, calc = market["S7"], warehouse.calc
+    store_history(warehouse, [bar for bars in market.values() for bar in bars if bar != own[90]])
+    current_day_counts(calc)
+    files, own_files = (set(rows.inputFiles()) for rows in (calc.read(), calc.read(None, ["S7"])))
+    assert len(own_files) <= len(files) / 10
+
+    first_day = set(calc.read_days([START.date()]).inputFiles())
+    with damaged(files - own_files | first_day):
+        extract = records(extract_day(calc, "S7", own[-1].s.date()))
+    assert [row["s"] for row in extract] == [bar.s for bar in own[54:] if bar != own[90]]
+    with damaged(files - own_files):
+        calc_updates.repair_late_bars(calc, frame(spark, [own[90]]))
+    assert len(files - set(calc.read().inputFiles())) == 1
+    assert_same_rows(calc.read(), by_hand.calc_table(sum(market.values(), [])))
+
+
 def test_loads_add_up_to_a_full_recalculation(spark, warehouse, at_both_scales):
     # Per symbol: the number of bars in the history, after the first load and after the second.
     growth = {"BUSY": (99, 250, 260), "EDGE": (28, 28, 29), "SLOW": (5, 28, 40), "NEW": (0, 29, 30)}
@@ -160,7 +210,7 @@ def test_a_repair_reaches_back_to_the_first_adx_and_moves_the_bookmarks(spark, w
     late = frame(spark, [bars[28], revised, bars[55], other[3]._replace(o=0.0)])
     for _ in range(2):
         calc_updates.repair_late_bars(warehouse.calc, late, warehouse.bookmarks)
-    assert warehouse.calc.version() == 2
+    assert max(each.load for each in warehouse.calc.partitions()) == 2
     assert_same_rows(warehouse.calc.read(), by_hand.calc_table([*bars[:50], revised, *other]))
     calc_updates.apply_load(warehouse.calc, warehouse.bookmarks, frame(spark, bars))
     assert_same_rows(warehouse.calc.read(), by_hand.calc_table([*bars, revised, *other]))

@@ -1,6 +1,7 @@
-"""Parquet tables, catalog tables and CSV exports."""
+"""Catalog tables and CSV exports."""
 
 import csv
+from collections import defaultdict
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -9,20 +10,28 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.plans.scratch import SHARED_FOLDER_SETTING, scratch_folder
-from candlemill.sources.catalog import CatalogDatabase
+from candlemill.sources import tables
+from candlemill.sources.catalog import CatalogEntry, Partition
 from candlemill.sources.csv_export import read_csv, write_csv
-from candlemill.sources.tables import BAR_KEY, Table
+from candlemill.sources.tables import Table
+from candlemill.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.comparing import assert_same_rows
-from tests.failures import losing_first_attempts
-from tests.samples import NAN, Bar, as_table, frame, from_closes, odd_market, records
+from tests.failures import damaged, dying_after, losing_first_attempts
+from tests.samples import Bar, as_table, frame, from_closes, odd_market, records
 
-MONTHLY = 31 * 86_400
+DAY = 86_400
+MONTHLY = 31 * DAY
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a folder, oddly named"), schemas.BAR, BAR_KEY)
+    return Warehouse(spark, str(tmp_path / "a folder, 'oddly' named")).bars("bars", schemas.BAR)
+
+
+def forget(table):
+    """Leave the catalog as a new session without a metastore finds it."""
+    table.spark.sql(f"DROP TABLE {table.name}")
 
 
 def closes(rows):
@@ -39,53 +48,120 @@ def test_any_row_survives_the_round_trip(spark, table):
 
 
 def test_a_labelled_load_is_stored_once(spark, table):
-    for label in ("a-1", "a-1", "1", "", ""):
+    for label in ("hourly-1", "hourly-1", "1", "", ""):
         table.append(frame(spark, from_closes([1])), label)
     assert table.read().count() == 4
 
 
+def test_a_numbered_label_stands_for_the_earlier_ones_of_its_source(spark, table):
+    table.append(frame(spark, []), "stream#9.10")
+    assert all(map(table.has_load, ["stream#9.10", "stream#9.9", "stream#8.11"]))
+    assert not any(map(table.has_load, ["stream#9.11", "stream#10", "other#1", ""]))
+
+
 def test_the_newest_upsert_wins_and_compaction_changes_nothing(spark, table):
     table.append(frame(spark, from_closes([1, 2, 3], step=MONTHLY)))
     table.upsert(frame(spark, from_closes([20, 30], step=MONTHLY, first=1)))
     table.upsert(frame(spark, from_closes([300, 400], step=MONTHLY, first=2)))
     table.upsert(frame(spark, []))
     assert closes(table.read()) == [1, 20, 300, 400]
-    table.compact()
+    with damaged(table.read(since=date(2024, 2, 1)).inputFiles()):
+        table.compact()
     assert closes(table.read()) == [1, 20, 300, 400]
-    assert len(table.load_folders()) == 1
+    assert len(table.partitions()) == 4 and min(each.bucket for each in table.partitions()) >= 0
 
 
 def test_an_unfinished_load_is_invisible_and_can_be_repeated(spark, table):
     rows = frame(spark, from_closes([1, 2]))
-    unfinished = f"{table.path}/unfinished/0/utc_month=2024-01-01"
-    rows.write.parquet(unfinished)
+    with dying_after(Table, "_write"):
+        table.append(rows, "day")
     assert table.read().isEmpty() and not table.has_load("day")
     table.append(rows, "day")
     assert closes(table.read()) == [1, 2]
 
 
-def test_replacing_removes_no_file(spark, table):
+@pytest.mark.parametrize("session_ends", [False, True])
+def test_a_change_that_is_interrupted_after_any_statement_happens_whole_or_not_at_all(
+    spark, table, session_ends
+):
+    table.append(frame(spark, from_closes([0, 0], step=DAY)))
+    for statements in range(1, 5):
+        label, rows = f"revision#{statements}", table.read().withColumn("c", F.col("c") + 1)
+        with dying_after(CatalogEntry, "_alter", statements):
+            table.replace(rows, label)
+        if session_ends:
+            forget(table)
+        assert closes(table.read()) == [statements - (not table.has_load(label))] * 2
+        table.replace(table.read().withColumn("c", F.col("c") + 1), label)
+    assert closes(table.read()) == [4, 4]
+
+
+def test_a_new_session_finds_rows_and_labels_despite_a_torn_copy_of_the_entry(spark, table):
+    table.append(frame(spark, from_closes([1])), "first")
+    table.append(frame(spark, from_closes([2], first=1)), "second")
+    copy = Path(table.path, "_catalog-0")
+    copy.write_text(copy.read_text()[:-20])
+    forget(table)
+    assert table.has_load("first") and not table.has_load("second")
+    table.append(frame(spark, from_closes([2], first=1)), "second")
+    forget(table)
+    assert closes(table.read()) == [1, 2]
+
+
+def test_replacing_removes_no_file_and_disturbs_no_planned_query(spark, table):
     table.append(frame(spark, from_closes([1])))
-    before, files = table.read(), set(Path(table.path).rglob("*"))
-    table.replace(before.withColumn("c", F.col("c") + 1))
-    assert (closes(before), closes(table.read())) == ([1], [2])
+    planned, files = table.read().select("c"), set(Path(table.path).rglob("*"))
+    planned.collect()
+    table.replace(table.read().withColumn("c", F.col("c") + 1))
+    assert (planned.collect(), closes(table.read())) == ([(1,)], [2])
     assert files < set(Path(table.path).rglob("*"))
 
 
-def test_reading_from_a_date_prunes_folders_and_row_groups(spark, table, capsys):
+def test_sql_reads_the_table_by_its_name_and_spark_prunes_its_dates(spark, table):
     table.append(frame(spark, from_closes(range(6), step=MONTHLY // 2)))
-    recent = table.read(since=date(2024, 2, 10))
-    assert closes(recent) == [3, 4, 5]
-    recent.explain("formatted")
-    plan = capsys.readouterr().out
-    assert ">= 2024-02-01" in plan and "GreaterThanOrEqual(utc_day,2024-02-10)" in plan
-
-
-def test_reading_from_a_date_opens_no_earlier_load(spark, table):
-    for day in range(4):
-        table.append(frame(spark, from_closes([day], step=86_400, first=day)))
-    recent = table.read(since=date(2024, 1, 5))
-    assert closes(recent) == [3] and len(recent.inputFiles()) == 1
+    by_sql = spark.sql(f"SELECT * FROM {table.name} WHERE utc_day >= '2024-02-10'")
+    for recent in (table.read(since=date(2024, 2, 10)), by_sql):
+        assert closes(recent) == [3, 4, 5] and len(recent.inputFiles()) == 3
+
+
+def test_polls_are_merged_as_they_add_up_and_no_other_date_is_touched(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_RUNS", (9, 3))
+    for second in range(2):
+        table.append(frame(spark, from_closes([-1], first=second - DAY)))
+    with damaged(table.read().inputFiles()):
+        for poll in range(16):
+            bars = frame(spark, from_closes([poll], first=poll))
+            if poll == 3:
+                # Three statements publish the poll, and the fifth moves the merged partition.
+                with dying_after(CatalogEntry, "_alter", 5):
+                    table.append(bars, f"polls#{poll}")
+            table.append(bars, f"polls#{poll}")
+    forget(table)
+    assert closes(table.read()) == [-1, -1, *range(16)]
+    assert len(table.read(since=date(2024, 1, 2)).inputFiles()) <= 6
+
+
+def test_a_trading_day_of_polls_never_has_more_than_fifty_partitions():
+    partitions, load, most = [], 0, 0
+    for _ in range(4_680):
+        load += 1
+        runs = defaultdict(list)
+        for partition in [*partitions, Partition("2024-01-02", -1, load)]:
+            runs[tables._merge_run(partition, load)].append(partition)
+        partitions = [max(run) for run in runs.values()]
+        load += sum(len(run) > 1 for run in runs.values())
+        most = max(most, len(partitions))
+    assert most <= 50
+
+
+def test_within_a_file_the_pages_of_other_symbols_are_skipped(spark, table):
+    time, symbol = F.timestamp_seconds(F.col("id") / 100), F.format_string("S%d", F.col("id") % 100)
+    prices = dict.fromkeys(schemas.PRICES, F.col("id"))
+    table.append(spark.range(40_000).withColumns({"s": time, "sym": symbol, **prices}))
+    own = table.read(symbols=["S42"])
+    assert len(own.collect()) == 400
+    scan = own._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 1_100
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
@@ -93,15 +169,15 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get(SHARED_FOLDER_SETTING, ""))
 
 
-def test_creating_catalog_tables_again_keeps_their_rows(spark, tmp_path):
-    database = CatalogDatabase(spark, "catalog_test", str(tmp_path))
+def test_creating_the_tables_again_keeps_their_rows_and_buckets(spark, tmp_path):
     (bar,) = from_closes([1])
-    for load in ([bar._replace(o=NAN)], [bar, bar, Bar(*[None] * 6)]):
-        database.create()
-        database.raw.append(frame(spark, load))
-    expected = [bar._replace(o=None), bar, bar, Bar(*[None] * 6)]
-    assert_same_rows(database.raw.read(), as_table(expected))
-    assert tuple(database.calc.read().columns) == schemas.CALC_COLUMNS
+    Warehouse(spark, str(tmp_path), buckets=7, database="named").raw.replace(frame(spark, [bar]))
+    again = Warehouse(spark, str(tmp_path), buckets=2, database="named")
+    again.create()
+    again.raw.append(frame(spark, [bar, Bar(*[None] * 6)]))
+    assert_same_rows(again.raw.read(), as_table([bar, bar, Bar(*[None] * 6)]))
+    assert again.raw.read(symbols=[bar.sym]).count() == 2
+    assert tuple(spark.table("named.calc").columns[:27]) == schemas.CALC_COLUMNS
 
 
 def test_an_export_is_ordered_across_files_and_loses_nothing(spark, tmp_path, configure):

@@ -1,29 +1,37 @@
 """Streaming jobs, stopped and started again after every delivery."""
 
 import os
-from itertools import pairwise
+from datetime import timedelta
+from itertools import batched, pairwise
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.jobs import warehouse as runs
-from candlemill.jobs.calc_build import build_bookmarks
+from candlemill.jobs.calc_build import build_bookmarks, build_with_bookmarks
 from candlemill.jobs.database import ScreenedTable
 from candlemill.operators.daily import DAY_KEY
+from candlemill.plans import scan
+from candlemill.plans.segments import SEGMENT, SEGMENT_ROWS_SETTING
 from candlemill.queries import streams
 from candlemill.sources.csv_export import read_csv
 from candlemill.sources.database import Database, DatabaseTable
 from candlemill.sources.inbox import parquet_stream
 from candlemill.sources.tables import Table
 from candlemill.streaming import indicators, ingest, monitors, ticks
+from candlemill.streaming import logger as live
+from candlemill.streaming.admission import SLICE_ROWS_SETTING
 from candlemill.streaming.logger import STEADY_POLL_SECONDS, WARMUP_POLL_SECONDS, LiveLogger
 from candlemill.streaming.replay import DELIVERY_ROWS_SETTING, Replay
+from candlemill.streaming.rollover import DayLog
 from candlemill.streaming.sinks import STATE_PARTITIONS_SETTING, Schedule
 from tests import by_hand
 from tests.comparing import assert_same_rows
-from tests.failures import dying_after
+from tests.failures import damaged, dying_after
 from tests.samples import as_table, at, frame, frame_text, from_closes, random_walk, records
 
 DAY = 86_400
@@ -65,6 +73,14 @@ def poll(second, bars):
     return [(at(second), *bar) for bar in bars]
 
 
+def by_polls(bars, stops):
+    """The calc rows of a series that is polled up to each of these lengths, by the live rule."""
+    rows = by_hand.indicators(bars[: stops[0]])
+    for first, stop in pairwise(stops):
+        rows += by_hand.by_live_rule(bars[:first], bars[first:stop])
+    return rows
+
+
 def test_held_bars_outlive_a_restart_and_late_ones_are_skipped(polls, warehouse):
     bars, short, calc = random_walk(60), random_walk(28, "SHORT"), warehouse.calc
     polls.deliver(poll(1, bars[:28] + short), indicators.start_continuous, calc)
@@ -114,6 +130,76 @@ def test_the_live_rule_finds_its_slice_however_far_back_it_lies(polls, warehouse
     assert_same_rows(warehouse.calc.read(), as_table(expected, schemas.CALC))
 
 
+def test_a_hot_symbol_runs_in_several_tasks_and_may_change_its_route(
+    polls, warehouse, configure, monkeypatch
+):
+    configure({SEGMENT_ROWS_SETTING: "5000"})
+    hot, cold = random_walk(42_000, "HOT", step=1), random_walk(60, "COLD", step=1)
+    behind_starts, segments = scan._behind_starts, []
+
+    def measured(*args):
+        rows = behind_starts(*args)
+        segments[:] = rows.groupBy(F.spark_partition_id(), "sym", SEGMENT).count().collect()
+        return rows
+
+    monkeypatch.setattr(scan, "_behind_starts", measured)
+    backlog = poll(2, hot[20:41_990] + cold[20:40]) + poll(3, [hot[500]._replace(c=1.0)])
+    for rows in (poll(1, hot[:20] + cold[:20]), backlog, poll(4, hot[41_980:] + cold)):
+        polls.deliver(rows, indicators.start_continuous, warehouse.calc)
+    tasks, symbols, _, sizes = map(set, zip(*segments))
+    assert len(tasks) >= 4 and symbols == {"HOT"} and max(sizes) <= 10_000
+    assert_same_rows(warehouse.calc.read(), by_hand.calc_table(hot + cold))
+
+
+def test_hot_and_cold_symbols_follow_the_live_rule_alike(polls, warehouse, configure):
+    configure({SEGMENT_ROWS_SETTING: "70"})
+    hot, cold = random_walk(300, "HOT"), random_walk(45, "COLD")
+    stops = [(20, 20), (40, 31), (45, 33), (130, 34), (135, 36), (295, 40), (300, 45)]
+    rows = [poll(n, hot[:a][-170:] + cold[:b][-20:]) for n, (a, b) in enumerate(stops)]
+    for delivery in (sum(rows[:4], []), rows[4] + rows[5], poll(9, hot[295:] + cold[40:])):
+        polls.deliver(delivery, indicators.start_live_rule, warehouse.calc)
+    hot_stops, cold_stops = zip(*stops[1:])
+    expected = by_polls(hot, hot_stops) + by_polls(cold, cold_stops)
+    assert_same_rows(warehouse.calc.read(), as_table(expected, schemas.CALC))
+
+
+def test_warm_up_releases_a_symbol_when_its_29th_bar_arrives(polls, warehouse, at_both_scales):
+    bars, released = random_walk(100), warehouse.bars("released", schemas.RELEASED_BAR)
+    later = poll(2, bars[10:28]) + poll(3, bars[28:30]) + poll(4, bars[30:] + random_walk(28, "B"))
+    for rows in (poll(1, bars[:10]), later):
+        polls.deliver(rows, indicators.start_warmup_gate, released)
+    expected = [(*bar, i, at(3 if i < 30 else 4)) for i, bar in enumerate(bars)]
+    assert_same_rows(released.read(), as_table(expected, schemas.RELEASED_BAR))
+
+
+def test_days_close_into_history_once_wherever_the_job_stops(spark, polls, warehouse):
+    log, (old, missed) = DayLog.of(warehouse), from_closes([5, 6], first=-DAY)
+    first, second, third = from_closes([1, 2, 3], step=DAY)
+    greater, greatest = first._replace(c=7.0), first._replace(c=8.0)
+    for _ in range(2):
+        log.begin_with(frame(spark, [old, old, old._replace(o=None)]))
+    polls.deliver(poll(0, [first, first, old._replace(c=1.0), first._replace(h=None)]), log.start)
+    assert (log.current.read().count(), log.history.read().count()) == (3, 1)
+
+    polls.land(poll(1, [greater, missed]) + poll(DAY, [second, greatest, greater]))
+    polls.land(poll(2 * DAY, [third._replace(sym=None)]))
+    for step, calls in (("append", 3), ("upsert", 1), ("drop_days", 1)):
+        with dying_after(Table, step, calls):
+            log.start(polls.stream, polls.schedule).awaitTermination()
+    polls.deliver(poll(2 * DAY, [third]), log.start)
+
+    days = [at(n * DAY).date() for n in (0, 1, 2, -1)]
+    assert [tuple(row.values()) for row in records(log.report(), "log_date", "trade_date")] == [
+        (days[0], days[-1], 2, 1, 0, 2),
+        (days[0], days[0], 3, 1, 0, 1),
+        (days[1], days[0], 2, 0, 1, 1),
+        (days[1], days[1], 1, 1, 0, 1),
+        (days[2], days[2], 1, None, None, None),
+    ]
+    assert_same_rows(log.history.read(), as_table([old, missed, greatest, second]))
+    assert (log.current.read().count(), log.quarantine.read().count()) == (1, 3)
+
+
 def test_an_alert_is_raised_on_entering_a_zone_and_not_after_a_restart(spark, polls, warehouse):
     bars = from_closes([100, 101] * 15 + [120, 130, 10])
     lists = frame(spark, [(1, "AAA"), (1, "AAA"), (2, "AAA"), (3, "aaa")], schemas.WATCHLIST)
@@ -178,6 +264,25 @@ def test_trades_after_a_session_close_reach_the_bar_and_calc_tables(spark, wareh
     assert_same_rows(warehouse.calc.read(), by_hand.calc_table(sum(days, [])))
 
 
+def test_a_backlog_of_built_bars_is_worked_off_in_bounded_slices(spark, warehouse, configure):
+    configure({SLICE_ROWS_SETTING: "100"})
+    feed, folder = Feed(warehouse, schemas.TICK), warehouse.path("bars")
+    closes = [bar.c for bar in random_walk(240)]
+    bars = from_closes(closes, "A", 20, spread=0.0) + from_closes(closes[:80], "B", 60, spread=0.0)
+    trades = [(n, bar.sym, bar.s, bar.c, bar.s) for n, bar in enumerate(bars)]
+    closing = ticks.closing_heartbeat(frame(spark, trades, schemas.TICK))
+    feed.deliver(trades + closing.toArrow().to_pylist(), ticks.start_bar_builder, folder)
+
+    following = Schedule(warehouse.path("following"))
+    with dying_after(Table, "append", calls=2):
+        ticks.start_bar_follower(folder, warehouse.calc, following).awaitTermination()
+    assert warehouse.calc.read().count() == 200
+    ticks.start_bar_follower(folder, warehouse.calc, following).awaitTermination()
+    loads = spark.table(warehouse.calc.name).groupBy("load_id").count().collect()
+    assert [n for _, n in sorted(loads)] == [75, 125, 100, 20]
+    assert_same_rows(warehouse.calc.read(), by_hand.calc_table(bars))
+
+
 def test_ingest_stores_every_bar_and_reject_once_despite_a_failure(frames, warehouse):
     bars, tables = from_closes([1, 2]), (warehouse.raw, warehouse.rejected_frames)
     rows = [(1, 1, at(0), frame_text(*bars, bars[0])), (2, 1, at(1), "cut off")]
@@ -205,7 +310,8 @@ def test_the_logger_slows_down_after_warm_up_and_exports_on_stopping(
     logger = LiveLogger(frames.stream, warehouse, exports, database=database, live_rule=True)
     paces = []
     for number, own in enumerate([bars[:32], bars[32:]]):
-        frames.land([(n, 1, own[-1].s, frame_text(bar)) for n, bar in enumerate(own, number * 100)])
+        heard = [(n, 1, own[-1].s, frame_text(bar)) for n, bar in enumerate(own, number * 100)]
+        frames.land([*heard, (99 + number * 100, 1, own[-1].s + timedelta(seconds=5), "[]")])
         logger.keep_polling()
         logger.drain()
         paces.append(logger.poll_seconds)
@@ -246,13 +352,67 @@ def test_polls_follow_the_clock_and_not_the_deliveries(spark, tmp_path):
     pq.write_table(as_table(landed, schemas.FRAME), tmp_path / "feed_frames.parquet")
     opened = as_table([(1, at(0), None, "A.AAA")], schemas.CONNECTION)
     pq.write_table(opened, tmp_path / "feed_connections.parquet")
-    expected = by_hand.indicators(bars[:30])
-    for first, stop in pairwise([30, 32, 34, 36, 39, 40]):
-        expected += by_hand.by_live_rule(bars[:first], bars[first:stop])
+    expected = by_polls(bars, [30, 32, 34, 36, 39, 40])
     result = streams.live_logger_timed(spark, str(tmp_path))
     assert_same_rows(result, as_table(expected, schemas.CALC))
 
 
+@pytest.mark.parametrize("frames_per_batch", [3, 12])
+def test_live_rule_rows_do_not_depend_on_where_batches_end(frames, warehouse, frames_per_batch):
+    bars, seconds = random_walk(40), [0.1, 1.4, 1.6, 4.9, 5, 9.9, 10, 14.9, 15, 16, 19, 31]
+    texts = [frame_text(*bars[:29]), *map(frame_text, bars[29:])]
+    landed = [(n, 1, at(second), texts[n]) for n, second in enumerate(seconds)]
+
+    def restarted():
+        return LiveLogger(frames.stream, warehouse, warehouse.path("exports"), live_rule=True)
+
+    for batch in batched(landed, frames_per_batch):
+        frames.land(batch)
+        (logger := restarted()).catch_up()
+    assert warehouse.calc.read().count() == 39
+    with dying_after(Table, "append"):
+        logger.stop()
+    frames.land([(99, 1, at(60), "[]")])
+    restarted().catch_up()
+    expected = by_polls(bars, [30, 32, 34, 36, 39, 40])
+    assert_same_rows(warehouse.calc.read(), as_table(expected, schemas.CALC))
+
+
+def test_a_steady_poll_takes_few_jobs_reads_no_calc_file_and_leaves_no_checkpoint(
+    spark, frames, warehouse, monkeypatch
+):
+    market = [random_walk(115, sym, step=1) for sym in "ABC"]
+    history = frame(spark, [bar for bars in market for bar in bars[:100]])
+    build_with_bookmarks(history, warehouse.calc, warehouse.bookmarks)
+    connections = frame(spark, [(1, at(0), None, "A.A,A.B,A.C")], schemas.CONNECTION)
+    exports, context = warehouse.path("exports"), spark.sparkContext
+    logger = LiveLogger(
+        frames.stream, warehouse, exports, connections=lambda: connections, live_rule=True
+    )
+
+    def hear(first):
+        text = frame_text(*(bar for bars in market for bar in bars[first : first + 5]))
+        frames.land([(first, 1, at(first + 5), text), (first + 1, 1, at(first + 5), "cut off")])
+
+    hear(100)
+    hear(105)
+    logger.catch_up()
+    checkpoints = Path(urlparse(context.getCheckpointDir()).path)
+    before = set(checkpoints.iterdir())
+    with damaged(warehouse.calc.read().inputFiles()):
+        hear(110)
+        logger.start(0.1)
+        logger.drain()
+    assert len(context.statusTracker().getJobIdsForGroup(str(logger.query.runId))) <= 12
+    assert set(checkpoints.iterdir()) == before
+
+    monkeypatch.setattr(live, "QUIET_SECONDS", 0)
+    logger.keep_polling()
+    expected = [row for bars in market for row in by_polls(bars, [100, 105, 110, 115])]
+    assert_same_rows(warehouse.calc.read(), as_table(expected, schemas.CALC))
+    logger.stop()
+
+
 def test_a_replay_keeps_the_order_of_arrival_and_never_splits_a_poll(spark, warehouse, configure):
     configure({DELIVERY_ROWS_SETTING: "25"})
     rows = [row for second in range(20) for row in poll(second, from_closes(range(5)))]
@@ -263,6 +423,6 @@ def test_a_replay_keeps_the_order_of_arrival_and_never_splits_a_poll(spark, ware
 
     schedule = Schedule(warehouse.path("progress"))
     replay = Replay(frame(spark, rows[::-1], schemas.POLLED_BAR), "polled_at")
-    replay.play(lambda stream: schedule.start(stream, lambda writer: writer.foreachBatch(note)))
+    replay.play(lambda stream: schedule.start(stream.writeStream.foreachBatch(note)))
     assert sum(batches, []) == [row[0] for row in rows]
     assert len(batches) == 4 and all(len(batch) % 5 == 0 for batch in batches)

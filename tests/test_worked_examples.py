@@ -25,6 +25,8 @@ LAYOUTS = {
     "new_bars": schemas.POLLED_BAR,
     "indicator_settings": schemas.SETTING,
     "trade_ticks": schemas.TICK,
+    "feed_connections": schemas.CONNECTION,
+    "feed_frames": schemas.FRAME,
 }
 
 # New York's clocks go forward on 10 March. The 12th is closed at short notice, the 13th a half day.
@@ -91,6 +93,33 @@ def test_missed_sessions_span_closed_days_and_end_with_the_stored_history(run):
     ]
 
 
+def test_outages_lie_between_runs_and_cost_only_the_time_of_sessions(run):
+    def time(day, hour, minute=0):
+        return datetime(2024, 3, day, hour, minute, tzinfo=UTC)
+
+    connections = [
+        (1, time(8, 14), time(8, 16), "A.A"),
+        (2, time(8, 14, 30), time(8, 15), "A.A"),
+        (3, time(8, 16), None, "A.A"),
+        (4, time(11, 14), time(11, 19), "A.A, A.B"),
+        (5, time(12, 0), None, "A.A"),
+        (6, time(13, 16), time(13, 23), "A.B"),
+        (7, time(13, 0), time(14, 0), None),
+    ]
+    outages = run(
+        "logger_outages",
+        feed_connections=connections,
+        feed_frames=[(1, 3, time(8, 20), None)],
+        exchange_calendar=CALENDAR,
+    )
+    assert [tuple(row.values()) for row in records(outages, "sym", "down_from")] == [
+        ("A", time(8, 20), time(11, 14), False, 1.5 * 3600),
+        ("A", time(11, 19), time(14, 0), True, 4.5 * 3600),
+        ("B", time(11, 19), time(13, 16), False, 3.5 * 3600),
+        ("B", time(13, 23), time(14, 0), True, 0),
+    ]
+
+
 def test_splits_compound_backwards_from_the_last_bar(run):
     traded = [("A", 7, 15, 0, 60.0), ("A", 8, 0, 30, 66.0)]
     traded += [("A", 8, 15, 0, 36.0), ("A", 11, 15, 0, 13.0)]
