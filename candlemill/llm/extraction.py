@@ -2,14 +2,14 @@
 
 The token streams of a host's pages are concatenated, and a suffix array shows the long substrings
 that distinct pages share. Covered text goes where it is boilerplate: in a slot of the template that
-holds little else, anywhere if nearly all pages have it, or as a whole block that many different
-articles have. So an article that is published twice, or quotes another, keeps its words. Furniture
-that does not repeat, such as reader comments or the menu of a host with one page, is then
-recognised by its markup.
-
-A host too large for one task is dealt into shards of bounded size by a hash of the page. Their
-counts are added up before anything is decided (see `templates`). The pages are parsed and shuffled
-once, and every round reads that same shuffle.
+holds little else, anywhere if nearly all pages have it, or as a whole block that most articles of a
+section have. Repeats never take a page's main text, so an article that is published in several
+versions, or quotes another, keeps its words. Furniture that does not repeat, such as reader
+comments or the menu of a host with one page, is then recognised by its markup.
+
+A host too large for one task is dealt into shards of bounded size, by section and then by a hash of
+the page. Their counts are added up before anything is decided (see `templates`). The pages are
+parsed and shuffled once, and every round reads that same shuffle.
 """
 
 import numpy as np
@@ -23,10 +23,20 @@ from candlemill.llm.columns import whole_text
 from candlemill.llm.flat import lists_of, offsets_of
 from candlemill.llm.html_blocks import Zone, read_blocks
 from candlemill.llm.page_stream import PageStream
-from candlemill.llm.templates import LEAST_OWN_WORDS, SHARD, host_templates, is_listed, is_notice
+from candlemill.llm.templates import (
+    LEAST_OWN_WORDS,
+    SHARD,
+    host_templates,
+    is_listed,
+    is_original,
+    notice_names,
+)
 from candlemill.plans.lookup import Lookup
+from candlemill.plans.scratch import materialize
 
-_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/?#@]*@)?([^/?#:\s]*)"
+# A section is the first folder of a path that goes on below it.
+_SECTION = _HOST + r"[^/?#]*/([^/?#]+)/[^/?#]"
 
 # If the template covers more than this share of a block, the rest is a date or number filled in.
 _FILLED_IN_SHARE = 0.8
@@ -43,9 +53,9 @@ def extract_main_text(
     repeats of at least `repeat_tokens` tokens, and `n_marked_words` those removed by markup alone.
     A task holds about `shard_bytes` of pages at a time, which does not change the result.
 
-    Null and empty pages give an empty text, and broken markup is read leniently. Pages without a
-    host form one of their own. Repeated rows are copies of an article, and each keeps it. Other
-    columns are not read, and an empty table gives an empty result.
+    Null and empty pages give an empty text, and broken markup is read leniently, at any length.
+    Pages without a host form one of their own. Repeated rows are copies of an article, and each
+    keeps it. Other columns are not read, and an empty table gives an empty result.
     """
     if min(repeat_tokens, shard_bytes) < 1:
         raise ValueError("repeat_tokens and shard_bytes must be at least 1")
@@ -57,21 +67,36 @@ def extract_main_text(
 
 
 def _parsed_pages(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))).alias("host")
+    url = F.lower(whole_text("url"))
+    section = F.regexp_replace(F.regexp_extract(url, _SECTION, 2), "[0-9]", "")
     rows = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), host, whole_text("html")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        F.xxhash64(F.regexp_extract(url, _HOST, 1)).alias("host"),
+        F.xxhash64(section).alias("section"),
+        whole_text("html"),
     )
-    sizes = rows.groupBy("host").agg(
-        F.ceil(F.sum(F.octet_length("text") + 100) / shard_bytes).alias("n_shards"),
-        F.count("*").alias("n_pages"),
+    sections = materialize(
+        rows.groupBy("host", "section").agg(
+            F.sum(F.octet_length("text") + 100).alias("n_bytes"), F.count("*").alias("n_rows")
+        )
     )
-    large = Lookup(sizes.where(F.col("n_shards") > 1), ["host"])
-    shard = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("n_shards", F.lit(1)))
+
+    def large(keys: list[str], n_shards: str, n_pages: str) -> Lookup:
+        needed = F.ceil(F.sum("n_bytes") / shard_bytes).alias(n_shards)
+        sizes = sections.groupBy(*keys).agg(needed, F.sum("n_rows").alias(n_pages))
+        return Lookup(sizes.where(F.col(n_shards) > 1), keys)
+
+    rows = large(["host"], "n_shards", "n_pages").attach(rows, "left")
+    rows = large(["host", "section"], "span", "section_pages").attach(rows, "left")
+    n_shards, span = (F.coalesce(name, F.lit(1)) for name in ("n_shards", "span"))
+    shard = F.pmod("section", n_shards) + F.pmod(F.xxhash64("page_id", "url", "text"), span)
     return map_texts(
-        large.attach(rows, "left").withColumn("shard", shard),
+        rows.withColumn("shard", shard % n_shards),
         lambda html: {"blocks": [read_blocks(page) for page in html.to_pylist()]},
         """page_id long, url string, host long, shard long, n_shards long, n_pages long,
-        blocks array<struct<text: string, slot: long, zone: byte>>""",
+        section long, span long, section_pages long,
+        blocks array<struct<text: string, slot: long, zone: byte, suspect: int>>""",
     )
 
 
@@ -80,13 +105,14 @@ def _extract(shard: pa.Table, template: pa.Table, repeat_tokens: int) -> pa.Tabl
     page, zone = stream.pages[stream.word_blocks], stream.zones[stream.word_blocks]
     per_page = stream.words_per_page
 
-    repeated = _boilerplate(stream, template)
-    remaining = ~repeated & (zone != Zone.FURNITURE) & (zone != Zone.HEADLINE)
+    repeated = _boilerplate(shard, stream, template)
+    cleared = _cleared(stream, ~repeated & (zone != Zone.FURNITURE))
+    remaining = cleared & (zone != Zone.HEADLINE)
     least_zone = np.full(len(shard), Zone.UNMARKED)
     for mark in (Zone.MAIN, Zone.ARTICLE):
         marked = per_page(remaining & (zone >= mark))
         least_zone[marked > _MARKED_SHARE * per_page(remaining)] = mark
-    kept = ~repeated & (zone >= least_zone[page])
+    kept = cleared & (zone >= least_zone[page])
 
     kept_words = stream.words.strings().filter(kept).cast(pa.string())
     return pa.table(
@@ -100,20 +126,39 @@ def _extract(shard: pa.Table, template: pa.Table, repeat_tokens: int) -> pa.Tabl
     )
 
 
-def _boilerplate(stream: PageStream, template: pa.Table) -> np.ndarray:
-    """Which words the host's template accounts for.
+def _boilerplate(shard: pa.Table, stream: PageStream, template: pa.Table) -> np.ndarray:
+    """Which words the template accounts for.
+
+    A page that is no original loses the template's slots only, and of those none inside what its
+    markup names as the article.
+    """
+    block, in_article = stream.word_blocks, stream.zones == Zone.ARTICLE
+    in_slot = is_listed(stream.slots, template["slot"])
+    common = stream.words_under(is_listed(stream.heads, template["head"]))
+    covered = np.bincount(block[common], minlength=len(stream.slots))
+    filled_in = covered > _FILLED_IN_SHARE * stream.words.counts()
+    is_notice = is_listed(notice_names(shard, stream), template["notice"])
+    common |= (filled_in | in_slot | is_notice)[block]
+
+    settled = in_slot & ~in_article
+    undecided = (~settled & (stream.zones != Zone.FURNITURE))[block]
+    original = is_original(stream, undecided & ~common, undecided & common)
+    return settled[block] | (common & original[stream.pages[block]])
+
+
+def _cleared(stream: PageStream, remaining: np.ndarray) -> np.ndarray:
+    """The `remaining` words outside suspect elements, and inside the one with the page's main run.
 
-    A page that has little besides what nearly all pages have is one of many copies of an article.
-    It loses the template's slots only.
+    That is the longest run of remaining words under one suspect or under none. Unless markup names
+    it as the article, a suspect's run counts only if it is long and no trusted one is so named.
     """
     block = stream.word_blocks
-    in_slot = is_listed(stream.slots, template["slot"])[block]
-    sitewide = stream.words_under(is_listed(stream.heads, template["head"]))
-    covered = np.bincount(block[sitewide], minlength=len(stream.slots))
-    sitewide |= (covered > _FILLED_IN_SHARE * stream.words.counts())[block]
-    sitewide |= is_notice(stream, template["notice"])[block]
-
-    undecided = ~in_slot & (stream.zones != Zone.FURNITURE)[block]
-    own, common = (stream.words_per_page(undecided & each) for each in (~sitewide, sitewide))
-    is_original = (own >= LEAST_OWN_WORDS) | (own > common)
-    return in_slot | (sitewide & is_original[stream.pages[block]])
+    runs, run = np.unique(stream.pages << 32 | stream.suspects, return_inverse=True)
+    page, trusted = runs >> 32, runs & 0xFFFFFFFF == 0
+    n_words = np.bincount(block[remaining], minlength=len(run))
+    length = np.bincount(run, n_words)
+    named = np.bincount(run, n_words * (stream.zones == Zone.ARTICLE)) > 0
+    contends = trusted | named | (length >= LEAST_OWN_WORDS) & ~np.isin(page, page[trusted & named])
+    longest_first = np.lexsort((-length * contends, page))
+    trusted[longest_first[np.unique(page[longest_first], return_index=True)[1]]] = True
+    return remaining & (trusted & contends)[run[block]]

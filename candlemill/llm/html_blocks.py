@@ -19,11 +19,16 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """Blocks at the same place of a template share their `slot`, a hash of the path to them."""
+    """Blocks at the same place of a template share their `slot`, a hash of the path to them.
+
+    `suspect` numbers the nearest element around it that looks like furniture by its name alone, and
+    is 0 if there is none. Such an element may yet turn out to hold the article.
+    """
 
     text: str
     slot: int
     zone: int
+    suspect: int
 
 
 # HTML elements by how they are shown.
@@ -33,23 +38,32 @@ _UNSEEN = set(
     "video".split()
 )
 _PROSE = set("blockquote br dd dl dt h1 h2 h3 h4 h5 h6 hr li ol p pre ul".split())
-_FURNITURE = set("aside dialog footer form header menu nav".split())
+_FURNITURE = set("aside dialog footer header menu nav".split())
 _CONTAINERS = _FURNITURE | set(
-    "address article body caption center details div fieldset figcaption figure main section "
-    "summary table td th tr".split()
+    "address article body caption center details div fieldset figcaption figure form main "
+    "section summary table td th tr".split()
 )
 _BLOCKS = _PROSE | _CONTAINERS
+_NAMED_BLOCKS = _CONTAINERS | set("dl li ol p ul".split())
 _CLOSED_BY_SIBLING = set("dd dt li td th tr".split())
 
-# Words in a class, id or role that mark page furniture, and names that mark the article.
+# What a class, id or role names is told by its last word, apart from words that only describe a
+# layout. So "share-buttons" names furniture, and "share-price" does not.
+_COMMENT_WORDS = set("comment comments replies reply".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related share sidebar signup social sponsor sponsored subscribe "
+    "widget".split()
+)
+_LAYOUT_WORDS = set(
+    "area articles bar block body bottom box button buttons container content form icons inner "
+    "item items left link links list outer panel posts right section slot stories text thread "
+    "tools top unit wrap wrapper".split()
 )
 _ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]*(body|content|text)")
 _STATE_NAME = re.compile(r"(category|has|is|no|tag|with)[-_]")
+_HOME = re.compile(r"((https?:)?//[^/]*)?/?(index\.\w+)?")
 _COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments|replies|responses)( \(\d+\))?:?")
 
 
@@ -68,6 +82,7 @@ class _Element(NamedTuple):
     block: str
     slot: int
     zone: Zone
+    suspect: int
     unseen: bool
 
 
@@ -75,10 +90,11 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack = [_Element("", "", 0, Zone.UNMARKED, False)]
+        self._stack = [_Element("", "", 0, Zone.UNMARKED, 0, False)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked_chars = 0
+        self._linked_chars = self._n_suspects = 0
+        self._link = ""
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -96,7 +112,11 @@ class _BlockReader(HTMLParser):
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         unseen = parent.unseen or hidden or tag in _UNSEEN
         block = tag if tag in _BLOCKS else parent.block
-        self._stack.append(_Element(tag, block, slot, _zone(tag, values, parent.zone), unseen))
+        zone, is_suspect = _judge(tag, values, parent.zone)
+        self._n_suspects += is_suspect
+        suspect = self._n_suspects if is_suspect else 0 if _is_main(tag, values) else parent.suspect
+        self._stack.append(_Element(tag, block, slot, zone, suspect, unseen))
+        self._link = values.get("href", "") if tag == "a" else self._link
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -119,8 +139,11 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if not self._pieces:
             return
-        text, (_, block, slot, zone, _) = " ".join("".join(self._pieces).split()), self._owner
-        if zone < Zone.ARTICLE and block != "h1" and self._linked_chars > 0.7 * len(text):
+        text = " ".join("".join(self._pieces).split())
+        _, block, slot, zone, suspect, _ = self._owner
+        # A headline may link to its own article, whereas the site's name links to the home page.
+        may_be_link = zone == Zone.ARTICLE or (block == "h1" and not _HOME.fullmatch(self._link))
+        if self._linked_chars > 0.7 * len(text) and not may_be_link:
             zone = Zone.FURNITURE
         elif block in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
             zone = Zone.FURNITURE
@@ -129,20 +152,31 @@ class _BlockReader(HTMLParser):
             ]
         elif block == "h1" and zone != Zone.FURNITURE:
             zone = Zone.HEADLINE
-        self.blocks.append(Block(text, 2 * slot + (block in _PROSE), int(zone)))
+        self.blocks.append(Block(text, 2 * slot + (block in _PROSE), int(zone), suspect))
         self._pieces, self._linked_chars = [], 0
 
 
-def _zone(tag: str, values: dict[str, str], around: Zone) -> Zone:
-    if tag == "main" or values.get("role") == "main":
-        return max(around, Zone.MAIN)
+def _is_main(tag: str, values: dict[str, str]) -> bool:
+    return tag == "main" or values.get("role") == "main"
+
+
+def _judge(tag: str, values: dict[str, str], around: Zone) -> tuple[Zone, bool]:
+    """An element's zone, and whether it is suspect. Some sites put the whole page in a form."""
+    if _is_main(tag, values):
+        return max(around, Zone.MAIN), False
     if around == Zone.FURNITURE or tag in ("html", "body"):
-        return around
+        return around, False
     given = " ".join(values.get(name, "") for name in ("class", "id", "itemprop", "role")).split()
     names = [name for name in given if not _STATE_NAME.match(name)]
-    words = re.split("[^a-z]+", " ".join(names))
-    marks = (_FURNITURE & {tag}) | _FURNITURE_WORDS.intersection(words)
+    subjects = set(map(_subject, names)) if tag in _NAMED_BLOCKS else set()
     # An article's own header holds its title, not the site's.
-    if marks - ({"header"} if around >= Zone.MAIN else set()):
-        return Zone.FURNITURE
-    return Zone.ARTICLE if any(map(_ARTICLE_NAME.fullmatch, [tag, *names])) else around
+    own = {"header"} if around >= Zone.MAIN else set()
+    if tag in _FURNITURE - own or subjects & _COMMENT_WORDS:
+        return Zone.FURNITURE, False
+    zone = Zone.ARTICLE if any(map(_ARTICLE_NAME.fullmatch, [tag, *names])) else around
+    return zone, tag == "form" or bool(subjects - own & _FURNITURE_WORDS)
+
+
+def _subject(name: str) -> str:
+    words = [word for word in re.findall("[a-z]+", name) if word not in _LAYOUT_WORDS]
+    return words[-1] if words else ""

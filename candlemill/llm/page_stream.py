@@ -17,16 +17,16 @@ class PageStream:
 
     Attributes:
         words: the words of each block.
-        pages, slots, zones: where each block stands.
+        pages, slots, zones, suspects: where each block stands.
         heads: a hash of each head, which names it alike in every stream.
         head_blocks, word_blocks: the block of each head and of each word.
     """
 
     def __init__(self, pages: pa.ListArray, depth: int) -> None:
         self.n_pages, self._blocks, self._depth = len(pages), pages.flatten(), depth
-        texts, slots, zones = self._blocks.flatten()
+        texts, *places = self._blocks.flatten()
         self.words = Texts.of(texts).words()
-        self.slots, self.zones = slots.to_numpy(), zones.to_numpy()
+        self.slots, self.zones, self.suspects = (each.to_numpy() for each in places)
         self.pages = owners(offsets_of(pages.value_lengths().to_numpy()))
         self.word_blocks = owners(self.words.offsets)
 
@@ -73,6 +73,12 @@ class PageStream:
         """The hashes of each block's heads, combined into one."""
         return combine.reduceat(self.heads, self._head_offsets[:-1])
 
+    def openings(self, n_words: int) -> np.ndarray:
+        """A hash of each block's slot and first words, as far as it has them."""
+        first, last, n = self._offsets[:-1, None], self._offsets[1:, None] - 2, n_words + 1
+        tokens = self._tokens[np.minimum(first + np.arange(n), last)]
+        return gram_hashes(tokens.ravel(), n).view(np.int64)[::n]
+
     def words_per_page(self, chosen: np.ndarray) -> np.ndarray:
         """How many of the `chosen` words each page has."""
         return np.bincount(self.pages[self.word_blocks[chosen]], minlength=self.n_pages)

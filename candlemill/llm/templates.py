@@ -1,17 +1,17 @@
 """Finding each host's template from the suffix arrays of its shards.
 
-A template has three parts: the slots whose text mostly recurs beside different articles, the
-substrings that nearly all pages have, in whatever slot, and the notices: whole blocks that stand in
-many different articles. All rest on counts over the whole host, which take two rounds:
+A template has three parts: the slots whose text mostly recurs, or opens alike, beside different
+articles; the substrings that nearly all pages have, in whatever slot; and the notices, which are
+whole blocks that most articles of one section have. All are shares, so a larger host of the same
+kind has the same template. They are counted in two rounds:
 
 1. A survey adds up each slot's distinct text, which shows the slots that hold the articles. Each
-   shard also proposes the substrings that nearly all of its own pages have. Whatever nearly all
-   pages of the host have is among those of at least one shard (Savasere, Omiecinski and Navathe,
-   "An Efficient Algorithm for Mining Association Rules in Large Databases", 1995). The blocks that
-   the article slots have often are proposed as notices.
+   shard also proposes the substrings and notices that reach their share among its own pages.
+   Whatever reaches it in all is among those of at least one shard (Savasere, Omiecinski and
+   Navathe, "An Efficient Algorithm for Mining Association Rules in Large Databases", 1995).
 2. Each shard reports the intervals of its suffix array, one row for each, that are proposed or lie
-   outside the article slots. Their counts are added up by the hash of the head. It also names the
-   articles that each proposed notice stands in.
+   outside the article slots. Their counts are added up by the hash of the head. The shards of a
+   section also name the articles that each proposed notice stands in, so that copies count once.
 
 So a repeat counts even if no two of its copies share a shard, and the articles' own substrings,
 which are nearly all, never travel.
@@ -19,11 +19,10 @@ which are nearly all, never travel.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlemill.llm.flat import scramble
 from candlemill.llm.html_blocks import Zone
 from candlemill.llm.page_stream import PageStream
 
@@ -33,34 +32,33 @@ SHARD = ("host", "shard")
 LEAST_OWN_WORDS = 20
 # A slot holds articles if it has this share of the text that differs between the host's pages.
 _ARTICLE_SHARE = 0.2
-# Any other slot belongs to the template if this much of it recurs beside another article.
-_SLOT_REPEATED = 0.5
-# A substring belongs to the template if this share of the pages has it, and at least so many.
-_SITEWIDE_SHARE, _SITEWIDE_PAGES = 0.8, 4
-# A block is a notice, and no longer a quotation, if this many different articles have it.
-_NOTICE_ARTICLES = 30
-# Articles are different if they share none of so many min-hashes.
-_ARTICLE_NAMES = 8
-
-# The rows of both rounds are about a `slot`, a proposed `notice` or, if neither, a proposed head.
-_HOST = ("host", "n_shards", "n_pages")
+# Any other slot belongs to the template if this much of it recurs beside another article, or if
+# nearly all its blocks open with the same words.
+_SLOT_REPEATED, _OPENING_WORDS = 0.5, 2
+# The shares that count as nearly all and as most, and the fewest pages that tell a share at all.
+_NEARLY_ALL, _MOST, _LEAST_PAGES = 0.8, 0.5, 4
+
+# A row's counts are about a host or a section of it, which has `n_pages` in `span` shards. They are
+# those of a `slot`, a proposed `notice` or, if neither, a proposed head.
+_SCOPE = ("host", "n_shards", "first_shard", "span", "n_pages")
 _SURVEY, _COUNTS = (
-    pa.schema(dict.fromkeys((*_HOST, "slot", "hash", *figures), pa.int64()))
-    for figures in (("n_words", "page_words"), ("notice", "times", "first_story", "last_story"))
+    pa.schema(dict.fromkeys((*_SCOPE, "slot", "notice", "hash", *figures), pa.int64()))
+    for figures in (("n_words", "page_words"), ("times", "openings", "first_story", "last_story"))
 )
 
 
 def host_templates(shards: GroupedData, depth: int) -> GroupedData:
-    """For each shard, its host's template as rows with a `slot`, a `head` or a `notice`.
+    """For each shard, its pages' template as rows with a `slot`, a `head` or a `notice`.
 
-    `shards` are pages grouped by `SHARD`, with their `blocks`. They have the host's `n_shards` and
-    `n_pages` too, or nulls if it has one shard.
+    `shards` are pages grouped by `SHARD`, with their `blocks` and `section`. They have the host's
+    `n_shards` and `n_pages` and the section's `span` and `section_pages` too, or nulls where that
+    lies in one shard. A section's shards follow one another from `section` modulo `n_shards` on.
     """
     survey = shards.applyInArrow(lambda shard: _survey(shard, depth), from_arrow_schema(_SURVEY))
-    counts = shards.cogroup(_to_every_shard(_articles_and_proposals(survey, depth))).applyInArrow(
+    counts = shards.cogroup(_to_their_shards(_articles_and_proposals(survey))).applyInArrow(
         lambda shard, plan: _count_repeats(shard, plan, depth), from_arrow_schema(_COUNTS)
     )
-    return _to_every_shard(_template(counts))
+    return _to_their_shards(_template(counts))
 
 
 def is_listed(values: np.ndarray, listed: pa.ChunkedArray) -> np.ndarray:
@@ -68,13 +66,21 @@ def is_listed(values: np.ndarray, listed: pa.ChunkedArray) -> np.ndarray:
     return np.isin(values, listed.drop_null().to_numpy())
 
 
-def is_notice(stream: PageStream, notices: pa.ChunkedArray) -> np.ndarray:
-    """Which blocks are among the `notices`. Markup that names a block as article is believed."""
-    return is_listed(stream.per_block(np.add), notices) & (stream.zones < Zone.ARTICLE)
+def notice_names(shard: pa.Table, stream: PageStream) -> np.ndarray:
+    """A hash of each block together with the section of its page."""
+    return stream.per_block(np.add) ^ shard["section"].to_numpy()[stream.pages]
+
+
+def is_original(stream: PageStream, own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which pages have over twice as many `own` words as `common` ones.
+
+    What any other page shares is its main text: it is a copy or a version of an article.
+    """
+    return stream.words_per_page(own) > 2 * stream.words_per_page(common)
 
 
 def _survey(shard: pa.Table, depth: int) -> pa.Table:
-    """The shard's distinct blocks, and the heads that nearly all of its pages have."""
+    """The shard's distinct blocks, and its proposals."""
     n_pages = _host_of(shard)["n_pages"]
     if n_pages < 2:
         return _SURVEY.empty_table()
@@ -90,54 +96,62 @@ def _survey(shard: pa.Table, depth: int) -> pa.Table:
         n_words=n_words,
         page_words=np.bincount(slot_on_page, n_words).astype(np.int64)[slot_on_page],
     )
-    if n_pages < _SITEWIDE_PAGES:
+    if n_pages < _LEAST_PAGES:
         return blocks
-    frequent = stream.once_each(stream.page_counts() >= _SITEWIDE_SHARE * stream.n_pages)
-    proposals = _rows(_SURVEY, shard, hash=stream.heads[frequent], n_words=0, page_words=0)
-    return pa.concat_tables([blocks, proposals])
+    frequent = stream.once_each(stream.page_counts() >= _NEARLY_ALL * stream.n_pages)
+    heads = _rows(_SURVEY, shard, hash=stream.heads[frequent])
+    return pa.concat_tables([blocks, heads, _proposed_notices(shard, stream, depth)])
+
+
+def _proposed_notices(shard: pa.Table, stream: PageStream, depth: int) -> pa.Table:
+    """Long blocks on most of a section's pages here. Markup that names the article is believed."""
+    sections = shard["section"].to_numpy()
+    _, section, n_here = np.unique(sections, return_inverse=True, return_counts=True)
+    n_pages = np.maximum(shard["section_pages"].fill_null(0).to_numpy(), n_here[section])
+    unmarked = np.isin(stream.zones, [Zone.UNMARKED, Zone.MAIN]) & (stream.words.counts() >= depth)
+    pairs = np.unique(np.stack([notice_names(shard, stream), stream.pages])[:, unmarked], axis=1)
+    names, first, times = np.unique(pairs[0], return_index=True, return_counts=True)
+    page = pairs[1, first]
+    chosen = (times >= _MOST * n_here[section[page]]) & (n_pages[page] >= _LEAST_PAGES)
+    page = page[chosen]
+    return _rows(
+        _SURVEY,
+        shard,
+        notice=names[chosen],
+        first_shard=sections[page] % _host_of(shard)["n_shards"],
+        span=shard["span"].fill_null(1).to_numpy()[page],
+        n_pages=n_pages[page],
+    )
 
 
-def _articles_and_proposals(survey: DataFrame, depth: int) -> DataFrame:
+def _articles_and_proposals(survey: DataFrame) -> DataFrame:
     """Each host's article slots, and every proposed head and notice once.
 
     A slot's variety is the text that it has in all, each block counted once, beyond what one page
-    shows there. A slot that is the same everywhere has none, however long it is.
+    shows there. A slot that is the same everywhere has none, however long it is, and neither has
+    one that only a single page uses. The window holds the others, which the site's design bounds.
     """
-    blocks = survey.groupBy(*_HOST, "slot", "hash").agg(
-        F.max("n_words").alias("n_words"),
-        F.max("page_words").alias("page_words"),
-        ((F.count("*") >= _NOTICE_ARTICLES) & (F.max("n_words") >= depth)).alias("frequent"),
+    blocks = survey.groupBy(*_SCOPE, "slot", "notice", "hash").agg(
+        F.max("n_words").alias("n_words"), F.max("page_words").alias("page_words")
     )
-    # A frequent block counts towards its slot, and gets a row of its own as well.
-    roles = F.when(F.col("frequent"), F.array(F.lit(None), "hash"))
-    is_head, is_slot, variety = F.col("slot").isNull(), F.col("notice").isNull(), F.col("variety")
+    is_proposal, variety = F.col("slot").isNull(), F.col("variety")
     return (
-        blocks.withColumn("notice", F.explode_outer(roles))
-        .groupBy(*_HOST, "slot", "notice", _proposed_head())
-        .agg(F.when(is_slot, F.sum("n_words") - F.max("page_words")).alias("variety"))
-        .withColumn("in_all", F.sum(F.when(variety > 0, variety)).over(_of_host()))
-        .withColumn("variety", F.max(variety).over(_of_host("slot")))
-        .where(is_head | ((variety > 0) & (variety >= _ARTICLE_SHARE * F.col("in_all"))))
-        .withColumn("slot", F.when(is_slot, F.col("slot")))
+        blocks.groupBy(*_SCOPE, "slot", "notice", _proposed_head())
+        .agg((F.sum("n_words") - F.max("page_words")).alias("variety"))
+        .where(is_proposal | (variety > 0))
+        .withColumn("in_all", F.sum(variety).over(Window.partitionBy("host", "head", "notice")))
+        .where(is_proposal | (variety >= _ARTICLE_SHARE * F.col("in_all")))
     )
 
 
-def _of_host(*keys: str) -> WindowSpec:
-    return Window.partitionBy("host", "head", *keys)
-
-
 def _count_repeats(shard: pa.Table, plan: pa.Table, depth: int) -> pa.Table:
-    """The shard's counts of the proposed heads and notices, and of all heads outside the articles."""
+    """The shard's counts of what is proposed, and of all heads outside the articles."""
     if not (len(shard) and len(plan)):
         return _COUNTS.empty_table()
     stream = PageStream(shard["blocks"].combine_chunks(), depth)
-    return pa.concat_tables(
-        [
-            _rows(_COUNTS, shard, **_proposal_counts(stream, plan["head"])),
-            _rows(_COUNTS, shard, **_slot_counts(stream, plan["slot"])),
-            _rows(_COUNTS, shard, **_notice_articles(stream, plan)),
-        ]
-    )
+    counts = [_proposal_counts(stream, plan["head"]), _notice_counts(shard, stream, plan)]
+    counts += _slot_counts(stream, plan["slot"])
+    return pa.concat_tables(_rows(_COUNTS, shard, **columns) for columns in counts)
 
 
 def _proposal_counts(stream: PageStream, proposals: pa.ChunkedArray) -> dict:
@@ -149,26 +163,34 @@ def _proposal_counts(stream: PageStream, proposals: pa.ChunkedArray) -> dict:
     return {"hash": holding.heads[proposed], "times": holding.page_counts()[proposed]}
 
 
-def _slot_counts(stream: PageStream, article_slots: pa.ChunkedArray) -> dict:
-    """How often each of the other slots has each head, and beside which articles."""
+def _notice_counts(shard: pa.Table, stream: PageStream, plan: pa.Table) -> dict:
+    """A row for each place of a proposed notice, with the name of the article there as `hash`."""
+    proposals = plan.filter(plan["notice"].is_valid()).sort_by("notice")
+    names = notice_names(shard, stream)
+    proposed = is_listed(names, plan["notice"])
+    found = proposals.take(proposals["notice"].to_numpy().searchsorted(names[proposed]))
+    stories = _stories(stream, is_listed(stream.slots, plan["slot"]))[stream.pages[proposed]]
+    return {name: found[name] for name in (*_SCOPE, "notice")} | {"hash": stories}
+
+
+def _slot_counts(stream: PageStream, article_slots: pa.ChunkedArray) -> list[dict]:
+    """How often each of the other slots has each head and opening, and beside which articles."""
     in_article = is_listed(stream.slots, article_slots)
     has_article = stream.words_per_page(in_article[stream.word_blocks]) >= LEAST_OWN_WORDS
     outside = stream.only(~in_article & has_article[stream.pages])
-    heads = {
-        "slot": outside.slots[outside.head_blocks],
-        "interval": outside.intervals(),
-        "hash": outside.heads,
-        "story": _stories(stream, in_article)[outside.pages[outside.head_blocks]],
-    }
-    figures = [("story", "count"), ("story", "min"), ("story", "max")]
-    found = pa.table(heads).group_by(list(heads)[:3], use_threads=False).aggregate(figures)
-    return {
-        "slot": found["slot"],
-        "hash": found["hash"],
-        "times": found["story_count"],
-        "first_story": found["story_min"],
-        "last_story": found["story_max"],
-    }
+    stories = _stories(stream, in_article)[outside.pages]
+
+    def counted(figure: str, blocks: np.ndarray | slice, **keys: np.ndarray) -> dict:
+        rows = pa.table({"slot": outside.slots[blocks], "story": stories[blocks], **keys})
+        figures = [("story", "count"), ("story", "min"), ("story", "max")]
+        found = rows.group_by(["slot", *keys], use_threads=False).aggregate(figures)
+        names = {figure: "story_count", "first_story": "story_min", "last_story": "story_max"}
+        return {name: found[names.get(name, name)] for name in ("slot", "hash", *names)}
+
+    return [
+        counted("times", outside.head_blocks, interval=outside.intervals(), hash=outside.heads),
+        counted("openings", slice(None), hash=outside.openings(_OPENING_WORDS)),
+    ]
 
 
 def _stories(stream: PageStream, in_article: np.ndarray) -> np.ndarray:
@@ -184,70 +206,50 @@ def _stories(stream: PageStream, in_article: np.ndarray) -> np.ndarray:
     return stories
 
 
-def _notice_articles(stream: PageStream, plan: pa.Table) -> dict:
-    """For each proposed notice, the min-hashes of the articles around it, one row for each.
-
-    They are taken from the blocks that are not proposed. A page whose article is mostly proposed
-    blocks is one of many copies, and does not count.
-    """
-    hashes = stream.per_block(np.add)
-    proposed = is_listed(hashes, plan["notice"])
-    own = is_listed(stream.slots, plan["slot"]) & ~proposed
-    n_own, n_common = (stream.words_per_page(each[stream.word_blocks]) for each in (own, proposed))
-    counted = ((n_own >= LEAST_OWN_WORDS) & (n_own > n_common) & (n_common > 0))[stream.pages]
-
-    chosen = (own & counted)[stream.head_blocks]
-    heads, pages = stream.heads[chosen].view(np.uint64), stream.pages[stream.head_blocks[chosen]]
-    names = np.full((_ARTICLE_NAMES, stream.n_pages), np.iinfo(np.int64).max)
-    for least in names:
-        heads = scramble(heads)
-        np.minimum.at(least, pages, heads.view(np.int64))
-    asked = is_notice(stream, plan["notice"]) & counted
-    names = names[:, stream.pages[asked]]
-    return {
-        "notice": np.tile(hashes[asked], _ARTICLE_NAMES),
-        "hash": names.ravel(),
-        "first_story": np.tile(scramble(names.sum(0).view(np.uint64)).view(np.int64), len(names)),
-    }
-
-
 def _template(counts: DataFrame) -> DataFrame:
-    """An article counts for a notice if none before it shares a min-hash, so copies count once."""
-    heads = counts.groupBy(*_HOST, "slot", "notice", "hash").agg(
+    heads = counts.groupBy(*_SCOPE, "slot", "notice", "hash").agg(
         F.sum("times").alias("times"),
-        F.min("first_story").alias("story"),
+        F.sum("openings").alias("openings"),
         (F.min("first_story") < F.max("last_story")).alias("recurs"),
     )
-    times, of_notice = F.col("times"), F.col("notice").isNotNull()
-    article = F.when(of_notice, F.col("story")).alias("article")
-    totals = heads.groupBy(*_HOST, "slot", "notice", _proposed_head(), article).agg(
+    times, openings, recurs = F.col("times"), F.col("openings"), F.col("recurs")
+    totals = heads.groupBy(*_SCOPE, "slot", "notice", _proposed_head()).agg(
+        F.count("*").alias("n_stories"),
         F.sum(times).alias("times"),
-        F.sum(F.when(F.col("recurs"), times)).alias("recurring"),
-        (F.count("*") == _ARTICLE_NAMES).alias("is_first"),
+        F.sum(F.when(recurs, times)).alias("recurring"),
+        F.sum(openings).alias("n_blocks"),
+        F.max(F.when(recurs, openings)).alias("alike"),
     )
-    is_sitewide = times >= F.greatest(_SITEWIDE_SHARE * F.col("n_pages"), F.lit(_SITEWIDE_PAGES))
+
+    def reaches(part: str, share: float, whole: str) -> Column:
+        return F.col(part) >= F.greatest(share * F.col(whole), F.lit(_LEAST_PAGES))
+
     mostly_recurs = F.col("recurring") > _SLOT_REPEATED * times
-    holds = F.when(of_notice, F.col("is_first")).when(F.col("slot").isNull(), is_sitewide)
-    found = totals.where(holds.otherwise(mostly_recurs)).groupBy(*_HOST, "slot", "head", "notice")
-    return found.count().where(~of_notice | (F.col("count") >= _NOTICE_ARTICLES))
+    return totals.where(
+        F.when(F.col("notice").isNotNull(), reaches("n_stories", _MOST, "n_pages"))
+        .when(F.col("slot").isNull(), reaches("times", _NEARLY_ALL, "n_pages"))
+        .otherwise(mostly_recurs | reaches("alike", _NEARLY_ALL, "n_blocks"))
+    )
 
 
 def _proposed_head() -> Column:
     return F.when(F.coalesce("slot", "notice").isNull(), F.col("hash")).alias("head")
 
 
-def _to_every_shard(findings: DataFrame) -> GroupedData:
-    shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-    return findings.select("host", shard, "slot", "head", "notice").groupBy(*SHARD)
+def _to_their_shards(findings: DataFrame) -> GroupedData:
+    first = F.col("first_shard")
+    spread = findings.withColumn("shard", F.explode(F.sequence(first, first + F.col("span") - 1)))
+    shard = (F.col("shard") % F.col("n_shards")).alias("shard")
+    return spread.select(*_SCOPE, shard, "slot", "head", "notice").groupBy(*SHARD)
 
 
 def _host_of(shard: pa.Table) -> dict[str, int]:
-    host, n_shards, n_pages = (shard[name][0].as_py() for name in _HOST)
-    return {"host": host, "n_shards": n_shards or 1, "n_pages": n_pages or len(shard)}
+    host, n_shards, n_pages = (shard[name][0].as_py() for name in ("host", "n_shards", "n_pages"))
+    return dict(zip(_SCOPE, (host, n_shards or 1, 0, n_shards or 1, n_pages or len(shard))))
 
 
-def _rows(schema: pa.Schema, shard: pa.Table, **columns: np.ndarray | int) -> pa.Table:
-    """One row per `hash`, with the shard's host. Columns that are not given are null."""
-    n_rows, given = len(columns["hash"]), _host_of(shard) | columns
+def _rows(schema: pa.Schema, shard: pa.Table, **columns: np.ndarray) -> pa.Table:
+    """Rows about the shard's host, unless the columns say otherwise. Others are null."""
+    n_rows, given = max(map(len, columns.values())), _host_of(shard) | columns
     filled = {name: np.full(n_rows, values, np.int64) for name, values in given.items()}
     return pa.table(dict.fromkeys(schema.names, pa.nulls(n_rows, pa.int64())) | filled, schema)

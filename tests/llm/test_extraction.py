@@ -1,6 +1,7 @@
 """Main text extraction on made-up pages whose articles are known."""
 
 import html
+import random
 import re
 from collections import Counter
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from candlemill.llm import queries
 from candlemill.llm.extraction import extract_main_text
 from candlemill.llm.suffix_array import SuffixArray, covered
+from tests.llm.extraction_by_hand import main_texts
 from tests.llm.samples import CLASHING, bag, edited, plan_of, prose
 
 
@@ -22,6 +24,11 @@ def pages(spark, rows):
     return table.withColumns({name: F.lit(name) for name in [*CLASHING, "text", "shard"]})
 
 
+def article_of(page):
+    article = re.search("(?s)<article>(.*)</article>", page)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 @given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 9))
 def test_suffixes_are_sorted_and_cover_what_two_pages_share(tokens, depth):
     suffixes = SuffixArray.of(np.array(tokens, np.int64), depth)
@@ -35,8 +42,7 @@ def test_suffixes_are_sorted_and_cover_what_two_pages_share(tokens, depth):
 def test_stored_pages_give_their_articles(spark, data_folder):
     expected = Counter()
     for page in pq.read_table(f"{data_folder}/pages.parquet").to_pylist():
-        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = article_of(page["html"])
         expected[page["page_id"], page["url"], text, len(text)] += 1
     result = queries.html_extraction(spark, data_folder)
     assert bag(result, "page_id", "url", "text", "n_chars") == expected
@@ -80,7 +86,8 @@ def test_a_notice_of_one_section_goes_and_the_paragraphs_of_copies_stay(spark, s
     for n in range(500):
         words = edited(story, n % 8, n).split()
         articles.append([" ".join(words[start : start + 25]) for start in range(0, 150, 25)])
-    rows = [(n, "http://site.example/", "<p>" + "<p>".join(a)) for n, a in enumerate(articles)]
+    urls = [f"http://site.example/{'sport' if notice in each else 'news'}/x" for each in articles]
+    rows = [(n, urls[n], "<p>" + "<p>".join(each)) for n, each in enumerate(articles)]
     expected = Counter(enumerate(" ".join(p for p in each if p != notice) for each in articles))
     result = extract_main_text(pages(spark, rows), shard_bytes=shard_bytes)
     assert bag(result, "page_id", "text") == expected
@@ -98,6 +105,69 @@ def test_copies_keep_their_articles_and_tables_and_two_pages_show_a_template(spa
     assert bag(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
+def test_repeats_find_most_stored_articles_without_telling_tags(spark, data_folder):
+    stored = pq.read_table(f"{data_folder}/../sf0.1/pages.parquet").to_pylist()
+    rows = [[page["page_id"], page["url"], page["html"]] for page in stored]
+    for row in rows:
+        for tag, name in (("article", "x"), ("nav", "y"), ("footer", "z")):
+            row[2] = row[2].replace(f"<{tag}>", f"<div class={name}>").replace(f"/{tag}>", "/div>")
+    expected = Counter((page["page_id"], article_of(page["html"])) for page in stored)
+    exact = bag(extract_main_text(pages(spark, rows)), "page_id", "text") & expected
+    assert exact.total() >= 0.98 * len(stored)
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 5_000])
+def test_random_sites_come_out_as_by_counting_everything_in_one_place(spark, shard_bytes):
+    dice, rows, expected = random.Random(8), [], Counter()
+    for host in range(40):
+        site, lines = [], [(prose(dice.randint(3, 16), (host, n)), dice.random()) for n in range(4)]
+        for n in range(dice.choice([1, 2, 3, 5, 12, 40])):
+            section, length = dice.choice("aab"), dice.choice([17, 30, 90])
+            story = [prose(length, (host, n // 2, length))]
+            story += [line for line, share in lines[section == "a" :] if dice.random() < share]
+            advert = prose(9, (host, "advert", dice.randint(0, host % 9)))
+            byline = f"{dice.choice(['Posted on'] * host + ['Seen at'] * 5)} {prose(3, n)}"
+            markup = f"<div class=k>{advert}</div><p>{'<p>'.join(story)}<div class=z>{byline}</div>"
+            site.append((section, markup))
+        for (section, markup), text in zip(site, main_texts(site)):
+            expected[len(rows), text] += 1
+            rows.append((len(rows), f"https://site{host}.example/{section}/page", markup))
+    result = extract_main_text(pages(spark, rows), shard_bytes=shard_bytes)
+    assert bag(result, "page_id", "text") == expected
+
+
+def test_versions_and_quotations_keep_their_words_on_hosts_of_any_size(spark):
+    story, quotation, cases = prose(300, "story"), prose(15, "quotation"), []
+    for size in (3, 4, 50):
+        cases += [(size, "<article><p>{}<p>{}</article>", story, prose(25, n)) for n in range(size)]
+    for size in (290, 3_000):
+        quotes = [quotation if n % 10 == 0 else prose(9, -n) for n in range(size)]
+        cases += [(size, "<p>{}<p>{}", prose(40, n), quotes[n]) for n in range(size)]
+    rows = [(n, f"//{case[0]}.example", case[1].format(*case[2:])) for n, case in enumerate(cases)]
+    expected = Counter((n, " ".join(case[2:])) for n, case in enumerate(cases))
+    assert bag(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
+def test_a_name_alone_takes_no_part_of_the_article(spark):
+    story, other = prose(60, "story"), prose(25, "other")
+    texts = {
+        f'<div class="content-sidebar-wrap"><article>{story}</article><p id=sidebar>{other}': story,
+        f'<main><article class="post comments-open">{story}</article></main>': story,
+        f'<article>{story}<section id="social-security">{other}</section>': f"{story} {other}",
+        '<p>closed at <span class="share-price">41.20</span> today': "closed at 41.20 today",
+        f'<div id="top"><h1><a>Daily Site</a></h1></div><article>{story}</article>': story,
+        f'<h1><a href="/2024/own">Title</a></h1><p>{story}': f"Title {story}",
+        f'<form><div class="cookie-banner">{other}</div><p>{story}</form>': story,
+        f'<p>{other}<div id="comments"><article>{story}</article></div>': other,
+        f'<p>{story}<div class="related-posts"><article>{other}</article></div>': story,
+        f'<article>Brief.</article><div class="ad-slot">{story}</div>': "Brief.",
+        '<div class="ad">Buy now</div>': "",
+    }
+    rows = [(n, f"http://{n}.example/", page) for n, page in enumerate(texts)]
+    expected = Counter(enumerate(texts.values()))
+    assert bag(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 def test_all_rounds_read_one_shuffle_of_the_parsed_pages(spark, data_folder):
     result = queries.html_extraction(spark, data_folder)
     result.collect()
