@@ -5,7 +5,7 @@ so exact hits of the pieces propose every place where the item can be. Myers' bi
 then gives the true edit distance at those places.
 """
 
-import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import Batches, map_batches, text_chunks
+from candlemill.llm.batches import Batches, item_blocks, map_batches, text_chunks
 from candlemill.llm.columns import doc_id, whole_text
 from candlemill.llm.flat import Texts, Words, gram_hashes, is_word_character, owners_at, ranges
 from candlemill.plans.lookup import Lookup
@@ -25,50 +25,58 @@ from candlemill.plans.scratch import materialize
 _TEXT_KEY = ["id", "text_hash"]
 _FILTER_BITS = 22
 
+# Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and ideographs.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    "\U00020000-\U0003ffff]"
+)
+_IN_WORD, _OWN_WORD = 1, 2
+
 
 @dataclass(frozen=True)
 class Matching:
     """When a document holds an item.
 
     Words are runs of letters and digits in lower case, so case, punctuation and spacing do not
-    count. Up to `error_share` of an item's words may be changed, dropped or added. Items of fewer
-    than `min_words` words, null ones too, would match by chance and are ignored.
+    count. In scripts that are written without spaces, each character is a word. Up to `error_share`
+    of an item's words, rounded down, may be changed, dropped or added. So the shortest items must
+    match exactly, and only those without any word, null ones too, are never found.
 
     Tasks hold about `block_bytes` of items at a time. A larger benchmark takes one pass over the
     documents per block, with the same result.
     """
 
     error_share: float = 0.2
-    min_words: int = 8
     block_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_share < 1 or self.min_words < 1:
-            raise ValueError("error_share must lie in [0, 1) and min_words be at least 1")
+        if not 0 <= self.error_share < 1:
+            raise ValueError("error_share must lie in [0, 1)")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each row of `docs` and each of the `items` (`item_id`, `text`) that it holds.
 
-    Beside `doc_id` and `item_id` it has the least edit `distance` in words, and `end_word`, the
-    number of words up to the end of the first match at that distance.
+    Beside `doc_id` and `item_id` it has the least edit `distance` in words; `end_word`, the number
+    of words up to the end of the first match at that distance; and the item's length `item_words`,
+    by which matches that may be chance can be told apart.
     """
     return _leaks(docs, items, matching).drop(*_TEXT_KEY)
 
 
 def contamination(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """`doc_id`, `contaminated` and `n_items` for every row, with its closest item and distance.
+    """`doc_id`, `contaminated` and `n_items` for every row, repeated ones too.
 
-    `n_items` counts distinct item ids. Of equally close items, the least id is named. Both
-    `closest_item` and `distance` are null for a clean row, and null or empty texts are clean.
+    `n_items` counts distinct item ids. Of equally close items, the least id is the `closest_item`.
+    That, its `distance` and its `item_words` are null for a clean row, and null or empty texts are
+    clean. Texts of any length are searched whole, and other columns are not read. Without
+    documents the result is empty, and without items every row is clean.
     """
     by_item = _leaks(docs, items, matching).groupBy(*_TEXT_KEY, "item_id")
-    by_text = by_item.agg(F.min("distance").alias("distance")).groupBy(*_TEXT_KEY)
-    summary = by_text.agg(
-        F.count("*").alias("n_items"),
-        F.min(F.struct("distance", "item_id"))["item_id"].alias("closest_item"),
-        F.min("distance").alias("distance"),
-    )
+    closest = F.min(F.struct("distance", F.col("item_id").alias("closest_item"), "item_words"))
+    by_text = by_item.agg(closest.alias("closest")).groupBy(*_TEXT_KEY)
+    summary = by_text.agg(F.count("*").alias("n_items"), F.min("closest").alias("closest"))
+    summary = summary.select(*_TEXT_KEY, "n_items", "closest.*")
     rows = Lookup(summary, _TEXT_KEY).attach(docs.select(doc_id(), *_text_key()), "left")
     return rows.select(
         "doc_id",
@@ -76,6 +84,7 @@ def contamination(docs: DataFrame, items: DataFrame, matching: Matching = Matchi
         F.zeroifnull("n_items").alias("n_items"),
         "closest_item",
         "distance",
+        "item_words",
     )
 
 
@@ -118,22 +127,29 @@ def _text_key() -> list[Column]:
 
 
 def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    items = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / matching.block_bytes)
     rows = docs.select(doc_id(), *_text_key(), whole_text())
-    schema = "doc_id long, id long, text_hash long, item_id long, distance int, end_word long"
-    passes = []
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        index = _PieceIndex(block.toArrow(), matching)
-        passes.append(materialize(map_batches(rows, index.search, schema)))
+    schema = """doc_id long, id long, text_hash long,
+        item_id long, distance int, end_word long, item_words long"""
+    passes = [
+        materialize(map_batches(rows, _PieceIndex(block, matching).search, schema))
+        for block in item_blocks(items, matching.block_bytes)
+    ]
     return reduce(DataFrame.union, passes)
 
 
+def _class_of(character: str) -> int:
+    if not is_word_character(character):
+        return 0
+    return _OWN_WORD if _UNSPACED.match(character) else _IN_WORD
+
+
 def _words(strings: pa.Array) -> Words:
     texts = Texts.lowered(strings)
-    return texts.runs(texts.classes(is_word_character).view(bool))
+    classes = texts.classes(_class_of)
+    alone = np.flatnonzero(classes == _OWN_WORD)
+    starts = alone[texts.data[alone] >= 0xC0]
+    ends = starts + 3 + (texts.data[starts] >= 0xF0)
+    return texts.runs(classes > 0, breaks=np.concatenate([starts, ends]))
 
 
 class _PieceIndex:
@@ -146,7 +162,7 @@ class _PieceIndex:
         lengths = words.counts()
         self.budgets = (lengths * matching.error_share + 1e-9).astype(np.int64)
 
-        n_pieces = np.where(lengths >= matching.min_words, self.budgets + 1, 0)
+        n_pieces = np.where(lengths > 0, self.budgets + 1, 0)
         item, number = np.repeat(np.arange(len(lengths)), n_pieces), ranges(0, n_pieces)
         first = number * lengths[item] // n_pieces[item]
         sizes = (number + 1) * lengths[item] // n_pieces[item] - first
@@ -174,7 +190,8 @@ class _PieceIndex:
             if best:
                 text, item, distance, end = np.array([[*key, *best[key]] for key in best]).T
                 found = {name: chunk[name].take(text) for name in ("doc_id", *_TEXT_KEY)}
-                yield dict(found, item_id=self.item_ids.take(item), distance=distance, end_word=end)
+                found |= {"item_id": self.item_ids.take(item), "distance": distance, "end_word": end}
+                yield found | {"item_words": self.offsets[item + 1] - self.offsets[item]}
 
     def _hits(self, hashes: np.ndarray, may_be_piece: np.ndarray) -> dict[int, list]:
         """Per item: where one of its pieces starts in it, and the places that hold that piece."""

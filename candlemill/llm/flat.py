@@ -145,11 +145,11 @@ class Texts:
         classes[wide] = np.repeat(known[characters.indices.to_numpy()], np.diff(offsets))
         return classes
 
-    def runs(self, inside: np.ndarray) -> Words:
-        """The longest stretches of a text whose bytes are all marked as `inside`."""
+    def runs(self, inside: np.ndarray, breaks: np.ndarray | slice = slice(0)) -> Words:
+        """The longest stretches of bytes marked as `inside`, cut where a text or a break starts."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[self.offsets] = False
+        joined[self.offsets] = joined[breaks] = False
         starts = np.flatnonzero(inside > joined[:-1])
         ends = np.flatnonzero(inside > joined[1:]) + 1
         return Words(self.data, starts, ends, np.searchsorted(starts, self.offsets))

@@ -32,7 +32,7 @@ def by_matrix(pattern, text):
 
 
 def plain(text):
-    return " ".join(re.findall(r"[^\W_]+", text.lower()))
+    return re.findall(r"[^\W_]+", text.lower())
 
 
 @given(st.text("abc", min_size=1, max_size=80), st.text("abc", max_size=100))
@@ -43,14 +43,14 @@ def test_bit_vectors_equal_the_matrix(pattern, text):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 250])
 def test_pieces_miss_no_match_within_the_budget(spark, block_bytes):
     dice = random.Random(3)
-    items = [dice.choices("abc", k=dice.randint(8, 22)) for _ in range(14)]
+    items = [dice.choices("abc", k=length) for length in range(1, 23)]
     texts = [dice.choices("abc", k=dice.randint(0, 120)) for _ in range(60)]
     matches = [
-        (doc_id, item_id, *by_matrix(item, text))
+        (doc_id, item_id, *by_matrix(item, text), len(item))
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
     ]
-    expected = Counter(match for match in matches if match[2] <= len(items[match[1]]) // 5)
+    expected = Counter(match for match in matches if match[2] <= match[4] // 5)
     found = find_leaks(
         documents(spark, list(enumerate(map(" ".join, texts)))),
         spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS),
@@ -61,7 +61,7 @@ def test_pieces_miss_no_match_within_the_budget(spark, block_bytes):
 
 def test_edited_items_are_caught_and_odd_rows_left_alone(spark, at_both_scales):
     item = prose(20, "item")
-    listed = [(2, item), (1, item), (1, item), (3, None), (4, "it's"), (None, prose(9, "unnamed"))]
+    listed = [(2, item), (1, item), (1, item), (3, None), (4, "?!"), (None, prose(9, "unnamed"))]
     items = spark.createDataFrame(listed, ITEMS)
     leaking = [
         (1, f"{prose(9, 1)} “{item.upper().replace(' ', ',\n')}” {prose(9, 2)}"),
@@ -71,19 +71,35 @@ def test_edited_items_are_caught_and_odd_rows_left_alone(spark, at_both_scales):
     clean = [(3, edited(item, 5, 1)), *ODD_ROWS]
     docs = documents(spark, leaking + clean)
     assert bag(contamination(docs, items)) == Counter(
-        [(1, True, 2, 1, 0), (9004, True, 2, 1, 4), (None, True, 1, None, 0)]
-        + [(doc_id, False, 0, None, None) for doc_id, _ in clean]
+        [(1, True, 2, 1, 0, 20), (9004, True, 2, 1, 4, 20), (None, True, 1, None, 0, 9)]
+        + [(doc_id, False, 0, None, None, None) for doc_id, _ in clean]
     )
     assert bag(drop_contaminated(docs, items)) == Counter((*row, *CLASHING) for row in clean)
 
 
-def test_stored_documents_are_flagged_where_they_quote_an_item(spark, data_folder, stored_texts):
-    items = pq.read_table(f"{data_folder}/benchmark.parquet")["text"].to_pylist()
-    items, texts = [plain(item) for item in items], {i: plain(text) for i, text in stored_texts}
-    quoting = {i for i, text in texts.items() if any(f" {item} " in f" {text} " for item in items)}
-    rows = queries.benchmark_contamination(spark, data_folder).collect()
-    assert len(rows) == len(stored_texts)
-    assert quoting and {row.doc_id for row in rows if row.distance == 0} == quoting
+def test_short_items_and_those_without_spaces_are_found(spark):
+    question, problem = "What is the capital city of France?", "小明有5个苹果，吃了2个，还剩几个？"
+    items = spark.createDataFrame([(1, question), (2, problem), (3, "Eureka")], ITEMS)
+    texts = [question, f"练习𠀀{problem}答", problem.replace("苹果", "梨"), "eureka!", "eurekas 小明"]
+    found = find_leaks(documents(spark, list(enumerate(texts))), items)
+    expected = [(0, 1, 0, 7), (1, 2, 0, 15), (2, 2, 2, 15), (3, 3, 0, 1)]
+    assert bag(found, "doc_id", "item_id", "distance", "item_words") == Counter(expected)
+
+
+def test_stored_documents_are_judged_as_by_the_matrix(spark, data_folder, stored_texts):
+    items = pq.read_table(f"{data_folder}/benchmark.parquet").to_pylist()
+    items, expected = [(item["item_id"], plain(item["text"])) for item in items], Counter()
+    for doc_id, text in stored_texts:
+        words = plain(text)
+        present = set(words)
+        # Every word of an item that the text lacks altogether costs an edit.
+        near = [(n, own) for n, own in items if 5 * sum(w not in present for w in own) <= len(own)]
+        matches = [(by_matrix(item, words)[0], item_id, len(item)) for item_id, item in near]
+        matches = [match for match in matches if match[0] <= match[2] // 5]
+        distance, item_id, length = min(matches, default=[None] * 3)
+        expected[doc_id, bool(matches), len(matches), item_id, distance, length] += 1
+    assert any(row[1] for row in expected)
+    assert bag(queries.benchmark_contamination(spark, data_folder)) == expected
 
 
 def test_empty_tables_leak_nothing(spark):
