@@ -51,7 +51,6 @@ _CUE_WORDS, _QUOTE_WORDS = 3, 20
 _PRIOR = (-4.0, 2.0, 0.0, 1.0)
 
 _STEM_LENGTHS = range(4, 11)
-_LONGEST_TERM = 40
 _LEAST_ODDS_RATIO = 15
 _WORD, _DISGUISE, _QUOTE = 1, 2, 3
 
@@ -71,7 +70,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id`, a `score` between 0 and 1, and `n_hits`, `n_misspelt` and `n_quoted` for every row.
 
-    The score depends on the text alone. Null and empty texts score as any text without a hit.
+    The score depends on the whole text alone, however long it is, so repeated rows score alike and
+    other columns are not read. Null and empty texts score as any text without a hit, and an empty
+    table gives an empty result.
     """
 
     def score(texts: pa.Array) -> dict:
@@ -156,9 +157,7 @@ def _contexts(batch: pa.RecordBatch) -> pa.Table:
     text, bordered = owners(words.offsets), np.insert(words.hashes(), words.offsets, 0)
     hashes = scramble(gram_hashes(bordered, 3)[np.arange(len(text)) + text])
     is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-    short = pc.utf8_length(numbered.dictionary).to_numpy() <= _LONGEST_TERM
-    found = pa.table({"word": numbered, "context": (hashes << 1) | is_toxic})
-    return found.filter(short[numbered.indices.to_numpy()])
+    return pa.table({"word": numbered, "context": (hashes << 1) | is_toxic})
 
 
 def _distinct_lists(found: pa.Table) -> dict:

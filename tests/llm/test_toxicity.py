@@ -99,6 +99,13 @@ def test_a_large_group_of_copies_does_not_make_a_common_word_an_insult(spark):
     assert hits(spark, model, ["garden", "grumblewort"]) == [0, 1]
 
 
+def test_a_term_of_fifty_letters_is_learnt(spark):
+    term = "grumblewortsnickerdoodlefiddlestickscodswallopbunk"
+    toxic = [f"{prose(20, n)} {term} {prose(20, -n)}" for n in range(1, 21)]
+    model = fitted(spark, toxic, [prose(40, n) for n in range(100, 300)])
+    assert len(term) == 50 and hits(spark, model, [term, f"x{term[1:]}", "garden"]) == [1, 1, 0]
+
+
 def test_each_context_counts_once_per_label(spark, at_both_scales):
     dice, vocabulary = random.Random(1), prose(25, "vocabulary").split()
     rows = [(n % 3 == 0, " ".join(dice.choices(vocabulary, k=n % 90))) for n in range(700)]
