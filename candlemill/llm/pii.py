@@ -20,6 +20,8 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
 
     A span has a `kind`, `start` and `end` in code points, whether it is `proven`, and the model's
     `probability`. Spans may overlap, but an unproven one that lies within another is left out.
+    Texts of any length are searched whole, repeated rows each get a row, other columns are not
+    read, and an empty table gives an empty result.
     """
     return _with_spans(docs.select(doc_id(), whole_text()), model).drop("text")
 
@@ -29,6 +31,7 @@ def redact_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
 
     Overlapping spans become one placeholder, named for the first. A text without personal data
     stays as it is, also if null. A column `n_chars` is brought up to date where the text changes.
+    Other columns may have any names. Spans are those of `find_pii`, also for odd input.
     """
     rows = _with_spans(docs.select(F.struct("*").alias("row"), whole_text()), model)
     redacted = F.when(F.size("spans") > 0, _replace(F.col("text"), F.col("spans")))

@@ -21,27 +21,50 @@ _CONTEXT_CHARS = 32
 
 # Words before a span that speak for its being of a kind, and those that speak against any.
 _CUES = {
-    "email": "mail|contact|write|reach",
-    "ip": r"\bip|host|server|client|address",
-    "card": "card|visa|amex|credit|debit|charge",
-    "phone": r"phone|\btel|call|mobile|cell|fax|dial|contact|reach",
-    "national_id": "ssn|social security|national id|tax id|passport",
-    "iban": "iban|bank|account|transfer",
-    "birth_date": r"born|birth|\bdob",
-    "secret": "pass|pwd|token|secret|key|bearer|auth",
-    "name": r"(\b(mrs?|ms|mx|dr|prof)\.?|(my|full|patient|customer) name( is|:)|signed,) $",
-    "address": "address|live|resid|home|ship|deliver|send|moved",
+    "email": r"mail|\b(contact|write|reach)",
+    "ip": r"\b(ip|ipv6|host|server|client|address)\b",
+    "card": r"\b(card|mastercard|visa|amex|credit|debit|charged?)\b",
+    "phone": (
+        r"phone\b|\b(tel|call|called|ring|text|sms|whatsapp|mobile|cell|landline|fax|dial|contact"
+        r"|reach|reached|(my|your|her|his|our|their)( new| direct| home| work)? number)\b"
+    ),
+    "national_id": r"\b(ssn|social security|national (id|insurance)|tax id|passport)\b",
+    "iban": r"\b(iban|bank|account|transfer)",
+    "birth_date": r"\b(born|birth|birthday|birthdate|dob)\b",
+    "secret": r"pass(word|wd|code|phrase)|pwd|token|secret|key\b|bearer|\b(auth|pin|pass)\b",
+    "name": (
+        r"\b((mrs?|ms|mx|dr|prof)\.?|(my|her|his|their|full|patient|customer) name( is|:)|dear"
+        r"|hello|hi|hey|(signed|regards|sincerely|thanks|cheers),)\s$"
+    ),
+    "address": r"\b(address|live|resid|home|ship|deliver|send|moved)",
 }
 _COUNTER_CUES = (
-    r"order|invoice|isbn|serial|track|version|release|commit|checksum|\bsha|md5|ticket|item|sku"
-    r"|total|population|time|publish|updat|\bpart|\bref|score|model"
+    r"\b(order|invoice|isbn|serial|track|version|release|commit|checksum|sha\d|md5|ticket|item|sku"
+    r"|total|population|timestamp|publish|updat|part\b|ref\b|reference|score|model|batch|flight)"
+)
+
+# What stands before a person's name, and words after a greeting that name nobody.
+_BEFORE_NAME = (
+    r"(?:Mrs?|Ms|Mx|Dr|Prof)\.?|[Nn]ame is|[Nn]ame:|Dear|Hello|Hey|Hi"
+    r"|(?:Cheers|[Rr]egards|Signed|[Ss]incerely|[Tt]hanks),"
+)
+_NOBODY = (
+    "All|Colleagues?|Customers?|Diary|Everybody|Everyone|Friends?|Guests?|Madam|Members?|Readers?"
+    "|Sirs?|Team|The|There|Users?|World"
 )
 
-# What stands before a person's name, and the words that end the name of a street.
-_BEFORE_NAME = r"(?:Mrs?|Ms|Mx|Dr|Prof)\.?|[Nn]ame is|[Nn]ame:|Signed,"
-_STREETS = "Ave|Avenue|Blvd|Boulevard|Court|Drive|Lane|Place|Rd|Road|Square|Street|Terrace|Way"
+# Words that end the name of a street in English and German, and begin it in French and Spanish.
+_STREETS = (
+    "Ave|Avenue|Blvd|Boulevard|Close|Court|Crescent|Drive|Lane|Place|Rd|Road|Square|St|Street"
+    "|Terrace|Way"
+)
+_STREET_ENDINGS = "allee|gasse|platz|strasse|straße|weg"
+_FRENCH_STREETS, _SPANISH_STREETS = "avenue|boulevard|place|rue", "Avenida|Calle|Paseo|Plaza"
+_MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}+\.?"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
 _NAME_TAIL = r"[\p{L}'’-]{1,30}+"
 _NAME_WORD = rf"\p{{Lu}}{_NAME_TAIL}"
+_PLACE_NAME = rf"(?:\p{{Ll}}{{2,3}} ){{0,2}}{_NAME_WORD}(?: {_NAME_WORD})?+"
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -119,12 +142,39 @@ GENERATORS = (
         r"""[^\s"'](?<=[=: "'].)(?<=(?:assword|ASSWORD|asswd|pwd) ?[=:] ?["']?.)[^\s"']{3,}+""",
         ("assw", "ASSW", "pwd"),
     ),
+    Generator(
+        "secret",
+        r"""[^\s"'](?<=[ "'].)(?<=(?:assword|asscode|assphrase|PIN) (?:is|was|to) ["']?.)"""
+        r"""[^\s"'.,;]*+(?:[.,;][^\s"'.,;]++)*+""",
+        ("assword ", "asscode ", "assphrase ", "PIN "),
+    ),
     Generator(
         "name",
-        rf"\p{{Lu}}(?<= .)(?<=\b(?:{_BEFORE_NAME}) .){_NAME_TAIL}(?: {_NAME_WORD}){{0,2}}+",
-        ("Mr", "Ms", "Mx", "Dr", "Prof", "ame is ", "ame: ", "Signed, "),
+        rf"\p{{Lu}}(?<=\s.)(?<=\b(?:{_BEFORE_NAME})\s.){_NAME_TAIL}(?: {_NAME_WORD}){{0,2}}+",
+        ("Mr", "Ms", "Mx", "Dr", "Prof", "ame is", "ame:", "Dear", "Hello", "Hey", "Hi")
+        + ("Cheers,", "egards,", "Signed,", "incerely,", "hanks,"),
+    ),
+    Generator(
+        "address",
+        rf"\d(?<!\w\d)\d{{0,4}}+[a-z]?(?: (?:{_NAME_WORD} ){{1,3}}(?:{_STREETS})\b"
+        rf"|,? (?:{_FRENCH_STREETS}) {_PLACE_NAME})",
+    ),
+    Generator(
+        "address",
+        rf"(?=\p{{Lu}})(?:\p{{Lu}}\p{{Ll}}{{2,24}}(?:{_STREET_ENDINGS})"
+        rf"|(?:{_SPANISH_STREETS}) {_PLACE_NAME},?) \d{{1,4}}+[a-z]?\b",
+    ),
+    Generator("email", r"(?<![\w.+-])[\w.+-]++ at [\w-]++(?: dot [\w-]++)++", (" dot ",)),
+    Generator(
+        "phone",
+        r"\d(?<![\w+.-]\d)"
+        r"(?:(?<=0)\d{1,4}[ /.-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\d\d-\d{4})(?![\w-])",
+    ),
+    Generator("national_id", r"[A-Z](?<!\w.)[A-Z]?(?: ?\d\d){3}\d{0,2}(?: ?[A-D])?(?!\w)"),
+    Generator(
+        "birth_date",
+        rf"(?=[\dA-S])(?<!\w)(?:{_DAY} (?:of )?{_MONTH}|{_MONTH} {_DAY}),? \d{{4}}(?!\w)",
     ),
-    Generator("address", rf"\d(?<!\w\d)\d{{0,4}}+[a-z]? (?:{_NAME_WORD} ){{1,3}}(?:{_STREETS})\b"),
 )
 
 
@@ -138,8 +188,10 @@ def candidates(text: Column) -> Column:
         found = (_matches(text, number, has_digit) for number in range(len(GENERATORS)))
         return F.flatten(F.transform(F.array_compact(F.array(*found)), _locate))
 
-    spans = F.filter(let(text.rlike("[0-9]"), search), lambda span: span["end"] - span["start"] > 3)
-    return F.transform(spans, _describe)
+    def may_identify(span: Column) -> Column:
+        return (span["end"] - span["start"] > 3) | span["value"].rlike(r"^\p{Lu}")
+
+    return F.transform(F.filter(let(text.rlike("[0-9]"), search), may_identify), _describe)
 
 
 def _matches(text: Column, number: int, has_digit: Column) -> Column:
@@ -188,6 +240,8 @@ def _describe(span: Column) -> Column:
         if generator.proof
     ]
     proven = reduce(operator.or_, proofs)
+    # A cue counts only after the last word that speaks against it, and within the sentence.
+    nearest = F.regexp_replace(before, rf"(?s)^.*({_COUNTER_CUES}|\w{{5}}[.!?] )", "")
     features = [
         span["generator"],
         proven,
@@ -202,7 +256,8 @@ def _describe(span: Column) -> Column:
         value.rlike(r"^\p{XDigit}+$"),
         value.rlike(r"^\d{3}([.-])\d{2,3}\1\d{4}$"),
         value.rlike(r"^(AKIA|gh[pos]_|sk[-_]|xox[bp]-|AIza)"),
-        F.regexp_like(before, of_generator([_CUES[generator.kind] for generator in GENERATORS])),
+        value.rlike(rf"^(({_NOBODY})\b|[a-z-]++$)"),
+        F.regexp_like(nearest, of_generator([_CUES[generator.kind] for generator in GENERATORS])),
         before.rlike(_COUNTER_CUES),
         before.rlike(r"""[=:] ?["']?$"""),
         before.rlike(r"(\w|\d[.,-]|[/#$])$") | after.rlike(r"^([\w/]|[.,-]\d)"),

@@ -20,32 +20,58 @@ _WILDCARDS = {
     "&": _DIGITS + _LOWER.upper(),
 }
 
+# What leads up to the values of some kinds, and what only sounds as if it did.
+_TO_PHONE = (
+    "phone: |call me on |mobile |fax |sms to |dial |their number: |about the order, call |text "
+)
+_TO_ID = "SSN: |social security no. |tax id |passport |invoice for tax id "
+_TO_BIRTH = "born on |date of birth: |DOB |was born in ^~~~~ on "
+_NOT_CUES = "|~~~ |recalled |a newborn |discard |context |phone about order |no. |born again. Then "
+
+# Values that are personal data only in the right context.
+_PHONES = (
+    "##########|0## #### ####|### ### ####|0### ######|07### ######|0# ## ## ## ##|0##/#######"
+    "|04## ### ###|0##########|5##-####|0#.##.##.##.##"
+)
+_IDS = "#########|### ## ####|^^ ## ## ## B|^#######|^^######"
+_DATES = "19##-0#-1#|1#.0#.19##|#/2#/19##|1# June 19##|April 2#, 20##|1#th of October 19##"
+
 # A kind, or "" for harmless look-alikes; what leads up to the value; and masks of the value.
 _TEMPLATES = (
     ("email", "|mail: |write to ", "~~~~~~~.##@~~~~#.~~~~~~~.com|~~~@~~~~.org|^~~.^~~~~@~~~.net"),
     ("email", "|contact |ask ", "~~~~~ [at] ~~~~ [dot] org|~~~~(at)~~~~~.de|~~.~~~#[at]~~~.com"),
+    ("email", "|mail |ask ", "~~~~ at ~~~~~~ dot org|~~~.~~~~~ at ~~~~ dot co dot uk"),
     ("ip", "|client |from IP ", "1##.1##.##.1#|1#.#.#.##|1##.1##.1##.1##"),
     ("ip", "|host |via ", "2001:db8:%%%%::%%%%:%%%|fe80:%%%:%%%%:%:%%:%%%:%:%%"),
+    ("ip", "|to |at ", "2a0#:%%%%:%%%%:%%%%::%%%%:%%%%|fd%%::%:%%|260#:%%%:%%%%::%%%%:%%%:%%%%"),
     ("card", "|card number |paid by ", "###############!|5### #### #### ###!|4###-####-####-###!"),
     ("card", "|visa |use ", "37## ###### ####!|4###.####.####.###!"),
     ("card", "credit card |card no. |charged to ", "4###############|5### #### #### ####"),
-    ("phone", "|tel. |ring ", "+1 (###) ###-####|(###) ###-####|###-###-####|+44 ## #### ####"),
-    ("phone", "phone: |call me on |mobile |fax ", "##########|0## #### ####"),
-    ("phone", "phone: |call me on |mobile |fax ", "### ### ####|0### ######"),
+    ("phone", "|tel. |try ", "+1 (###) ###-####|(###) ###-####|###-###-####|+44 ## #### ####"),
+    ("phone", _TO_PHONE, _PHONES),
+    ("phone", _TO_PHONE, f"###.###.####|(0##) #### ####|{_PHONES}"),
     ("national_id", "|SSN |number ", "###-##-####"),
-    ("national_id", "SSN: |social security no. |tax id ", "#########|### ## ####"),
+    ("national_id", _TO_ID, _IDS),
     ("iban", "|IBAN |transfer to ", "DE## #### #### #### #### ##|GB##^^^^##############"),
-    ("birth_date", "born on |date of birth: |DOB ", "19##-0#-1#|1#.0#.19##|#/2#/19##"),
+    ("birth_date", _TO_BIRTH, _DATES),
     ("secret", "|key |export ID=", f"AKIA{'&' * 16}|ghp_#{'*' * 35}|sk-#{'*' * 31}"),
     ("secret", 'token = "|secret: |api_key=|Bearer ', f"#{'%' * 39}|#{'%' * 17}|#{'*' * 23}"),
-    ("secret", "password=|Password: |pwd = '", f"{'%' * 18}|********|~~~~~~##"),
+    ("secret", "password=|Password: |pwd = '|passwd: ", f"{'%' * 18}|********|~~~~~~~##"),
+    ("secret", "password is |passcode was |PIN is ", "~~~~~##|####|^~~#~~$~~#|^~~~^~~~~|######"),
     ("name", "Mr. |Ms |Dr. |my name is |Full name: |Signed, ", "^~~~~|^~~ ^~~~~~~|^~~~~ ^~~-^~~~"),
+    ("name", "Dear |Hi |Hello |Regards,\n|Thanks, ", "^~~~~|^~~ ^~~~~~~|^~~~~~~"),
     ("address", "|lives at |ship to ", "## ^~~~ Street|#### ^~~ ^~~~~~ Ave|#a ^~~~~~~ Road"),
+    ("address", "|in |address: ", "^~~~~straße ##|## rue de ^~~~~|Calle ^~~~~ #|# ^~~ St"),
     ("", "file name: |the product name is |Host name: ", "^~~~~|^~~ ^~~~~~~|^~~~~ ^~~-^~~~"),
+    ("", "Dear |Hi |Hello |Regards,\n", "All|Reader|Friends|Members|The ^~~~~ Team"),
+    ("", "password is |passcode was |password to |PIN is ", "~~~~|~~~~~~~~|~~~~-~~~~~~~~~"),
+    ("", _NOT_CUES, _PHONES),
+    ("", _NOT_CUES, f"{_IDS}|{_DATES}"),
     ("", "|order |invoice |serial |tracking ", "##########|#########|###############1|########"),
     ("", "ISBN |item |ref. |part ", "978-#-###-#####-#|978##########|###-###-####|###-##-####"),
     ("", "|score |in |total ", "19## 19## 20## 20##|## ## ## ## ##|## ### ###|####|#####|###-###"),
-    ("", "|published |updated on |due ", "20##-0#-1#|1#.0#.20##|#/2#/20##|20##-0#-1# 1#:##:##"),
+    ("", "card game of |credit of |bank, |born in |call ", "####|#####|19##-19##"),
+    ("", "|published |updated on |due ", f"20##-0#-1#|1#.0#.20##|20##-0#-1# 1#:##:##|{_DATES}"),
     ("", "|at |version |release ", "1#:##:##|#.#.####.###|1#.#.19###.####|3.##############"),
     ("", "|commit |checksum |sha1 ", f"#{'%' * 39}|#{'%' * 31}|%%%%%%%#-%%%%-%%%%-%%%%-{'%' * 12}"),
     ("", "|see /posts/|model |file ", "~~~~-~~~~~~-~~~-20##|~~~~~_~~~~~~_~~~~_#|^^-####-^^^^-####"),

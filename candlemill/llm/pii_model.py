@@ -75,7 +75,7 @@ def fit_pii_model(
 
 
 def _labelled_candidates(examples: DataFrame) -> DataFrame:
-    """A candidate is right if it is a true span. Mere parts of one are left out."""
+    """A candidate is right if it is a true span of its kind. Mere parts of one are left out."""
     span = F.col("span")
 
     def is_same(true: Column) -> Column:
@@ -88,7 +88,7 @@ def _labelled_candidates(examples: DataFrame) -> DataFrame:
     return (
         examples.select(whole_text(), F.coalesce("spans", F.array()).alias("spans"))
         .withColumn("span", F.explode(candidates(F.col("text"))))
-        .where(is_right | ~F.exists("spans", covers))
+        .where(F.exists("spans", is_same) | ~F.exists("spans", covers))
         .select(
             "span",
             is_right.cast("double").alias("label"),
@@ -115,7 +115,7 @@ def _logistic(value: float) -> float:
 
 
 def _platt_scaling(histogram: list[Row]) -> tuple[float, float]:
-    """Slope and intercept of the log odds, by Newton's method. Softened targets keep them finite."""
+    """Slope and intercept of the log odds, by Newton's method. Soft targets keep them finite."""
     totals = [sum(row["count"] for row in histogram if row.label == label) for label in (0, 1)]
     targets = 1 / (totals[0] + 2), (totals[1] + 1) / (totals[1] + 2)
     slope = intercept = 0.0
