@@ -22,6 +22,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id`, `n_tokens` and the packed `ids` of every row. Null and empty texts have no ids.
 
     No tokens are added, cut off or padded. A special token's string in a text becomes that token.
+    Texts of any length are encoded whole, repeated rows each get a row, other columns are not read,
+    and an empty table gives an empty result.
     """
     rows = docs.select(doc_id(), whole_text())
     return map_texts(rows, _Encoder(vocabulary), _ENCODED, BATCH_BYTES)

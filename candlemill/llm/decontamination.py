@@ -190,8 +190,8 @@ class _PieceIndex:
             if best:
                 text, item, distance, end = np.array([[*key, *best[key]] for key in best]).T
                 found = {name: chunk[name].take(text) for name in ("doc_id", *_TEXT_KEY)}
-                found |= {"item_id": self.item_ids.take(item), "distance": distance, "end_word": end}
-                yield found | {"item_words": self.offsets[item + 1] - self.offsets[item]}
+                found["item_words"] = self.offsets[item + 1] - self.offsets[item]
+                yield dict(found, item_id=self.item_ids.take(item), distance=distance, end_word=end)
 
     def _hits(self, hashes: np.ndarray, may_be_piece: np.ndarray) -> dict[int, list]:
         """Per item: where one of its pieces starts in it, and the places that hold that piece."""

@@ -70,7 +70,9 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
     - `terms`: the heaviest that any of them imposes, or null if there are none.
     - `score`: from 0 to 1, how surely the text declares a licence.
 
-    Null and empty texts have no words, empty lists and score 0.
+    Null and empty texts have no words, empty lists and score 0. Texts of any length are scanned
+    whole, repeated rows each get a row, other columns are not read, and an empty table gives an
+    empty result.
     """
     automaton = ahocorasick.Automaton()
     for phrase in (*phrases, _TAG):

@@ -62,6 +62,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     counts the other rows that a row is linked to, equal and repeated ones included. A class is a
     connected group, named by its least `doc_id`, or null if all its ids are null. Texts of fewer
     than `n` words are linked only to texts of the same words, so null and blank ones form a class.
+    Texts of any length are compared whole, other columns are not read, and an empty table gives an
+    empty result.
     """
     sketches = _sketches(docs, similarity)
     texts = _distinct_texts(sketches, similarity)
@@ -80,7 +82,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each class, with all its columns: that of the least `doc_id`.
 
     Null ids come last. Between rows with the same id, the text's digest and then the row's JSON
-    form decide, so the choice does not depend on the order of the input.
+    form decide, so the choice does not depend on the order of the input. Classes are those of
+    `similarity_classes`. Columns may have any names, and an empty table stays empty.
     """
     texts = _distinct_texts(_sketches(docs, similarity), similarity)
     classes = _text_classes(texts, _spanning_links(docs, texts, similarity))

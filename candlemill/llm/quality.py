@@ -187,7 +187,11 @@ def order_rules(costs: Mapping[str, float], failures: Sequence[tuple[set[str], i
 
 
 def drop_low_quality(docs: DataFrame, cascade: Cascade | None = None) -> DataFrame:
-    """The rows that pass all rules, with all their columns. Null and empty texts are too short."""
+    """The rows that pass all rules, with all their columns. Null and empty texts are too short.
+
+    Every row is judged by its whole text alone, so repeated rows stay or go together. Columns may
+    have any names, and an empty table stays empty.
+    """
     cascade = cascade or Cascade.planned_for(docs)
     return docs.where(_on_document(cascade.first_failure).isNull())
 
@@ -198,6 +202,9 @@ def quality_report(docs: DataFrame, cascade: Cascade | None = None) -> DataFrame
     The measures are all 0 for a null or empty text. They settle the base rules, and only rows that
     pass those enter the cascade of the others. `rejected_by` names the rule that stopped a row
     there; if it fails several, the name depends on their order.
+
+    Texts of any length are measured whole, repeated rows each get a row, other columns are not
+    read, and an empty table gives an empty result.
     """
     cascade = cascade or Cascade.planned_for(docs, STYLE_RULES)
 

@@ -37,6 +37,8 @@ def remove_repeated_passages(
     input, in the same document or another; no occurrence is spared. Words are separated by ASCII
     white space and compared exactly, and those that remain are joined by one space. A text shorter
     than a window loses nothing, a null text gives an empty one, and repeated rows count as copies.
+    Texts of any length are read whole, other columns not at all, and an empty table gives an empty
+    result.
 
     The length of the `minimiser` and the number of windows per bucket do not change the result.
     """

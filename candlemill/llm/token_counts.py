@@ -31,6 +31,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, frequent: int = 300_00
 
     No tokens are added or cut off, and a special token's string counts as one. `frequent` is how
     many pre-tokens are sent to every task. It does not change the result.
+
+    Texts of any length are counted whole, repeated rows each get a row, other columns are not read,
+    and an empty table gives an empty result.
     """
     texts = docs.select(doc_id(), whole_text())
     pieces = materialize(pieces_per_pre_token(texts, vocabulary))
