@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from candlemill import schemas
 from candlemill.jobs import calc_build, calc_updates, warehouse
 from candlemill.jobs.database import calculate_in_database, load_bars
+from candlemill.jobs.day_counts import day_count_table
 from candlemill.jobs.extracts import extract_day
 from candlemill.operators.daily import open_and_close
 from candlemill.periods import Periods
@@ -25,7 +26,9 @@ from candlemill.sources.csv_export import write_csv
 from candlemill.sources.database import Database
 from candlemill.sources.inbox import parquet_stream, text_frame_stream
 from candlemill.sources.warehouse import Warehouse
-from candlemill.streaming.logger import WARMUP_POLL_SECONDS, LiveLogger
+from candlemill.streaming.logger import STEADY_POLL_SECONDS, WARMUP_POLL_SECONDS, LiveLogger
+from candlemill.streaming.rollover import DayLog
+from candlemill.streaming.sinks import Schedule, stop_between_batches
 
 Arguments = argparse.Namespace
 
@@ -90,6 +93,17 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     tables.calc.compact()
 
 
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that the warehouse's tables no longer read."""
+    tables = Warehouse(spark, args.warehouse)
+    log, counts = DayLog.of(tables), day_count_table(tables.calc)
+    logger_tables = (tables.raw, tables.calc, tables.bookmarks, tables.open_poll, counts)
+    quarantines = (tables.rejected_bars, tables.rejected_frames)
+    for table in (*logger_tables, *quarantines, log.current, log.history, log.ledger):
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the calc table as CSV into a new folder."""
     write_csv(Warehouse(spark, args.warehouse).calc.read(), args.out)
@@ -145,6 +159,18 @@ def _live(spark: SparkSession, args: Arguments) -> None:
     print(f"exported to {logger.stop()}")
 
 
+def _rollover(spark: SparkSession, args: Arguments) -> None:
+    """Log polled bars from an inbox, and close each finished day into history. Ctrl-C stops."""
+    tables = Warehouse(spark, args.warehouse)
+    log, polled = DayLog.of(tables), parquet_stream(spark, args.inbox, schemas.POLLED_BAR)
+    log.begin_with(_read(spark, args.bars, schemas.BAR))
+    seconds = None if args.once else STEADY_POLL_SECONDS
+    query = log.start(polled, Schedule(tables.path("rollover"), seconds))
+    with suppress(KeyboardInterrupt):
+        query.awaitTermination()
+    stop_between_batches(query)
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
@@ -160,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         "bars": "Parquet file or folder of bars",
         "data": "folder of market data",
         "frames": "Parquet file or folder of frames",
-        "inbox": "folder in which frames land",
+        "inbox": "folder in which the feed lands its files",
         "out": "folder to write to",
         "warehouse": "folder of the stored tables",
     }
@@ -184,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     update = command(_update, "bars", "warehouse", periods=True)
     command(_repair, "bars", "warehouse", periods=True)
     command(_compact, "warehouse")
+    command(_unused, "warehouse")
     command(_export, "warehouse", "out")
     database = command(_database, "bars", "warehouse", periods=True)
     database.add_argument("--label", default="", help="name of the load; a rerun adds nothing")
@@ -195,7 +222,8 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--connections", help="Parquet table of what each connection subscribed to")
     live.add_argument("--database", action="store_true", help="keep the tables in the SQL database")
     live.add_argument("--text", action="store_true", help="files hold one frame per line")
-    live.add_argument("--once", action="store_true", help="work off what has landed, then stop")
+    for sub in (live, command(_rollover, "bars", "inbox", "warehouse")):
+        sub.add_argument("--once", action="store_true", help="work off what has landed, then stop")
     for sub in (update, live):
         sub.add_argument("--live-rule", action="store_true", help="restart averages at every poll")
     return parser

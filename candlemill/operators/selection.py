@@ -44,8 +44,14 @@ def later_rows(rows: DataFrame, newest: Lookup) -> DataFrame:
 
 
 def filter_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The rows whose `sym` occurs in `symbols`, each as often as before."""
-    return Lookup(symbols.select("sym").distinct()).attach(rows, "semi").select(*rows.columns)
+    """The rows whose `sym` occurs in `symbols`, each as often as before.
+
+    A few symbols become a filter, which reaches the scan. More are joined.
+    """
+    wanted = Lookup(symbols.select("sym").distinct())
+    if wanted.n_rows <= _FEW_SYMBOLS:
+        return only_symbols(rows, few_symbols(wanted.table))
+    return wanted.attach(rows, "semi").select(*rows.columns)
 
 
 def newest_per_symbol(raw: DataFrame, n: int) -> DataFrame:

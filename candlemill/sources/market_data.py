@@ -65,8 +65,9 @@ class MarketData:
         return self._read("exchange_calendar", schemas.CALENDAR)
 
     def new_warehouse(self, purpose: str) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder, with buckets to suit this much data."""
-        buckets = min(1 + Folder(self.spark, self.folder).size() // _BYTES_PER_BUCKET, _MOST_BUCKETS)
+        """An empty warehouse in the shared folder, with as many buckets as suit this much data."""
+        n_bytes = Folder(self.spark, self.folder).size()
+        buckets = min(1 + n_bytes // _BYTES_PER_BUCKET, _MOST_BUCKETS)
         return Warehouse(self.spark, scratch_folder(self.spark, purpose), buckets)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:

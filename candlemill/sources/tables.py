@@ -176,6 +176,14 @@ class Table:
         if untidy:
             self._merge(untidy, bucketed=True)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier writes that the table no longer reads. They can be expired."""
+        self.create()
+        under_way, root = f"{self._entry.next_change:09d}", self._folder.uri
+        in_use = {file.split("/")[-4] for file in self.read().inputFiles()}
+        written = (name for name in self._folder.find("[0-9]*-*") if name < under_way)
+        return [f"{root}/{name}" for name in written if name not in in_use]
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)

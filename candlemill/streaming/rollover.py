@@ -87,7 +87,7 @@ class DayLog:
         stored = self.history.read_days(dates_of(logged, F.col("trade_date")))
         versions = materialize(_versions(stored, logged))
         self.ledger.append(_ledger_entries(versions), label)
-        changes = versions.where(F.col("log_date").isNotNull() & (F.col("added") | F.col("replaced")))
+        changes = versions.where("log_date IS NOT NULL AND (added OR replaced)")
         self.history.upsert(clean_bars(changes), label)
         self.current.drop_days(log_dates)
 

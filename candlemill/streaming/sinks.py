@@ -81,10 +81,10 @@ def store_batches(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session, context = batch.sparkSession, batch.sparkSession.sparkContext
+        session = batch.sparkSession
         session.conf.set("spark.sql.adaptive.enabled", "false")
-        session.conf.set(_SHUFFLE_PARTITIONS, str(context.defaultParallelism))
-        store(batch, f"{context.getLocalProperty(_QUERY_ID)}#{batch_id}")
+        session.conf.set(_SHUFFLE_PARTITIONS, str(session.sparkContext.defaultParallelism))
+        store(batch, _label(batch, batch_id))
 
     return schedule.start(stream.writeStream.foreachBatch(handle))
 
@@ -92,12 +92,16 @@ def store_batches(
 def append_to_table(stateful: DataFrame, table: Store, schedule: Schedule) -> StreamingQuery:
     """Append every micro-batch of a stream with state of its own to a table, as one load."""
 
-    def store(batch: DataFrame, label: str) -> None:
-        if table.has_load(label):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.has_load(label := _label(batch, batch_id)):
             # The rows are stored already, but the stream's state advances only if they are read.
             compute(batch)
         else:
             table.append(batch, label)
 
     with few_state_partitions(stateful.sparkSession):
-        return store_batches(stateful, store, schedule)
+        return schedule.start(stateful.writeStream.foreachBatch(handle))
+
+
+def _label(batch: DataFrame, batch_id: int) -> str:
+    return f"{batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)}#{batch_id}"

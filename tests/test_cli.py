@@ -1,15 +1,21 @@
 """The command line, from arguments to stored tables."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 
+from candlemill import schemas
 from candlemill.cli import main
 from candlemill.periods import Periods
 from candlemill.sources.csv_export import read_csv
 from candlemill.sources.database import SETTINGS_PREFIX, Database
+from candlemill.streaming.rollover import DayLog
 from tests import by_hand
 from tests.comparing import assert_same_rows
-from tests.samples import as_table, frame_text, from_closes, random_walk
+from tests.failures import damaged
+from tests.samples import as_table, frame, frame_text, from_closes, random_walk
 
 
 @pytest.fixture
@@ -32,6 +38,25 @@ def test_build_repair_update_compact_and_export(spark, warehouse, bar_file):
     assert_same_rows(exported, by_hand.calc_table(bars, Periods(rsi_period=7)))
 
 
+def test_an_extract_needs_none_of_the_unused_folders(spark, warehouse, capsys):
+    calc, where = by_hand.calc_table(random_walk(60)), ["--warehouse", warehouse.root]
+    warehouse.calc.append(spark.createDataFrame(calc))
+    main(["compact", *where], spark)
+    main(["unused", *where], spark)
+    (unused,) = capsys.readouterr().out.splitlines()
+    with damaged(map(str, Path(urlparse(unused).path).rglob("*.parquet"))):
+        main(["extract", "AAA", "2024-01-03", "--out", warehouse.path("csv"), *where], spark)
+    assert_same_rows(read_csv(spark, warehouse.path("csv")).drop("row_index"), calc[49 - 29 :])
+
+
+def test_rolling_over_what_has_landed(spark, warehouse, bar_file):
+    bars, inbox = from_closes([1, 2, 3], step=86_400), warehouse.path("inbox")
+    frame(spark, [(bar.s, *bar) for bar in bars[1:]], schemas.POLLED_BAR).write.parquet(inbox)
+    folders = ["--bars", bar_file("raw", bars[:1]), "--inbox", inbox, "--warehouse", warehouse.root]
+    main(["rollover", *folders, "--once"], spark)
+    assert_same_rows(DayLog.of(warehouse).history.read(), as_table(bars[:2]))
+
+
 def test_logging_one_symbol_from_text_files(spark, warehouse, tmp_path, capsys):
     bars, inbox = random_walk(40), tmp_path / "inbox"
     inbox.mkdir()
