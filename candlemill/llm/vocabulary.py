@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candlemill.llm.flat import Texts, lists_of
+from candlemill.llm.flat import Texts, lists_of, ranges
 from candlemill.llm.pretokens import PreTokenizer
 
 _NO_MERGE = np.iinfo(np.int32).max
+_LONG_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class Vocabulary:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    joinable: np.ndarray
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
@@ -55,6 +57,9 @@ class Vocabulary:
             raise ValueError(f"{path} has a merge that ranks before one that makes its parts")
         keys = merges[:, 0] << 32 | merges[:, 1]
         order, word_end = np.argsort(keys), model.get("end_of_word_suffix") or ""
+        joinable = np.zeros((256, 256), bool)
+        for left, right, _ in merges.tolist():
+            joinable[pieces[left][-1], pieces[right][0]] = True
         return cls(
             splitter=PreTokenizer.described_by(description),
             pieces=pa.array(pieces, pa.large_binary()),
@@ -64,6 +69,7 @@ class Vocabulary:
             pair_keys=np.append(keys[order], np.iinfo(np.int64).max),
             pair_ranks=np.append(order, _NO_MERGE).astype(np.int32),
             merged_ids=merges[:, 2].astype(np.int32),
+            joinable=joinable,
         )
 
     def merge(self, pre_tokens: pa.Array) -> pa.ListArray:
@@ -71,15 +77,16 @@ class Vocabulary:
 
         The symbols of all words lie in one array, each word followed by a stop that merges with
         nothing. In a round, every word merges its pair of lowest rank wherever that stands, and
-        words that have none leave the array.
+        words that have none leave the array. A long word would take a round for each of its ranks,
+        so it is divided by seams, between bytes that no merge joins.
         """
-        stop = len(self.pieces)
-        symbols = self._first_symbols(pre_tokens, stop)
+        stop, seam = len(self.pieces), len(self.pieces) + 1
+        symbols = self._first_symbols(pre_tokens, stop, seam)
         final = np.full(len(symbols), -1, np.int32)
         places = np.arange(len(symbols))
         ranks = self._ranks(symbols, np.roll(symbols, -1))
         while len(symbols):
-            ends = np.flatnonzero(symbols == stop) + 1
+            ends = np.flatnonzero(symbols >= stop) + 1
             lengths = np.diff(ends, prepend=0)
             lowest = np.repeat(np.minimum.reduceat(ranks, ends - lengths), lengths)
             stays = lowest != _NO_MERGE
@@ -98,7 +105,7 @@ class Vocabulary:
             merged = np.flatnonzero(ranks < 0)
             changed = np.concatenate([merged - 1, merged])
             ranks[changed] = self._ranks(symbols[changed], symbols[changed + 1])
-        final = final[final >= 0]
+        final = final[(final >= 0) & (final != seam)]
         stops = np.flatnonzero(final == stop)
         return lists_of(final[final != stop], np.append(0, stops - np.arange(len(stops))))
 
@@ -110,7 +117,7 @@ class Vocabulary:
         spelt = Texts(flat.data, flat.offsets[offsets]).strings().view(pa.large_binary())
         return pa.array([text.decode(errors="replace") for text in spelt.to_pylist()], pa.string())
 
-    def _first_symbols(self, pre_tokens: pa.Array, stop: int) -> np.ndarray:
+    def _first_symbols(self, pre_tokens: pa.Array, stop: int, seam: int) -> np.ndarray:
         words = Texts.of(pre_tokens)
         last = words.offsets[1:] - 1
         symbols = self.byte_ids[words.data]
@@ -118,7 +125,11 @@ class Vocabulary:
         for special, number in self.specials.items():
             for word in np.flatnonzero(pc.equal(pre_tokens, special)):
                 symbols[words.offsets[word] : last[word]], symbols[last[word]] = -1, number
-        symbols = np.insert(symbols, last + 1, stop)
+        long = np.flatnonzero(np.diff(words.offsets) > _LONG_BYTES)
+        inner = ranges(words.offsets[long] + 1, last[long] - words.offsets[long])
+        seams = inner[~self.joinable[words.data[inner - 1], words.data[inner]]]
+        marks = np.repeat([seam, stop], [len(seams), len(last)])
+        symbols = np.insert(symbols, np.concatenate([seams, last + 1]), marks)
         return symbols[symbols >= 0]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 import json
 import os
+import random
+import string
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
@@ -60,6 +62,17 @@ def test_splitting_and_merging_equal_the_package(both, name, texts):
         assert ids[start:stop].flatten().to_pylist() == ids_of(tokenizer, text)
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_a_long_varied_pre_token_takes_few_rounds(both, name, monkeypatch):
+    (vocabulary, tokenizer), dice = both[name], random.Random(1)
+    alphabets = [string.ascii_lowercase, "日本語のテキストéñ", "-=*#._~"]
+    words = ["".join(dice.choices(letters, k=200_000)) for letters in alphabets]
+    rounds, ranks = [], Vocabulary._ranks
+    monkeypatch.setattr(Vocabulary, "_ranks", lambda *args: rounds.append(1) or ranks(*args))
+    assert vocabulary.merge(pa.array(words)).to_pylist() == [ids_of(tokenizer, w) for w in words]
+    assert len(rounds) < 400
+
+
 def test_stored_documents_round_trip_like_the_package(spark, data_folder, stored_texts, both):
     tokenizer, expected = both[BYTE_TOKENIZER][1], Counter()
     for doc_id, text in stored_texts:
