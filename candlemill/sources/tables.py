@@ -49,7 +49,7 @@ MERGE_RUNS = (256, 16)
 
 _ANY_SYMBOL = -1
 _BUCKETS = "candlemill.buckets"
-_PAGE_ROWS = 512
+_SHORT_PAGES = {"parquet.page.row.count.limit": "512", "parquet.page.size": str(64 << 10)}
 
 
 class Store(Protocol):
@@ -251,8 +251,7 @@ class Table:
     def _parquet_options(self) -> dict[str, str]:
         """Indicator values rarely repeat, so building dictionaries for them is wasted work."""
         plain = set(self.schema.names) & set(schemas.INDICATORS)
-        options = {f"parquet.enable.dictionary#{name}": "false" for name in plain}
-        return options | {"parquet.page.row.count.limit": str(_PAGE_ROWS)}
+        return _SHORT_PAGES | {f"parquet.enable.dictionary#{name}": "false" for name in plain}
 
 
 def _merge_run(partition: Partition, newest_load: int) -> Hashable:
