@@ -12,6 +12,8 @@ the page. Their counts are added up before anything is decided (see `templates`)
 parsed and shuffled once, and every round reads that same shuffle.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,6 +40,9 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/?#@]*@)?([^/?#:\s]*)"
 # A section is the first folder of a path that goes on below it.
 _SECTION = _HOST + r"[^/?#]*/([^/?#]+)/[^/?#]"
 
+# A task gets so many bytes of pages, up to the number of tasks that a shuffle copes with.
+_TASK_BYTES, _MOST_TASKS = 8 << 20, 100_000
+
 # If the template covers more than this share of a block, the rest is a date or number filled in.
 _FILLED_IN_SHARE = 0.8
 # Markup that names the article is believed if that holds this share of a page's remaining words.
@@ -59,14 +64,15 @@ def extract_main_text(
     """
     if min(repeat_tokens, shard_bytes) < 1:
         raise ValueError("repeat_tokens and shard_bytes must be at least 1")
-    shards = _parsed_pages(pages, shard_bytes).repartition(*SHARD).groupBy(*SHARD)
+    shards = _parsed_shards(pages, shard_bytes).groupBy(*SHARD)
     return shards.cogroup(host_templates(shards, repeat_tokens)).applyInArrow(
         lambda shard, template: _extract(shard, template, repeat_tokens),
         "page_id long, url string, text string, n_repeated_words long, n_marked_words long",
     )
 
 
-def _parsed_pages(pages: DataFrame, shard_bytes: int) -> DataFrame:
+def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """The parsed pages by shard, in more partitions than the session's if their size needs that."""
     url = F.lower(whole_text("url"))
     section = F.regexp_replace(F.regexp_extract(url, _SECTION, 2), "[0-9]", "")
     rows = pages.select(
@@ -91,13 +97,18 @@ def _parsed_pages(pages: DataFrame, shard_bytes: int) -> DataFrame:
     rows = large(["host", "section"], "span", "section_pages").attach(rows, "left")
     n_shards, span = (F.coalesce(name, F.lit(1)) for name in ("n_shards", "span"))
     shard = F.pmod("section", n_shards) + F.pmod(F.xxhash64("page_id", "url", "text"), span)
-    return map_texts(
+    parsed = map_texts(
         rows.withColumn("shard", shard % n_shards),
         lambda html: {"blocks": [read_blocks(page) for page in html.to_pylist()]},
         """page_id long, url string, host long, shard long, n_shards long, n_pages long,
         section long, span long, section_pages long,
         blocks array<struct<text: string, slot: long, zone: byte, suspect: int>>""",
     )
+    n_bytes = sections.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = min(math.ceil(n_bytes / _TASK_BYTES), _MOST_TASKS)
+    if n_tasks > int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return parsed.repartition(n_tasks, *SHARD)
+    return parsed.repartition(*SHARD)
 
 
 def _extract(shard: pa.Table, template: pa.Table, repeat_tokens: int) -> pa.Table:
