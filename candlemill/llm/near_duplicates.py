@@ -9,8 +9,10 @@
    spanning forest, so pairs never become rows, and a large group is spread over many tasks.
 5. The forests are merged into classes.
 
-Counting links means verifying every candidate pair. Classes alone do not, so deduplication first
-connects each large group to a core, in linear time, and leaves out the pairs inside a core.
+A large group would need a tile for each pair of its blocks, so its core is found first, in linear
+time, and the pairs inside a core are left out. For counting links, the core is a clique: texts so
+near the group's consensus that any two must be linked. For classes alone, it is all that one round
+of comparisons connects.
 """
 
 from collections.abc import Iterator
@@ -33,6 +35,9 @@ from candlemill.plans.components import component_roots
 from candlemill.plans.lookup import Lookup
 from candlemill.plans.scratch import materialize
 
+# The consensus of a large group is the n-grams that most of so many of its texts have.
+_VOTERS = 9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -67,7 +72,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     sketches = _sketches(docs, similarity)
     texts = _distinct_texts(sketches, similarity)
-    found = _search(docs, texts, _homes(texts), similarity)
+    found = _counted_links(docs, texts, similarity)
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     classes = _text_classes(texts, found).select("digest", "class_id", n_links)
     rows = Lookup(classes, ["digest"]).attach(sketches.select("doc_id", "digest"), "left")
@@ -123,11 +128,38 @@ def _distinct_texts(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _search(
     docs: DataFrame, texts: DataFrame, homes: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Verify all candidate pairs but those between two blocks of one core."""
+    """Verify all candidate pairs but those inside a core."""
     seats = _seats(_place_in_blocks(homes, similarity.block_grams), similarity.block_grams)
     return _verify(seats.join(_fetch(docs, texts, homes), "node"), similarity)
 
 
+def _counted_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """All links of every text. Those inside a clique follow from its size."""
+    homes = _homes(texts)
+    crowded = _overfull(homes, "home", similarity.block_grams)
+    if not crowded.n_rows:
+        return _search(docs, texts, homes, similarity)
+    crowd = crowded.attach(homes).withColumn("tile", F.xxhash64("home", _own_part()))
+    lot = F.pmod(F.hash("node"), F.lit(_VOTERS))
+    voters = crowd.groupBy("home", lot).agg(F.min("node").alias("node"))
+    guests = crowd.select("home", "tile").distinct().join(voters, "home")
+    seats = guests.select("node", "tile", F.lit(True).alias("is_guest"))
+    seats = seats.union(crowd.select("node", "tile", F.lit(False))).withColumn("part", F.lit(0))
+    tiles = _in_tiles(seats.join(_fetch(docs, texts, crowd), "node"))
+    near = partial(_near_consensus, similarity=similarity)
+    inner = materialize(map_batches(tiles, near, "node long, copies long"))
+
+    members = homes.join(inner, "node").groupBy("home")
+    cliques = members.agg(F.min("node").alias("anchor"), F.sum("copies").alias("n_rows"))
+    marked = Lookup(cliques, ["home"]).attach(homes.join(inner, "node", "left"), "left")
+    marked, is_inner = materialize(marked), F.col("copies").isNotNull()
+    links = (F.col("n_rows") - F.col("copies")).alias("links")
+    home = F.when(is_inner, _home(F.col("anchor"), loose=False)).otherwise(F.col("home"))
+    moved = marked.select("node", "weight", home.alias("home"), "buckets")
+    inside = marked.where(is_inner).select("node", "anchor", links)
+    return inside.union(_search(docs, texts, moved, similarity))
+
+
 def _spanning_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect every class, without most of those inside a large one.
 
@@ -153,9 +185,12 @@ def _spanning_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 def _verify(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked `node`: its `links` there, and an `anchor` that it is connected to."""
-    tiles = seated.repartition("tile").sortWithinPartitions("tile", "is_guest", "node")
     verify = partial(_verify_tiles, similarity=similarity)
-    return materialize(map_batches(tiles, verify, "node long, anchor long, links long"))
+    return materialize(map_batches(_in_tiles(seated), verify, "node long, anchor long, links long"))
+
+
+def _in_tiles(seated: DataFrame) -> DataFrame:
+    return seated.repartition("tile").sortWithinPartitions("tile", "is_guest", "node")
 
 
 def _text_classes(texts: DataFrame, found: DataFrame) -> DataFrame:
@@ -210,10 +245,11 @@ def _place_in_blocks(homes: DataFrame, capacity: int) -> DataFrame:
 def _seats(placed: DataFrame, capacity: int) -> DataFrame:
     """`node`, `tile` and `is_guest` for every tile that a text has to be in.
 
-    The tiles of a block are numbered by `part`. Its hosts are in all, and meet in part 0.
-    Blocks meet on their buckets, and single texts only on their own block. A crowded bucket is thus
-    one row per block, and the rows of its many visits are made by many tasks. A block finds the
-    homes that it has to visit before their blocks, so those of one core are never paired.
+    The tiles of a block are numbered by `part`. Its hosts are in all, and meet in part 0, which the
+    blocks of a core lack. Blocks meet on their buckets, and single texts only on their own block. A
+    crowded bucket is thus one row per block, and the rows of its many visits are made by many
+    tasks. A block finds the homes that it has to visit before their blocks, so those of one core
+    are never paired.
     """
     holders = placed.select("block", F.explode("buckets").alias("bucket")).distinct()
     hosting = holders.select("bucket", "block.home", F.col("block").alias("visited"))
@@ -239,6 +275,7 @@ def _seats(placed: DataFrame, capacity: int) -> DataFrame:
         _overfull(visits, "block", capacity)
         .attach(everyone, "left")
         .withColumn("part", F.explode(parts))
+        .withColumn("part", F.col("part") + (~F.col("block.home.loose")).cast("long"))
         .select("node", F.xxhash64("block", "part").alias("tile"), "part", "is_guest")
     )
 
@@ -349,6 +386,25 @@ def _verify_tiles(batches: Batches, similarity: Similarity) -> Iterator[dict]:
     yield _as_columns(found)
 
 
+def _near_consensus(batches: Batches, similarity: Similarity) -> Iterator[dict]:
+    """The hosts of each tile that belong to the clique around the consensus of its guests.
+
+    Two texts share at least the consensus less what either lacks of it, and have at most the
+    consensus and what either adds. So they are linked if each uses under half of the slack.
+    """
+    threshold = similarity.threshold
+    for _, tile in groupby(_seated_texts(batches, similarity.n), attrgetter("tile")):
+        hosts, voters = (list(texts) for _, texts in groupby(tile, attrgetter("is_guest")))
+        grams, votes = np.unique(np.concatenate([v.grams for v in voters]), return_counts=True)
+        consensus, members = grams[2 * votes > len(voters)], []
+        for host in hosts:
+            shared = len(np.intersect1d(host.grams, consensus, assume_unique=True))
+            lacks, adds = len(consensus) - shared, len(host.grams) - shared
+            if lacks + threshold * adds < (1 - threshold) * len(consensus) / 2:
+                members.append(host)
+        yield {"node": [host.node for host in members], "copies": [host.copies for host in members]}
+
+
 def _as_columns(rows: list[tuple]) -> dict:
     return dict(zip(("node", "anchor", "links"), np.array(rows, np.int64).reshape(-1, 3).T))
 

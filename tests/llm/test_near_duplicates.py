@@ -75,14 +75,20 @@ def test_large_groups_keep_their_links_to_each_other_and_to_their_fringes(spark)
     assert bag(kept, "doc_id") == Counter((head,) for head in heads)
 
 
-def test_a_large_group_is_deduplicated_in_linear_work(spark, monkeypatch):
-    verify, seats = near_duplicates._verify, []
+@pytest.fixture
+def seats(monkeypatch):
+    """A list that gets the number of texts that each round sends to its tiles."""
+    in_tiles, counts = near_duplicates._in_tiles, []
 
-    def counting(seated, similarity):
-        seats.append(seated.count())
-        return verify(seated, similarity)
+    def counting(seated):
+        counts.append(seated.count())
+        return in_tiles(seated)
 
-    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    monkeypatch.setattr(near_duplicates, "_in_tiles", counting)
+    return counts
+
+
+def test_a_large_group_is_deduplicated_in_linear_work(spark, seats):
     base = prose(200, "form letter")
     rows = [(n, edited(base, 1, n)) for n in range(600)]
     kept = drop_near_duplicates(documents(spark, rows), Similarity(block_texts=8))
@@ -90,5 +96,13 @@ def test_a_large_group_is_deduplicated_in_linear_work(spark, monkeypatch):
     assert sum(seats) < 3 * len(rows)
 
 
+def test_the_links_of_a_large_group_are_counted_in_linear_work(spark, seats):
+    base = prose(200, "form letter")
+    rows = [(n, edited(base, 1 + n % 2, n % 7_900)) for n in range(8_000)]
+    found = similarity_classes(documents(spark, rows))
+    assert bag(found, "class_id", "n_links") == {(0, len(rows) - 1): len(rows)}
+    assert sum(seats) < 2.1 * len(rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
