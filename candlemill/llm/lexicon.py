@@ -1,181 +1,89 @@
-"""Matching words against a lexicon despite misspellings.
+"""A lexicon of any size, as a table of automata that tasks build and run.
 
-The lexicon is a trie. A Levenshtein automaton walks it while reading a word: a state is the set of
-trie nodes that the word so far can reach within their edit budgets. All reachable states are built
-once, so that matching costs one table look-up per character. States multiply as entries are added,
-so a large lexicon is cut into blocks with an automaton each, and the nearest match of all counts.
+An automaton's states multiply as entries are added, so the entries are cut into blocks with an
+automaton each, and the nearest match of all counts. The automata lie on shelves of bounded size,
+and no process holds more than one shelf at a time.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, zip_longest
+from functools import partial, reduce
+from itertools import batched
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from candlemill.llm.flat import Texts, offsets_of
+from candlemill.llm.automaton import NO_MATCH, Automaton, edit_budget
+from candlemill.llm.batches import Batches, map_batches
+from candlemill.plans.lookup import Lookup
+from candlemill.plans.scratch import materialize
 
-NO_MATCH = -1
 BLOCK_ENTRIES = 256
+SHELF_BYTES = 32 << 20
 
-# Digits and signs that are written for letters, to slip past filters.
-_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-_DEAD, _START = 0, 1
 
-# Maps a trie node, and the letter that a begun swap of neighbours still owes, to the edits spent.
-_State = dict[tuple[int, str], int]
-
-
-def beginnings(word: str) -> list[str]:
-    """All that a word begins with, itself included."""
-    return [word[:length] for length in range(len(word) + 1)]
-
-
-def edit_budget(term: str, stems: Collection[str] = ()) -> int:
-    """How many letters may be added, dropped, replaced or swapped with their neighbour.
-
-    A term under one of the `stems` matches with any ending already, and gets one edit at most.
-    """
-    has_stem = any(beginning in stems for beginning in beginnings(term))
-    return 0 if len(term) < 5 else 1 if len(term) < 9 or has_stem else 2
+def beginnings(word: str, lengths: range) -> Column:
+    """All that a word begins with at these lengths, itself included."""
+    fitting = F.filter(F.lit(list(lengths)), lambda length: length <= F.length(word))
+    return F.transform(fitting, lambda length: F.left(word, length))
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Any number of terms and stems. How they are cut into `blocks` changes no match."""
+    """Any number of terms and stems. How they are cut into blocks and shelves changes no match."""
 
-    blocks: tuple["_Automaton", ...]
+    automata: DataFrame
+    n_shelves: int
 
     @classmethod
     def of(
-        cls, terms: Iterable[str], stems: Sequence[str] = (), block_entries: int = BLOCK_ENTRIES
+        cls, entries: DataFrame, block_entries: int = BLOCK_ENTRIES, shelf_bytes: int = SHELF_BYTES
     ) -> "Lexicon":
-        """Matches `terms` within their budgets, and words that begin with one of the `stems`."""
-        all_stems = set(stems)
-        budgets = {term: edit_budget(term, all_stems) for term in terms}
-        cuts = (batched(sorted(entries), block_entries) for entries in (budgets.items(), all_stems))
-        tries = (_Trie(*block) for block in zip_longest(*cuts, fillvalue=()))
-        return cls(tuple(map(_Automaton.of, tries)))
-
-    def match(self, words: pa.Array) -> np.ndarray:
-        """Each word's distance to the nearest entry that it matches, or NO_MATCH."""
-        spelt = Texts.of(words).data.tobytes().decode()
-        points = np.frombuffer(spelt.encode("utf-32-le"), "<u4")
-        offsets = offsets_of(pc.utf8_length(words).to_numpy())
-        nearest = np.full(len(words), NO_MATCH, np.int8)
-        for block in self.blocks:
-            found = block.match(points, offsets)
-            nearer = (found != NO_MATCH) & ((nearest == NO_MATCH) | (found < nearest))
-            nearest[nearer] = found[nearer]
-        return nearest
-
-
-@dataclass(frozen=True)
-class _Automaton:
-    """A deterministic automaton: `steps[state, letter]`, and its final states' `distances`."""
-
-    alphabet: dict[str, int]
-    steps: np.ndarray
-    distances: np.ndarray
-
-    @classmethod
-    def of(cls, trie: "_Trie") -> "_Automaton":
-        letters = sorted({letter for children in trie.children for letter in children})
-        alphabet = {letter: number for number, letter in enumerate(letters, 1)}
-        states: list[_State] = [{}, trie.start()]
-        numbers = {frozenset(state.items()): number for number, state in enumerate(states)}
-
-        def number_of(state: _State) -> int:
-            number = numbers.setdefault(frozenset(state.items()), len(states))
-            if number == len(states):
-                states.append(state)
-            return number
-
-        steps = []
-        for state in states:
-            otherwise, awaited = trie.moves(state)
-            steps.append([number_of(otherwise)] * (len(letters) + 1))
-            for letter, after in awaited.items():
-                steps[-1][alphabet[letter]] = number_of(after)
-        disguised = {sign: alphabet.get(letter, 0) for sign, letter in _LOOK_ALIKES.items()}
-        distances = np.array([trie.distance(state) for state in states], np.int8)
-        return cls(alphabet | disguised, np.array(steps, np.int32), distances)
-
-    def match(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The distances of words that are given as their code points."""
-        numbers = np.zeros(ord(max(self.alphabet)) + 2, np.int32)
-        numbers[[ord(letter) for letter in self.alphabet]] = list(self.alphabet.values())
-
-        states = np.full(len(offsets) - 1, _START)
-        reading = np.flatnonzero(np.diff(offsets))
-        places = offsets[reading]
-        while len(reading):
-            letters = numbers.take(points[places], mode="clip")
-            states[reading] = reached = self.steps[states[reading], letters]
-            goes_on = (reached != _DEAD) & (places + 1 < offsets[reading + 1])
-            reading, places = reading[goes_on], places[goes_on] + 1
-        return self.distances[states]
-
-
-class _Trie:
-    """A block's trie, and the moves of the nondeterministic automaton on it."""
-
-    def __init__(self, budgets: Iterable[tuple[str, int]], stems: Sequence[str]) -> None:
-        self.children: list[dict[str, int]] = [{}]
-        self.budgets = [0]
-        self.terms = {self._add(term, budget): budget for term, budget in budgets}
-        self.stems = {self._add(stem, 0) for stem in stems}
-
-    def start(self) -> _State:
-        state: _State = {}
-        self._reach(state, 0, 0)
-        return state
-
-    def moves(self, state: _State) -> tuple[_State, dict[str, _State]]:
-        """The state after a letter that no node awaits, and those after the awaited letters."""
-        settled = [(node, edits) for (node, owed), edits in state.items() if not owed]
-        otherwise: _State = {}
-        for node, edits in settled:
-            self._reach(otherwise, node, 0 if node in self.stems and not edits else edits + 1)
-            for child in self.children[node].values() if edits < self.budgets[node] else ():
-                self._reach(otherwise, child, edits + 1)
-
-        awaited: dict[str, _State] = defaultdict(otherwise.copy)
-        for (node, owed), edits in state.items():
-            if owed:
-                self._reach(awaited[owed], node, edits)
-        for node, edits in settled:
-            for letter, child in self.children[node].items():
-                self._reach(awaited[letter], child, edits)
-                for swapped, grandchild in self.children[child].items():
-                    if edits < self.budgets[grandchild]:
-                        awaited[swapped][grandchild, letter] = edits + 1
-        return otherwise, awaited
-
-    def distance(self, state: _State) -> int:
-        matches = [
-            edits
-            for (node, owed), edits in state.items()
-            if not owed and edits <= self.terms.get(node, 0 if node in self.stems else -1)
-        ]
-        return min(matches, default=NO_MATCH)
-
-    def _reach(self, state: _State, node: int, edits: int) -> None:
-        """Enter a node, and those below it that dropping letters leads to."""
-        if edits < state.get((node, ""), self.budgets[node] + 1):
-            state[node, ""] = edits
-            for child in self.children[node].values() if edits < self.budgets[node] else ():
-                self._reach(state, child, edits + 1)
-
-    def _add(self, entry: str, budget: int) -> int:
-        path = [0]
-        for letter in entry.translate(str.maketrans(_LOOK_ALIKES)):
-            path.append(self.children[path[-1]].setdefault(letter, len(self.children)))
-            if path[-1] == len(self.children):
-                self.children.append({})
-                self.budgets.append(0)
-        for node in path:
-            self.budgets[node] = max(self.budgets[node], budget)
-        return path[-1]
+        """Matches each `text` within its edit budget or, where it `is_stem`, with any ending."""
+        entries = materialize(_with_has_stem(entries.select("text", "is_stem").distinct()))
+        n_blocks = max(math.ceil(entries.count() / block_entries), 1)
+        blocks = entries.repartitionByRange(n_blocks, "text").sortWithinPartitions("text")
+        schema = "letters string, steps binary, distances binary"
+        automata = materialize(map_batches(blocks, partial(_build, block_entries), schema))
+        n_automata, n_bytes = automata.agg(F.count("*"), F.sum(F.length("steps"))).first()
+        return cls(automata, min(math.ceil(n_bytes / shelf_bytes), n_automata) if n_bytes else 1)
+
+    def match(self, words: DataFrame) -> DataFrame:
+        """Each different `text` that matches, with its `edits` from the nearest entry."""
+        words = words.select("text")
+        if self.n_shelves > 1:
+            words = materialize(words.distinct())
+        found = (materialize(self._match_shelf(words, shelf)) for shelf in range(self.n_shelves))
+        return reduce(DataFrame.union, found).groupBy("text").agg(F.min("edits").alias("edits"))
+
+    def _match_shelf(self, words: DataFrame, shelf: int) -> DataFrame:
+        on_shelf = F.pmod(F.xxhash64("letters", "steps"), F.lit(self.n_shelves)) == shelf
+        automata = [Automaton(*row) for row in self.automata.where(on_shelf).collect()]
+
+        def match(batches: Batches) -> Iterator[dict]:
+            for batch in batches:
+                for automaton in automata:
+                    edits = automaton.match(batch["text"])
+                    found = edits != NO_MATCH
+                    yield {"text": batch["text"].filter(found), "edits": edits[found]}
+
+        return map_batches(words, match, "text string, edits int").distinct()
+
+
+def _with_has_stem(entries: DataFrame) -> DataFrame:
+    entries = materialize(entries)
+    stems = Lookup(entries.where("is_stem").select(F.col("text").alias("stem")), ["stem"])
+    shortest, longest = stems.table.agg(F.min(F.length("stem")), F.max(F.length("stem"))).first()
+    stem = F.explode(beginnings("text", range(shortest or 0, (longest or 0) + 1))).alias("stem")
+    under_stem = stems.attach(entries.select("text", stem), "semi").select("text").distinct()
+    return entries.join(under_stem.withColumn("has_stem", F.lit(True)), "text", "left")
+
+
+def _build(block_entries: int, batches: Batches) -> Iterator[dict]:
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    for block in batched(entries, block_entries):
+        terms = [entry for entry in block if not entry["is_stem"]]
+        budgets = {term["text"]: edit_budget(term["text"], term["has_stem"]) for term in terms}
+        automaton = Automaton.of(budgets, [entry["text"] for entry in block if entry["is_stem"]])
+        yield {name: [value] for name, value in automaton._asdict().items()}

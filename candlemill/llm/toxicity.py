@@ -4,11 +4,16 @@ The lexicon starts from common English insults and learns further words and stem
 from labelled documents. Each hit is weighed by the words around it: quoting, reporting or denying
 an insult counts for little, and aiming it at the reader for more. A logistic model turns the
 weighed hits into a probability.
+
+Scoring reads the texts twice and shuffles none. The first pass finds the words of the corpus that
+the lexicon matches. The second weighs the places of words that may be among those, and a join with
+the matches says which are.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +34,8 @@ from candlemill.llm.flat import (
     owners_at,
     scramble,
 )
-from candlemill.llm.lexicon import NO_MATCH, Lexicon, beginnings
+from candlemill.llm.lexicon import Lexicon, beginnings
+from candlemill.llm.word_filter import WordFilter
 from candlemill.plans.lookup import Lookup
 from candlemill.plans.scratch import materialize
 
@@ -53,6 +59,7 @@ _PRIOR = (-4.0, 2.0, 0.0, 1.0)
 _STEM_LENGTHS = range(4, 11)
 _LEAST_ODDS_RATIO = 15
 _WORD, _DISGUISE, _QUOTE = 1, 2, 3
+_SUSPECTS = "array<struct<text string, weight double, quoted boolean>>"
 
 # How many contexts a task holds at once, and how many parts a word has. No count depends on them.
 _HELD_CONTEXTS, _CONTEXT_PARTS = 2_000_000, 16
@@ -60,10 +67,10 @@ _HELD_CONTEXTS, _CONTEXT_PARTS = 2_000_000, 16
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the `ordinary` words that it matches by accident, and the logistic weights."""
+    """A lexicon, a table of `ordinary` words that it matches by accident, and logistic weights."""
 
     lexicon: Lexicon
-    ordinary: tuple[str, ...] = ()
+    ordinary: DataFrame
     weights: tuple[float, ...] = _PRIOR
 
 
@@ -74,13 +81,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     other columns are not read. Null and empty texts score as any text without a hit, and an empty
     table gives an empty result.
     """
-
-    def score(texts: pa.Array) -> dict:
-        features, counts = _read(texts, model)
-        return counts | {"score": _logistic(features @ model.weights)}
-
-    schema = "doc_id long, score double, n_hits long, n_misspelt long, n_quoted long"
-    return map_texts(docs.select(doc_id(), whole_text()), score, schema, BATCH_BYTES)
+    log_odds = sum(weight * F.col("features")[n] for n, weight in enumerate(model.weights))
+    score = (0.5 + 0.5 * F.tanh(log_odds / 2)).alias("score")
+    return _measure(docs, model).select("doc_id", score, "n_hits", "n_misspelt", "n_quoted")
 
 
 def fit_toxicity(
@@ -104,18 +107,16 @@ def fit_toxicity(
     toxic, clean = ((total or 0) + 1 for total in totals)
     share = toxic / (toxic + clean)
 
-    learnt = _telling_entries(evidence, share, n_words).select("text", "is_stem").collect()
-    terms = [entry.text for entry in learnt if not entry.is_stem]
-    lexicon = Lexicon.of([*insults, *terms], _best_stems(learnt))
-    harmless = evidence.where((F.col("clean") >= 2) & ~_leans_toxic(share)).select("text")
-    schema = "text string, edits int"
-    matched = map_texts(harmless, lambda words: {"edits": lexicon.match(words)}, schema)
-    near = matched.where(F.col("edits") != NO_MATCH).select("text")
-    model = ToxicityModel(lexicon, tuple(sorted(row.text for row in near.collect())))
+    given = F.explode(F.lit(list(insults)).cast("array<string>"))
+    seeds = docs.sparkSession.range(0, 1, 1, 1).select(given, F.lit(False))
+    lexicon = Lexicon.of(_telling_entries(evidence, share, n_words).union(seeds))
+    harmless = evidence.where((F.col("clean") >= 2) & ~_leans_toxic(share))
+    model = ToxicityModel(lexicon, lexicon.match(harmless).select("text"))
 
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(judged.n_rows, 1))) < sample_rows
-    sample = Lookup(judged.table.where(drawn), ["doc_id"]).attach(texts)
-    return replace(model, weights=_fit_weights(sample, model, sample_rows))
+    sample = Lookup(judged.table.where(drawn), ["doc_id"])
+    measured = sample.attach(_measure(sample.attach(texts, "semi"), model))
+    return replace(model, weights=_fit_weights(measured, sample_rows))
 
 
 def _word_evidence(labelled: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def _list_contexts(batches: Batches) -> Iterator[dict]:
 
 def _contexts(batch: pa.RecordBatch) -> pa.Table:
     """Each `word` with its `context`, whose lowest bit says whether the text is toxic."""
-    words, _ = _words_and_classes(batch["text"])
+    words = _words(*_classified(batch["text"]))
     numbered = words.strings().dictionary_encode()
     text, bordered = owners(words.offsets), np.insert(words.hashes(), words.offsets, 0)
     hashes = scramble(gram_hashes(bordered, 3)[np.arange(len(text)) + text])
@@ -180,12 +181,12 @@ def _leans_toxic(share: float) -> Column:
 
 
 def _telling_entries(evidence: DataFrame, share: float, n_words: int) -> DataFrame:
-    """Words and stems too lopsided to be chance among so many words, the most telling first."""
-    prefixes = (F.when(F.length("text") > n, F.substring("text", 1, n)) for n in _STEM_LENGTHS)
+    """The words, and the best stems, that are too lopsided to be chance among so many words."""
     stems = (
-        evidence.withColumn("text", F.explode(F.array_compact(F.array(*prefixes))))
-        .groupBy("text")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        evidence.withColumn("stem", F.explode(beginnings("text", _STEM_LENGTHS)))
+        .where(F.col("stem") != F.col("text"))
+        .groupBy("stem")
+        .agg(F.sum("toxic"), F.sum("clean"))
     )
     entries = evidence.withColumn("is_stem", F.lit(False)).union(stems.select("*", F.lit(True)))
 
@@ -195,31 +196,23 @@ def _telling_entries(evidence: DataFrame, share: float, n_words: int) -> DataFra
 
     likelihood_ratio = F.round(surprise("toxic", share) + surprise("clean", 1 - share), 6)
     telling = entries.where(_leans_toxic(share) & (likelihood_ratio > math.log(n_words + 1)))
-    return telling.orderBy(likelihood_ratio.desc(), F.length("text").desc(), "text", "is_stem")
+    terms = telling.where(~F.col("is_stem")).select("text", "is_stem")
+    return terms.union(_best_stems(telling, likelihood_ratio))
 
 
-def _best_stems(entries: list) -> list[str]:
-    """The stems that tell more than any entry that extends them or that they extend."""
-    stems, extended = set(), set()
-    for text, is_stem in entries:
-        if stems.isdisjoint(beginnings(text)) and not (is_stem and text in extended):
-            extended.update(beginnings(text))
-            if is_stem:
-                stems.add(text)
-    return sorted(stems)
+def _best_stems(entries: DataFrame, merit: Column) -> DataFrame:
+    """The stems that tell more than any entry that extends them. Of equals, the longer wins."""
+    standing = F.struct(-merit, -F.length("text"), "text", "is_stem")
+    families = entries.withColumn("stem", F.explode(beginnings("text", _STEM_LENGTHS)))
+    best = families.groupBy("stem").agg(F.min(standing).alias("best"))
+    return best.where("best.is_stem AND best.text = stem").select("best.text", "best.is_stem")
 
 
-def _fit_weights(sample: DataFrame, model: ToxicityModel, limit: int) -> tuple[float, ...]:
+def _fit_weights(measured: DataFrame, limit: int) -> tuple[float, ...]:
     """The most probable weights under a standard normal prior around the default ones."""
-    names = [f"x{place}" for place in range(len(_PRIOR))]
-    rows = map_texts(
-        sample.select(F.xxhash64("doc_id", "text").alias("lot"), "toxic", whole_text()),
-        lambda texts: dict(zip(names, _read(texts, model)[0].T)),
-        f"lot long, toxic boolean, {', '.join(f'{name} double' for name in names)}",
-        BATCH_BYTES,
-    )
-    table = np.array(rows.orderBy("lot").limit(limit).collect(), float).reshape(-1, len(names) + 2)
-    toxic, features, weights = table[:, 1], table[:, 2:], np.array(_PRIOR)
+    drawn = measured.orderBy(F.xxhash64("doc_id", "features")).limit(limit).collect()
+    toxic, weights = np.array([row.toxic for row in drawn], float), np.array(_PRIOR)
+    features = np.array([row.features for row in drawn]).reshape(-1, len(weights))
     for _ in range(100):
         chance = _logistic(features @ weights)
         curvature = (features.T * chance * (1 - chance)) @ features + np.eye(len(weights))
@@ -238,67 +231,83 @@ def _class_of(character: str) -> int:
     return _DISGUISE if character in "@$*" else _QUOTE if character in "\"'“”„‘’«»" else 0
 
 
-def _words_and_classes(strings: pa.Array) -> tuple[Words, np.ndarray]:
-    """Lower-cased words, in which a sign may stand between two letters, and each byte's class."""
+def _classified(strings: pa.Array) -> tuple[Texts, np.ndarray]:
+    """The texts in lower case between two spaces, and each byte's class."""
     texts = Texts.lowered(pc.binary_join_element_wise(" ", strings.cast(pa.string()), " ", ""))
-    classes = texts.classes(_class_of)
+    return texts, texts.classes(_class_of)
+
+
+def _words(texts: Texts, classes: np.ndarray) -> Words:
+    """Words, in which a sign may stand between two letters."""
     inside, signs = classes == _WORD, np.flatnonzero(classes == _DISGUISE)
     inside[signs] = inside[signs - 1] & inside[signs + 1]
-    return texts.runs(inside), classes
+    return texts.runs(inside)
+
+
+def _measure(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each row's `doc_id`, its `features` and its counts of hits."""
+    rows = docs.select(doc_id(), whole_text())
+    matches = model.lexicon.match(map_batches(rows.select("text"), _list_words, "text string"))
+    abusive = Lookup(matches.join(model.ordinary, "text", "anti"), ["text"])
+    weigh = partial(_weigh_suspects, WordFilter.of(abusive.table, abusive.n_rows))
+    read = map_texts(rows, weigh, f"doc_id long, n_words long, suspects {_SUSPECTS}", BATCH_BYTES)
+    read = materialize(read.withColumn("row", F.monotonically_increasing_id()))
+
+    # Decimals add up to the same in any order, so equal texts get equal scores.
+    weight = (F.col("weight") * F.pow(_PER_EDIT, "edits")).cast("decimal(10, 9)")
+    is_misspelt, hits = F.col("edits") > 0, abusive.attach(read.select("row", F.inline("suspects")))
+    totals = hits.groupBy("row").agg(
+        F.sum(weight).cast("double").alias("abuse"),
+        F.sum(F.when(is_misspelt, weight)).cast("double").alias("misspelt"),
+        F.count("*").alias("n_hits"),
+        F.count_if(is_misspelt).alias("n_misspelt"),
+        F.count_if("quoted").alias("n_quoted"),
+    )
+    density = F.log1p(200 * F.col("abuse") / (F.col("n_words") + 30))
+    misspelt_share = F.zeroifnull(F.try_divide("misspelt", "abuse"))
+    features = F.array(F.lit(1.0), density, density * misspelt_share, F.log1p("abuse"))
+    counted = read.drop("suspects").join(totals, "row", "left").fillna(0, totals.columns)
+    return counted.select("doc_id", features.alias("features"), "n_hits", "n_misspelt", "n_quoted")
 
 
-def _read(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, dict]:
-    """A row of features for each text, and its counts of hits."""
-    words, classes = _words_and_classes(texts)
-    numbered = words.strings().dictionary_encode()
-    distances = model.lexicon.match(numbered.dictionary)
-    near = np.flatnonzero(distances != NO_MATCH)
-    distances[near[_among(numbered.dictionary.take(near), model.ordinary)]] = NO_MATCH
-    edits = distances[numbered.indices.to_numpy()]
-    hits = np.flatnonzero(edits != NO_MATCH)
-    edits, text = edits[hits], owners_at(words.offsets, hits)
+def _list_words(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        yield {"text": _words(*_classified(batch["text"])).strings().unique()}
+
+
+def _weigh_suspects(suspects: WordFilter, strings: pa.Array) -> dict:
+    """Each text's `n_words`, and its `suspects` with the weight that their context gives them."""
+    texts, classes = _classified(strings)
+    words = _words(texts, classes)
+    spelt, hits = words.strings(), np.flatnonzero(suspects.may_hold(words))
+    text = owners_at(words.offsets, hits)
     first, stop = words.offsets[text], words.offsets[text + 1]
 
     def has_cue(cues: list[str], words_after: int = 0) -> np.ndarray:
         around = hits[:, None] + np.arange(-_CUE_WORDS, words_after + 1)
         around = around.clip(first[:, None], stop[:, None] - 1)
-        found = _among(numbered.take(around.ravel()).dictionary_decode(), cues)
-        return found.reshape(around.shape).any(axis=1)
+        found = pc.is_in(spelt.take(around.ravel()), pa.array(cues, spelt.type))
+        return found.to_numpy(zero_copy_only=False).reshape(around.shape).any(axis=1)
 
-    reach = np.maximum(hits - _QUOTE_WORDS, first), np.minimum(hits + _QUOTE_WORDS, stop - 1)
-    quoted = _in_quotes(hits, *reach, words, classes)
+    quoted = _in_quotes(hits, words, texts.runs(classes == _QUOTE), classes)
     weight = (
-        _PER_EDIT ** edits.astype(float)
-        * np.where(quoted, _QUOTED, np.where(has_cue(_ADDRESSING, _CUE_WORDS), _ADDRESSED, 1))
+        np.where(quoted, _QUOTED, np.where(has_cue(_ADDRESSING, _CUE_WORDS), _ADDRESSED, 1))
         * np.where(has_cue(_REPORTING), _REPORTED, 1)
         * np.where(has_cue(_DENYING), _DENIED, 1)
     )
-
-    def total(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(text, values, len(texts))
-
-    abuse = total(weight)
-    density = np.log1p(200 * abuse / (words.counts() + 30))
-    misspelt_share = total(weight * (edits > 0)) / np.maximum(abuse, 1e-9)
-    features = [np.ones(len(texts)), density, density * misspelt_share, np.log1p(abuse)]
-    counts = {"n_hits": total(None), "n_misspelt": total(edits > 0), "n_quoted": total(quoted)}
-    return np.column_stack(features), {name: n.astype(np.int64) for name, n in counts.items()}
-
-
-def _among(words: pa.Array, listed: Sequence[str]) -> np.ndarray:
-    return pc.is_in(words, pa.array(listed, words.type)).to_numpy(zero_copy_only=False)
+    fields = {"text": spelt.take(hits).cast(pa.string()), "weight": weight, "quoted": quoted}
+    listed = lists_of(pa.record_batch(fields).to_struct_array(), hits.searchsorted(words.offsets))
+    return {"n_words": words.counts(), "suspects": listed}
 
 
-def _in_quotes(
-    hits: np.ndarray, first: np.ndarray, last: np.ndarray, words: Words, classes: np.ndarray
-) -> np.ndarray:
-    """Whether a quotation opens before each hit and closes after it, within the given words."""
-    marks = Texts(words.data, np.array([0, len(classes)])).runs(classes == _QUOTE)
+def _in_quotes(hits: np.ndarray, words: Words, marks: Words, classes: np.ndarray) -> np.ndarray:
+    """Whether a quotation opens shortly before each hit and closes shortly after it."""
     opens = classes[marks.ends] == _WORD
     no_apostrophe = ~(opens & (classes[marks.starts - 1] == _WORD))
     next_word = np.searchsorted(words.starts, marks.ends[no_apostrophe])
     next_word = np.concatenate([[-1], next_word, [len(words.starts) + 1]])
-    opens = np.pad(opens[no_apostrophe], 1)
-    before = owners_at(next_word, hits)
-    opened = opens[before] & (next_word[before] >= first)
-    return opened & ~opens[before + 1] & (next_word[before + 1] <= last + 1)
+    text = np.pad(owners(marks.offsets)[no_apostrophe], 1, constant_values=-1)
+    opens, before = np.pad(opens[no_apostrophe], 1), owners_at(next_word, hits)
+    opened = opens[before] & (next_word[before] >= hits - _QUOTE_WORDS)
+    closed = ~opens[before + 1] & (next_word[before + 1] <= hits + _QUOTE_WORDS + 1)
+    return opened & closed & (text[before] == text[before + 1])

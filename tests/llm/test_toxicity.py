@@ -3,16 +3,22 @@
 The abusive sentences are made up for the tests.
 """
 
+import math
 import random
+import re
 from collections import Counter
 from functools import cache
 
 import pyarrow as pa
+import pytest
 
 from candlemill.llm import queries
+from candlemill.llm.automaton import NO_MATCH, edit_budget
 from candlemill.llm.corpus import Corpus
-from candlemill.llm.lexicon import NO_MATCH, Lexicon, edit_budget
-from candlemill.llm.toxicity import _word_evidence, fit_toxicity, score_toxicity
+from candlemill.llm.flat import Texts
+from candlemill.llm.lexicon import Lexicon
+from candlemill.llm.toxicity import ToxicityModel, _word_evidence, fit_toxicity, score_toxicity
+from candlemill.llm.word_filter import WordFilter
 from tests.llm.samples import ODD_ROWS, bag, documents, prose
 
 LABELS = "doc_id long, toxic int"
@@ -28,6 +34,63 @@ def distance(a, b):
     return min(ways)
 
 
+def nearest(word, terms, stems):
+    budgets = {term: edit_budget(term, term.startswith(stems)) for term in terms}
+    within = [d for term in terms if (d := distance(word, term)) <= budgets[term]]
+    return 0 if word.startswith(stems) else min(within, default=NO_MATCH)
+
+
+def scored_by_hand(text, edits_of, weights):
+    """The score and the counts of hits, misspelt hits and quoted hits."""
+    words = list(re.finditer(r"\w+", text.lower()))
+    marks = [mark for mark in re.finditer("['\"]+", text) if not is_apostrophe(mark)]
+    found = []
+    for n, word in enumerate(words):
+        if (edits := edits_of(word[0])) != NO_MATCH:
+            before = {each[0] for each in words[max(n - 3, 0) : n]}
+            addressed = "you" in before | {each[0] for each in words[n : n + 4]}
+            quoted = is_quoted(word, words, marks)
+            weight = 0.7**edits * (0.1 if quoted else 1.5 if addressed else 1)
+            found.append((weight * 0.25 ** len(before & {"said", "never"}), edits > 0, quoted))
+    abuse, n_misspelt, n_quoted = (sum(hit[place] for hit in found) for place in range(3))
+    misspelt_share = sum(weight / abuse for weight, misspelt, _ in found if misspelt)
+    density = math.log1p(200 * abuse / (len(words) + 30))
+    log_odds = math.sumprod(weights, [1, density, density * misspelt_share, math.log1p(abuse)])
+    return 1 / (1 + math.exp(-log_odds)), len(found), n_misspelt, n_quoted
+
+
+def opens(mark):
+    return mark.string[mark.end() :][:1].isalnum()
+
+
+def is_apostrophe(mark):
+    return opens(mark) and mark.string[: mark.start()][-1:].isalnum()
+
+
+def is_quoted(word, words, marks):
+    def is_near(mark):
+        low, high = sorted([mark.start(), word.start()])
+        return sum(low < each.start() < high for each in words) <= 20
+
+    before = [mark for mark in marks if mark.start() < word.start()][-1:]
+    after = [mark for mark in marks if mark.start() > word.start()][:1]
+    return [opens(mark) for mark in before + after if is_near(mark)] == [True, False]
+
+
+def word_table(spark, words):
+    return spark.createDataFrame([(word,) for word in words], "text string")
+
+
+def lexicon_of(spark, terms, stems, **sizes):
+    entries = [(term, False) for term in terms] + [(stem, True) for stem in stems]
+    return Lexicon.of(spark.createDataFrame(entries, "text string, is_stem boolean"), **sizes)
+
+
+def matched(spark, lexicon, words):
+    edits = dict(lexicon.match(word_table(spark, words)).collect())
+    return [edits.get(word, NO_MATCH) for word in words]
+
+
 def fitted(spark, toxic, clean):
     labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
     docs = documents(spark, list(enumerate(toxic + clean)))
@@ -39,25 +102,47 @@ def hits(spark, model, texts):
     return [row.n_hits for row in sorted(scores.collect())]
 
 
-def test_the_automaton_equals_comparing_with_every_term():
-    dice, stems = random.Random(5), ["ñbab"]
+def test_the_automata_equal_comparing_with_every_term(spark):
+    dice, stems = random.Random(5), ("ñbab",)
     terms = ["".join(dice.choices("abñ", k=length)) for length in (3, 5, 6, 6, 8, 9, 10)]
     words = ["".join(dice.choices("aabbññ語", k=dice.randint(0, 11))) for _ in range(3000)]
+    expected = [nearest(word, terms, stems) for word in words]
+    assert set(expected) == {NO_MATCH, 0, 1, 2}
+    for sizes in ({}, {"block_entries": 1}, {"block_entries": 3, "shelf_bytes": 1}):
+        lexicon = lexicon_of(spark, terms, stems, **sizes)
+        assert matched(spark, lexicon, words) == expected
+    assert lexicon.n_shelves >= 3
 
-    def nearest(word):
-        within = [d for term in terms if (d := distance(word, term)) <= edit_budget(term, stems)]
-        return 0 if word.startswith(stems[0]) else min(within, default=NO_MATCH)
 
-    expected = [nearest(word) for word in words]
-    assert set(expected) == {NO_MATCH, 0, 1, 2}
-    assert Lexicon.of(terms, stems).match(pa.array(words)).tolist() == expected
-    for block_entries in (1, 3):
-        assert Lexicon.of(terms, stems, block_entries).match(pa.array(words)).tolist() == expected
+def test_a_stem_limits_the_edits_of_terms_in_other_blocks(spark):
+    lexicon = lexicon_of(spark, ["aaaaa", "grumblewort"], ["grum"], block_entries=1)
+    assert matched(spark, lexicon, ["xrumblewort", "xrumbleworx"]) == [1, NO_MATCH]
+
+
+@pytest.mark.parametrize(("sized_for", "most_strangers"), [(500, 5), (1, 5000)])
+def test_a_word_filter_holds_its_members_however_full_it_is(spark, sized_for, most_strangers):
+    words = [f"wörd{n}" * (1 + n % 3) for n in range(5500)]
+    members = WordFilter.of(word_table(spark, words[:500]), sized_for)
+    passing = members.may_hold(Texts.of(pa.array([" ".join(words)])).words())
+    assert passing[:500].all() and passing[500:].sum() <= most_strangers
+
+
+def test_scores_equal_a_reading_word_by_word(spark, at_both_scales):
+    dice, terms, stems = random.Random(3), ["idiot", "loser", "grumblewort"], ("snark",)
+    pieces = "Idiot idoit loser closer grumblewort grmblewrt snarkiest you said never it's".split()
+    pieces += ["garden"] * 12 + ['"', '"idiot', 'loser"', "'fine", "day',"]
+    texts = [" ".join(dice.choices(pieces, k=n % 40)) for n in range(400)]
+    texts += ['"idiot', '" garden', *(f'"idiot {"a " * n}"' for n in (20, 21))]
+    lexicon, weights = lexicon_of(spark, terms, stems), (-3.0, 1.5, -0.5, 0.7)
+    model = ToxicityModel(lexicon, word_table(spark, ["closer"]), weights)
 
+    def edits_of(word):
+        return NO_MATCH if word == "closer" else nearest(word, terms, stems)
 
-def test_a_stem_limits_the_edits_of_terms_in_other_blocks():
-    lexicon = Lexicon.of(["aaaaa", "grumblewort"], ["grum"], block_entries=1)
-    assert lexicon.match(pa.array(["xrumblewort", "xrumbleworx"])).tolist() == [1, NO_MATCH]
+    scores = sorted(score_toxicity(documents(spark, list(enumerate(texts))), model).collect())
+    expected = [pytest.approx(scored_by_hand(text, edits_of, weights)) for text in texts]
+    assert [row[1:] for row in scores] == expected
+    assert sum(row.n_quoted for row in scores) > 50
 
 
 def test_without_labels_misspelt_abuse_counts_and_quotation_does_not(spark):
