@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,20 +21,26 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 Batches = Iterable[pa.RecordBatch]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send small Arrow batches, which saves workers' memory. Call it as a job starts.
+
+    Operators never change the session, and no result depends on this setting.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[dict]], schema: str
 ) -> DataFrame:
     """Run `task` on each partition. It yields the columns of `schema` by name.
 
-    Ten thousand long texts would not fit a worker, so this bounds the session's Arrow batches by
-    bytes. No result depends on that setting.
+    The work on a batch takes many times its size, so large ones are cut. None is empty.
     """
-    rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in task(batch for batch in batches if len(batch)):
+        for columns in task(part for batch in batches for part in _parts(batch)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, fields)
@@ -86,3 +92,8 @@ def item_blocks(items: DataFrame, n_bytes: int) -> Iterator[pa.Table]:
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     for number in range(n_blocks):
         yield items.where(block == number).toArrow()
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    n_rows = len(batch) // max(batch.nbytes // BATCH_BYTES, 1) + 1
+    return (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows))

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.llm.batches import bound_batches
 from candlemill.sources.files import Folder
 
 _LEAST_SPLIT_BYTES = 4 << 20
@@ -16,6 +17,12 @@ class Corpus:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Corpus":
+        """Start a job on a corpus, with the session's batches sized for long texts."""
+        bound_batches(spark)
+        return cls(spark, folder)
+
     def documents(self) -> DataFrame:
         """Plain texts."""
         schema = "doc_id long, text string, lang string, source string, n_chars long"

@@ -36,12 +36,12 @@ def installed_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, and how many others it resembles."""
-    return similarity_classes(Corpus(spark, folder).documents())
+    return similarity_classes(Corpus.open(spark, folder).documents())
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic. A quarter is held out, and its labels are not read."""
-    corpus = Corpus(spark, folder)
+    corpus = Corpus.open(spark, folder)
     held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 4, F.lit(2))
     model = fit_toxicity(corpus.documents(), corpus.labels().where(~held_out))
     return score_toxicity(corpus.documents(), model).select(
@@ -58,7 +58,7 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licences, with the places of the three commonest notices."""
     base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))
-    scanned = scan_licenses(Corpus(spark, folder).documents()).withColumn("base", base)
+    scanned = scan_licenses(Corpus.open(spark, folder).documents()).withColumn("base", base)
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
@@ -79,7 +79,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, and counts and a digest of the proven ones."""
     proven = F.filter("spans", lambda span: span["proven"])
-    found = find_pii(Corpus(spark, folder).documents()).withColumn("proven", proven)
+    found = find_pii(Corpus.open(spark, folder).documents()).withColumn("proven", proven)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("proven", lambda span: span["kind"] == kind)).cast("long")
@@ -101,8 +101,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they spell."""
-    encoded = round_trip(Corpus(spark, folder).documents(), installed_vocabulary(BYTE_TOKENIZER))
-    return with_digests(encoded).drop("ids")
+    docs = Corpus.open(spark, folder).documents()
+    return with_digests(round_trip(docs, installed_vocabulary(BYTE_TOKENIZER))).drop("ids")
 
 
 def with_digests(encoded: DataFrame) -> DataFrame:
@@ -113,30 +113,31 @@ def with_digests(encoded: DataFrame) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
-    counts = count_tokens(Corpus(spark, folder).documents(), installed_vocabulary(WORD_TOKENIZER))
+    docs = Corpus.open(spark, folder).documents()
+    counts = count_tokens(docs, installed_vocabulary(WORD_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a test item, and the closest one."""
-    corpus = Corpus(spark, folder)
+    corpus = Corpus.open(spark, folder)
     return contamination(corpus.documents(), corpus.benchmark())
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures of quality, and whether the rules keep it."""
-    return quality_report(Corpus(spark, folder).documents()).drop("rejected_by")
+    return quality_report(Corpus.open(spark, folder).documents()).drop("rejected_by")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the rest."""
-    remaining = remove_repeated_passages(Corpus(spark, folder).documents())
+    remaining = remove_repeated_passages(Corpus.open(spark, folder).documents())
     return remaining.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's main text and its length, and how many words were removed in which way."""
-    return extract_main_text(Corpus(spark, folder).pages()).select(
+    return extract_main_text(Corpus.open(spark, folder).pages()).select(
         "page_id",
         "url",
         "text",
@@ -148,13 +149,13 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that are most like each test item, by BM25."""
-    corpus = Corpus(spark, folder)
+    corpus = Corpus.open(spark, folder)
     return search(corpus.documents(), corpus.benchmark())
 
 
 def infilling_samples(spark: SparkSession, folder: str) -> DataFrame:
     """How each document is cut for infilling, with digests of the sample and of its restoration."""
-    return fill_in_middle(Corpus(spark, folder).documents()).select(
+    return fill_in_middle(Corpus.open(spark, folder).documents()).select(
         "doc_id",
         F.col("n_units").alias("n"),
         "form",
@@ -167,6 +168,6 @@ def infilling_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The seat of each document, or of each piece of a long one, with a checksum of its ids."""
-    encoded = encode(Corpus(spark, folder).documents(), installed_vocabulary(WORD_TOKENIZER))
+    encoded = encode(Corpus.open(spark, folder).documents(), installed_vocabulary(WORD_TOKENIZER))
     pieces = cut_pieces(encoded, SEQUENCE_TOKENS, END_ID)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
