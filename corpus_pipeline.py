@@ -11,6 +11,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.llm.batches import bound_batches
 from candlemill.llm.bpe import round_trip
 from candlemill.llm.corpus import Corpus
 from candlemill.llm.decontamination import drop_contaminated
@@ -32,12 +33,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts are one such group, and null ids come last.
     """
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark. Null and empty texts stay."""
-    return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
+    return drop_contaminated(docs, Corpus.open(spark, sf_dir).benchmark())
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens.
     """
+    bound_batches(spark)
     return with_digests(round_trip(docs, installed_vocabulary(BYTE_TOKENIZER)))
 
 
@@ -68,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared folder and read back, so the loss of an executor
     never repeats a finished stage.
     """
-    docs, folder = Corpus(spark, sf_dir).documents(), scratch_folder(spark, "corpus")
+    docs, folder = Corpus.open(spark, sf_dir).documents(), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
