@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.plans.scratch import materialize
@@ -28,8 +28,8 @@ class Lookup:
     """A table with few rows per key, computed once and counted.
 
     A small one is broadcast, so the other side is not shuffled at all. A large one is joined on
-    its keys plus a salt, which deals the rows of a hot key out over as many tasks as they need.
-    Only the table's rows for those keys are copied.
+    its keys plus a salt, which deals the rows of a hot key out over as many tasks as they need,
+    even if they are all equal or the key is null. Only the table's rows for those keys are copied.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("sym",)) -> None:
@@ -41,16 +41,23 @@ class Lookup:
         """Join `rows` to the table: inner, left, semi or anti."""
         if fits_broadcast(self.table, self.n_rows):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
         hot = F.broadcast(self._hot_keys(rows))
+        lot, n_salts = _lot(rows), F.coalesce(_SALTS, F.lit(1))
         rows, table = (side.join(hot, self.keys, "left") for side in (rows, self.table))
-        n_salts = F.coalesce(_SALTS, F.lit(1))
-        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*hashable), n_salts)).drop(_SALTS)
+        # A null key matches nothing, so its rows may go to any task.
+        is_keyless = F.array_contains(F.array(*map(F.isnull, self.keys)), True)
+        salted = rows.withColumn(_SALT, F.when(is_keyless, lot).otherwise(F.pmod(lot, n_salts)))
         copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(_SALTS)
-        return salted.join(copies, [*self.keys, _SALT], how).drop(_SALT)
+        return salted.drop(_SALTS).join(copies, [*self.keys, _SALT], how).drop(_SALT)
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         salts = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / limit).alias(_SALTS))
         hot = salts.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS), *self.keys)
         return materialize(hot.limit(_MOST_HOT_KEYS))
+
+
+def _lot(rows: DataFrame) -> Column:
+    """A hash of a row and its partition. A task that is run again draws the same lots."""
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    return F.xxhash64(F.spark_partition_id(), *hashable)

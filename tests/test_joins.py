@@ -32,6 +32,15 @@ def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, as_if_huge, configur
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
 
 
+@pytest.mark.parametrize("key", ["HOT", None])
+def test_a_large_lookup_spreads_equal_rows_too(spark, as_if_huge, configure, key):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(0, 1000, 1, 40).select(F.when(F.col("id") >= 0, key).cast(TEXT).alias("sym"))
+    joined = Lookup(frame(spark, [("HOT", 1)], NUMBERED)).attach(rows.checkpoint(), "left")
+    sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 400
+
+
 def test_every_pair_meets_in_one_tile_of_bounded_size(spark):
     rows = frame(spark, [("BIG", n) for n in range(60)] + [("SMALL", 1), ("SMALL", 2)], NUMBERED)
     left, right = tile(rows, rows, "sym", "n", block_rows=10)
