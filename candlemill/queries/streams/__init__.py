@@ -13,7 +13,6 @@ from candlemill.jobs.calc_build import build_with_bookmarks
 from candlemill.jobs.database import ScreenedTable
 from candlemill.operators.daily import DAY_KEY
 from candlemill.operators.selection import later_rows, newest_times
-from candlemill.plans.scratch import use_all_cores
 from candlemill.sources.database import Database
 from candlemill.sources.market_data import MarketData
 from candlemill.sources.warehouse import Warehouse
@@ -175,7 +174,7 @@ def _setting(
 
 
 def _frames(data: MarketData, together_seconds: int = 0) -> Replay:
-    return Replay(use_all_cores(data.feed_frames()), "received_at", together_seconds)
+    return Replay(data.feed_frames(), "received_at", together_seconds, spread=True)
 
 
 def _polls(data: MarketData) -> Replay:

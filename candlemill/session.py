@@ -15,6 +15,11 @@ RECOMMENDED = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Batches are bounded by their row count. At this value Spark skips a per-row size check.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # A stream runs in a session of its own. Isolated, it would compile all code again and start
+    # new Python workers whenever it is started.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The jobs of one update generate more classes than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression dominates the set-up of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import floor_time
-from candlemill.plans.scratch import scratch_folder
+from candlemill.plans.scratch import scratch_folder, use_all_cores
 from candlemill.sources.files import Folder
 from candlemill.sources.inbox import parquet_stream
 
@@ -23,18 +23,23 @@ class Replay:
 
     Rows that arrived at the same instant, or within the same `together_seconds` of the clock, stay
     together. There are at least two deliveries where the recording allows it, so that a replay
-    always carries a job's state across a restart.
+    always carries a job's state across a restart. With `spread`, even a small delivery has a file
+    for each core, which suits rows that are costly to decode.
 
     Attributes:
         stream: the inbox as a stream, in which each delivery is one micro-batch.
     """
 
-    def __init__(self, recording: DataFrame, arrival: str, together_seconds: int = 0) -> None:
+    def __init__(
+        self, recording: DataFrame, arrival: str, together_seconds: int = 0, spread: bool = False
+    ) -> None:
         spark = recording.sparkSession
         path = scratch_folder(spark, "replay")
         self._folder = Folder(spark, path)
         moment = floor_time(arrival, together_seconds) if together_seconds else F.col(arrival)
-        _number_deliveries(recording, moment).write.partitionBy("delivery").parquet(f"{path}/held")
+        numbered = _number_deliveries(recording, moment)
+        held = use_all_cores(numbered) if spread else numbered
+        held.write.partitionBy("delivery").parquet(f"{path}/held")
         self.stream = parquet_stream(spark, f"{path}/inbox", recording.schema, batch_bytes=None)
 
     def deliveries(self) -> Iterator[int]:
