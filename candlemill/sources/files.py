@@ -52,6 +52,10 @@ class Folder:
         if not self._system.rename(self._inside(source), self._inside(target)):
             raise OSError(f"could not move {source} to {target} in {self._root.toString()}")
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that the caller has made."""
+        self._system.delete(self._inside(name), True)
+
     @cached_property
     def _without_checksums(self):
         """A local file's checksum is a second file, which a crash could leave out of step."""

@@ -1,8 +1,8 @@
 """Writing to partitioned catalog tables so that a failed or repeated write does no harm.
 
 A write is an ordinary Spark write into a new folder, which counts once the catalog names it as the
-location of partitions. No file is overwritten or deleted, so a failed write is invisible and a
-running query is not disturbed. A read is `spark.table`, and Spark prunes the partitions:
+location of partitions. No file is overwritten, so a failed write is invisible and a running query
+is not disturbed. A read is `spark.table`, and Spark prunes the partitions:
 
 - by UTC date;
 - by a bucket of the symbol, except in appended loads, which would shatter into small files;
@@ -14,14 +14,13 @@ skips most rows of other symbols too.
 """
 
 import hashlib
-import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +40,7 @@ from candlemill.sources.catalog import (
     Partition,
 )
 from candlemill.sources.files import Folder
+from candlemill.sources.leftovers import OwnFolders
 
 BAR_KEY = ("sym", "s")
 
@@ -66,6 +66,13 @@ class Store(Protocol):
     ) -> DataFrame: ...
 
 
+class _Written(NamedTuple):
+    """A new folder, and where in it each partition lies."""
+
+    folder: str
+    places: dict[Partition, str]
+
+
 @dataclass(frozen=True)
 class Table:
     """A catalog table, for one writer at a time.
@@ -128,10 +135,10 @@ class Table:
         if self.has_load(label):
             return
         added = self._write(rows, bucketed=False)
-        self._entry.change(added, [], _as_property(label))
-        newest = max((each.load for each in added), default=0)
+        self._publish(added, [], label)
+        newest = max((each.load for each in added.places), default=0)
         if newest >= min(MERGE_RUNS):
-            partitions = self._entry.partitions({each.day for each in added})
+            partitions = self._entry.partitions({each.day for each in added.places})
             for run in _groups(partitions, lambda each: _merge_run(each, newest)):
                 if len(run) > 1:
                     self._merge(run, bucketed=False)
@@ -151,18 +158,20 @@ class Table:
             outdated = [each for each in dated if each.bucket == _ANY_SYMBOL or each[:2] in touched]
             kept = self._rows_of(outdated).join(rows, list(self.key), "anti")
             written = self._write(kept.unionByName(rows.drop(DAY, BUCKET)), bucketed=True)
-        self._entry.change(written, outdated, _as_property(label))
+        self._publish(written, outdated, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the table's whole content. They may be derived from the table itself."""
         if not self.has_load(label):
             written = self._write(rows, bucketed=True)
-            self._entry.change(written, self._entry.partitions(), _as_property(label))
+            self._publish(written, self._entry.partitions(), label)
 
     def drop_days(self, days: Iterable[date | str]) -> None:
-        """Take some UTC dates out of the table. Their files stay."""
+        """Take some UTC dates out of the table."""
         self.create()
-        self._entry.change({}, self._entry.partitions(set(map(str, days))), {})
+        dropped = self._entry.partitions(set(map(str, days)))
+        self._entry.change({}, dropped, {})
+        self._own_folders.vacated(dropped)
 
     def compact(self) -> None:
         """Rewrite the dates that have more than one partition per bucket, or lack their buckets."""
@@ -188,6 +197,10 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _own_folders(self) -> OwnFolders:
+        return OwnFolders(self.spark, self._folder)
+
     @cached_property
     def _entry(self) -> CatalogEntry:
         initial = {_BUCKETS: str(self.buckets)}
@@ -217,9 +230,14 @@ class Table:
     def _merge(self, partitions: Collection[Partition], bucketed: bool) -> None:
         """The merged rows keep their date's newest load id, since they bring nothing new."""
         newest = dict(sorted((each.day, each.load) for each in partitions))
-        written = self._write(self._rows_of(partitions), bucketed)
-        merged = {each._replace(load=newest[each.day]): place for each, place in written.items()}
-        self._entry.change(merged, partitions, {})
+        folder, places = self._write(self._rows_of(partitions), bucketed)
+        merged = {each._replace(load=newest[each.day]): place for each, place in places.items()}
+        self._publish(_Written(folder, merged), partitions)
+
+    def _publish(self, written: _Written, replaced: Collection[Partition], label: str = "") -> None:
+        self._entry.change(written.places, replaced, _as_property(label))
+        self._own_folders.vacated(replaced)
+        self._own_folders.published(*written)
 
     def _placed(self, rows: DataFrame, bucketed: bool) -> DataFrame:
         """The table's columns, with each row's date and bucket."""
@@ -230,23 +248,24 @@ class Table:
         casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
         return rows.selectExpr(*casts).withColumns({DAY: day, BUCKET: bucket})
 
-    def _write(self, rows: DataFrame, bucketed: bool) -> dict[Partition, str]:
-        """Write an open table's next load into a new folder, and tell where its partitions lie.
+    def _write(self, rows: DataFrame, bucketed: bool) -> _Written:
+        """Write an open table's next load into a new folder.
 
         Rebalancing splits a large date and gathers small ones. It needs adaptive execution, which
         is off for micro-batches. Those hold little more than one date anyway.
         """
         load = self._entry.next_change
-        folder, rows = f"{load:09d}-{uuid.uuid4().hex[:8]}", self._placed(rows, bucketed)
+        folder, rows = self._own_folders.new_name(load), self._placed(rows, bucketed)
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", DAY, BUCKET)
         order = [name for name in ("sym", self.time) if name in self.schema.names]
         writer = rows.sortWithinPartitions(DAY, BUCKET, *order).write.partitionBy(DAY, BUCKET)
         writer.options(**self._parquet_options()).parquet(f"{self.path}/{folder}")
-        return {
+        places = {
             Partition.named(f"{place.removeprefix(f'{folder}/')}/{LOAD}={load}"): place
             for place in self._folder.find(f"{folder}/{DAY}=*/{BUCKET}=*")
         }
+        return _Written(folder, places)
 
     def _parquet_options(self) -> dict[str, str]:
         """Indicator values rarely repeat, so building dictionaries for them is wasted work."""

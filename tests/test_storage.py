@@ -2,6 +2,7 @@
 
 import csv
 from collections import defaultdict
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from candlemill.plans.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from candlemill.sources import tables
 from candlemill.sources.catalog import CatalogEntry, Partition
 from candlemill.sources.csv_export import read_csv, write_csv
+from candlemill.sources.leftovers import RETENTION_SETTING
 from candlemill.sources.tables import Table
 from candlemill.sources.warehouse import Warehouse
 from tests import by_hand
@@ -141,6 +143,34 @@ def test_polls_are_merged_as_they_add_up_and_no_other_date_is_touched(spark, tab
     assert len(table.read(since=date(2024, 1, 2)).inputFiles()) <= 6
 
 
+def test_a_run_removes_the_folders_that_it_has_superseded_and_no_others(
+    spark, table, configure, monkeypatch
+):
+    configure({RETENTION_SETTING: "0"})
+    monkeypatch.setattr(tables, "MERGE_RUNS", (3,))
+    earlier_run = replace(table)
+    earlier_run.append(frame(spark, from_closes([-1])))
+    (foreign,) = Path(table.path).glob("0*")
+
+    table.replace(frame(spark, from_closes([-2, -1], step=DAY, first=-2)))
+    table.upsert(frame(spark, from_closes([-10], first=-1, step=DAY)))
+    table.append(frame(spark, []))
+    for poll in range(5):
+        table.append(frame(spark, from_closes([poll], first=poll)))
+    assert closes(table.read()) == [-2, -10, *range(5)]
+    assert [Path(folder).name for folder in table.unused_folders()] == [foreign.name]
+
+
+def test_a_folder_stays_whose_publication_another_call_has_finished(spark, table, configure):
+    configure({RETENTION_SETTING: "0"})
+    table.create()
+    with dying_after(CatalogEntry, "_alter"):
+        table.append(frame(spark, from_closes([1])))
+    table.drop_days([date.min])
+    table.append(frame(spark, from_closes([2], first=1)))
+    assert closes(table.read()) == [1, 2]
+
+
 def test_a_trading_day_of_polls_never_has_more_than_fifty_partitions():
     partitions, load, most = [], 0, 0
     for _ in range(4_680):
