@@ -5,6 +5,7 @@ those counts into seats, and each piece finds its seat by its rank among the pie
 """
 
 import math
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,10 @@ from candlemill.plans.scratch import materialize
 
 _ID_BYTES = 4
 _SEATS = pa.schema(dict.fromkeys(Seats._fields, pa.int64()))
+_SHARES = pa.schema(dict.fromkeys(["length", "n_shares"], pa.int64()))
+
+# Shares reach tasks by their hash, which evens out only if each task gets several.
+_SHARES_PER_TASK = 4
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
@@ -46,12 +51,13 @@ def pack(pieces: DataFrame, capacity: int, task_rows: int = 500_000) -> DataFram
     """Give every row a `sequence_id`, counted from 0, and its `offset` in that sequence.
 
     The lengths in a sequence add up to `capacity` at most, and leave no gaps. Every row gets a seat
-    of its own, a repeated one too; among rows of equal `length` a hash of the row decides. All
+    of its own, a repeated one too; rows of equal `length` take their seats in a hashed order. All
     other columns are handed on, but for two of the new names, which are replaced. A row whose
     `length` is null or outside 1 to `capacity` fits nowhere and gets nulls. An empty table gives an
     empty result.
 
-    A length that more than `task_rows` rows have is ranked in several tasks.
+    A common length is ranked in several tasks, none of which gets much more than `task_rows` rows
+    of it. Which of its rows gets which seat may then depend on how the input is partitioned.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     row = F.struct("*").alias("row")
@@ -61,7 +67,7 @@ def pack(pieces: DataFrame, capacity: int, task_rows: int = 500_000) -> DataFram
         )
     )
     histogram = dict(rows.groupBy("length").count().collect())
-    ranked = _rank_by_length(rows, math.ceil(max(histogram.values(), default=1) / task_rows))
+    ranked = _rank_by_length(_in_shares(rows, histogram, task_rows))
     histogram.pop(0, None)
     plan = [seats._asdict() for seats in plan_seats(histogram, capacity)]
 
@@ -93,10 +99,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _rank_by_length(rows: DataFrame, n_shares: int) -> DataFrame:
+def _in_shares(rows: DataFrame, histogram: Mapping[int, int], task_rows: int) -> DataFrame:
+    """Deal each length into as many shares as it needs, so that rare lengths stay in one."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share_rows = min(task_rows, math.ceil(sum(histogram.values()) / n_tasks / _SHARES_PER_TASK))
+    n_shares = [math.ceil(n_rows / share_rows) for n_rows in histogram.values()]
+    counts = rows.sparkSession.createDataFrame(pa.table([[*histogram], n_shares], schema=_SHARES))
+    share = F.pmod(F.xxhash64("id"), "n_shares")
+    return rows.join(F.broadcast(counts), "length").withColumn("share", share).drop("n_shares")
+
+
+def _rank_by_length(rows: DataFrame) -> DataFrame:
     """Number the rows of each length from 0: within shares, each after the shares before it."""
     share = ["length", "share"]
-    rows = rows.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(n_shares)))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     starts = Lookup(rows.groupBy(*share).count().select(*share, before.alias("before")), share)
     place = F.row_number().over(Window.partitionBy(*share).orderBy(F.xxhash64("row"), "id"))

@@ -92,6 +92,12 @@ def test_a_length_that_most_rows_share_is_ranked_in_shares(spark, at_both_scales
     assert fills_of(seats_of(packed)) == one_by_one(lengths, 50)
 
 
+def test_no_task_ranks_a_whole_group_of_equal_rows(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    packed = pack(spark.range(3000).select(F.lit(13).alias("length")), 50)
+    assert max(bag(packed.select(F.spark_partition_id())).values()) < 1000
+
+
 def test_columns_are_handed_on_and_rows_that_fit_nowhere_get_no_seat(spark):
     clashing = ["row", "id", "rank", "share", "place", "per_bin", "offset", "sequence_id"]
     rows = spark.createDataFrame([(None,), (0,), (9,), (8,)], "length long")
