@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
-from candlemill.jobs import calc_build, calc_updates, warehouse
+from candlemill.jobs import daily_bookmarks, warehouse
 from candlemill.jobs.database import calculate_in_database, load_bars
 from candlemill.jobs.day_counts import day_count_table
 from candlemill.jobs.extracts import extract_day
@@ -66,11 +66,8 @@ def _build(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the raw table, the calc table and its bookmarks from landed frames."""
-    tables, frames = Warehouse(spark, args.warehouse), _read(spark, args.frames, schemas.FRAME)
-    calc_build.backfill_from_frames(
-        frames, tables.raw, tables.calc, tables.rejected_frames, _periods(args)
-    )
-    calc_build.build_bookmarks(tables.raw.read(), tables.bookmarks, _periods(args))
+    frames = _read(spark, args.frames, schemas.FRAME)
+    warehouse.backfill(Warehouse(spark, args.warehouse), frames, _periods(args))
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
@@ -81,9 +78,14 @@ def _update(spark: SparkSession, args: Arguments) -> None:
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Repair the calc table with bars that were missed or revised."""
-    tables, late = Warehouse(spark, args.warehouse), _read(spark, args.bars, schemas.BAR)
-    bookmarks = None if tables.bookmarks.is_new() else tables.bookmarks
-    calc_updates.repair_late_bars(tables.calc, late, bookmarks, _periods(args))
+    late = _read(spark, args.bars, schemas.BAR)
+    warehouse.repair(Warehouse(spark, args.warehouse), late, _periods(args))
+
+
+def _bookmark(spark: SparkSession, args: Arguments) -> None:
+    """Bookmark the end of each day that loads or the logger have stored, to shorten repairs."""
+    tables = Warehouse(spark, args.warehouse)
+    daily_bookmarks.catch_up(tables.calc, tables.daily_bookmarks, _periods(args))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -97,7 +99,8 @@ def _unused(spark: SparkSession, args: Arguments) -> None:
     """Print the folders that the warehouse's tables no longer read."""
     tables = Warehouse(spark, args.warehouse)
     log, counts = DayLog.of(tables), day_count_table(tables.calc)
-    logger_tables = (tables.raw, tables.calc, tables.bookmarks, tables.open_poll, counts)
+    states = (tables.bookmarks, tables.daily_bookmarks, tables.open_poll)
+    logger_tables = (tables.raw, tables.calc, *states, counts)
     quarantines = (tables.rejected_bars, tables.rejected_frames)
     for table in (*logger_tables, *quarantines, log.current, log.history, log.ledger):
         for folder in table.unused_folders():
@@ -209,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, "frames", "warehouse", periods=True)
     update = command(_update, "bars", "warehouse", periods=True)
     command(_repair, "bars", "warehouse", periods=True)
+    command(_bookmark, "warehouse", periods=True)
     command(_compact, "warehouse")
     command(_unused, "warehouse")
     command(_export, "warehouse", "out")

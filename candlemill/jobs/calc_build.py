@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.jobs.daily_bookmarks import forget
 from candlemill.operators.cleaning import incomplete_bars
-from candlemill.operators.continuation import pick_bookmarks, scan_history
+from candlemill.operators.continuation import pick_bookmarks, pick_daily_bookmarks, scan_history
 from candlemill.operators.frames import feed_bars, feed_rejects, parse_frames
 from candlemill.operators.indicators import attach_indicators, calc_rows
 from candlemill.operators.runs import calc_rows_per_run
@@ -30,12 +31,20 @@ def build_bookmarks(raw: DataFrame, bookmarks: Table, periods: Periods = STANDAR
 
 
 def build_with_bookmarks(
-    raw: DataFrame, calc: Table, bookmarks: Table, periods: Periods = STANDARD
+    raw: DataFrame,
+    calc: Table,
+    bookmarks: Table,
+    periods: Periods = STANDARD,
+    daily: Table | None = None,
 ) -> None:
-    """Replace the calc table and its bookmarks, both from one calculation over the raw bars."""
+    """Replace the calc table, its bookmarks and any `daily` ones, all from one calculation."""
     scanned = materialize(scan_history(raw, periods))
+    if daily:
+        forget(daily)
     calc.replace(scanned)
     bookmarks.replace(pick_bookmarks(scanned, periods))
+    if daily:
+        daily.replace(pick_daily_bookmarks(scanned, periods))
 
 
 def ensure_bookmarks(calc: Store, bookmarks: Table, periods: Periods = STANDARD) -> None:

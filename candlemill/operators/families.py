@@ -75,7 +75,7 @@ class Macd(Step):
         slow = runs.smooth(runs["c"], _period_of_span(self.slow_span), state[1])
         line = fast.round(3) - slow.round(3)
         averages = (fast, slow, runs.smooth(line, _period_of_span(self.signal_span), state[2]))
-        return averages, [average[runs.last] for average in averages]
+        return averages, [average[runs.stops] for average in averages]
 
     def columns(self, values: Mapping[str, Column]) -> dict[str, Column]:
         fast, slow, signal = (round3(values[name]) for name in self.outputs)
@@ -107,7 +107,7 @@ class Rsi(Step):
         change = runs["c"] - runs.previous("c")
         gains = runs.smooth(np.fmax(change, 0), self.period, state[0])
         losses = runs.smooth(np.fmax(0 - change, 0), self.period, state[1])
-        return _unless_faded(gains, losses), (gains[runs.last], losses[runs.last])
+        return _unless_faded(gains, losses), (gains[runs.stops], losses[runs.stops])
 
     def columns(self, values: Mapping[str, Column]) -> dict[str, Column]:
         return self._columns_at(F.col("i"), values["gains"], values["losses"])
@@ -172,7 +172,7 @@ class Bands(Step):
             squares += offset * offset
         mean = offsets[place] / self.window
         deviation = np.sqrt((squares[place] - offsets[place] * mean) / kept)
-        recent = [padded[place[runs.last] + 1 + age] for age in range(kept)]
+        recent = [padded[place[runs.stops] + 1 + age] for age in range(kept)]
         return (close + mean, deviation), recent
 
     def columns(self, values: Mapping[str, Column]) -> dict[str, Column]:
@@ -204,7 +204,7 @@ class Atr(Step):
     def advance(self, runs: Runs, state: np.ndarray) -> Advanced:
         ranges = _true_range(runs)
         average = runs.smooth(ranges, _period_of_span(self.span), state[0])
-        return (ranges, average), [average[runs.last]]
+        return (ranges, average), [average[runs.stops]]
 
 
 @dataclass(frozen=True)
@@ -253,7 +253,7 @@ class Dmi(Step):
         start = runs.total(dx * early) / np.maximum(n_early, 1)
         adx = runs.smooth(_starting_at(runs, 2 * self.period - 1, start, dx), self.period, state[3])
         defined = np.where(runs.position < 2 * self.period, runs.spread(n_early > 0), gaps == 0)
-        end = [values[runs.last] for values in (*sums, adx, gaps)]
+        end = [values[runs.stops] for values in (*sums, adx, gaps)]
         return (plus, minus, *shown, np.where(defined, adx, np.nan)), end
 
     def columns(self, values: Mapping[str, Column]) -> dict[str, Column]:

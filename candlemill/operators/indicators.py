@@ -34,12 +34,14 @@ def attach_indicators(
     initial: DataFrame | None = None,
     keep: str | None = None,
     with_state: bool = False,
+    state_seconds: int | None = None,
 ) -> Timeline:
     """Add the position `i` and the columns of the families. `scan` explains the options."""
     if bars.reach < periods.warmup:
         raise ValueError(f"these periods need a timeline with a reach of {periods.warmup}")
     recurrence = recurrence_of(families, periods)
-    scanned = scan(bars, recurrence, initial=initial, keep=keep, with_state=with_state)
+    states = {"with_state": with_state, "state_seconds": state_seconds}
+    scanned = scan(bars, recurrence, initial=initial, keep=keep, **states)
     return replace(scanned, rows=recurrence.finish(scanned.rows))
 
 

@@ -31,16 +31,25 @@ Advanced = tuple[Sequence[np.ndarray], Sequence[np.ndarray]]
 
 
 class Runs:
-    """Consecutive bars of several series, one run after the other."""
+    """Consecutive bars of several series, one run after the other.
+
+    Attributes:
+        stops: the bars after which the state is wanted; by default the last of each run.
+    """
 
     def __init__(
-        self, columns: Mapping[str, ArrayLike], lengths: np.ndarray, header: np.ndarray
+        self,
+        columns: Mapping[str, ArrayLike],
+        lengths: np.ndarray,
+        header: np.ndarray,
+        stops: np.ndarray | None = None,
     ) -> None:
         self._columns = columns
         self._before = dict(zip(_REMEMBERED_PRICES, header.T[2:]))
         self.lengths = lengths
         self.last = np.cumsum(lengths) - 1
         self.first = self.last - lengths + 1
+        self.stops = self.last if stops is None else stops
         self.run = self.spread(np.arange(len(lengths)))
         seen = header[:, 0].astype(np.int64)
         self.position = np.arange(lengths.sum()) + self.spread(seen - self.first)
@@ -158,18 +167,20 @@ class Recurrence:
         lengths: np.ndarray,
         states: np.ndarray,
         wanted: np.ndarray | slice = EVERY_BAR,
+        stops: np.ndarray | None = None,
     ) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Advance one state per run over its bars.
 
-        Gives `i` and the outputs for the `wanted` bars, and the state after each run.
+        Gives `i` and the outputs for the `wanted` bars, and the state after each run. Steps that
+        heed `Runs.stops`, as the indicator families do, can give it after other `stops` instead.
         """
         if (states[:, 1] != self._checksum).any():
             raise ValueError("a stored state was made with other indicator periods")
         offset = len(_HEADER_DECAY)
-        runs = Runs(bars, lengths, states[:, :offset])
+        runs = Runs(bars, lengths, states[:, :offset], stops)
         values = [runs.position[wanted]]
-        ends = [states[:, 0] + lengths, states[:, 1]]
-        ends += [runs[price][runs.last] for price in _REMEMBERED_PRICES]
+        ends = [runs.position[runs.stops] + 1, np.full(len(runs.stops), self._checksum)]
+        ends += [runs[price][runs.stops] for price in _REMEMBERED_PRICES]
         for step in self.steps:
             width = len(step.decay)
             with np.errstate(all="ignore"):

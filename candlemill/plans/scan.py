@@ -48,6 +48,7 @@ def scan(
     initial: DataFrame | None = None,
     keep: str | None = None,
     with_state: bool = False,
+    state_seconds: int | None = None,
 ) -> Timeline:
     """Add the position `i` and the recurrence's outputs to every bar.
 
@@ -57,10 +58,11 @@ def scan(
         initial: keys and `state` of series that continue earlier bars and are past warm-up.
         keep: a boolean column. Other bars feed the recurrence but are not returned.
         with_state: also return the last bar of each segment, with the `state` after it.
+        state_seconds: with `with_state`, likewise the last bar of each time window of that width.
     """
     added = layout(i=LONG, **dict.fromkeys(recurrence.outputs, DOUBLE))
     schema = layout(bars.rows.schema, added, **({STATE: _VECTOR} if with_state else {}))
-    task = partial(_advance, recurrence, keep, with_state)
+    task = partial(_advance, recurrence, keep, with_state, bars.order[0], state_seconds)
     starts = initial
     if bars.split:
         bars = bars.reusable()
@@ -148,18 +150,27 @@ def _in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
 
 
 def _advance(
-    recurrence: Recurrence, keep: str | None, with_state: bool, batches: Iterable[pa.RecordBatch]
+    recurrence: Recurrence,
+    keep: str | None,
+    with_state: bool,
+    time: str,
+    state_seconds: int | None,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for bars, lengths, starts in _runs(recurrence, batches):
-        closes_run = np.zeros(len(bars), dtype=bool)
-        closes_run[np.cumsum(lengths) - 1] = with_state
-        wanted = bars[keep].to_numpy() | closes_run if keep else EVERY_BAR
-        values, ends = recurrence.advance(bars, lengths, starts, wanted)
+        has_state = np.zeros(len(bars), dtype=bool)
+        has_state[np.cumsum(lengths) - 1] = with_state
+        if with_state and state_seconds:
+            window = bars[time].cast(pa.int64()).to_numpy() // (state_seconds * 1_000_000)
+            has_state[:-1] |= window[:-1] != window[1:]
+        wanted = bars[keep].to_numpy() | has_state if keep else EVERY_BAR
+        stops = np.flatnonzero(has_state) if with_state else None
+        values, ends = recurrence.advance(bars, lengths, starts, wanted, stops)
         result = bars.filter(wanted) if keep else bars
         for name, column in values.items():
             result = result.append_column(name, pa.array(column, from_pandas=True))
         if with_state:
-            run = pa.array(np.cumsum(closes_run[wanted]) - 1, mask=~closes_run[wanted])
+            run = pa.array(np.cumsum(has_state[wanted]) - 1, mask=~has_state[wanted])
             result = result.append_column(STATE, as_vectors(ends).take(run))
         yield from result.to_batches(_CHUNK_ROWS)
 

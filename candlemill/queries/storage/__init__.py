@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.functions.prices import nan_to_null
 from candlemill.functions.times import strict_date, utc_date
-from candlemill.jobs import bar_tables, calc_build, calc_updates
+from candlemill.jobs import bar_tables, calc_build, calc_updates, warehouse
 from candlemill.jobs.database import calculate_in_database, load_bars
 from candlemill.jobs.extracts import extract_days
 from candlemill.operators.cleaning import clean_bars
@@ -106,9 +106,12 @@ def exact_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
 def late_bar_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the calc table with polled bars that were missed or revised; the whole table."""
     data = MarketData(spark, folder)
-    calc = _with_history(data, "repair").calc
-    calc_updates.repair_late_bars(calc, data.new_bars())
-    return calc.read()
+    tables = data.new_warehouse("repair")
+    calc_build.build_with_bookmarks(
+        data.raw_bars(), tables.calc, tables.bookmarks, daily=tables.daily_bookmarks
+    )
+    warehouse.repair(tables, data.new_bars())
+    return tables.calc.read()
 
 
 def symbol_day_extracts(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ class Warehouse:
         raw: every bar as it was delivered.
         calc: one row per symbol and time, with all indicators.
         bookmarks: where each series of the calc table stands.
+        daily_bookmarks: where each series stood at the end of each day, for repairs to start from.
         open_poll: the bars that the live rule holds back until their poll is over.
         rejected_bars: quarantined bars, with the reason.
         rejected_frames: quarantined frames and events, with the reason and the original text.
@@ -45,6 +46,9 @@ class Warehouse:
         self.raw = self.bars("raw", schemas.BAR, key=())
         self.calc = self.bars("calc", schemas.CALC)
         self.bookmarks = self.table("bookmarks", schemas.BOOKMARK, time=None)
+        self.daily_bookmarks = self.table(
+            "daily_bookmarks", schemas.DAILY_BOOKMARK, key=("sym", "trade_date")
+        )
         self.open_poll = self.table("open_poll", schemas.FEED_BAR, time=None)
         self.rejected_bars = self.table("rejected_bars", schemas.REJECTED_BAR, time=None)
         self.rejected_frames = self.table("rejected_frames", schemas.REJECTED_FRAME, time=None)
