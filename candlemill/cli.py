@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
-from candlemill.jobs import daily_bookmarks, warehouse
+from candlemill.jobs import settlement, warehouse
 from candlemill.jobs.database import calculate_in_database, load_bars
 from candlemill.jobs.day_counts import day_count_table
 from candlemill.jobs.extracts import extract_day
@@ -82,10 +82,10 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     warehouse.repair(Warehouse(spark, args.warehouse), late, _periods(args))
 
 
-def _bookmark(spark: SparkSession, args: Arguments) -> None:
-    """Bookmark the end of each day that loads or the logger have stored, to shorten repairs."""
-    tables = Warehouse(spark, args.warehouse)
-    daily_bookmarks.catch_up(tables.calc, tables.daily_bookmarks, _periods(args))
+def _settle(spark: SparkSession, args: Arguments) -> None:
+    """After the close: take in the late bars that were recorded, and tidy their dates up."""
+    for day in settlement.settle(Warehouse(spark, args.warehouse), _periods(args)):
+        print(f"settled {day}")
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -99,7 +99,7 @@ def _unused(spark: SparkSession, args: Arguments) -> None:
     """Print the folders that the warehouse's tables no longer read."""
     tables = Warehouse(spark, args.warehouse)
     log, counts = DayLog.of(tables), day_count_table(tables.calc)
-    states = (tables.bookmarks, tables.daily_bookmarks, tables.open_poll)
+    states = (tables.bookmarks, tables.daily_bookmarks, tables.open_poll, tables.settled_days)
     logger_tables = (tables.raw, tables.calc, *states, counts)
     quarantines = (tables.rejected_bars, tables.rejected_frames)
     for table in (*logger_tables, *quarantines, log.current, log.history, log.ledger):
@@ -212,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, "frames", "warehouse", periods=True)
     update = command(_update, "bars", "warehouse", periods=True)
     command(_repair, "bars", "warehouse", periods=True)
-    command(_bookmark, "warehouse", periods=True)
+    command(_settle, "warehouse", periods=True)
     command(_compact, "warehouse")
     command(_unused, "warehouse")
     command(_export, "warehouse", "out")

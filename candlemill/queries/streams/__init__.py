@@ -11,8 +11,10 @@ from candlemill.jobs import warehouse
 from candlemill.jobs.bar_tables import first_date
 from candlemill.jobs.calc_build import build_with_bookmarks
 from candlemill.jobs.database import ScreenedTable
+from candlemill.jobs.settlement import settle
 from candlemill.operators.daily import DAY_KEY
-from candlemill.operators.selection import later_rows, newest_times
+from candlemill.operators.selection import filter_symbols, later_rows, newest_times
+from candlemill.plans.scan import STATE
 from candlemill.sources.database import Database
 from candlemill.sources.market_data import MarketData
 from candlemill.sources.warehouse import Warehouse
@@ -38,6 +40,15 @@ def logger_handover(spark: SparkSession, folder: str) -> DataFrame:
     return _log_feed(data, tables, connections=data.feed_connections)
 
 
+def end_of_day_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Log the feed, then take in the late bars that the logger skipped; the warm symbols' rows."""
+    data = MarketData(spark, folder)
+    tables = data.new_warehouse("settlement")
+    _log_feed(data, tables)
+    settle(tables)
+    return filter_symbols(tables.calc.read(), tables.bookmarks.read().dropna(subset=STATE))
+
+
 def single_symbol_logger(spark: SparkSession, folder: str, symbol: str = "ZUVQEX") -> DataFrame:
     """The live job for one symbol, from feed to export; the calc table."""
     data = MarketData(spark, folder)

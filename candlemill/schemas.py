@@ -70,6 +70,7 @@ ADJUSTED_CALC = layout(CALC, split_factor=DOUBLE)
 BOOKMARK = layout(BAR, i=LONG, state=ArrayType(DOUBLE), held=BooleanType(), tail=ArrayType(DOUBLE))
 DAILY_BOOKMARK = layout(sym=TEXT, trade_date=DATE, s=TIME, state=ArrayType(DOUBLE))
 DAY_COUNT = layout(sym=TEXT, trade_date=DATE, n_rows=LONG, newest=TIME, stamp=TEXT)
+SETTLED_DAY = layout(trade_date=DATE, raw_load=LONG)
 CLOSED_DAY = layout(
     log_date=DATE, trade_date=DATE, n_rows=LONG, n_added=LONG, n_replaced=LONG, n_stored=LONG
 )

@@ -29,6 +29,7 @@ class Warehouse:
         bookmarks: where each series of the calc table stands.
         daily_bookmarks: where each series stood at the end of each day, for repairs to start from.
         open_poll: the bars that the live rule holds back until their poll is over.
+        settled_days: each date that was settled, with the newest raw load that it had by then.
         rejected_bars: quarantined bars, with the reason.
         rejected_frames: quarantined frames and events, with the reason and the original text.
     """
@@ -50,6 +51,7 @@ class Warehouse:
             "daily_bookmarks", schemas.DAILY_BOOKMARK, key=("sym", "trade_date")
         )
         self.open_poll = self.table("open_poll", schemas.FEED_BAR, time=None)
+        self.settled_days = self.table("settled_days", schemas.SETTLED_DAY, time=None)
         self.rejected_bars = self.table("rejected_bars", schemas.REJECTED_BAR, time=None)
         self.rejected_frames = self.table("rejected_frames", schemas.REJECTED_FRAME, time=None)
 
