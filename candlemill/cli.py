@@ -109,7 +109,7 @@ def _unused(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the calc table as CSV into a new folder."""
-    write_csv(Warehouse(spark, args.warehouse).calc.read(), args.out)
+    write_csv(Warehouse(spark, args.warehouse).calc, args.out)
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
