@@ -2,6 +2,9 @@
 
 The table's day counts tell which dates hold those rows, however far back they lie. Only these dates
 are opened, and for a few symbols only their buckets and pages.
+
+Files are sorted by symbol and time. Where a symbol's day lies in one file, as it usually does, the
+rows' places in that file number them, so they need not be brought together and sorted.
 """
 
 from datetime import date
@@ -16,8 +19,9 @@ from candlemill.operators.daily import DAY_KEY
 from candlemill.operators.selection import few_symbols
 from candlemill.periods import STANDARD
 from candlemill.plans.lookup import Lookup
+from candlemill.plans.scratch import materialize
 from candlemill.plans.timeline import Timeline
-from candlemill.sources.tables import Table
+from candlemill.sources.tables import FILE, ROW_IN_FILE, Table
 
 _SOURCE = ("sym", "stored_on")
 
@@ -37,13 +41,30 @@ def extract_days(calc: Table, requests: DataFrame, lead: int = STANDARD.warmup)
     """
     wanted = requests.select(*DAY_KEY).dropna().distinct()
     symbols = few_symbols(wanted)
-    parts = Lookup(_parts(current_day_counts(calc, symbols), wanted, lead), _SOURCE)
-    stored = calc.read_days(dates_of(parts.table, F.col("stored_on")), symbols)
-    rows = parts.attach(stored.withColumn("stored_on", utc_date("s")), "semi")
+
+    def stored_for(parts: DataFrame) -> DataFrame:
+        stored = calc.read_files(dates_of(parts, F.col("stored_on")), symbols)
+        return stored.withColumn("stored_on", utc_date("s"))
+
+    def extracts(parts: Lookup, rows: DataFrame, number: str) -> DataFrame:
+        position = (F.col("first_pos") + F.col(number)).alias("pos")
+        served = parts.attach(rows).select("trade_date", position, *calc.schema.names)
+        return served.where(F.col("pos") >= -lead)
+
+    parts = materialize(_parts(current_day_counts(calc, symbols), wanted, lead))
+    stored = stored_for(parts)
+    first_row = F.when(F.min(FILE) == F.max(FILE), F.min(ROW_IN_FILE)).alias("first_row")
+    files = stored.groupBy(*_SOURCE, FILE).agg(F.min(ROW_IN_FILE).alias(ROW_IN_FILE))
+    parts = materialize(parts.join(files.groupBy(*_SOURCE).agg(first_row), list(_SOURCE)))
+
+    shifted = parts.withColumn("first_pos", F.col("first_pos") - F.col("first_row"))
+    served = extracts(Lookup(shifted.dropna().drop("first_row"), _SOURCE), stored, ROW_IN_FILE)
+    scattered = Lookup(parts.where(F.isnull("first_row")).drop("first_row"), _SOURCE)
+    if not scattered.n_rows:
+        return served
+    rows = scattered.attach(stored_for(scattered.table).drop(FILE, ROW_IN_FILE), "semi")
     numbered = Timeline.of(rows, _SOURCE, reach=0).with_position().select("*")
-    position = (F.col("first_pos") + F.col("i")).alias("pos")
-    extracts = parts.attach(numbered).select("trade_date", position, *calc.schema.names)
-    return extracts.where(F.col("pos") >= -lead)
+    return served.unionByName(extracts(scattered, numbered, "i"))
 
 
 def _parts(days: DataFrame, wanted: DataFrame, lead: int) -> DataFrame:

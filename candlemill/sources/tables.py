@@ -14,6 +14,7 @@ skips most rows of other symbols too.
 """
 
 import hashlib
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple, Protocol
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +48,14 @@ from candlemill.sources.files import Folder
 from candlemill.sources.leftovers import OwnFolders
 
 BAR_KEY = ("sym", "s")
+FILE, ROW_IN_FILE = "_file", "_row_in_file"
 
 # A date's appended loads are merged in runs of so many load ids, the shorter runs first.
 MERGE_RUNS = (256, 16)
 
 _ANY_SYMBOL = -1
 _BUCKETS = "candlemill.buckets"
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 _LOTS = 1 << 20
 _SHORT_PAGES = {"parquet.page.row.count.limit": "512", "parquet.page.size": str(64 << 10)}
 
@@ -134,6 +138,18 @@ class Table:
         dates = ", ".join(f"DATE '{day}'" for day in days)
         return self._select(f"{DAY} IN ({dates})" if dates else "false", symbols)
 
+    def read_files(
+        self, days: Iterable[date | str], symbols: Sequence[str] | None = None
+    ) -> DataFrame:
+        """`read_days` from the files that the table has now, with each row's file and place."""
+        uris = self.read_days(days, symbols).inputFiles()
+        files = [_GLOB_SIGN.sub(r"\\\g<0>", unquote(uri)) for uri in uris]
+        places = {FILE: F.col("_metadata.file_path"), ROW_IN_FILE: F.col("_metadata.row_index")}
+        if not files:
+            return self.read_days([]).withColumns({FILE: F.lit(""), ROW_IN_FILE: F.lit(0)})
+        rows = self.spark.read.schema(self.schema).parquet(*files).withColumns(places)
+        return rows if symbols is None else rows.where(F.col("sym").isin(list(symbols)))
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. Earlier loads of their dates are merged when due; no other date is touched."""
         if self.has_load(label):
