@@ -27,7 +27,7 @@ def build_calc_table(
 ) -> None:
     """Calculate all indicators over all raw bars, and set the incomplete bars aside."""
     with meanwhile(raw.sparkSession, quarantine.replace, incomplete_bars(raw)):
-        calc.replace(calc_rows(raw, periods))
+        store_calc_rows(raw, calc, periods)
 
 
 def store_calc_rows(raw: DataFrame, calc: Table, periods: Periods = STANDARD) -> None:
@@ -83,7 +83,7 @@ def backfill_from_frames(
     with cached(parse_frames(frames)) as parsed:
         raw.replace(feed_bars(parsed))
         quarantine.replace(feed_rejects(parsed))
-    calc.replace(calc_rows(raw.read(), periods))
+    store_calc_rows(raw.read(), calc, periods)
 
 
 def store_logger_runs(
