@@ -12,8 +12,8 @@ does ADX. This is a parallel prefix scan (Blelloch, "Prefix Sums and Their Appli
 
 Where all segments are so long that `decay ** length` is zero in floating point, the further passes
 would change no average and are left out. That is the usual case at scale: one pass for the
-summaries, one more if there are totals, which never fade, and one for the result. All read the
-same shuffle output.
+summaries, one more if there are totals, which never fade, and one for the result. Only the last
+reads the series that are not cut.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -125,7 +125,8 @@ def _summarise(bars: Timeline, recurrence: Recurrence, starts: DataFrame | None)
     """Per segment of a cut series: its `length`, the `guess` it was run from, and its `end`."""
     names = bars.rows.select(*bars.group).schema.toNullable()
     schema = layout(names, length=LONG, guess=_VECTOR, end=_VECTOR)
-    return _behind_starts(bars, starts).mapInArrow(partial(_ends, bars.group, recurrence), schema)
+    cut = replace(bars, rows=bars.rows.where(F.col(SEGMENT) != WHOLE))
+    return _behind_starts(cut, starts).mapInArrow(partial(_ends, bars.group, recurrence), schema)
 
 
 def _chain(bars: Timeline, recurrence: Recurrence, summaries: DataFrame) -> DataFrame:
@@ -184,8 +185,7 @@ def _advance(
 def _ends(
     group: Sequence[str], recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    cut = filter(len, (batch.filter(pc.not_equal(batch[SEGMENT], WHOLE)) for batch in batches))
-    for bars, lengths, starts in segment_runs(recurrence, cut):
+    for bars, lengths, starts in segment_runs(recurrence, batches):
         _, ends = recurrence.advance(bars, lengths, starts, wanted=np.arange(0))
         summaries = (
             bars.select(group)
