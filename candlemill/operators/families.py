@@ -232,6 +232,10 @@ class Dmi(Step):
     def decay(self) -> list[float]:
         return [1 - 1 / self.period] * 4 + [1.0]
 
+    @property
+    def warmup(self) -> int:
+        return 2 * self.period + 1
+
     @property
     def fresh(self) -> list[float]:
         return [np.nan] * 4 + [0.0]

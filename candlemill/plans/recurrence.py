@@ -12,8 +12,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import ClassVar
 
 import numpy as np
-import pandas as pd
 from numpy.typing import ArrayLike
+from pandas._libs.window.aggregations import ewm
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 _REMEMBERED_PRICES = ("h", "l", "c")
 _HEADER_DECAY = (1.0, 0.0, 0.0, 0.0, 0.0)
 
-# One call into pandas costs about as much as this many vectorised steps across all short runs.
-_STEPS_PER_PANDAS_CALL = 12
-
 EVERY_BAR = slice(None)
 
 Advanced = tuple[Sequence[np.ndarray], Sequence[np.ndarray]]
@@ -83,27 +80,18 @@ class Runs:
     def smooth(self, values: np.ndarray, period: float, before: np.ndarray) -> np.ndarray:
         """The exponential average in which each new value weighs 1/period.
 
-        Each run continues from `before`, or starts at its first number where that is NaN. Long
-        runs go to pandas one by one and short ones advance side by side, with equal arithmetic.
+        Each run continues from `before`, or starts at its first number where that is NaN.
+
+        This is the routine behind `Series.ewm`, which takes all runs in one call. Its rounding
+        differs from numpy's on processors that fuse multiplication and addition, so short runs
+        must take it too, or a value would depend on where its series was cut.
         """
-        result = np.empty_like(values)
-        longest_first = np.argsort(-self.lengths)
-        steps_left = np.append(self.lengths[longest_first], 0)
-        n_long = np.argmin(steps_left + _STEPS_PER_PANDAS_CALL * np.arange(len(steps_left)))
-        for run in longest_first[:n_long]:
-            span = slice(self.first[run], self.last[run] + 1)
-            series = pd.Series(np.append(before[run], values[span]), copy=False)
-            result[span] = series.ewm(com=period - 1, adjust=False).mean().to_numpy()[1:]
-
-        short = longest_first[n_long:]
-        first, lengths, average = self.first[short], self.lengths[short], before[short]
-        weight = 1 / period
-        for step in range(steps_left[n_long]):
-            rows = first[lengths > step] + step
-            average, value = average[: len(rows)], values[rows]
-            blended = (1 - weight) * average + weight * value
-            result[rows] = average = np.where(np.abs(average - value) > 0, blended, value)
-        return result
+        led = np.insert(values, self.first, before)
+        led[np.isinf(led)] = np.nan
+        begin = self.first + np.arange(len(self.first))
+        end = begin + self.lengths + 1
+        averages = ewm(led, begin, end, minp=1, com=period - 1, adjust=False, ignore_na=False)
+        return np.delete(averages, begin)
 
 
 class Step(ABC):
@@ -132,6 +120,11 @@ class Step(ABC):
         slowest = max((share for share in self.decay if share < 1), default=0)
         return self.depth * math.log(math.ulp(0)) / math.log(slowest) if slowest else 0
 
+    @property
+    def warmup(self) -> int:
+        """So many first bars of a series must be advanced in one run."""
+        return 1
+
     @property
     def fresh(self) -> Sequence[float]:
         """The state before the first bar of a series."""
@@ -160,6 +153,7 @@ class Recurrence:
         depths = [step.depth for step in self.steps]
         self.depth = None if None in depths else max(depths, default=0)
         self.memory = max((step.memory for step in self.steps), default=0)
+        self.warmup = max((step.warmup for step in self.steps), default=1)
 
     def advance(
         self,

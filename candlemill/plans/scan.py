@@ -14,10 +14,13 @@ Where all segments are so long that `decay ** length` is zero in floating point,
 would change no average and are left out. That is the usual case at scale: one pass for the
 summaries, one more if there are totals, which never fade, and one for the result. Only the last
 reads the series that are not cut.
+
+Within a task, a segment is read and advanced piece by piece, and only its state is carried along.
+A task's memory therefore depends on the length of neither a series nor a segment.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -70,7 +73,7 @@ def scan(
 def with_true_starts(
     bars: Timeline, recurrence: Recurrence, initial: DataFrame | None
 ) -> DataFrame:
-    """The input for `segment_runs`: every segment's bars, behind the state that it starts in."""
+    """The input for `in_pieces`: every segment's bars, behind the state that it starts in."""
     if not bars.split:
         return _behind_starts(bars, initial)
     bars = bars.reusable()
@@ -164,15 +167,17 @@ def _advance(
     state_seconds: int | None,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for bars, lengths, starts in segment_runs(recurrence, batches):
+    for piece in in_pieces(recurrence, batches, _CHUNK_ROWS):
+        bars = piece.bars
         has_state = np.zeros(len(bars), dtype=bool)
-        has_state[np.cumsum(lengths) - 1] = with_state
+        has_state[np.cumsum(piece.lengths) - 1] = with_state and not piece.goes_on
         if with_state and state_seconds:
-            window = bars[time].cast(pa.int64()).to_numpy() // (state_seconds * 1_000_000)
-            has_state[:-1] |= window[:-1] != window[1:]
+            times = pa.chunked_array([*bars[time].chunks, *piece.next_bar[time].chunks])
+            window = times.cast(pa.int64()).to_numpy() // (state_seconds * 1_000_000)
+            has_state[np.flatnonzero(np.diff(window))] = True
         wanted = bars[keep].to_numpy() | has_state if keep else EVERY_BAR
-        stops = np.flatnonzero(has_state) if with_state else None
-        values, ends = recurrence.advance(bars, lengths, starts, wanted, stops)
+        stops = np.union1d(np.flatnonzero(has_state), len(bars) - 1) if with_state else None
+        values, ends = piece.advance(wanted, stops)
         result = bars.filter(wanted) if keep else bars
         for name, column in values.items():
             result = result.append_column(name, pa.array(column, from_pandas=True))
@@ -185,13 +190,21 @@ def _advance(
 def _ends(
     group: Sequence[str], recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for bars, lengths, starts in segment_runs(recurrence, batches):
-        _, ends = recurrence.advance(bars, lengths, starts, wanted=np.arange(0))
+    begun = None
+    for piece in in_pieces(recurrence, batches, _CHUNK_ROWS):
+        _, ends = piece.advance(wanted=np.arange(0))
+        lengths, guesses = piece.lengths.copy(), piece.starts.copy()
+        if begun:
+            n_before, guesses[0] = begun
+            lengths[0] += n_before
+        begun = (lengths[0], guesses[0]) if piece.goes_on else None
+        if begun:
+            continue
         summaries = (
-            bars.select(group)
-            .take(np.cumsum(lengths) - 1)
+            piece.bars.select(group)
+            .take(np.cumsum(piece.lengths) - 1)
             .append_column("length", pa.array(lengths))
-            .append_column("guess", as_vectors(starts))
+            .append_column("guess", as_vectors(guesses))
             .append_column("end", as_vectors(ends))
         )
         yield from summaries.to_batches()
@@ -214,14 +227,50 @@ def _corrected_starts(
         yield batch.drop_columns(OPENS).append_column(STATE, as_vectors(starts))
 
 
-def segment_runs(
-    recurrence: Recurrence, batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Chunks of whole segments, as their bars, their lengths and their start states."""
-    for chunk in whole_segments(batches):
-        first, chunk = np.flatnonzero(chunk[OPENS]), chunk.drop_columns(OPENS)
+@dataclass
+class Piece:
+    """A bounded number of bars, in one run per segment.
+
+    Attributes:
+        lengths, starts: the length of each run, and the state that it starts in.
+        next_bar: empty if all runs end their segments. Otherwise there is one run, and this is the
+            bar that follows it.
+        end: the state after the last bar, once the piece has been advanced.
+    """
+
+    recurrence: Recurrence
+    bars: pa.Table
+    lengths: np.ndarray
+    starts: np.ndarray
+    next_bar: pa.Table
+    end: np.ndarray = field(init=False, repr=False)
+
+    @property
+    def goes_on(self) -> bool:
+        """Whether the next piece begins with more of the same segment."""
+        return len(self.next_bar) > 0
+
+    def advance(
+        self, wanted: np.ndarray | slice, stops: np.ndarray | None = None
+    ) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """`Recurrence.advance` over these runs. Any `stops` must end with the last bar."""
+        values, ends = self.recurrence.advance(self.bars, self.lengths, self.starts, wanted, stops)
+        self.end = ends[-1]
+        return values, ends
+
+
+def in_pieces(
+    recurrence: Recurrence, batches: Iterable[pa.RecordBatch], piece_bars: int
+) -> Iterator[Piece]:
+    """A task's segments in pieces. Advance each before taking the next, which may resume it."""
+    carried = None
+    # A series' first piece must hold all of its warm-up, besides a row with its start state.
+    for chunk, next_bar in _bounded_chunks(batches, max(piece_bars, recurrence.warmup + 1)):
+        first, chunk = np.union1d(0, np.flatnonzero(chunk[OPENS])), chunk.drop_columns(OPENS)
         lengths = np.diff(first, append=len(chunk))
         starts = np.tile(recurrence.fresh, (len(first), 1))
+        if carried is not None:
+            starts[0] = carried
         if STATE in chunk.column_names:
             is_lead = pc.list_value_length(chunk[STATE]).to_numpy() > 0
             given = is_lead[first]
@@ -229,7 +278,31 @@ def segment_runs(
             lengths -= given
             chunk = chunk.drop_columns(STATE).filter(~is_lead)
         if len(chunk):
-            yield chunk, lengths[lengths > 0], starts[lengths > 0]
+            piece = Piece(recurrence, chunk, lengths[lengths > 0], starts[lengths > 0], next_bar)
+            yield piece
+            carried = piece.end if piece.goes_on else None
+
+
+def _bounded_chunks(
+    batches: Iterable[pa.RecordBatch], size: int
+) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Chunks of at most `size` rows, each with the next row if that is of the same segment.
+
+    Only a segment that fills a chunk alone is cut, so the cuts depend neither on its neighbours nor
+    on the sizes of the batches.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) > size:
+            rows = pa.Table.from_batches(held)
+            openings = np.flatnonzero(rows[OPENS][1 : size + 1]) + 1
+            cut, n_next = (openings[-1], 0) if len(openings) else (size, 1)
+            yield rows[:cut].combine_chunks(), rows.slice(cut, n_next)
+            held = rows[cut:].to_batches()
+    if sum(map(len, held)):
+        rows = pa.Table.from_batches(held)
+        yield rows.combine_chunks(), rows[:0]
 
 
 def whole_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 
 from candlemill.functions.times import DAY
 from candlemill.plans.recurrence import Recurrence
-from candlemill.plans.scan import STATE, as_matrix, as_vectors, segment_runs, with_true_starts
+from candlemill.plans.scan import STATE, Piece, as_matrix, as_vectors, in_pieces, with_true_starts
 from candlemill.plans.timeline import Timeline, Transform
 from candlemill.schemas import DOUBLE, LONG, PRICES, layout
 
@@ -64,27 +64,18 @@ def _pack(
     piece_bars: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """A long segment is advanced piece by piece, which bounds the recurrence's working memory."""
-    for bars, lengths, starts in segment_runs(recurrence, batches):
-        run = np.repeat(np.arange(len(lengths)), lengths)
-        spans = pairwise(np.append(0, np.cumsum(lengths)))
-        cuts = [cut for begin, end in spans for cut in range(begin + piece_bars, end, piece_bars)]
-        for begin, end in pairwise([0, *cuts, len(bars)]):
-            runs, sizes = np.unique(run[begin:end], return_counts=True)
-            packed = _pack_runs(recurrence, warmup, bars[begin:end], sizes, starts[runs])
-            starts[runs[-1]] = packed[STATE][-1].values
-            yield from packed.select(names).to_batches()
-
-
-def _pack_runs(
-    recurrence: Recurrence, warmup: int, bars: pa.Table, lengths: np.ndarray, starts: np.ndarray
-) -> pa.Table:
+    for piece in in_pieces(recurrence, batches, piece_bars):
+        yield from _pack_runs(piece, warmup).select(names).to_batches()
+
+
+def _pack_runs(piece: Piece, warmup: int) -> pa.Table:
+    bars, lengths, starts = piece.bars, piece.lengths, piece.starts
     micros, last = bars["s"].cast(pa.int64()).to_numpy(), np.cumsum(lengths) - 1
     position = _ranges(starts[:, 0].astype(np.int64), lengths)
     ends_run = np.isin(np.arange(len(bars)), last)
     ends_stretch = ends_run | np.append(np.diff(micros // (DAY * 1_000_000)) != 0, True)
     stops = np.flatnonzero(ends_stretch)
-    _, ends = recurrence.advance(bars, lengths, starts, np.arange(0), stops)
+    _, ends = piece.advance(np.arange(0), stops)
 
     # No state sums up part of a warm-up, so a stretch that begins within it takes all of it along.
     n_bars, run = np.diff(stops, prepend=-1), np.searchsorted(last, stops)
